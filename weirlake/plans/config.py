@@ -1,0 +1,68 @@
+"""Where a pipeline reads and writes, and with which credentials."""
+
+from __future__ import annotations
+
+import os
+import tomllib
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from string import Template
+
+from pyspark.sql import SparkSession
+
+from weirlake.sources.broker import Broker, KafkaBroker, MessageArchive
+from weirlake.tables import TOPIC_PREFIX
+
+
+@dataclass(frozen=True)
+class LakeConfig:
+    """The settings of one pipeline; the fields are also the keys of its TOML file.
+
+    Messages come from ``kafka_servers`` or from a ``message_archive``. ``starting_silver`` and
+    ``earlier_bronze`` are dataset folders with tables that predate the pipeline. ``spark`` holds
+    session settings, such as an object store's endpoint and keys.
+    """
+
+    bronze_dir: str
+    silver_dir: str
+    gold_dir: str
+    checkpoint_dir: str
+    kafka_servers: str | None = None
+    message_archive: str | None = None
+    topic_prefix: str = TOPIC_PREFIX
+    starting_silver: str | None = None
+    earlier_bronze: str | None = None
+    trigger_interval: str = "10 seconds"
+    kafka_options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    spark: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+    def __post_init__(self):
+        if bool(self.kafka_servers) == bool(self.message_archive):
+            raise ValueError("set exactly one of kafka_servers and message_archive")
+
+    @classmethod
+    def under(cls, root: str, **settings: object) -> LakeConfig:
+        """A pipeline with all its layers in one folder."""
+        layers = [f"{root}/{name}" for name in ("bronze", "silver", "gold", "checkpoints")]
+        return cls(*layers, **settings)
+
+    @classmethod
+    def load(cls, path: str) -> LakeConfig:
+        """Read a TOML file. ``${NAME}`` in a value stands for that environment variable."""
+        with open(path, "rb") as file:
+            return cls(**_expand(tomllib.load(file)))
+
+    @property
+    def locations(self) -> tuple[str, ...]:
+        return self.bronze_dir, self.silver_dir, self.gold_dir, self.checkpoint_dir
+
+    def broker(self, spark: SparkSession) -> Broker:
+        if self.message_archive:
+            return MessageArchive(spark, self.message_archive)
+        return KafkaBroker(spark, self.kafka_servers, self.kafka_options)
+
+
+def _expand(value: object) -> object:
+    if isinstance(value, dict):
+        return {key: _expand(item) for key, item in value.items()}
+    return Template(value).substitute(os.environ) if isinstance(value, str) else value
