@@ -3,6 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.odd_shop import write_odd_shop
 from tests.support import session_settings
 from weirlake.operators.sizing import HOT_KEY_ROWS, SMALL_INPUT_BYTES
 
@@ -28,6 +29,16 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def odd_shop(tmp_path_factory):
+    return write_odd_shop(tmp_path_factory.mktemp("odd_shop"))
+
+
+@pytest.fixture(scope="session")
+def empty_shop(tmp_path_factory):
+    return write_odd_shop(tmp_path_factory.mktemp("empty_shop"), events_per_table=0)
+
+
 @pytest.fixture
 def as_if_huge(spark):
     """Plan as for huge input: nothing is small enough to broadcast, and few rows make a key hot."""

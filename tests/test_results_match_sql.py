@@ -105,3 +105,13 @@ def check(spark, job, data_dir):
 @every_job
 def test_on_shop_data(spark, job, data_root):
     check(spark, job, f"{data_root}/sf0.01")
+
+
+@every_job
+def test_on_odd_rows_with_hot_keys_split(spark, job, odd_shop, as_if_huge):
+    check(spark, job, odd_shop)
+
+
+@every_job
+def test_on_empty_tables(spark, job, empty_shop):
+    check(spark, job, empty_shop)

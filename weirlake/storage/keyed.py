@@ -222,7 +222,7 @@ def _near(stored: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     """Narrow a scan to ranges that cover the wanted integers, so Parquet can skip the rest."""
     if is_small(stored) or not isinstance(stored.schema[column].dataType, IntegralType):
         return stored
-    bounds = [F.min(column), F.max(column)]
+    wanted, bounds = wanted.where(F.isnotnull(column)), [F.min(column), F.max(column)]
     least, greatest = wanted.agg(*bounds).first()
     ranges = []
     if least is not None:
