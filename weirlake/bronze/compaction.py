@@ -1,12 +1,13 @@
 """Rewriting the many small files of a landing stream as a few large ones."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weirlake.concurrency import in_parallel
 from weirlake.functions.times import date_of_time
 from weirlake.operators.changes import POSITION, stack_tables
 from weirlake.operators.joins import merge_hot_copies
+from weirlake.operators.offsets import offset_blocks
 from weirlake.sources.dataset import Dataset
 from weirlake.storage.scratch import job_folder, materialize
 from weirlake.storage.versioned import VersionedTable
@@ -31,33 +32,39 @@ def compact_log(log: DataFrame, target: VersionedTable) -> DataFrame:
     draft = target.draft(rewritten, partition_by=["landing_date"])
 
     report = materialize(audit_rewrite(dated, target.read_draft(draft)))
-    if not report.where("faulty_positions > 0").isEmpty():
+    if not report.where("NOT intact").isEmpty():
         raise CompactionError(f"positions were lost or repeated; {target.folder.path} is unchanged")
     target.replace(draft)
-    return report.drop("faulty_positions")
+    return report.drop("intact")
 
 
 def audit_rewrite(original: DataFrame, written: DataFrame) -> DataFrame:
-    """Compare a log with its rewritten files position by position, and sum up per landing date."""
-    read = original.selectExpr(*_LAYOUT, "1 AS was_read")
-    kept = written.selectExpr(*_LAYOUT, "event_timestamp", "xxhash64(_metadata.file_path) AS file")
-    positions = (
-        read.unionByName(kept, allowMissingColumns=True)
-        .groupBy(*_LAYOUT)
-        .agg(
-            F.count("was_read").alias("reads"),
-            F.count("file").alias("writes"),
-            F.max("event_timestamp").alias("event_timestamp"),
-            F.max("file").alias("file"),
-        )
+    """Compare the positions in a log with those in its rewritten files, per landing date."""
+    part = ["landing_date", "kafka_partition"]
+    read = offset_blocks(original, part, F.count("*").alias("reads"))
+    kept = offset_blocks(
+        written.withColumn("file", F.col("_metadata.file_name")),
+        [*part, "file"],
+        F.count("*").alias("writes"),
+        F.min("event_timestamp").alias("earliest"),
+        F.max("event_timestamp").alias("latest"),
     )
-    return positions.groupBy("landing_date").agg(
+    # A block's window has one row from the log and one from each file that holds a part of it.
+    block = Window.partitionBy("block", *part)
+    wanted, found = (F.bit_or(name).over(block) for name in ("read_bits", "bits"))
+    intact = wanted.eqNullSafe(found) & (F.bit_count(found) == F.sum("writes").over(block))
+    blocks = (
+        read.withColumnRenamed("bits", "read_bits")
+        .unionByName(kept, allowMissingColumns=True)
+        .withColumn("intact", intact)
+    )
+    return blocks.groupBy("landing_date").agg(
         F.sum("reads").alias("rows_before"),
         F.sum("writes").alias("rows_after"),
-        F.min("event_timestamp").alias("min_event_timestamp"),
-        F.max("event_timestamp").alias("max_event_timestamp"),
+        F.min("earliest").alias("min_event_timestamp"),
+        F.max("latest").alias("max_event_timestamp"),
         F.count_distinct("file").alias("files_after"),
-        F.count_if(F.expr("reads = 0 OR writes <> 1")).alias("faulty_positions"),
+        F.every("intact").alias("intact"),
     )
 
 

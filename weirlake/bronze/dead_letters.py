@@ -1,6 +1,6 @@
 """Setting aside the messages that could never be applied."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,11 +37,13 @@ def with_rejection_reason(
     image = ", ".join(f"{name}: {kind}" for name, kind in fields.items())
     events = with_event(messages, f"before struct<{image}>, after struct<{image}>, op string")
 
-    reason = F.when(F.expr("coalesce(length(kafka_value), 0) = 0"), "empty_value")
-    reason = reason.when(~F.col("readable"), "not_json_object")
-    for spec in specs:
-        flaw = F.coalesce(unusable_reason(spec), *_money_flaws(spec))
-        reason = reason.when(F.col("topic") == spec.topic, flaw)
+    amounts = _by_topic(specs, lambda spec: F.array(*_after_amounts(spec)))
+    bad_money = F.col("operation").isin(*UPSERTS) & F.exists(amounts, is_undecodable)
+    reason = (
+        F.when(F.zeroifnull(F.length("kafka_value")) == 0, "empty_value")
+        .when(~F.col("readable"), "not_json_object")
+        .otherwise(F.coalesce(_by_topic(specs, unusable_reason), F.when(bad_money, "bad_money")))
+    )
     return (
         events.selectExpr("*", "event.before", "event.after", "event.op AS operation")
         .withColumn("reason", reason)
@@ -81,8 +83,9 @@ def dead_letter_messages(
     )
 
 
-def _money_flaws(spec: TableSpec) -> list[Column]:
-    return [
-        F.when(F.col("operation").isin(*UPSERTS) & is_undecodable(f"after.{name}"), "bad_money")
-        for name in spec.columns_of(Kind.MONEY)
-    ]
+def _by_topic(specs: Sequence[TableSpec], value: Callable[[TableSpec], Column]) -> Column:
+    return F.coalesce(*[F.when(F.col("topic") == spec.topic, value(spec)) for spec in specs])
+
+
+def _after_amounts(spec: TableSpec) -> list[str]:
+    return [f"after.{name}" for name in spec.columns_of(Kind.MONEY)]

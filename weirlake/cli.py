@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or run the configured pipeline."""
+"""The command line: run a job, run the configured pipeline, or look into a stored table."""
 
 import argparse
 import inspect
@@ -10,13 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from weirlake.jobs import JOBS
 from weirlake.plans.config import LakeConfig
 from weirlake.plans.lakehouse import Lakehouse
+from weirlake.sources.stored import read_table, table_history
 
 _STAGES = {
     "catch-up": Lakehouse.catch_up,
     "stream": Lakehouse.stream,
     "gold": Lakehouse.refresh_gold,
+    "gold-changes": Lakehouse.follow_gold,
+    "optimize": Lakehouse.optimize,
     "validate": Lakehouse.validate,
 }
+_TABLE_COMMANDS = {"show": read_table, "history": table_history}
+_SESSION_DEFAULTS = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -26,57 +31,65 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.action(options).show(options.show, truncate=False)
 
 
-def _run_job(options: argparse.Namespace) -> DataFrame:
-    job = JOBS[options.job]
-    return job(_session(options.job), **{p.name: getattr(options, p.name) for p in _parameters(job)})
+def _call_function(options: argparse.Namespace) -> DataFrame:
+    values = {each.name: getattr(options, each.name) for each in _parameters(options.function)}
+    return options.function(_session(options), **values)
 
 
-def _run_pipeline(options: argparse.Namespace) -> DataFrame:
+def _run_stage(options: argparse.Namespace) -> DataFrame:
     config = LakeConfig.load(options.config)
-    return _STAGES[options.stage](Lakehouse(_session(options.stage, config.spark), config))
+    return options.function(Lakehouse(_session(options, config.spark), config))
 
 
-def _session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    settings = {"spark.sql.session.timeZone": "UTC", **(settings or {})}
-    return SparkSession.builder.appName(f"weirlake {name}").config(map=settings).getOrCreate()
+def _session(options: argparse.Namespace, configured: Mapping | None = None) -> SparkSession:
+    settings = {**_SESSION_DEFAULTS, **(configured or {}), **dict(options.conf)}
+    builder = SparkSession.builder.appName(f"weirlake {options.function.__name__}")
+    return builder.config(map=settings).getOrCreate()
 
 
 def _parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--show", type=int, default=20, help="result rows to print")
-
-    def add_command(commands, name: str, function: Callable) -> argparse.ArgumentParser:
-        about = inspect.getdoc(function)
-        summary = about.splitlines()[0]
-        return commands.add_parser(name, help=summary, description=about, parents=[shared])
-
     parser = argparse.ArgumentParser(prog="weirlake")
     groups = parser.add_subparsers(required=True)
-
-    run = groups.add_parser("run", help="run one job over a dataset folder")
-    run.set_defaults(action=_run_job)
-    jobs = run.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
-        command = add_command(jobs, name, job)
-        for parameter in _parameters(job):
-            _add_option(command, parameter)
-
-    pipeline = groups.add_parser("pipeline", help="run the pipeline that a TOML file describes")
-    pipeline.set_defaults(action=_run_pipeline)
-    stages = pipeline.add_subparsers(dest="stage", metavar="STAGE", required=True)
-    for name, stage in _STAGES.items():
-        add_command(stages, name, stage).add_argument("--config", required=True)
+    for title, about, functions, action in (
+        ("run", "run one job over a dataset folder", JOBS, _call_function),
+        ("pipeline", "run the pipeline that a TOML file describes", _STAGES, _run_stage),
+        ("table", "look into a stored table", _TABLE_COMMANDS, _call_function),
+    ):
+        group = groups.add_parser(title, help=about)
+        commands = group.add_subparsers(metavar="NAME", required=True)
+        for name, function in functions.items():
+            text = inspect.getdoc(function)
+            command = commands.add_parser(name, help=text.splitlines()[0], description=text)
+            command.set_defaults(action=action, function=function)
+            _add_shared_options(command)
+            if action is _run_stage:
+                command.add_argument("--config", required=True, help="the pipeline's TOML file")
+            else:
+                _add_parameters(command, function)
     return parser
 
 
-def _parameters(job: Callable) -> list[inspect.Parameter]:
-    """A job's parameters after the session; each becomes an option."""
-    return list(inspect.signature(job).parameters.values())[1:]
+def _add_shared_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--show", type=int, default=20, help="result rows to print")
+    command.add_argument(
+        "--conf", type=_setting, action="append", default=[], help="a Spark setting, as KEY=VALUE"
+    )
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", maxsplit=1)
+    return key, value
+
+
+def _parameters(function: Callable) -> list[inspect.Parameter]:
+    """A function's parameters after the session; each becomes an option."""
+    return list(inspect.signature(function).parameters.values())[1:]
 
 
-def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
-    if default is parameter.empty or default is None:
-        command.add_argument(flag, required=default is parameter.empty)
-    else:
-        command.add_argument(flag, type=type(default), default=default, help=f"default: {default}")
+def _add_parameters(command: argparse.ArgumentParser, function: Callable) -> None:
+    for parameter in _parameters(function):
+        flag, value = "--" + parameter.name.replace("_", "-"), parameter.default
+        if value is parameter.empty or value is None:
+            command.add_argument(flag, required=value is parameter.empty)
+        else:
+            command.add_argument(flag, type=type(value), default=value, help=f"default: {value}")

@@ -5,6 +5,8 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from weirlake.functions.columns import as_column
+
 # Standard padded base64 of one to eight bytes.
 _BASE64 = r"\A(?!\z)(?:[A-Za-z0-9+/]{4}){0,2}(?:[A-Za-z0-9+/]{2}[A-Za-z0-9+/=]=)?\z"
 
@@ -14,18 +16,22 @@ def decode_money(encoded: Column | str, precision: int = 15, scale: int = 2) ->
 
     Any other text, and any number beyond ``decimal(precision, scale)``, gives null. Lenient
     decoding is avoided on purpose: it would turn the plain text ``19.99`` into a wrong amount.
+    ``precision`` is at most 18, which is what eight bytes hold.
     """
-    raw = F.unbase64(encoded)
-    bits = F.conv(F.hex(raw), 16, -10).cast("bigint")
-    padding = 64 - 8 * F.octet_length(raw)
-    signed = F.call_function("shiftright", F.call_function("shiftleft", bits, padding), padding)
-    unscaled = F.when(F.rlike(encoded, F.lit(_BASE64)), signed).try_cast(f"decimal({precision},0)")
-    return (unscaled * F.lit(Decimal(1).scaleb(-scale))).cast(f"decimal({precision},{scale})")
+    raw = F.unbase64(F.when(_is_base64(encoded), as_column(encoded)))
+    # The bytes fill a 64-bit word from the top, so that shifting them down extends the sign.
+    word = F.conv(F.hex(F.rpad(raw, 8, F.lit(b"\0"))), 16, -10).cast("bigint")
+    unscaled = F.call_function("shiftright", word, 64 - 8 * F.octet_length(raw))
+    fitting = F.when(unscaled.between(1 - 10**precision, 10**precision - 1), unscaled)
+    amount = fitting.cast(f"decimal({precision},0)") * F.lit(Decimal(1).scaleb(-scale))
+    return amount.cast(f"decimal({precision},{scale})")
 
 
 def is_undecodable(encoded: Column | str) -> Column:
     """Whether an amount is present but decodes to null."""
-    return F.isnotnull(encoded) & F.isnull(decode_money(encoded))
+    # Eight characters hold six bytes, which always fit, so nearly all amounts need no decoding.
+    too_large = (F.octet_length(encoded) > 8) & F.isnull(decode_money(encoded))
+    return F.isnotnull(encoded) & (~_is_base64(encoded) | too_large)
 
 
 def money_total(amount: Column | str) -> Column:
@@ -36,3 +42,7 @@ def money_total(amount: Column | str) -> Column:
 def money_or_zero(total: Column | str) -> Column:
     """A sum of money in the type that all reports use, with null read as 0."""
     return F.coalesce(total, F.lit(0)).cast("decimal(25,2)")
+
+
+def _is_base64(encoded: Column | str) -> Column:
+    return F.rlike(encoded, F.lit(_BASE64))

@@ -5,6 +5,8 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from weirlake.functions.columns import as_column
+
 SECOND_US = 1_000_000
 MINUTE_US = 60 * SECOND_US
 HOUR_US = 60 * MINUTE_US
@@ -27,8 +29,7 @@ def epoch_micros(moment: datetime | str) -> int:
 
 def floor_to(number: Column | str, step: int) -> Column:
     """The greatest multiple of ``step`` that is not above ``number``."""
-    number = F.col(number) if isinstance(number, str) else number
-    return number - F.pmod(number, F.lit(step))
+    return as_column(number) - F.pmod(number, F.lit(step))
 
 
 def floor_div(number: Column | str, step: int) -> Column:

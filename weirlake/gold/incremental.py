@@ -7,99 +7,103 @@ from pyspark.sql import functions as F
 
 from weirlake.concurrency import in_parallel
 from weirlake.gold.order_summary import SUMMARY_COLUMNS, SUMMARY_INPUTS, keyed_order_summary
-from weirlake.operators.changes import latest_per_key, union_all
+from weirlake.operators.changes import (
+    Tables,
+    latest_per_key,
+    row_changes,
+    union_all,
+    with_row_changes,
+)
 from weirlake.operators.joins import join_parent
-from weirlake.operators.sizing import reusable
+from weirlake.operators.sizing import MAX_BROADCAST_KEYS
 from weirlake.silver.table import SilverTable
 from weirlake.sources.dataset import Dataset
 from weirlake.storage.keyed import ResultTable
 from weirlake.storage.scratch import job_folder, materialize
-from weirlake.storage.versioned import Version
+from weirlake.storage.versioned import Marks
 from weirlake.tables import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, TableSpec
 
 _KEY = ("order_id", "payment_id")
+_WITH_ORDER_ID = (ORDERS, PAYMENTS, ORDER_ITEMS)
 _COPIES_PER_TASK = 100_000
 
 
 class IncrementalOrderSummary:
-    """A stored order summary that remembers which silver versions it reflects."""
+    """A stored order summary of which a refresh rewrites only the rows that changed."""
 
-    def __init__(self, spark: SparkSession, path: str, silver: Mapping[TableSpec, SilverTable]):
+    def __init__(self, spark: SparkSession, path: str):
         columns = ", ".join(f"{name} {kind}" for name, kind in SUMMARY_COLUMNS.items())
         self.table = ResultTable(spark, path, f"{columns}, payment_id bigint", _KEY)
-        self.silver = {spec: silver[spec] for spec in SUMMARY_INPUTS}
 
     def read(self) -> DataFrame:
         return self.table.read().drop("payment_id")
 
-    def build(self) -> None:
+    def build(self, silver: Tables) -> None:
         """Store the summary of all orders, unless that has been done."""
         if not self.table.exists():
-            now = self._silver_versions()
-            inputs = {spec: table.rows(now[spec]) for spec, table in self.silver.items()}
-            self.table.upsert(keyed_order_summary(inputs), _marks(now))
-
-    def refresh(self) -> DataFrame:
-        """Catch up with silver in one commit; return the rows ``added`` and ``removed``."""
-        stored, now = self.table.latest(), self._silver_versions()
-        affected = materialize(self._affected_orders(stored, now))
-        old = self.table.read(stored, among=affected).withColumn("copies", F.lit(-1))
-        new = self._summary_of(affected, now).withColumn("copies", F.lit(1))
+            self.table.upsert(keyed_order_summary(silver))
+
+    def refresh(self, silver: Tables, changes: Tables, marks: Marks | None = None) -> DataFrame:
+        """Catch up with ``silver`` in one commit; return the rows ``added`` and ``removed``.
+
+        ``changes`` has the ``old`` and ``new`` row of every record that the summary may be
+        behind on. Changes that it already reflects do no harm.
+        """
+        affected = materialize(_affected_orders(silver[ORDERS], changes))
+        old = self.table.read(among=affected).withColumn("copies", F.lit(-1))
+        new = keyed_order_summary(_of_orders(silver, affected)).withColumn("copies", F.lit(1))
         difference = materialize(_net(new.unionByName(old)))
 
         # A row that changed is both removed and added under one key; the added one replaces it.
         writes = latest_per_key(difference, _KEY, ["copies"])
-        self.table.upsert(writes.selectExpr("* EXCEPT (copies)", "copies < 0 AS deleted"), _marks(now))
+        self.table.upsert(writes.selectExpr("* EXCEPT (copies)", "copies < 0 AS deleted"), marks)
         return _as_change_rows(_net(difference.drop("payment_id")))
 
-    def _silver_versions(self) -> dict[TableSpec, Version]:
-        return {spec: table.latest() for spec, table in self.silver.items()}
-
-    def _affected_orders(self, stored: Version, now: Mapping[TableSpec, Version]) -> DataFrame:
-        """Changed orders, orders of changed customers, and those that gained or lost a child."""
-        since = {s: table.version(stored.marks.get(s.name, 0)) for s, table in self.silver.items()}
-        written = {s: table.written_between(since[s], now[s]) for s, table in self.silver.items()}
-
-        customers = written[CUSTOMERS].select("customer_id").distinct()
-        orders = self.silver[ORDERS].rows(now[ORDERS])
-        parts = [
-            written[ORDERS],
-            join_parent(orders, customers, "customer_id", "semi", spread_by="order_id"),
-        ]
-        for spec in (PAYMENTS, ORDER_ITEMS):
-            ids = written[spec].select(spec.key).distinct()
-            parts += [written[spec], self.silver[spec].rows(since[spec], among=ids)]
-        return union_all(part.select("order_id") for part in parts).dropna().distinct()
-
-    def _summary_of(self, order_ids: DataFrame, now: Mapping[TableSpec, Version]) -> DataFrame:
-        inputs = {ORDERS: reusable(self.silver[ORDERS].rows(now[ORDERS], among=order_ids))}
-        buyers = inputs[ORDERS].select("customer_id").distinct()
-        inputs[CUSTOMERS] = self.silver[CUSTOMERS].rows(now[CUSTOMERS], among=buyers)
-        for spec in (PAYMENTS, ORDER_ITEMS):
-            children = self.silver[spec].rows(now[spec])
-            inputs[spec] = reusable(
-                join_parent(children, order_ids, "order_id", "semi", spread_by=spec.key)
-            )
-        return keyed_order_summary(inputs)
+    def follow(self, silver: Mapping[TableSpec, SilverTable]) -> DataFrame:
+        """Refresh for what stored silver tables have merged since the last call."""
+        reached, rows, changes, marks = self.table.latest().marks, {}, {}, {}
+        for spec in SUMMARY_INPUTS:
+            table = silver[spec]
+            since, until = table.version(reached.get(spec.name, 0)), table.latest()
+            rows[spec] = table.rows(until)
+            changes[spec] = table.changes_between(since, until)
+            marks[spec.name] = until.number
+        return self.refresh(rows, changes, marks)
 
 
 def gold_incremental_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the pending changes, refresh the summary for them alone, and return what changed."""
+    """Refresh the stored summary for the pending changes alone, and return what changed in it."""
     data = Dataset(spark, data_dir)
-    folder = job_folder(spark, output_dir, "incremental_summary")
-    silver = {s: SilverTable(spark, s, f"{folder}/silver/{s.name}") for s in SUMMARY_INPUTS}
-    summary = IncrementalOrderSummary(spark, f"{folder}/gold", silver)
-
-    in_parallel(spark, lambda spec: silver[spec].seed(data.silver(spec)), silver)
-    summary.build()
-    in_parallel(spark, lambda spec: silver[spec].merge(data.bronze(spec)), silver)
-    return summary.refresh()
-
-
-def _marks(versions: Mapping[TableSpec, Version]) -> dict[str, int]:
-    return {spec.name: version.number for spec, version in versions.items()}
+    summary = IncrementalOrderSummary(spark, job_folder(spark, output_dir, "gold/live_summary"))
+    before = {spec: data.silver(spec) for spec in SUMMARY_INPUTS}
+    summary.build(before)
+
+    def real_changes(spec: TableSpec) -> DataFrame:
+        # A snapshot repeats every row, and would otherwise make every order look affected.
+        changes = row_changes(before[spec], data.bronze(spec), spec, SUMMARY_INPUTS[spec])
+        return materialize(changes.where("NOT old <=> new"))
+
+    changes = in_parallel(spark, real_changes, SUMMARY_INPUTS)
+    after = {spec: with_row_changes(before[spec], changes[spec], spec) for spec in SUMMARY_INPUTS}
+    return summary.refresh(after, changes)
+
+
+def _affected_orders(orders: DataFrame, changes: Tables) -> DataFrame:
+    """Changed orders, those that gained or lost a child, and those of changed customers."""
+    either_side = F.explode(F.array("old.order_id", "new.order_id")).alias("order_id")
+    named = [changes[spec].select(either_side) for spec in _WITH_ORDER_ID]
+    bought = join_parent(orders, changes[CUSTOMERS], "customer_id", "semi", spread_by="order_id")
+    return union_all([*named, bought.select("order_id")]).dropna().distinct()
+
+
+def _of_orders(silver: Tables, order_ids: DataFrame) -> Tables:
+    """The inputs cut down to some orders, as far as that costs no extra shuffle of children."""
+    if order_ids.count() > MAX_BROADCAST_KEYS:
+        return {**silver, ORDERS: silver[ORDERS].join(order_ids, "order_id", "semi")}
+    few = F.broadcast(order_ids)
+    return {**silver, **{s: silver[s].join(few, "order_id", "semi") for s in _WITH_ORDER_ID}}
 
 
 def _net(signed: DataFrame) -> DataFrame:

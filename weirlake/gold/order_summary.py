@@ -12,7 +12,15 @@ from weirlake.storage.scratch import job_folder
 from weirlake.storage.versioned import VersionedTable
 from weirlake.tables import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS
 
-SUMMARY_INPUTS = (ORDERS, CUSTOMERS, PAYMENTS, ORDER_ITEMS)
+_CUSTOMER_FIELDS = ("first_name", "last_name", "email", "city", "country")
+
+# The silver tables behind the summary, with the columns of each that matter to it.
+SUMMARY_INPUTS = {
+    ORDERS: ORDERS.columns,
+    CUSTOMERS: ["customer_id", *_CUSTOMER_FIELDS],
+    PAYMENTS: PAYMENTS.columns,
+    ORDER_ITEMS: ["order_item_id", "order_id", "product_id"],
+}
 
 SUMMARY_COLUMNS = {
     "order_id": "bigint",
@@ -34,8 +42,6 @@ SUMMARY_COLUMNS = {
     "updated_at": "timestamp",
 }
 
-_CUSTOMER_FIELDS = ("first_name", "last_name", "email", "city", "country")
-
 
 def keyed_order_summary(silver: Tables) -> DataFrame:
     """The summary with ``payment_id``, which together with ``order_id`` identifies a row."""

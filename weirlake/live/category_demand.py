@@ -13,7 +13,7 @@ from weirlake.operators.changes import timed_events
 from weirlake.sources.dataset import Dataset
 from weirlake.storage.keyed import DistinctTable, ResultTable
 from weirlake.storage.scratch import job_folder
-from weirlake.storage.versioned import Version
+from weirlake.storage.versioned import Marks, Version
 from weirlake.streaming.view import LiveView
 from weirlake.tables import ORDER_ITEMS, PRODUCTS
 
@@ -45,7 +45,7 @@ class CategoryDemand(LiveView):
         created = timed_events(log, ORDER_ITEMS).where("operation = 'c'")
         return created.select("event_timestamp", "after.*")
 
-    def update(self, since: Version, until: Version, marks: dict[str, int]) -> None:
+    def update(self, since: Version, until: Version, marks: Marks) -> None:
         slide = time_of_millis(floor_to("event_timestamp", SLIDE_HOURS * HOUR_MS))
         per_product = (
             self.state.added_between(since, until)

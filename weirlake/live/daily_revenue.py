@@ -10,7 +10,7 @@ from weirlake.operators.changes import EVENT_ORDER, EVENT_ORDER_COLUMNS, is_dele
 from weirlake.sources.dataset import Dataset
 from weirlake.storage.keyed import KeyedTable, ResultTable
 from weirlake.storage.scratch import job_folder
-from weirlake.storage.versioned import Version
+from weirlake.storage.versioned import Marks, Version
 from weirlake.streaming.view import LiveView
 from weirlake.tables import ORDERS
 
@@ -46,7 +46,7 @@ class DailyRevenue(LiveView):
             is_delete().alias("deleted"),
         )
 
-    def update(self, since: Version, until: Version, marks: dict[str, int]) -> None:
+    def update(self, since: Version, until: Version, marks: Marks) -> None:
         touched = self.state.touched(since, until)
         added = self.state.read(until, touched).withColumn("sign", F.lit(1))
         taken_back = self.state.read(since, touched).withColumn("sign", F.lit(-1))

@@ -9,7 +9,7 @@ from weirlake.operators.joins import join_parent
 from weirlake.sources.dataset import Dataset
 from weirlake.storage.keyed import KeyedTable, ResultTable
 from weirlake.storage.scratch import job_folder, materialize
-from weirlake.storage.versioned import Version
+from weirlake.storage.versioned import Marks, Version
 from weirlake.streaming.view import LiveView
 from weirlake.tables import INVENTORY
 
@@ -41,7 +41,7 @@ class LowStockWatchlist(LiveView):
             is_delete().alias("deleted"),
         )
 
-    def update(self, since: Version, until: Version, marks: dict[str, int]) -> None:
+    def update(self, since: Version, until: Version, marks: Marks) -> None:
         stock, products = self.state.read(until).where("product_id IS NOT NULL"), None
         touched = self.state.touched(since, until)
         if touched is not None:

@@ -11,7 +11,7 @@ from weirlake.operators.sizing import reusable
 from weirlake.sources.dataset import Dataset
 from weirlake.storage.keyed import DistinctTable, ResultTable
 from weirlake.storage.scratch import job_folder
-from weirlake.storage.versioned import Version
+from weirlake.storage.versioned import Marks, Version
 from weirlake.streaming.view import LiveView
 from weirlake.tables import ORDERS, PAYMENTS
 
@@ -46,7 +46,7 @@ class PaymentMatches(LiveView):
         )
         return settlements.unionByName(placements, allowMissingColumns=True)
 
-    def update(self, since: Version, until: Version, marks: dict[str, int]) -> None:
+    def update(self, since: Version, until: Version, marks: Marks) -> None:
         fresh = self.state.added_between(since, until)
         new_orders = _placements(fresh)
         paid = _matches(new_orders, self.state.read(until, near=fresh))

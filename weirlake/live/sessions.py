@@ -11,7 +11,7 @@ from weirlake.operators.sizing import reusable
 from weirlake.sources.dataset import Dataset
 from weirlake.storage.keyed import DistinctTable, ResultTable
 from weirlake.storage.scratch import job_folder, materialize
-from weirlake.storage.versioned import Version
+from weirlake.storage.versioned import Marks, Version
 from weirlake.streaming.view import LiveView
 from weirlake.tables import ORDERS
 
@@ -40,7 +40,7 @@ class OrderSessions(LiveView):
     def prepare(self, log: DataFrame) -> DataFrame:
         return log.where("operation = 'c'").select("after.*").select(*_PLACEMENT).dropna()
 
-    def update(self, since: Version, until: Version, marks: dict[str, int]) -> None:
+    def update(self, since: Version, until: Version, marks: Marks) -> None:
         fresh = self.state.added_between(since, until)
         self.redated.absorb(_with_several_dates(self.state.read(until, near=fresh)))
 

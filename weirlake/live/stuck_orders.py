@@ -9,7 +9,7 @@ from weirlake.operators.changes import EVENT_ORDER, EVENT_ORDER_COLUMNS, is_dele
 from weirlake.sources.dataset import Dataset
 from weirlake.storage.keyed import KeyedTable, ResultTable
 from weirlake.storage.scratch import job_folder, materialize
-from weirlake.storage.versioned import Version
+from weirlake.storage.versioned import Marks, Version
 from weirlake.streaming.view import LiveView
 from weirlake.tables import ORDERS
 
@@ -43,7 +43,7 @@ class StuckOrders(LiveView):
             (~is_open.eqNullSafe(True)).alias("deleted"),
         )
 
-    def update(self, since: Version, until: Version, marks: dict[str, int]) -> None:
+    def update(self, since: Version, until: Version, marks: Marks) -> None:
         old_clock = F.lit(self.result.latest().marks.get("clock"))
         written = self.state.written_between(since, until)
         (clock,) = written.select(F.greatest(F.max("event_timestamp"), old_clock)).first()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from weirlake.operators.changes import Tables, union_all
 from weirlake.operators.joins import merge_hot_copies
+from weirlake.operators.offsets import offset_blocks
 from weirlake.operators.ordered import OrderedGroups, previous
 from weirlake.operators.sizing import reusable
 from weirlake.sources.dataset import Dataset
@@ -47,20 +48,16 @@ def backlog(messages: DataFrame, logs: Tables) -> DataFrame:
 def offset_gaps(records: DataFrame) -> DataFrame:
     """The runs of absent offsets inside each topic partition, with the times on either side.
 
-    Tasks first fold their offsets into one bit mask per block of 64, which shrinks the shuffle
-    accordingly and makes copies vanish. Times are looked up afterwards, for the edges alone.
+    Gaps are found in blocks of offsets. Times are looked up afterwards, for their edges alone.
     """
-    blocks = records.groupBy(*_PARTITION, F.shiftright("kafka_offset", 6).alias("block")).agg(
-        F.expr("bit_or(shiftleft(1L, int(pmod(kafka_offset, 64)))) AS bits"),
-        F.min("kafka_offset").alias("first"),
-        F.max("kafka_offset").alias("last"),
-    )
+    span = [F.min("kafka_offset").alias("first"), F.max("kafka_offset").alias("last")]
+    blocks = offset_blocks(records, _PARTITION, *span)
     gap = [*_PARTITION, "before", "after"]
     edges = reusable(
         OrderedGroups.of(reusable(blocks), _PARTITION, ["block"])
         .scan(earlier=previous("last"))
         .rows.where("first - earlier > 1 OR bit_count(bits) <= last - first")
-        .selectExpr(*_PARTITION, f"array(earlier) || {_RUN_ENDS} AS ends", f"{_RUN_STARTS} AS starts")
+        .selectExpr("*", f"array(earlier) || {_RUN_ENDS} AS ends", f"{_RUN_STARTS} AS starts")
         .selectExpr(*_PARTITION, "inline(arrays_zip(ends, starts)) AS (before, after)")
         .where("after - before > 1")
         .selectExpr(*gap, "explode(array(before, after)) AS kafka_offset")

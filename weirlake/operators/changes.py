@@ -20,6 +20,9 @@ EVENT_ORDER_COLUMNS = "event_timestamp bigint, kafka_offset bigint, kafka_partit
 # Bronze rows of one table that share a position are copies of each other.
 POSITION = ("kafka_partition", "kafka_offset")
 
+# A record among stacked tables. The key leads, as Spark sorts fastest on a varied first column.
+RECORD = ("record_key", "table_name")
+
 Tables = Mapping[TableSpec, DataFrame]
 KeyRule = Callable[[TableSpec], Column]
 
@@ -91,7 +94,7 @@ def top_per_key(
     count: int = 1,
     rank: str | None = None,
 ) -> DataFrame:
-    """The first ``count`` rows of each key in ``order``, numbered in the column ``rank`` if given."""
+    """The first ``count`` rows of each key in ``order``; ``rank`` names a column for the place."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     top = rows.withColumn("_place", place).where(f"_place <= {count}")
     return top.withColumnRenamed("_place", rank) if rank else top.drop("_place")
@@ -114,6 +117,27 @@ def apply_changes(
     return changed.unionByName(untouched, allowMissingColumns=True)
 
 
+def row_changes(
+    state: DataFrame, log: DataFrame, spec: TableSpec, columns: Sequence[str] = ()
+) -> DataFrame:
+    """For each key with a usable event: its ``old`` row in ``state`` and its ``new`` one.
+
+    Both are structs of ``columns``, by default all. A row that doesn't exist is null.
+    """
+    columns = columns or spec.columns
+    new = F.when(~is_delete(), F.struct(*[f"after.{name}" for name in columns]))
+    events = usable_events(log, spec).select("record_key", *EVENT_ORDER, new.alias("new"))
+    changes = latest_per_key(events).select(F.col("record_key").alias(spec.key), "new")
+    stored = state.select(spec.key, F.struct(*columns).alias("old"))
+    return changes.join(stored, spec.key, "left").select(spec.key, "old", "new")
+
+
+def with_row_changes(state: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFrame:
+    """The table after ``row_changes``, in the columns that those have."""
+    written = changes.where("new IS NOT NULL").select("new.*")
+    return written.unionByName(state.join(changes, spec.key, "anti").select(*written.columns))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 

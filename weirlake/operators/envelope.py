@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from enum import Enum, auto
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "flawed",
 }
 
+# No message can know this name, so none can pass as complete by imitating the frame's end.
+_FRAME_END = f"end_{token_hex(6)}"
+
 
 class Form(Enum):
     """Where a message value holds its event: under ``payload``, at the top level, or either."""
@@ -35,12 +39,12 @@ def with_json_object(rows: DataFrame, name: str, text: Column, schema: StructTyp
     frame = (
         StructType()
         .add("values", ArrayType(schema))
-        .add("complete", BooleanType())
+        .add(_FRAME_END, BooleanType())
         .add("flawed", StringType())
     )
-    framed = F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}'))
+    framed = F.concat(F.lit('{"values":['), text, F.lit(f'],"{_FRAME_END}":true}}'))
     valid = F.expr(
-        "_json.complete AND size(_json.values) = 1"
+        f"_json.{_FRAME_END} AND size(_json.values) = 1"
         " AND (_json.flawed IS NULL OR try_parse_json(_json.flawed) IS NOT NULL)"
     )
     # Filters can't be pushed through a generator, so no later filter repeats the parsing.

@@ -18,6 +18,7 @@ from pyspark.sql.types import ArrayType
 
 from weirlake.operators.joins import same_key
 from weirlake.operators.sizing import hot_key_rows, is_small, shuffle_partitions
+from weirlake.storage.scratch import materialize
 
 _MAX_CUTS = 32_768
 _SAMPLED_ROWS_PER_SLICE = 32
@@ -164,16 +165,12 @@ class OrderedGroups:
 def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[str]:
     """Ascending positions, as JSON, that cut the hot groups into slices of about equal size."""
     spark = rows.sparkSession
-    positions = rows.select(*keys, *order)
-    total = positions.count()
-    slices = min(4 * shuffle_partitions(spark), _MAX_CUTS)
-    slice_rows = max(hot_key_rows(spark), total // slices)
-    if total <= slice_rows:
-        return []
-    stride = min(_SAMPLED_ROWS_PER_SLICE, slice_rows)
+    stride = min(_SAMPLED_ROWS_PER_SLICE, hot_key_rows(spark))
+    sample = materialize(rows.select(*keys, *order).sample(stride / hot_key_rows(spark), seed=1))
+    wanted_rows = stride * min(4 * shuffle_partitions(spark), _MAX_CUTS)
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     cuts = (
-        positions.sample(stride / slice_rows, seed=1)
+        sample.sample(wanted_rows / max(sample.count(), wanted_rows), seed=2)
         .withColumn("_place", place)
         .where(F.col("_place") % stride == 0)
         .orderBy(*keys, *order)

@@ -7,6 +7,9 @@ from weirlake.storage.scratch import materialize
 SMALL_INPUT_BYTES = "spark.weirlake.smallInputBytes"
 HOT_KEY_ROWS = "spark.weirlake.hotKeyRows"
 
+# The most keys that are ever broadcast. Every use compares it with an exact count first.
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def is_small(rows: DataFrame) -> bool:
     """Whether all that a frame reads fits easily in one task. An unknown size counts as large."""

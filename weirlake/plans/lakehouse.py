@@ -8,9 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from weirlake.bronze.ingest import BronzeLog
 from weirlake.concurrency import in_parallel
+from weirlake.gold.incremental import IncrementalOrderSummary
 from weirlake.gold.order_summary import SUMMARY_COLUMNS, SUMMARY_INPUTS, refresh_order_summary
+from weirlake.operators.changes import union_all
 from weirlake.plans.config import LakeConfig
 from weirlake.quality.profile import validate_tables
+from weirlake.silver.maintenance import optimize_and_vacuum
 from weirlake.silver.table import SilverTable, ranked_feeds
 from weirlake.sources.dataset import Dataset
 from weirlake.storage.files import Folder
@@ -40,6 +43,7 @@ class Lakehouse:
             self.bronze[spec] = BronzeLog(spark, on_topic, f"{config.bronze_dir}/{spec.name}")
             self.silver[spec] = SilverTable(spark, spec, f"{config.silver_dir}/{spec.name}")
         self.gold = VersionedTable(spark, f"{config.gold_dir}/order_summary")
+        self.live_gold = IncrementalOrderSummary(spark, f"{config.gold_dir}/live_summary")
         self.supervisor = Supervisor(spark, f"{config.gold_dir}/stream_progress")
 
     def check_storage(self) -> None:
@@ -48,10 +52,12 @@ class Lakehouse:
             Folder(self.spark, location).check_writable()
 
     def start_landing(self, spec: TableSpec, trigger: Trigger) -> StreamingQuery:
+        """Start the stream from a table's topic into its bronze folder."""
         checkpoint = f"{self.config.checkpoint_dir}/bronze/{spec.name}"
         return self.bronze[spec].start_landing(self.config.broker(self.spark), checkpoint, trigger)
 
     def start_merging(self, spec: TableSpec, trigger: Trigger) -> StreamingQuery:
+        """Start the stream from a table's bronze folder into silver, seeding that first if due."""
         table, feeds = self.silver[spec], [self.bronze[spec].stream()]
         if self.config.starting_silver:
             starting = Dataset(self.spark, self.config.starting_silver)
@@ -63,9 +69,19 @@ class Lakehouse:
         return table.start_merging(ranked_feeds(*feeds), checkpoint, trigger)
 
     def refresh_gold(self) -> DataFrame:
+        """Replace the gold order summary by that of silver as it is now."""
         silver = {spec: self.silver[spec].rows() for spec in SUMMARY_INPUTS}
         return refresh_order_summary(silver, self.gold)
 
+    def follow_gold(self) -> DataFrame:
+        """Update the live copy of the summary for changed orders only; return the changed rows."""
+        return self.live_gold.follow(self.silver)
+
+    def optimize(self) -> DataFrame:
+        """Compact the silver tables and report the effect. The streams can keep running."""
+        reports = in_parallel(self.spark, optimize_and_vacuum, self.silver.values())
+        return union_all(reports.values())
+
     def validate(self) -> DataFrame:
         """Report columns and row counts of the six silver tables and the gold summary."""
         tables = {spec.name: table.rows for spec, table in self.silver.items()}

@@ -8,6 +8,7 @@ from weirlake.functions.rows import differing_fields
 from weirlake.operators.changes import (
     EVENT_ORDER,
     POSITION,
+    RECORD,
     UPSERTS,
     Tables,
     apply_changes,
@@ -23,8 +24,6 @@ from weirlake.operators.sizing import reusable
 from weirlake.sources.dataset import Dataset
 from weirlake.tables import CUSTOMERS, ORDERS, TableSpec
 
-_RECORD = ("table_name", "record_key")
-
 
 def operation_sequences(logs: Tables) -> DataFrame:
     """How often each operation follows each other within a record, and whether it should."""
@@ -35,7 +34,7 @@ def operation_sequences(logs: Tables) -> DataFrame:
     created_twice = (F.col("operation") == "c") & F.col("previous_operation").isin(*UPSERTS)
     changed_when_gone = F.col("operation").isin("u", "d") & is_delete("previous_operation")
     return (
-        OrderedGroups.of(events, _RECORD, EVENT_ORDER, distinct=True)
+        OrderedGroups.of(events, RECORD, EVENT_ORDER, distinct=True)
         .scan(previous_operation=previous("operation"))
         .rows.fillna({"previous_operation": "none"})
         .groupBy("table_name", "previous_operation", "operation")
@@ -53,7 +52,7 @@ def stale_events(logs: Tables) -> DataFrame:
     columns = [*POSITION, "record_key", "operation", "event_timestamp"]
     events = stack_tables(logs, lambda log, spec: timed_events(log, spec).select(*columns))
     arrivals = OrderedGroups.of(
-        events, [*_RECORD, "kafka_partition"], ["kafka_offset"], distinct=True
+        events, [*RECORD, "kafka_partition"], ["kafka_offset"], distinct=True
     ).scan(
         newest=max_before("event_timestamp"),
         newest_delete=max_before(F.when(is_delete(), F.col("event_timestamp"))),

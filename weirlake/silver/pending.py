@@ -7,10 +7,11 @@ from weirlake.functions.rows import differing_fields
 from weirlake.operators.changes import (
     EVENT_ORDER,
     POSITION,
+    RECORD,
     Tables,
     is_delete,
     key_from_either_image,
-    latest_per_key,
+    row_changes,
     stack_tables,
     usable_events,
 )
@@ -40,7 +41,6 @@ def latest_events(log: DataFrame, spec: TableSpec, fields: list[str]) -> DataFra
 
 def final_deletes(logs: Tables) -> DataFrame:
     """The records whose last usable event is a delete, with the number of their upserts."""
-    record = ("table_name", "record_key")
     events = stack_tables(
         logs,
         lambda log, spec: usable_events(log, spec).select(
@@ -48,25 +48,21 @@ def final_deletes(logs: Tables) -> DataFrame:
         ),
     )
     return (
-        colocate(events, *record)
+        colocate(events, *RECORD)
         .distinct()
-        .groupBy(*record)
+        .groupBy(*RECORD)
         .agg(
             F.max(F.struct(*EVENT_ORDER, "deleted")).alias("last"),
             F.count_if(~F.col("deleted")).alias("earlier_upserts"),
         )
-        .select(*record, "last.*", "earlier_upserts")
+        .select(*RECORD, "last.*", "earlier_upserts")
         .where("deleted")
-        .select(*record, "event_timestamp", *POSITION, "earlier_upserts")
+        .select("table_name", "record_key", "event_timestamp", *POSITION, "earlier_upserts")
     )
 
 
 def merge_actions(state: DataFrame, log: DataFrame, spec: TableSpec) -> DataFrame:
     """Per changed key: the ``action`` a merge would take, and the ``old`` and ``new`` row."""
-    changes = latest_per_key(usable_events(log, spec)).select(
-        F.col("record_key").alias(spec.key), F.when(~is_delete(), F.col("after")).alias("new")
-    )
-    stored = state.select(spec.key, F.struct(*spec.columns).alias("old"))
     had_row, has_row = F.isnotnull("old"), F.isnotnull("new")
     changed = F.when(had_row & has_row, differing_fields("old", "new", spec.columns))
     action = (
@@ -76,7 +72,7 @@ def merge_actions(state: DataFrame, log: DataFrame, spec: TableSpec) -> DataFram
         .otherwise("update")
     )
     return (
-        changes.join(stored, spec.key, "left")
+        row_changes(state, log, spec)
         .withColumn("changed_columns", changed.otherwise(F.array()))
         .select(spec.key, action.alias("action"), "changed_columns", "old", "new")
     )

@@ -89,6 +89,15 @@ class SilverTable(KeyedTable):
         """One record with its deciding event. The filter reaches the Parquet scan."""
         return self.read().where(F.col(self.spec.key) == key)
 
+    def changes_between(self, since: Version, until: Version) -> DataFrame:
+        """The records that differ between two versions, with their ``old`` and ``new`` row."""
+        touched = self.touched(since, until)
+        old, new = (
+            self.rows(version, touched).select(self.spec.key, F.struct("*").alias(name))
+            for version, name in ((since, "old"), (until, "new"))
+        )
+        return old.join(new, self.spec.key, "full").where("NOT old <=> new")
+
     def quarantined(self) -> DataFrame:
         """The events that could not be applied, each once, with a ``reason``."""
         return self._quarantine.read().distinct()

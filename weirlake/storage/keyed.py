@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from weirlake.operators.changes import earliest_per_key, latest_per_key
-from weirlake.operators.joins import join_parent, same_key
-from weirlake.operators.sizing import is_small
+from weirlake.operators.joins import HotKeys, join_parent, same_key
+from weirlake.operators.sizing import MAX_BROADCAST_KEYS, is_small
 from weirlake.storage.scratch import materialize
-from weirlake.storage.versioned import Draft, Version, VersionedTable
+from weirlake.storage.versioned import Draft, Marks, Version, VersionedTable
 
 _MAX_SEGMENTS = 16
-_MAX_BROADCAST_ROWS = 1_000_000
 _PRUNING_RANGES = 64
 
 
@@ -29,7 +28,7 @@ class SortedTable(VersionedTable):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
 
-    def append(self, rows: DataFrame | Draft, marks: Mapping[str, int] | None = None) -> Version:
+    def append(self, rows: DataFrame | Draft, marks: Marks | None = None) -> Version:
         version = super().append(rows, marks)
         if len(version.segments) > _MAX_SEGMENTS:
             self._fold(version, _small_segments(version))
@@ -82,8 +81,9 @@ class KeyedTable(SortedTable):
     ):
         super().__init__(spark, path, schema, keys)
         self.order = list(order)
+        self._merge_rule = {"keys": self.keys, "order": self.order}
 
-    def upsert(self, rows: DataFrame, marks: Mapping[str, int] | None = None) -> Version:
+    def upsert(self, rows: DataFrame, marks: Marks | None = None) -> Version:
         """Store a batch that has at most one row per key."""
         return self.append(rows, marks)
 
@@ -93,10 +93,11 @@ class KeyedTable(SortedTable):
 
     def seed(self, rows: DataFrame) -> None:
         """Store starting rows, once. Columns they lack are null, so any later row beats them."""
-        if "seeded" not in self.latest().marks:
+        if "seed" not in self.latest().marks:
             starting = rows.withColumn("deleted", F.lit(False))
             empty = self.records(Version())
-            self.upsert(empty.unionByName(starting, allowMissingColumns=True), {"seeded": 1})
+            draft = self.draft(empty.unionByName(starting, allowMissingColumns=True))
+            self.append(draft, {"seed": draft.name})
 
     def touched(self, since: Version, until: Version) -> DataFrame | None:
         """An ``among`` that covers every key changed between two versions; ``None`` means all."""
@@ -110,31 +111,44 @@ class KeyedTable(SortedTable):
         ``among`` holds distinct values of the first key column and restricts the result to them.
         """
         version = version or self.latest()
-        stored = self._scan(version, version.segments)
-        if among is not None:
-            first = self.keys[0]
-            nearby = _near(stored, among, first)
-            if len(self.keys) == 1:
-                stored = nearby.join(among, first, "semi")
-            else:
-                stored = join_parent(nearby, among, first, "semi", spread_by=F.struct(*self.keys))
-        if len(version.segments) <= 1:
-            return stored
-
-        *recent, base = sorted(version.segments, key=version.segments.get)
-        recent_rows = version.stored_rows - version.segments[base]
-        if among is not None or recent_rows > min(_MAX_BROADCAST_ROWS, version.stored_rows // 10):
-            return self._condense(stored)
-        # Few keys have changed since the large segment was written, so it needs no shuffle.
-        settled, updates = self._scan(version, [base]), self._scan(version, recent)
-        contested = same_key(settled, F.broadcast(updates), self.keys, "semi")
-        untouched = same_key(settled, F.broadcast(updates), self.keys, "anti")
-        return untouched.unionByName(self._condense(contested.unionByName(updates)))
+        if among is None and len(version.segments) > 1:
+            return self._overlay(version)
+        return self._resolve(version, version.segments, among)
 
     def read(self, version: Version | None = None, among: DataFrame | None = None) -> DataFrame:
         """The rows that exist."""
         return self.records(version, among).where("NOT deleted").drop("deleted")
 
+    def _overlay(self, version: Version) -> DataFrame:
+        """Lay the smaller segments over the largest, which is not shuffled if they are few rows."""
+        *recent, base = sorted(version.segments, key=version.segments.get)
+        recent_rows = version.stored_rows - version.segments[base]
+        settled, updates = self._scan(version, [base]), self._scan(version, recent)
+        changed = updates.select(*self.keys)
+        if recent_rows <= MAX_BROADCAST_KEYS:
+            changed = F.broadcast(changed)
+
+        if base == version.marks.get("seed"):
+            untouched = settled.join(changed, self.keys, "anti").select(*settled.columns)
+            return untouched.unionByName(self._resolve(version, recent))
+        if recent_rows <= min(MAX_BROADCAST_KEYS, version.stored_rows // 10):
+            contested = same_key(settled, changed, self.keys, "semi")
+            untouched = same_key(settled, changed, self.keys, "anti")
+            return untouched.unionByName(self._condense(contested.unionByName(updates)))
+        return self._resolve(version, version.segments)
+
+    def _resolve(
+        self, version: Version, segments: Collection[str], among: DataFrame | None = None
+    ) -> DataFrame:
+        stored, first = self._scan(version, segments), self.keys[0]
+        if among is not None:
+            # A segment has a key once, so only a part of a longer key can be hot.
+            hot = HotKeys() if len(self.keys) == 1 else None
+            nearby, whole_key = _near(stored, among, first), F.struct(*self.keys)
+            wanted = join_parent(nearby, among, first, "semi", spread_by=whole_key, hot=hot)
+            stored = wanted.select(*stored.columns)
+        return self._condense(stored.repartition(*self.keys)) if len(segments) > 1 else stored
+
     def _condense(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, self.order)
 
@@ -150,12 +164,12 @@ class ResultTable(KeyedTable):
         schema = f"{columns}, deleted boolean, revision bigint"
         super().__init__(spark, path, schema, keys, order=["revision"])
 
-    def upsert(self, rows: DataFrame, marks: Mapping[str, int] | None = None) -> Version:
+    def upsert(self, rows: DataFrame, marks: Marks | None = None) -> Version:
         if "deleted" not in rows.columns:
             rows = rows.withColumn("deleted", F.lit(False))
         return super().upsert(rows.withColumn("revision", _next_revision(self)), marks)
 
-    def supersede(self, old: DataFrame, new: DataFrame, marks: Mapping[str, int]) -> Version:
+    def supersede(self, old: DataFrame, new: DataFrame, marks: Marks) -> Version:
         """Store ``new``, and delete those of the stored rows ``old`` whose keys it lacks."""
         rows = new.withColumn("deleted", F.lit(False))
         if self.latest().segments:
@@ -163,7 +177,7 @@ class ResultTable(KeyedTable):
             rows = earliest_per_key(both, self.keys, ["deleted"])
         return self.upsert(rows, marks)
 
-    def add(self, changes: DataFrame, count: str, marks: Mapping[str, int]) -> Version:
+    def add(self, changes: DataFrame, count: str, marks: Marks) -> Version:
         """Add one row of changes per key to the stored sums. A row goes when its ``count`` is 0."""
         if self.latest().segments:
             changes = materialize(changes)
@@ -206,6 +220,15 @@ class DistinctTable(SortedTable):
         return written.where(F.col("revision") > since.number).drop("revision")
 
 
+def open_table(spark: SparkSession, path: str) -> VersionedTable:
+    """Open any stored table for reading, knowing only its path."""
+    table = VersionedTable(spark, path)
+    version = table.latest()
+    if not version.merge_rule:
+        return table
+    return KeyedTable(spark, path, StructType.fromJson(version.schema), **version.merge_rule)
+
+
 def _next_revision(table: VersionedTable) -> Column:
     return F.lit(table.latest().number + 1).cast("bigint")
 

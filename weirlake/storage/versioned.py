@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import time
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import timedelta
 from itertools import pairwise
@@ -25,6 +25,8 @@ from weirlake.storage.scratch import job_folder
 
 RETENTION = timedelta(hours=168)
 
+Marks = Mapping[str, int | str | None]
+
 
 class MissingTableError(LookupError):
     """Nothing has been committed at this path."""
@@ -40,6 +42,7 @@ class Version:
 
     ``segments`` maps folder names to row counts. ``marks`` is the progress of the table's writers,
     such as a stream's last batch: it is committed with the rows, so the two can't disagree.
+    ``merge_rule`` tells a reader which row of a key counts; without one, all rows do.
     """
 
     number: int = 0
@@ -47,8 +50,9 @@ class Version:
     committed_at: float = 0.0
     schema: dict | None = None
     segments: dict[str, int] = field(default_factory=dict)
-    marks: dict[str, int] = field(default_factory=dict)
+    marks: Marks = field(default_factory=dict)
     metrics: dict[str, int] = field(default_factory=dict)
+    merge_rule: dict[str, list[str]] = field(default_factory=dict)
 
     @property
     def stored_rows(self) -> int:
@@ -75,6 +79,7 @@ class VersionedTable:
         self.spark = spark
         self.folder = Folder(spark, path)
         self._declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._merge_rule: dict[str, list[str]] = {}
         self._newest_seen = Version()
         self._vacuum_from: int | None = None
 
@@ -125,7 +130,7 @@ class VersionedTable:
     def read_draft(self, draft: Draft) -> DataFrame:
         return self._scan(Version(schema=draft.schema.jsonValue()), draft.segments)
 
-    def replace(self, rows: DataFrame | Draft, marks: Mapping[str, int] | None = None) -> Version:
+    def replace(self, rows: DataFrame | Draft, marks: Marks | None = None) -> Version:
         """Make these rows, with their schema, the whole table."""
         draft = rows if isinstance(rows, Draft) else self.draft(rows)
         schema = draft.schema.jsonValue()
@@ -135,7 +140,7 @@ class VersionedTable:
             marks,
         )
 
-    def append(self, rows: DataFrame | Draft, marks: Mapping[str, int] | None = None) -> Version:
+    def append(self, rows: DataFrame | Draft, marks: Marks | None = None) -> Version:
         """Add rows. They may lack columns that the table has gained; those read as null."""
         draft = rows if isinstance(rows, Draft) else self.draft(rows)
 
@@ -157,7 +162,7 @@ class VersionedTable:
         return self._commit("widen", widened)
 
     def expired_segments(self, retention: timedelta = RETENTION, first: int = 1) -> dict[str, int]:
-        """Folders that left the table over ``retention`` ago, with the version that dropped each."""
+        """Folders dropped over ``retention`` ago, each with the version that dropped it."""
         cutoff = time.time() - retention.total_seconds()
         expired = {}
         for older, newer in pairwise(map(self.version, range(first, self.latest().number + 1))):
@@ -189,7 +194,7 @@ class VersionedTable:
     def _schema(self, version: Version) -> StructType | None:
         return StructType.fromJson(version.schema) if version.schema else self._declared
 
-    def _scan(self, version: Version, segments: Sequence[str] | Mapping[str, int]) -> DataFrame:
+    def _scan(self, version: Version, segments: Collection[str]) -> DataFrame:
         schema = self._schema(version)
         if schema is None:
             raise MissingTableError(f"no table at {self.folder.path}")
@@ -202,7 +207,7 @@ class VersionedTable:
         self,
         action: str,
         change: Callable[[Version], Version],
-        marks: Mapping[str, int] | None = None,
+        marks: Marks | None = None,
     ) -> Version:
         """Apply ``change`` to the latest version, again if another writer commits first."""
         while True:
@@ -213,6 +218,7 @@ class VersionedTable:
                 action=action,
                 committed_at=time.time(),
                 marks={**now.marks, **(marks or {})},
+                merge_rule=self._merge_rule,
             )
             if self.folder.write_once(_version_file(proposed.number), json.dumps(asdict(proposed))):
                 self._newest_seen = proposed

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from weirlake.storage.versioned import Version
+from weirlake.storage.versioned import Marks, Version
 
 # Keyword arguments of ``DataStreamWriter.trigger``.
 Trigger = Mapping[str, object]
@@ -24,7 +24,7 @@ class BatchId:
     number: int
 
     @property
-    def mark(self) -> dict[str, int]:
+    def mark(self) -> Marks:
         return {self.query_id: self.number}
 
     def is_in(self, version: Version) -> bool:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from weirlake.storage.keyed import DistinctTable, KeyedTable, ResultTable
-from weirlake.storage.versioned import Version
+from weirlake.storage.versioned import Marks, Version
 from weirlake.streaming.runner import (
     EVERY_TEN_SECONDS,
     UNTIL_CAUGHT_UP,
@@ -38,7 +38,7 @@ class LiveView(ABC):
         """Turn the input, streaming or not, into state rows, without a shuffle."""
 
     @abstractmethod
-    def update(self, since: Version, until: Version, marks: dict[str, int]) -> None:
+    def update(self, since: Version, until: Version, marks: Marks) -> None:
         """Move the result from one state version to another, in one commit with ``marks``."""
 
     def read(self) -> DataFrame:
