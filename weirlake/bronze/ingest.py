@@ -21,6 +21,7 @@ from weirlake.streaming.runner import (
     UNTIL_CAUGHT_UP,
     Trigger,
     await_all,
+    counted,
     start_append,
 )
 from weirlake.tables import ALL_TABLES, CUSTOMERS, TableSpec
@@ -60,7 +61,7 @@ class BronzeLog:
     ) -> StreamingQuery:
         """Append the table's topic to the folder, resuming where ``checkpoint`` left off."""
         events = parse_changes(broker.stream([self.spec.topic]), self.spec, form)
-        return start_append(events, self.path, checkpoint, trigger)
+        return start_append(counted(events), self.path, checkpoint, trigger)
 
     def read(self) -> DataFrame:
         schema = self.spec.bronze_schema.add("raw_value", StringType())

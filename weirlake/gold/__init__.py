@@ -10,10 +10,15 @@ from weirlake.gold.customers import (
 from weirlake.gold.incremental import gold_incremental_refresh
 from weirlake.gold.lineage import gold_order_lineage
 from weirlake.gold.order_summary import gold_order_summary
-from weirlake.gold.payments import gold_order_payment_balance, gold_payment_methods
-from weirlake.gold.products import gold_inventory_position, gold_product_sales, gold_top_products
+from weirlake.gold.payments import (
+    gold_order_payment_balance,
+    gold_payment_methods,
+    payment_double_charges,
+)
+from weirlake.gold.products import gold_product_sales, gold_top_products
 from weirlake.gold.sales import gold_daily_sales, gold_order_lines, gold_sales_cube
 from weirlake.gold.sample import customer_sample_extract
+from weirlake.gold.stock import gold_inventory_position, gold_stock_cover
 
 __all__ = [
     "approx_distinct_buyers",
@@ -33,6 +38,8 @@ __all__ = [
     "gold_product_pairs",
     "gold_product_sales",
     "gold_sales_cube",
+    "gold_stock_cover",
     "gold_top_products",
+    "payment_double_charges",
     "product_copurchase_rank",
 ]

@@ -131,6 +131,32 @@ WHERE product_id IS NOT NULL
 GROUP BY product_id, in_catalog, stock, price
 """
 
+STOCK_COVER = f"""
+WITH sold AS (
+    SELECT product_id, sum(quantity)::BIGINT AS units_sold
+    FROM {merged(ORDER_ITEMS)} JOIN {merged(ORDERS)} USING (order_id)
+    WHERE {NOT_CANCELLED} AND product_id IS NOT NULL
+      AND (SELECT epoch_us(max(kafka_timestamp)) FROM bronze_orders) - order_date
+          BETWEEN 0 AND 28 * 86400000000 - 1
+    GROUP BY product_id HAVING units_sold > 0)
+SELECT product_id, units_sold, coalesce(sum(quantity), 0)::BIGINT AS on_hand,
+       greatest(on_hand, 0) / (units_sold / 28) AS days_of_cover,
+       greatest(ceil(units_sold * 14 / 28)::BIGINT - on_hand, 0) AS reorder_units
+FROM sold LEFT JOIN {merged(INVENTORY)} USING (product_id)
+GROUP BY product_id, units_sold
+"""
+
+DOUBLE_CHARGES = f"""
+SELECT payment_id, order_id, amount, make_timestamp(p.paid_at) AS paid_at,
+       lag(payment_id) OVER alike AS earlier_payment_id,
+       (p.paid_at - lag(p.paid_at) OVER alike) // 1000000 AS seconds_apart
+FROM {_PAYMENTS} AS p
+WHERE {label("payment_status")} = 'paid' AND amount > 0
+  AND order_id IS NOT NULL AND p.paid_at IS NOT NULL
+WINDOW alike AS (PARTITION BY order_id, amount ORDER BY p.paid_at, payment_id)
+QUALIFY p.paid_at - lag(p.paid_at) OVER alike <= 600000000
+"""
+
 CUSTOMER_LIFETIME_VALUE = f"""
 SELECT customer_id, count(*) FILTER (stands) AS order_count,
        count(*) FILTER (NOT stands) AS cancelled_orders,

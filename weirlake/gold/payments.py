@@ -1,12 +1,15 @@
 """Reports on payments."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirlake.functions.money import decode_money, money_or_zero, money_total
 from weirlake.functions.text import label
-from weirlake.functions.times import month_of_micros
+from weirlake.functions.times import SECOND_US, floor_div, month_of_micros
 from weirlake.operators.joins import join_parent
+from weirlake.operators.ordered import OrderedGroups, previous
 from weirlake.sources.dataset import Dataset
 from weirlake.storage.versioned import publish
 from weirlake.tables import ORDERS, PAYMENTS
@@ -80,6 +83,30 @@ def payment_methods(payments: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def double_charges(payments: DataFrame, within: timedelta) -> DataFrame:
+    """The paid charges that repeat the amount of their order's previous such charge soon after."""
+    charges = (
+        payments.where(label("payment_status") == "paid")
+        .dropna(subset=["order_id", "paid_at"])
+        .select("payment_id", "order_id", decode_money("amount").alias("amount"), "paid_at")
+    )
+    gap = F.col("paid_at") - F.col("earlier.paid_at")
+    is_repeat = F.when(F.col("amount") > 0, gap <= within // timedelta(microseconds=1))
+    return (
+        OrderedGroups.of(charges, ["order_id", "amount"], ["paid_at", "payment_id"])
+        .scan(earlier=previous(F.struct("payment_id", "paid_at")))
+        .rows.where(is_repeat)
+        .select(
+            "payment_id",
+            "order_id",
+            "amount",
+            F.timestamp_micros("paid_at").alias("paid_at"),
+            F.col("earlier.payment_id").alias("earlier_payment_id"),
+            floor_div(gap, SECOND_US).alias("seconds_apart"),
+        )
+    )
+
+
 def gold_order_payment_balance(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -96,3 +123,11 @@ def gold_payment_methods(
     data = Dataset(spark, data_dir)
     methods = payment_methods(data.silver(PAYMENTS), data.silver(ORDERS))
     return publish(methods, output_dir, "gold/payment_methods")
+
+
+def payment_double_charges(
+    spark: SparkSession, data_dir: str, within_minutes: int = 10
+) -> DataFrame:
+    """Find orders charged the same amount twice within minutes, as candidates for a refund."""
+    payments = Dataset(spark, data_dir).silver(PAYMENTS)
+    return double_charges(payments, timedelta(minutes=within_minutes))

@@ -63,7 +63,9 @@ class OrderSessions(LiveView):
             _as_pieces(redated, placements=0),
             stored.drop("order_count").withColumn("order_id", F.lit(None)),
         ]
-        self.result.supersede(stored, _merge_pieces(reusable(union_all(pieces))), marks)
+        # Redated placements that met no other piece belong to sessions which this batch leaves be.
+        sessions = _merge_pieces(reusable(union_all(pieces))).where("placements > 0")
+        self.result.supersede(stored, sessions, marks)
 
     def read(self) -> DataFrame:
         return self.result.read().selectExpr(

@@ -1,4 +1,4 @@
-"""Audits that find lost, late and damaged events in bronze."""
+"""Audits that find lost and damaged events in bronze."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from weirlake.operators.changes import (
     usable_events,
 )
 from weirlake.operators.envelope import with_json_object
-from weirlake.operators.ordered import OrderedGroups, max_before, previous
+from weirlake.operators.ordered import OrderedGroups, previous
 from weirlake.operators.sizing import reusable
 from weirlake.sources.dataset import Dataset
 from weirlake.tables import CUSTOMERS, ORDERS, TableSpec
@@ -47,23 +47,6 @@ def operation_sequences(logs: Tables) -> DataFrame:
     )
 
 
-def stale_events(logs: Tables) -> DataFrame:
-    """The events that reached their partition after a newer event of the same record."""
-    columns = [*POSITION, "record_key", "operation", "event_timestamp"]
-    events = stack_tables(logs, lambda log, spec: timed_events(log, spec).select(*columns))
-    arrivals = OrderedGroups.of(
-        events, [*RECORD, "kafka_partition"], ["kafka_offset"], distinct=True
-    ).scan(
-        newest=max_before("event_timestamp"),
-        newest_delete=max_before(F.when(is_delete(), F.col("event_timestamp"))),
-    )
-    return arrivals.rows.where("newest > event_timestamp").selectExpr(
-        *events.columns,
-        "newest - event_timestamp AS behind_ms",
-        "(newest_delete > event_timestamp) IS TRUE AS after_delete",
-    )
-
-
 def key_conflicts(log: DataFrame, spec: TableSpec) -> DataFrame:
     """The events whose message key, before image and after image don't agree on one id."""
     events = log.selectExpr(
@@ -143,11 +126,6 @@ def dq_operation_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return operation_sequences(Dataset(spark, data_dir).bronze_logs())
 
 
-def stale_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find overtaken events, which would corrupt a merge in which the last batch wins."""
-    return stale_events(Dataset(spark, data_dir).bronze_logs())
-
-
 def record_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find events whose record key is missing or depends on the rule used to derive it."""
     return stack_tables(Dataset(spark, data_dir).bronze_logs(), key_conflicts).distinct()

@@ -85,7 +85,7 @@ def orphans(silver: Tables) -> DataFrame:
         union_all(
             unmatched(spec, field.name, by_name[field.parent])
             for spec in silver
-            for field in spec.fields
+            for field in spec.references
             if field.parent in by_name
         )
     )

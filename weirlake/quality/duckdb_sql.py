@@ -180,3 +180,49 @@ FROM (SELECT *, event->'after' AS image, unnest(json_keys(event, 'after')) AS fi
 LEFT JOIN (VALUES {_DECLARED}) AS d(table_name, field_name, declared) USING (table_name, field_name)
 GROUP BY 1, 2, 3, declared
 """
+
+PARTITION_MOVES = "FROM " + each_table(
+    lambda spec: f"""
+    WITH spans AS (
+        SELECT record_key, kafka_partition,
+               make_timestamp(1000 * min(event_timestamp)) AS first_event_at,
+               make_timestamp(1000 * max(event_timestamp)) AS last_event_at,
+               count(*) OVER (PARTITION BY record_key) AS partitions
+        FROM {timed(spec)} GROUP BY record_key, kafka_partition)
+    SELECT *, EXISTS (
+        FROM spans AS o WHERE o.record_key = s.record_key AND o.last_event_at >= s.first_event_at
+        AND (o.first_event_at, o.kafka_partition) < (s.first_event_at, s.kafka_partition)
+    ) AS overlaps_earlier
+    FROM spans AS s WHERE partitions > 1"""
+)
+
+LATE_PARENTS = " UNION ALL ".join(
+    f"""
+    SELECT '{spec.name}' AS child_table, c.after.{spec.key} AS child_id,
+           '{field.name}' AS column_name, c.after.{field.name} AS parent_id,
+           {utc("min(c.processed_at)")} AS child_landed_at,
+           {utc("min(p.processed_at)")} AS parent_landed_at,
+           (epoch_us(parent_landed_at) - epoch_us(child_landed_at)) // 1000000 AS wait_seconds
+    FROM bronze_{spec.name} AS c
+    JOIN bronze_{field.parent} AS p ON p.after.{field.name} = c.after.{field.name}
+    WHERE c.operation IN ('c', 'u', 'r') AND p.operation IN ('c', 'u', 'r') AND child_id IS NOT NULL
+      AND parent_id NOT IN (SELECT {field.name} FROM silver_{field.parent})
+    GROUP BY child_id, parent_id HAVING child_landed_at < parent_landed_at"""
+    for spec in ALL_TABLES
+    for field in spec.references
+)
+
+
+def _row_text(spec: TableSpec) -> str:
+    values = [money(f.name) if f.kind is Kind.MONEY else f.name for f in spec.fields]
+    return " || ".join(f"coalesce(length(({v})::VARCHAR) || ':' || ({v}), '-')" for v in values)
+
+
+RANGE_CHECKSUMS = "FROM " + each_table(
+    lambda spec: f"""
+    SELECT ({spec.key} - ({spec.key} % 1000 + 1000) % 1000) // 1000 AS id_range,
+           count(*) AS row_count,
+           bit_xor(('0x' || md5({_row_text(spec)})[:15])::BIGINT) AS checksum
+    FROM silver_{spec.name} GROUP BY id_range""",
+    SILVER_TABLES,
+)

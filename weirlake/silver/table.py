@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from weirlake.concurrency import in_parallel
-from weirlake.functions.rows import with_json_images
+from weirlake.functions.rows import compact_json
 from weirlake.operators.changes import (
     EVENT_ORDER,
     KeyRule,
@@ -19,10 +20,9 @@ from weirlake.operators.changes import (
     latest_per_key,
     union_all,
     unusable_reason,
-    usable_events,
 )
 from weirlake.storage.keyed import KeyedTable, SortedTable
-from weirlake.storage.versioned import SchemaChangeError, Version
+from weirlake.storage.versioned import Draft, SchemaChangeError, Version
 from weirlake.streaming.runner import EVERY_TEN_SECONDS, BatchId, Trigger, start_batches
 from weirlake.tables import TableSpec
 
@@ -106,18 +106,15 @@ class SilverTable(KeyedTable):
         """Apply bronze events in one commit, and quarantine those that can't be applied."""
         if batch and batch.is_in(self.latest()):
             return
-        writes = {self._quarantine: self._rejected(events), self: self._decided(events)}
-        drafts = in_parallel(self.spark, lambda table: table.draft(writes[table]), writes)
-        if drafts[self._quarantine].segments:
-            self._quarantine.append(drafts[self._quarantine])
-        version = self.append(drafts[self], batch.mark if batch else None)
+        draft = self.draft(self._decided(events))
+        version = self.append(self._after_quarantine(draft), batch.mark if batch else None)
         log.info(
             "%s, batch %s: %d upserts, %d deletes, %d quarantined",
             self.spec.name,
             batch.number if batch else "-",
             version.metrics["upserts"],
             version.metrics["deletes"],
-            drafts[self._quarantine].metrics["rows"],
+            version.metrics["quarantined"],
         )
 
     def start_merging(
@@ -128,7 +125,7 @@ class SilverTable(KeyedTable):
 
     def rebuild(self, events: DataFrame) -> Version:
         """Replace the table by the outcome of a whole bronze log, in one commit."""
-        return self.replace(self._decided(events).sortWithinPartitions(*self.keys))
+        return self.replace(self._after_quarantine(self.draft(self._decided(events))))
 
     def evolve(self, spec: TableSpec) -> SilverTable:
         """Add the columns that ``spec`` has gained, and return the table under that spec."""
@@ -140,21 +137,38 @@ class SilverTable(KeyedTable):
         return SilverTable(self.spark, spec, self.folder.path, self.key_rule)
 
     def _decided(self, events: DataFrame) -> DataFrame:
+        """The last usable event of each key as a stored row.
+
+        So that a batch is read only once, each unusable event comes along as a row that has no
+        key, and the event in ``rejected``.
+        """
         if "feed" not in events.columns:
             events = ranked_feeds(events)
-        usable = usable_events(events, self.spec, self.key_rule)
-        rows = usable.withColumn("after", F.when(~is_delete(), F.col("after"))).select(
-            F.col("record_key").alias(self.spec.key),
-            *[f"after.{name}" for name in self.spec.columns[1:]],
+        judged = events.withColumn("reason", unusable_reason(self.spec, self.key_rule))
+        usable = F.isnull("reason")
+        images = {f"{name}_json": compact_json(name) for name in ("before", "after")}
+        details = [images.get(name, F.col(name)).alias(name) for name in _QUARANTINE_SCHEMA.names]
+        rows = judged.withColumn("row", F.when(usable & ~is_delete(), F.col("after"))).select(
+            F.when(usable, self.key_rule(self.spec)).alias(self.spec.key),
+            *[f"row.{name}" for name in self.spec.columns[1:]],
             *_DECIDING_EVENT.names,
-            is_delete().alias("deleted"),
+            F.when(usable, is_delete()).alias("deleted"),
+            F.when(~usable, F.struct(*details)).alias("rejected"),
         )
-        return latest_per_key(rows, self.keys, self.order)
+        return latest_per_key(rows, [self.spec.key, "rejected"], self.order)
 
-    def _rejected(self, events: DataFrame) -> DataFrame:
-        judged = events.withColumn("reason", unusable_reason(self.spec, self.key_rule))
-        rejected = with_json_images(judged.where("reason IS NOT NULL"))
-        return rejected.select(*_QUARANTINE_SCHEMA.names)
+    def _after_quarantine(self, draft: Draft) -> Draft:
+        """Copy a draft's unusable events, if any, to the quarantine, and hide their column."""
+        if draft.metrics["quarantined"]:
+            written = self.spark.read.schema(draft.schema).parquet(self.folder.child(draft.name))
+            self._quarantine.append(written.where("deleted IS NULL").select("rejected.*"))
+        return replace(draft, schema=_stored_schema(self.spec))
+
+    def _scan(self, version: Version, segments: Collection[str]) -> DataFrame:
+        return super()._scan(version, segments).where(F.isnotnull(self.spec.key))
+
+    def _counters(self) -> dict[str, Column]:
+        return super()._counters() | {"quarantined": F.count_if(F.isnull("deleted"))}
 
 
 def _stored_schema(spec: TableSpec) -> StructType:

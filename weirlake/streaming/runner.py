@@ -4,7 +4,9 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from weirlake.storage.versioned import Marks, Version
 
@@ -14,6 +16,7 @@ EVERY_TEN_SECONDS: Trigger = {"processingTime": "10 seconds"}
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
 _POLL_SECONDS = 0.5
+_COUNTED = "counted"
 
 
 @dataclass(frozen=True)
@@ -32,6 +35,17 @@ class BatchId:
         return version.marks.get(self.query_id) == self.number
 
 
+def counted(rows: DataFrame) -> DataFrame:
+    """Have a stream report the rows at this point as its own, not all that its source scanned."""
+    return rows.observe(_COUNTED, F.count("*").alias("rows"))
+
+
+def batch_rows(progress: StreamingQueryProgress) -> int:
+    """The number of rows that a micro-batch processed."""
+    observed = progress.observedMetrics.get(_COUNTED)
+    return observed["rows"] if observed else progress.numInputRows
+
+
 def start_append(
     rows: DataFrame,
     folder: str,

@@ -13,6 +13,7 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from weirlake.reporting import report_frame
 from weirlake.storage.keyed import SortedTable
+from weirlake.streaming.runner import batch_rows
 
 log = logging.getLogger(__name__)
 
@@ -150,5 +151,5 @@ class Supervisor:
 
 
 def _batch_figures(progress: StreamingQueryProgress) -> tuple:
-    duration = progress.durationMs.get("triggerExecution")
-    return progress.batchId, progress.numInputRows, progress.processedRowsPerSecond, duration
+    rows, duration_ms = batch_rows(progress), progress.durationMs["triggerExecution"]
+    return progress.batchId, rows, 1000 * rows / max(duration_ms, 1), duration_ms

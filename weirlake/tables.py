@@ -72,6 +72,11 @@ class TableSpec:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def references(self) -> list[Field]:
+        """The foreign keys."""
+        return [field for field in self.fields if field.parent]
+
     @property
     def row_schema(self) -> StructType:
         return StructType([StructField(f.name, WIRE_TYPES[f.kind]) for f in self.fields])
