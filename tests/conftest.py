@@ -4,12 +4,22 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_shop import write_odd_shop
-from tests.support import session_settings
 from weirlake.operators.sizing import HOT_KEY_ROWS, SMALL_INPUT_BYTES
 
+# Thousands of tiny jobs spend their time starting up, not computing.
+QUICK_START = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    ),
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session in a zone far from UTC, which no result may depend on."""
     session = (
         SparkSession.builder.master("local[*]")
@@ -18,9 +28,22 @@ def spark():
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config(map=QUICK_START)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
+    return session
+
+
+@pytest.fixture(scope="session")
+def huge(spark):
+    """A session that plans as for huge input: nothing is small, and few rows make a key hot."""
+    session = spark.newSession()
+    session.conf.set(SMALL_INPUT_BYTES, 0)
+    session.conf.set(HOT_KEY_ROWS, 4)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     return session
 
 
@@ -29,6 +52,16 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def shop(data_root):
+    return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_shop(data_root):
+    return f"{data_root}/sf0.1"
+
+
 @pytest.fixture(scope="session")
 def odd_shop(tmp_path_factory):
     return write_odd_shop(tmp_path_factory.mktemp("odd_shop"))
@@ -37,11 +70,3 @@ def odd_shop(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_shop(tmp_path_factory):
     return write_odd_shop(tmp_path_factory.mktemp("empty_shop"), events_per_table=0)
-
-
-@pytest.fixture
-def as_if_huge(spark):
-    """Plan as for huge input: nothing is small enough to broadcast, and few rows make a key hot."""
-    settings = {SMALL_INPUT_BYTES: 0, HOT_KEY_ROWS: 4, "spark.sql.autoBroadcastJoinThreshold": -1}
-    with session_settings(spark, settings):
-        yield

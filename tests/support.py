@@ -1,9 +1,11 @@
 """Helpers for building tiny inputs and comparing results."""
 
 import base64
+import io
 import json
 import math
-from contextlib import contextmanager
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -15,19 +17,24 @@ from weirlake.sources.broker import MESSAGE_SCHEMA
 START = datetime(2024, 10, 1, tzinfo=timezone.utc)
 
 
-@contextmanager
-def session_settings(spark, settings):
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def run_side_by_side(request, test, check):
+    """Run ``check`` on the parameters of each selected case of ``test``; return futures by case.
+
+    Small Spark jobs mostly wait, so this takes a fraction of the time of running them in turn.
+    """
+    cases = [item for item in request.session.items if getattr(item, "function", None) is test]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {case.name: pool.submit(check, **case.callspec.params) for case in cases}
+
+
+def name_of(function):
+    return function.__name__
+
+
+def plan_of(rows):
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
 
 
 def encode_cents(cents):
@@ -84,6 +91,10 @@ def duckdb_over(data_dir):
     return connection
 
 
+def query(data_dir, sql):
+    return duckdb_over(data_dir).sql(sql).fetchall()
+
+
 def rows_of(result):
     """The rows of a DataFrame or an Arrow table as sorted tuples, with naive UTC times."""
     table = result.toArrow() if hasattr(result, "toArrow") else result
@@ -98,6 +109,17 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected)
 
 
+def rewritten(data_dir, target, **replacements):
+    """A copy of a dataset in which some tables are replaced by the results of SQL over it."""
+    target.mkdir()
+    for path in Path(data_dir).glob("*_*.parquet"):
+        if path.stem not in replacements:
+            (target / path.name).symlink_to(path)
+    for table, sql in replacements.items():
+        duckdb_over(data_dir).execute(f"COPY ({sql}) TO '{target}/{table}.parquet'")
+    return str(target)
+
+
 def assert_matches_sql(result, sql, data_dir):
     """Same column names, types and rows as DuckDB computes."""
     actual, expected = result.toArrow(), duckdb_over(data_dir).sql(sql).to_arrow_table()
