@@ -113,7 +113,7 @@ class _OddShop:
         return made
 
     def odd_keys(self, spec):
-        return [None, "{", f'{{ "{spec.key}": 1 }}', f'{{"{spec.key}":"1"}}', f'{{"{spec.key}":1.5}}']
+        return [None, "{", *[f'{{"{spec.key}":{key}}}' for key in (" 1 ", '"1"', "1.5")]]
 
     def positions(self, topic, count, first_day):
         places = [(partition, offset) for partition in range(2) for offset in range(count * 3 // 4)]
@@ -128,9 +128,11 @@ class _OddShop:
         ]
 
     def bronze(self, spec, count):
+        changes = self.changes(spec, count)
+        places, delay = self.positions(spec.topic, count, first_day=25), timedelta(microseconds=999)
         log = [
-            change | place | {"processed_at": place["kafka_timestamp"] + timedelta(microseconds=999)}
-            for change, place in zip(self.changes(spec, count), self.positions(spec.topic, count, 25))
+            change | place | {"processed_at": place["kafka_timestamp"] + delay}
+            for change, place in zip(changes, places)
         ]
         for older in log[::2]:
             older["kafka_timestamp"] -= timedelta(days=7)
@@ -148,7 +150,7 @@ class _OddShop:
     def text(self, change):
         after = change["after"] and dict(change["after"])
         if after and self.chance() < 0.4:
-            number = self.pick([name for name in after if name.endswith(("_id", "_at", "quantity"))])
+            number = self.pick([key for key in after if key.endswith(("_id", "_at", "quantity"))])
             after |= self.pick(
                 [
                     {number: self.pick(["12", 1.5, True, [1], {"a": 1}, 2**70])},
@@ -158,11 +160,14 @@ class _OddShop:
         event = {
             "before": change["before"],
             "after": after if self.chance() < 0.95 else self.pick([[], "", 3]),
-            "source": {"txId": self.pick([1, 1, 2, 3, "4", None]), "ts_ms": self.pick([5, 6, None])},
+            "source": {
+                "txId": self.pick([1, 1, 2, 3, "4", None]),
+                "ts_ms": self.pick([5, 6, None]),
+            },
             "op": change["operation"],
             "ts_ms": change["event_timestamp"],
         }
         value = self.pick([event, {"payload": event}, {"schema": {"op": "c"}, "payload": event}])
         text = json.dumps(value, ensure_ascii=self.chance() < 0.5, indent=self.pick([None, 1]))
-        broken = [*BROKEN_VALUES, text[:-1], text[: len(text) // 2], text + "x", text * 2, f"[{text}]"]
-        return text if self.chance() < 0.85 else self.pick(broken)
+        damaged = [text[:-1], text[: len(text) // 2], text + "x", text * 2, f"[{text}]"]
+        return text if self.chance() < 0.85 else self.pick(BROKEN_VALUES + damaged)

@@ -9,8 +9,10 @@ import pytest
 
 from tests.support import frame, query, rows_of
 from weirlake import gold
-from weirlake.operators.baskets import frequent_itemsets, neighbour_counts
-from weirlake.operators.graph import connected_components, shared_basket_pagerank
+from weirlake.operators import basket_graph
+from weirlake.operators.basket_graph import BasketGraph, neighbour_counts, pagerank
+from weirlake.operators.baskets import frequent_itemsets
+from weirlake.operators.graph import connected_components
 
 
 def members_of(spark, baskets):
@@ -51,7 +53,7 @@ def test_giant_basket_costs_no_pairs(spark):
     singles = spark.range(400_000).selectExpr("id + 10 AS basket", "id DIV 2 AS item")
     members = giant.union(singles).union(members_of(spark, [[1, 2, 3], [1, 2, -7]]))
     assert rows_of(frequent_itemsets(members, 3, max_size=2)[2]) == [((1, 2), 3)]
-    counts = neighbour_counts(members).groupBy("neighbours").count()
+    counts = neighbour_counts(BasketGraph.of(members)).groupBy("neighbours").count()
     assert rows_of(counts) == [(2, 1), (199_999, 199_998), (200_000, 2)]
 
 
@@ -59,20 +61,22 @@ def test_giant_basket_costs_no_pairs(spark):
 def test_neighbour_counts(huge, large_baskets):
     baskets = random_baskets([1, 2, 3] * 30 + [6] * large_baskets, items=120)
     expected = Counter(item for item, _ in link_weights(baskets))
-    counted = neighbour_counts(members_of(huge, baskets), large_basket=5)
+    counted = neighbour_counts(BasketGraph.of(members_of(huge, baskets), large_basket=5))
     assert dict(counted.collect()) == expected
 
 
 def test_pagerank_on_graphs_that_converge_slowly(spark):
     star = [[0, leaf] for leaf in range(1, 40)]
     chain = [list(link) for link in pairwise(range(100, 130))]
-    baskets = [*star, *chain, *[[100, 101]] * 20, list(range(200, 230)), [999]]
-    scores = shared_basket_pagerank(members_of(spark, baskets))
+    baskets = [*star, *chain, *[[100, 101]] * 20, list(range(129, 150)), list(range(140, 170))]
+    scores = pagerank(BasketGraph.of(members_of(spark, [*baskets, [999]]), large_basket=5))
     assert dict(scores.collect()) == pytest.approx(exact_pagerank(baskets), rel=1e-3)
 
 
 @pytest.mark.parametrize(("session", "tables"), [("spark", "shop"), ("huge", "odd_shop")])
-def test_copurchase_rank(request, session, tables):
+def test_copurchase_rank(request, session, tables, monkeypatch):
+    if session == "huge":
+        monkeypatch.setattr(basket_graph, "MAX_BROADCAST_KEYS", 0)
     session, tables = map(request.getfixturevalue, (session, tables))
     baskets = defaultdict(set)
     lines = "SELECT order_id, product_id FROM silver_order_items"

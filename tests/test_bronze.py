@@ -7,7 +7,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import START, assert_same_rows, bronze_frame, event, frame, message_frame, rows_of
+from tests.support import (
+    START,
+    assert_same_rows,
+    bronze_frame,
+    event,
+    frame,
+    message_frame,
+    rows_of,
+)
 from weirlake import bronze
 from weirlake.bronze.backfill import backfill
 from weirlake.bronze.compaction import CompactionError, compact_log

@@ -57,8 +57,8 @@ def test_ingest_lag_percentiles(spark, tables):
     lags = defaultdict(list)
     for spec in ALL_TABLES:
         events = f"(SELECT DISTINCT * FROM bronze_{spec.name} WHERE event_timestamp IS NOT NULL)"
-        lag = "epoch_us(processed_at) // 1000 - event_timestamp AS lag"
-        for day, ms in query(tables, f"SELECT processed_at::DATE, {lag} FROM {events} ORDER BY lag"):
+        lag = "epoch_us(processed_at) // 1000 - event_timestamp"
+        for day, ms in query(tables, f"SELECT processed_at::DATE, {lag} FROM {events} ORDER BY 2"):
             lags[spec.name, day].append(ms)
 
     report = monitoring.approx_ingest_lag(spark, tables).collect()

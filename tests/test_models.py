@@ -200,6 +200,7 @@ def test_segments_describe_every_buyer(huge, tables):
 def test_equal_buyers_share_a_segment_and_rare_ones_get_their_own(spark, kinds):
     crowd = [(customer, 0, None) for customer in range(100, 400)]
     rare = [(orders, 0, None) for orders in range(2, kinds + 1) for _ in range(orders)]
-    orders = frame(spark, crowd + rare, "customer_id bigint, order_date bigint, total_amount string")
+    columns = "customer_id bigint, order_date bigint, total_amount string"
+    orders = frame(spark, crowd + rare, columns)
     pairs = rows_of(segment_buyers(orders).select("frequency", "segment").distinct())
     assert len(pairs) == len({segment for _, segment in pairs}) == kinds

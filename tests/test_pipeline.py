@@ -81,7 +81,7 @@ def test_validation_fails_without_a_summary(spark, config_file):
 
 def test_running_streams_carry_a_change_to_silver(spark, config_file):
     config = LakeConfig.load(config_file)
-    lake, trigger = Lakehouse(spark, config), {"processingTime": "100 milliseconds"}
+    lake, trigger = Lakehouse(spark, config), "100 milliseconds"
     send_order(spark, config, 0, "pending")
     merging, landing = lake.start_merging(ORDERS, trigger), lake.start_landing(ORDERS, trigger)
     try:
@@ -134,8 +134,9 @@ def supervise(spark, odd_shop, tmp_path):
     """Run one stream with the given batch handler under a supervisor."""
 
     def run(supervisor, handle):
-        events, checkpoint = Dataset(spark, odd_shop).bronze_stream(ORDERS), tmp_path / "checkpoint"
-        supervisor.run({"s": lambda: start_batches(events, handle, str(checkpoint), UNTIL_CAUGHT_UP)})
+        events = Dataset(spark, odd_shop).bronze_stream(ORDERS)
+        checkpoint = str(tmp_path / "checkpoint")
+        supervisor.run({"one": lambda: start_batches(events, handle, checkpoint, UNTIL_CAUGHT_UP)})
 
     return run
 

@@ -48,4 +48,5 @@ def test_checksums_point_at_exactly_the_ranges_that_differ(spark):
     source = dict.fromkeys(range(-10, 50), ("ab", ""))
     copy = source | {-1: ("a", "b"), 15: ("ab", None), 77: ("ab", "")}
     del copy[30]
-    assert rows_of(differing_ranges(checksums(source), checksums(copy))) == [(-1,), (1,), (3,), (7,)]
+    differing = differing_ranges(checksums(source), checksums(copy))
+    assert rows_of(differing) == [(-1,), (1,), (3,), (7,)]

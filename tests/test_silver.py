@@ -122,7 +122,11 @@ def test_any_split_order_and_repetition_of_batches_gives_the_same_table(spark, t
 
 
 def test_unusable_events_are_quarantined_once_and_change_nothing(table):
-    unusable = [event("U", 9, 10, customer(4)), event(None, 9, 11), event("u", 9, 12, before=customer(4))]
+    unusable = [
+        event("U", 9, 10, customer(4)),
+        event(None, 9, 11),
+        event("u", 9, 12, before=customer(4)),
+    ]
     merge(table, [CREATE, *unusable], unusable, [])
     assert cities(table.rows()) == {4: "Ashby"}
     assert rows_of(table.quarantined().select("kafka_offset", "reason")) == [
@@ -173,7 +177,8 @@ def test_rebuilt_table_drops_damage_and_takes_further_merges(spark, table):
 def test_changes_between_versions_leave_out_rows_that_stayed_equal(table):
     merge(table, [event("c", 1, key, customer(key, "old")) for key in (1, 2, 3)])
     since = table.latest()
-    later = [event("r", 2, key, customer(key, c)) for key, c in ((1, "old"), (2, "new"), (5, "new"))]
+    snapshot = {1: "old", 2: "new", 5: "new"}
+    later = [event("r", 2, key, customer(key, city)) for key, city in snapshot.items()]
     merge(table, [*later, event("d", 2, 9, before=customer(3))])
     changes = table.changes_between(since, table.latest())
     assert rows_of(changes.selectExpr("customer_id", "old.city AS was", "new.city")) == [

@@ -43,7 +43,8 @@ def test_reader_keeps_its_version_while_the_table_is_replaced(spark, tmp_path):
 
 
 def test_concurrent_appends_all_survive(spark, path):
-    in_parallel(spark, lambda n: VersionedTable(spark, path).append(spark.range(n, n + 1)), range(8))
+    batches = [spark.range(n, n + 1) for n in range(8)]
+    in_parallel(spark, lambda rows: VersionedTable(spark, path).append(rows), batches)
     assert rows_of(read_table(spark, path)) == [(n,) for n in range(8)]
     history = table_history(spark, path, last=2).select("version", "rows_written", "stored_rows")
     assert rows_of(history) == [(7, 1, 7), (8, 1, 8)]

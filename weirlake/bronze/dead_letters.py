@@ -12,13 +12,7 @@ from weirlake.operators.envelope import with_event
 from weirlake.sources.broker import MESSAGE_SCHEMA, Broker
 from weirlake.sources.dataset import Dataset
 from weirlake.storage.scratch import job_folder
-from weirlake.streaming.runner import (
-    EVERY_TEN_SECONDS,
-    UNTIL_CAUGHT_UP,
-    Trigger,
-    await_all,
-    start_append,
-)
+from weirlake.streaming.runner import EVERY_TEN_SECONDS, UNTIL_CAUGHT_UP, await_all, start_append
 from weirlake.tables import ALL_TABLES, Kind, TableSpec
 
 ACCEPTED = "accepted"
@@ -52,7 +46,7 @@ def with_rejection_reason(
 
 
 def start_routing(
-    broker: Broker, folder: str, checkpoint: str, trigger: Trigger = EVERY_TEN_SECONDS
+    broker: Broker, folder: str, checkpoint: str, trigger: str = EVERY_TEN_SECONDS
 ) -> StreamingQuery:
     """Append each message to ``route=accepted`` or ``route=dead_letter`` under ``folder``.
 
@@ -71,13 +65,16 @@ def read_route(spark: SparkSession, folder: str, route: str) -> DataFrame:
 
 
 def dead_letter_messages(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trigger: str = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
     """Split the messages into accepted and dead letters; return the latter with their reasons."""
     folder = job_folder(spark, output_dir, "routed_messages")
     broker = Dataset(spark, data_dir).broker
     path = f"{folder}/messages"
-    await_all([start_routing(broker, path, f"{folder}/checkpoint", UNTIL_CAUGHT_UP)])
+    await_all([start_routing(broker, path, f"{folder}/checkpoint", trigger)])
     return read_route(spark, path, DEAD_LETTER).select(
         "topic", "kafka_partition", "kafka_offset", "kafka_timestamp", "reason", "kafka_value"
     )

@@ -89,8 +89,8 @@ RETAINED_EVENTS = "FROM " + each_table(
 
 
 def _blanked(image: str) -> str:
-    personal = CUSTOMERS.columns_of(Kind.TEXT)
-    fields = [f"{c} := if(erased AND {c in personal}, NULL, {image}.{c})" for c in CUSTOMERS.columns]
+    personal, columns = CUSTOMERS.columns_of(Kind.TEXT), CUSTOMERS.columns
+    fields = [f"{c} := if(erased AND {c in personal}, NULL, {image}.{c})" for c in columns]
     return f"if({image} IS NULL, NULL, struct_pack({', '.join(fields)})) AS {image}"
 
 

@@ -12,7 +12,7 @@ from weirlake.operators.changes import (
     latest_per_key,
     usable_events,
 )
-from weirlake.operators.joins import HotKeys, join_parent
+from weirlake.operators.joins import join_parent
 from weirlake.sources.dataset import Dataset
 from weirlake.storage.scratch import job_folder
 from weirlake.storage.versioned import publish
@@ -32,8 +32,8 @@ def erase(log: DataFrame, spec: TableSpec, ids: DataFrame, fields: Sequence[str]
     before_id, after_id = F.col(f"before.{spec.key}"), F.col(f"after.{spec.key}")
     listed = ids.select(F.col(spec.key).alias("_id"), F.lit(True).alias("_listed"))
 
-    def flag(events: DataFrame, key: Column, hot: HotKeys) -> DataFrame:
-        keyed = events.withColumn("_id", key)
+    def flag(events: DataFrame, key: Column, source: DataFrame) -> DataFrame:
+        keyed, hot = (rows.withColumn("_id", key) for rows in (events, source))
         joined = join_parent(keyed, listed, "_id", spread_by="kafka_offset", hot=hot)
         erased = F.col("erased") | F.isnotnull("_listed")
         return joined.withColumn("erased", erased).drop("_id", "_listed")
@@ -42,9 +42,8 @@ def erase(log: DataFrame, spec: TableSpec, ids: DataFrame, fields: Sequence[str]
     names_two = (before_id != after_id).eqNullSafe(True)
     events = log.withColumn("erased", F.lit(False))
     plain, ambiguous = events.where(~names_two), events.where(names_two)
-    ambiguous = flag(ambiguous.distinct(), before_id, HotKeys.of(ambiguous, before_id))
-    key = key_from_either_image(spec)
-    flagged = flag(plain.distinct().unionByName(ambiguous), key, HotKeys.of(log, key))
+    ambiguous = flag(ambiguous.distinct(), before_id, source=ambiguous)
+    flagged = flag(plain.distinct().unionByName(ambiguous), key_from_either_image(spec), source=log)
 
     def blanked(name: str) -> Column:
         image = F.col(name)

@@ -18,11 +18,14 @@ def union_changes(logs: Tables) -> DataFrame:
 
 
 def union_change_feed(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trigger: str = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
     """Stream the six bronze tables into one feed, tagged by table, under one checkpoint."""
     data = Dataset(spark, data_dir)
     folder = job_folder(spark, output_dir, "change_feed")
     feed = union_changes({spec: data.bronze_stream(spec) for spec in ALL_TABLES})
-    await_all([start_append(feed, f"{folder}/events", f"{folder}/checkpoint", UNTIL_CAUGHT_UP)])
+    await_all([start_append(feed, f"{folder}/events", f"{folder}/checkpoint", trigger)])
     return spark.read.schema(feed.schema).parquet(f"{folder}/events")

@@ -19,7 +19,6 @@ from weirlake.storage.scratch import job_folder
 from weirlake.streaming.runner import (
     EVERY_TEN_SECONDS,
     UNTIL_CAUGHT_UP,
-    Trigger,
     await_all,
     counted,
     start_append,
@@ -56,7 +55,7 @@ class BronzeLog:
         self,
         broker: Broker,
         checkpoint: str,
-        trigger: Trigger = EVERY_TEN_SECONDS,
+        trigger: str = EVERY_TEN_SECONDS,
         form: Form = Form.EITHER,
     ) -> StreamingQuery:
         """Append the table's topic to the folder, resuming where ``checkpoint`` left off."""
@@ -74,38 +73,46 @@ class BronzeLog:
 
 
 def bronze_ingest_all(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trigger: str = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
     """Land all six change topics in bronze and return the landed events with JSON images."""
     broker = Dataset(spark, data_dir).broker
     folder = job_folder(spark, output_dir, "bronze")
     logs = [BronzeLog(spark, spec, f"{folder}/{spec.name}") for spec in ALL_TABLES]
     await_all(
-        log.start_landing(broker, f"{folder}/checkpoints/{log.spec.name}", UNTIL_CAUGHT_UP)
-        for log in logs
+        log.start_landing(broker, f"{folder}/checkpoints/{log.spec.name}", trigger) for log in logs
     )
     landed = {log.spec: with_json_images(log.read()).drop("raw_value") for log in logs}
     return stack_tables(landed)
 
 
 def bronze_ingest_customers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trigger: str = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
     """Land the customers topic alone, from a connector that wraps its events in an envelope."""
     folder = job_folder(spark, output_dir, "bronze_enveloped")
     log = BronzeLog(spark, CUSTOMERS, f"{folder}/customers")
     broker = Dataset(spark, data_dir).broker
-    await_all([log.start_landing(broker, f"{folder}/checkpoint", UNTIL_CAUGHT_UP, Form.ENVELOPED)])
+    await_all([log.start_landing(broker, f"{folder}/checkpoint", trigger, Form.ENVELOPED)])
     return log.read().drop("raw_value")
 
 
 def bronze_ingest_customers_flat(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trigger: str = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
     """Land the bare events of a connector that sends no envelope, without broker metadata."""
     folder = job_folder(spark, output_dir, "bronze_flat")
     messages = Dataset(spark, data_dir).broker.stream([CUSTOMERS.topic])
     events = with_event(messages, CUSTOMERS.event_schema, Form.FLAT).select("event.*")
     path = f"{folder}/customers"
-    await_all([start_append(events, path, f"{folder}/checkpoint", UNTIL_CAUGHT_UP)])
+    await_all([start_append(events, path, f"{folder}/checkpoint", trigger)])
     return spark.read.schema(events.schema).parquet(path)

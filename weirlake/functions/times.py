@@ -11,7 +11,6 @@ SECOND_US = 1_000_000
 MINUTE_US = 60 * SECOND_US
 HOUR_US = 60 * MINUTE_US
 DAY_US = 24 * HOUR_US
-MINUTE_MS = MINUTE_US // 1000
 HOUR_MS = HOUR_US // 1000
 DAY_MS = DAY_US // 1000
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirlake.operators.baskets import frequent_itemsets, neighbour_counts
+from weirlake.operators.basket_graph import BasketGraph, neighbour_counts, pagerank
+from weirlake.operators.baskets import frequent_itemsets
 from weirlake.operators.changes import union_all
-from weirlake.operators.graph import shared_basket_pagerank
-from weirlake.operators.joins import HotKeys, join_parent
+from weirlake.operators.joins import join_parent
 from weirlake.operators.sizing import reusable
 from weirlake.sources.dataset import Dataset
 from weirlake.storage.versioned import publish
@@ -20,7 +20,7 @@ def basket_members(items: DataFrame) -> DataFrame:
 
 
 def product_pairs(items: DataFrame, min_baskets: int = 3) -> DataFrame:
-    """The pairs of products that share at least ``min_baskets`` orders, with confidence and lift."""
+    """The product pairs that share at least ``min_baskets`` orders, with confidence and lift."""
     members = basket_members(items)
     frequent = frequent_itemsets(members, min_baskets, max_size=2)
     counted = frequent[2].selectExpr(
@@ -30,7 +30,7 @@ def product_pairs(items: DataFrame, min_baskets: int = 3) -> DataFrame:
     for side in ("a", "b"):
         key = f"product_{side}"
         singles = frequent[1].selectExpr(f"items[0] AS {key}", f"baskets AS baskets_{side}")
-        pairs = join_parent(pairs, singles, key, spread_by="items", hot=HotKeys.of(counted, key))
+        pairs = join_parent(pairs, singles, key, spread_by="items", hot=counted)
     all_baskets = members.select(F.count_distinct("basket")).scalar()
     confidence = F.col("baskets_both") / F.col("baskets_a")
     return pairs.select(
@@ -60,9 +60,9 @@ def product_sets(items: DataFrame, min_baskets: int = 5, max_size: int = 4) -> D
 
 
 def copurchase_rank(items: DataFrame) -> DataFrame:
-    """Each linked product's number of neighbours and its PageRank among things bought together."""
-    members = basket_members(items)
-    ranked = shared_basket_pagerank(members).join(neighbour_counts(members), "item")
+    """Each linked product's neighbour count and its PageRank among things bought together."""
+    graph = BasketGraph.of(basket_members(items))
+    ranked = pagerank(graph).join(neighbour_counts(graph), "item")
     return ranked.selectExpr("item AS product_id", "neighbours", "score")
 
 

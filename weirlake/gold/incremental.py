@@ -7,13 +7,7 @@ from pyspark.sql import functions as F
 
 from weirlake.concurrency import in_parallel
 from weirlake.gold.order_summary import SUMMARY_COLUMNS, SUMMARY_INPUTS, keyed_order_summary
-from weirlake.operators.changes import (
-    Tables,
-    latest_per_key,
-    row_changes,
-    union_all,
-    with_row_changes,
-)
+from weirlake.operators.changes import Tables, row_changes, union_all, with_row_changes
 from weirlake.operators.joins import join_parent
 from weirlake.operators.sizing import MAX_BROADCAST_KEYS
 from weirlake.silver.table import SilverTable
@@ -50,14 +44,12 @@ class IncrementalOrderSummary:
         behind on. Changes that it already reflects do no harm.
         """
         affected = materialize(_affected_orders(silver[ORDERS], changes))
-        old = self.table.read(among=affected).withColumn("copies", F.lit(-1))
-        new = keyed_order_summary(_of_orders(silver, affected)).withColumn("copies", F.lit(1))
-        difference = materialize(_net(new.unionByName(old)))
-
-        # A row that changed is both removed and added under one key; the added one replaces it.
-        writes = latest_per_key(difference, _KEY, ["copies"])
-        self.table.upsert(writes.selectExpr("* EXCEPT (copies)", "copies < 0 AS deleted"), marks)
-        return _as_change_rows(_net(difference.drop("payment_id")))
+        old = self.table.read(among=affected)
+        new = keyed_order_summary(_of_orders(silver, affected))
+        difference = materialize(_differing_rows(old, new))
+        writes = difference.selectExpr("coalesce(new, old) AS row", "new IS NULL AS deleted")
+        self.table.upsert(writes.select("row.*", "deleted"), marks)
+        return _as_change_rows(difference)
 
     def follow(self, silver: Mapping[TableSpec, SilverTable]) -> DataFrame:
         """Refresh for what stored silver tables have merged since the last call."""
@@ -106,14 +98,29 @@ def _of_orders(silver: Tables, order_ids: DataFrame) -> Tables:
     return {**silver, **{s: silver[s].join(few, "order_id", "semi") for s in _WITH_ORDER_ID}}
 
 
-def _net(signed: DataFrame) -> DataFrame:
-    """Cancel equal rows against each other by their signed ``copies``."""
-    values = [name for name in signed.columns if name != "copies"]
-    return signed.groupBy(*values).agg(F.sum("copies").alias("copies")).where("copies <> 0")
+def _differing_rows(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The ``old`` and the ``new`` summary row of each key that differs; an absent one is null."""
+    key = ["order_id", "payment_id IS NULL AS unpaid", "coalesce(payment_id, 0) AS payment"]
+    old, new = (
+        rows.selectExpr(*key, f"struct({', '.join(SUMMARY_COLUMNS)}, payment_id) AS {name}")
+        for rows, name in ((old, "old"), (new, "new"))
+    )
+    paired = old.join(new, ["order_id", "unpaid", "payment"], "full")
+    return paired.where("NOT old <=> new").select("old", "new")
+
 
+def _as_change_rows(difference: DataFrame) -> DataFrame:
+    """The difference as readers see it: without ``payment_id``, so that equal rows cancel out.
 
-def _as_change_rows(net: DataFrame) -> DataFrame:
-    """Repeat each row by its ``copies``, in portions so that no array grows with the count."""
+    What remains is repeated by its number of copies, in portions that are spread over tasks.
+    """
+    net = (
+        difference.selectExpr("stack(2, old, -1, new, 1) AS (row, copies)")
+        .where("row IS NOT NULL")
+        .groupBy(*[f"row.{name}" for name in SUMMARY_COLUMNS])
+        .agg(F.sum("copies").alias("copies"))
+        .where("copies <> 0")
+    )
     return (
         net.selectExpr("*", f"explode(sequence(1, abs(copies), {_COPIES_PER_TASK})) AS first")
         .hint("rebalance")

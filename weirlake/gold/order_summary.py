@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from weirlake.functions.rows import decoded_columns
 from weirlake.operators.changes import Tables
-from weirlake.operators.joins import HotKeys, colocate, join_children, join_parent
+from weirlake.operators.joins import colocate, join_children, join_parent
 from weirlake.reporting import report_table
 from weirlake.sources.dataset import Dataset
 from weirlake.storage.scratch import job_folder
@@ -61,8 +61,7 @@ def keyed_order_summary(silver: Tables) -> DataFrame:
     )
 
     # Customers come first: once payments have multiplied an order, its customer is hot as well.
-    hot_customers = HotKeys.of(silver[ORDERS], "customer_id")
-    orders = join_parent(orders, customers, "customer_id", spread_by="order_id", hot=hot_customers)
+    orders = join_parent(orders, customers, "customer_id", spread_by="order_id")
     orders = orders.join(item_counts, "order_id", "left")
     return (
         join_children(orders, payments, "order_id", spread_by="payment_id")

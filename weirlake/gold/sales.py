@@ -7,7 +7,7 @@ from weirlake.functions.money import decode_money, money_or_zero, money_total
 from weirlake.functions.rows import decoded_columns
 from weirlake.functions.text import is_cancelled, label
 from weirlake.functions.times import date_of_micros, month_of_micros
-from weirlake.operators.joins import HotKeys, join_parent
+from weirlake.operators.joins import join_parent
 from weirlake.sources.dataset import Dataset
 from weirlake.storage.versioned import publish
 from weirlake.tables import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
@@ -27,8 +27,7 @@ def order_lines(
     )
     catalog = products.select("product_id", "product_name", "category")
     for parents, key in ((per_order, "order_id"), (catalog, "product_id")):
-        hot = HotKeys.of(items, key)
-        lines = join_parent(lines, parents, key, spread_by="order_item_id", hot=hot)
+        lines = join_parent(lines, parents, key, spread_by="order_item_id", hot=items)
     return lines.selectExpr(
         "order_item_id",
         "order_id",

@@ -14,6 +14,7 @@ from weirlake.sources.dataset import Dataset
 from weirlake.storage.keyed import DistinctTable, ResultTable
 from weirlake.storage.scratch import job_folder
 from weirlake.storage.versioned import Marks, Version
+from weirlake.streaming.runner import UNTIL_CAUGHT_UP
 from weirlake.streaming.view import LiveView
 from weirlake.tables import ORDER_ITEMS, PRODUCTS
 
@@ -73,10 +74,13 @@ class CategoryDemand(LiveView):
 
 
 def stream_category_demand(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trigger: str = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
     """Track demand per product category in sliding 24-hour windows."""
     data = Dataset(spark, data_dir)
     folder = job_folder(spark, output_dir, "live/category_demand")
     demand = CategoryDemand(spark, folder, partial(data.silver, PRODUCTS))
-    return demand.run(data.bronze_stream(ORDER_ITEMS))
+    return demand.run(data.bronze_stream(ORDER_ITEMS), trigger=trigger)

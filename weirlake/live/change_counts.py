@@ -10,13 +10,7 @@ from weirlake.operators.envelope import with_event, with_table_name
 from weirlake.sources.dataset import Dataset
 from weirlake.storage.keyed import ResultTable
 from weirlake.storage.scratch import job_folder
-from weirlake.streaming.runner import (
-    EVERY_TEN_SECONDS,
-    UNTIL_CAUGHT_UP,
-    Trigger,
-    await_all,
-    start_batches,
-)
+from weirlake.streaming.runner import EVERY_TEN_SECONDS, UNTIL_CAUGHT_UP, await_all, start_batches
 
 LATE_AFTER_US = 10 * MINUTE_US
 
@@ -54,7 +48,7 @@ class ChangeCounts:
         self.checkpoint = f"{folder}/checkpoint"
         self.result = ResultTable(spark, f"{folder}/counts", _COLUMNS, _KEY)
 
-    def start(self, messages: DataFrame, trigger: Trigger = EVERY_TEN_SECONDS) -> StreamingQuery:
+    def start(self, messages: DataFrame, trigger: str = EVERY_TEN_SECONDS) -> StreamingQuery:
         return start_batches(
             change_counts(messages),
             lambda updated, _: self.result.upsert(updated),
@@ -65,9 +59,12 @@ class ChangeCounts:
 
 
 def stream_change_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trigger: str = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
     """Keep live hourly counts of changes per table and operation, by event time."""
     counts = ChangeCounts(spark, job_folder(spark, output_dir, "live/change_counts"))
-    await_all([counts.start(Dataset(spark, data_dir).broker.stream(), UNTIL_CAUGHT_UP)])
+    await_all([counts.start(Dataset(spark, data_dir).broker.stream(), trigger)])
     return counts.result.read()

@@ -11,6 +11,7 @@ from weirlake.sources.dataset import Dataset
 from weirlake.storage.keyed import KeyedTable, ResultTable
 from weirlake.storage.scratch import job_folder
 from weirlake.storage.versioned import Marks, Version
+from weirlake.streaming.runner import UNTIL_CAUGHT_UP
 from weirlake.streaming.view import LiveView
 from weirlake.tables import ORDERS
 
@@ -63,13 +64,16 @@ class DailyRevenue(LiveView):
 
 
 def stream_daily_revenue(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trigger: str = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
     """Keep daily revenue current, taking back what updates, cancellations and deletes undo."""
     data = Dataset(spark, data_dir)
     revenue = DailyRevenue(spark, job_folder(spark, output_dir, "live/daily_revenue"))
     revenue.seed(data.silver(ORDERS))
-    return revenue.run(data.bronze_stream(ORDERS))
+    return revenue.run(data.bronze_stream(ORDERS), trigger=trigger)
 
 
 def _contribution() -> list[Column]:

@@ -10,6 +10,7 @@ from weirlake.sources.dataset import Dataset
 from weirlake.storage.keyed import KeyedTable, ResultTable
 from weirlake.storage.scratch import job_folder, materialize
 from weirlake.storage.versioned import Marks, Version
+from weirlake.streaming.runner import UNTIL_CAUGHT_UP
 from weirlake.streaming.view import LiveView
 from weirlake.tables import INVENTORY
 
@@ -58,8 +59,11 @@ class LowStockWatchlist(LiveView):
 
 
 def stream_low_stock_watchlist(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trigger: str = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
     """Keep a live list of nearly sold-out products, straight from raw inventory messages."""
     watchlist = LowStockWatchlist(spark, job_folder(spark, output_dir, "live/low_stock"))
-    return watchlist.run(Dataset(spark, data_dir).broker.stream([INVENTORY.topic]))
+    return watchlist.run(Dataset(spark, data_dir).broker.stream([INVENTORY.topic]), trigger=trigger)

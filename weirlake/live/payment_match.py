@@ -12,6 +12,7 @@ from weirlake.sources.dataset import Dataset
 from weirlake.storage.keyed import DistinctTable, ResultTable
 from weirlake.storage.scratch import job_folder
 from weirlake.storage.versioned import Marks, Version
+from weirlake.streaming.runner import UNTIL_CAUGHT_UP
 from weirlake.streaming.view import LiveView
 from weirlake.tables import ORDERS, PAYMENTS
 
@@ -64,12 +65,15 @@ class PaymentMatches(LiveView):
 
 
 def stream_order_payment_match(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trigger: str = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
     """Join the order and payment streams to show which new orders were paid within an hour."""
     data = Dataset(spark, data_dir)
     matches = PaymentMatches(spark, job_folder(spark, output_dir, "live/payment_matches"))
-    return matches.run(data.bronze_stream(ORDERS), data.bronze_stream(PAYMENTS))
+    return matches.run(data.bronze_stream(ORDERS), data.bronze_stream(PAYMENTS), trigger=trigger)
 
 
 def _placements(facts: DataFrame) -> DataFrame:
@@ -82,7 +86,8 @@ def _matches(placements: DataFrame, facts: DataFrame) -> DataFrame:
     waiting = placements.withColumn("hour", F.explode(F.array(hour, hour + 1)))
     settlements = facts.where("payment_id IS NOT NULL").withColumnRenamed("at", "paid_at")
     settlements = settlements.withColumn("hour", floor_div("paid_at", PAY_WITHIN_US))
-    nearby = join_parent(settlements, waiting, ["order_id", "hour"], "inner", spread_by="payment_id")
+    slot = ["order_id", "hour"]
+    nearby = join_parent(settlements, waiting, slot, "inner", spread_by="payment_id")
     in_time = (F.col("paid_at") - F.col("order_date")).between(0, PAY_WITHIN_US)
     return reusable(nearby.where(in_time).select(*_MATCH))
 

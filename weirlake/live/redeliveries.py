@@ -10,13 +10,7 @@ from weirlake.sources.broker import MESSAGE_SCHEMA
 from weirlake.sources.dataset import Dataset
 from weirlake.storage.keyed import DistinctTable
 from weirlake.storage.scratch import job_folder
-from weirlake.streaming.runner import (
-    EVERY_TEN_SECONDS,
-    UNTIL_CAUGHT_UP,
-    Trigger,
-    await_all,
-    start_batches,
-)
+from weirlake.streaming.runner import EVERY_TEN_SECONDS, UNTIL_CAUGHT_UP, await_all, start_batches
 from weirlake.tables import TOPIC_PREFIX
 
 _FIRST_TIME_IN_VALUE = r'"ts_ms"\s*:\s*(\d{1,18})'
@@ -38,7 +32,7 @@ class DistinctChanges:
             keys=["mentioned_ms", "value_sha256", "topic", "kafka_key"],
         )
 
-    def start(self, messages: DataFrame, trigger: Trigger = EVERY_TEN_SECONDS) -> StreamingQuery:
+    def start(self, messages: DataFrame, trigger: str = EVERY_TEN_SECONDS) -> StreamingQuery:
         mentioned = F.regexp_extract(F.col("kafka_value").cast("string"), _FIRST_TIME_IN_VALUE, 1)
         changes = (
             messages.where(F.isnotnull("kafka_value") & F.col("topic").startswith(TOPIC_PREFIX))
@@ -51,11 +45,14 @@ class DistinctChanges:
 
 
 def stream_drop_redeliveries(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trigger: str = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
     """Turn the at-least-once message stream into a table that has each change exactly once."""
     changes = DistinctChanges(spark, job_folder(spark, output_dir, "live/distinct_changes"))
-    await_all([changes.start(Dataset(spark, data_dir).broker.stream(), UNTIL_CAUGHT_UP)])
+    await_all([changes.start(Dataset(spark, data_dir).broker.stream(), trigger)])
     return changes.table.read().select(
         "topic", utf8_text("kafka_key").alias("kafka_key"), "value_sha256", *POSITION
     )

@@ -12,6 +12,7 @@ from weirlake.sources.dataset import Dataset
 from weirlake.storage.keyed import DistinctTable, ResultTable
 from weirlake.storage.scratch import job_folder, materialize
 from weirlake.storage.versioned import Marks, Version
+from weirlake.streaming.runner import UNTIL_CAUGHT_UP
 from weirlake.streaming.view import LiveView
 from weirlake.tables import ORDERS
 
@@ -77,11 +78,14 @@ class OrderSessions(LiveView):
 
 
 def stream_order_sessions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trigger: str = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
     """Group each customer's orders into bursts, to spot double submits and joint shipments."""
     sessions = OrderSessions(spark, job_folder(spark, output_dir, "live/order_sessions"))
-    return sessions.run(Dataset(spark, data_dir).bronze_stream(ORDERS))
+    return sessions.run(Dataset(spark, data_dir).bronze_stream(ORDERS), trigger=trigger)
 
 
 def _with_several_dates(placements: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from weirlake.sources.dataset import Dataset
 from weirlake.storage.keyed import KeyedTable, ResultTable
 from weirlake.storage.scratch import job_folder, materialize
 from weirlake.storage.versioned import Marks, Version
+from weirlake.streaming.runner import UNTIL_CAUGHT_UP
 from weirlake.streaming.view import LiveView
 from weirlake.tables import ORDERS
 
@@ -69,8 +70,11 @@ class StuckOrders(LiveView):
 
 
 def stream_stuck_orders(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trigger: str = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
     """Alert on open orders unchanged for 72 hours of event time; clear them when they move."""
     alerts = StuckOrders(spark, job_folder(spark, output_dir, "live/stuck_orders"))
-    return alerts.run(Dataset(spark, data_dir).bronze_stream(ORDERS))
+    return alerts.run(Dataset(spark, data_dir).bronze_stream(ORDERS), trigger=trigger)

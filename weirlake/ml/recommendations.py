@@ -12,7 +12,7 @@ from weirlake.functions.times import epoch_micros
 from weirlake.gold.customers import attributed
 from weirlake.ml.evaluation import publish_evaluation
 from weirlake.operators.changes import top_per_key
-from weirlake.operators.joins import HotKeys, join_parent
+from weirlake.operators.joins import join_parent
 from weirlake.operators.ordered import OrderedGroups, count_before, previous
 from weirlake.operators.sizing import reusable
 from weirlake.sources.dataset import Dataset
@@ -73,8 +73,7 @@ def popular_picks(owned: DataFrame, chart: DataFrame, count: int) -> DataFrame:
     """
     sizes = owned.groupBy("customer_id").agg(F.count("*").alias("size"))
     placed = join_parent(owned, chart, "product_id", spread_by="customer_id")
-    hot = HotKeys.of(owned, "customer_id")
-    placed = join_parent(placed, sizes, "customer_id", spread_by="product_id", hot=hot)
+    placed = join_parent(placed, sizes, "customer_id", spread_by="product_id", hot=owned)
     blocked = placed.where(F.col("place") < F.col("size") + count).select("customer_id", "place")
     free = (
         blocked.unionByName(sizes.selectExpr("customer_id", "-1L AS place"))

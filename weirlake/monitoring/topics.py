@@ -9,7 +9,7 @@ from weirlake.functions.text import utf8_text
 from weirlake.functions.times import SECOND_US, floor_div
 from weirlake.operators.envelope import with_event, with_table_name
 from weirlake.sources.dataset import Dataset
-from weirlake.tables import HEARTBEAT_TOPIC
+from weirlake.tables import ALL_TABLES, HEARTBEAT_TOPIC
 
 # With this many counters, a frequent-items sketch is off by under 0.1 percent of the messages.
 _TRACKED_KEYS = 4096
@@ -51,9 +51,11 @@ def silences(messages: DataFrame, longer_than: timedelta = timedelta(minutes=30)
     quiet_slots = quiet.withColumn("slot", F.explode(F.sequence(floor_div("since", width), "slot")))
     beats = arrivals.where(F.col("topic") == HEARTBEAT_TOPIC).groupBy("slot", "at").count()
     return (
-        quiet_slots.join(beats, "slot", "left")
+        beats.join(quiet_slots, "slot")
+        .where("since < at AND at < until")
+        .unionByName(quiet, allowMissingColumns=True)
         .groupBy("topic", "since", "until")
-        .agg(F.expr("sum(if(since < at AND at < until, count, 0)) AS heartbeats"))
+        .agg(F.zeroifnull(F.sum("count")).alias("heartbeats"))
         .select(
             "topic",
             F.timestamp_micros("since").alias("silent_from"),
@@ -86,10 +88,12 @@ def transactions(messages: DataFrame) -> DataFrame:
             F.min("kafka_timestamp").alias("arrival"),
         )
     )
+    names = sorted(spec.name for spec in ALL_TABLES)
+    touched = [F.when(F.bool_or(F.col("table_name") == name), name) for name in names]
     return changes.groupBy("transaction_id").agg(
         F.sum("deliveries").alias("messages"),
         F.count("*").alias("changes"),
-        F.sort_array(F.collect_set("table_name")).alias("table_names"),
+        F.array_compact(F.array(*touched)).alias("table_names"),
         F.min("commit_ms").alias("commit_ms"),
         F.min("arrival").alias("first_arrival"),
         F.max("arrival").alias("complete_at"),

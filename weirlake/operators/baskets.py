@@ -1,8 +1,8 @@
 """Exact co-occurrence counts that stay affordable when some baskets are huge.
 
 All functions take *members*: distinct, non-null ``(basket, item)`` rows. Combinations are listed
-inside ordinary baskets only, where their number per member is bounded. A huge basket, such as a
-bulk import booked as one order, is consulted by lookups instead.
+inside ordinary baskets, where their number per member is bounded. A huge basket, such as a bulk
+import booked as one order, is consulted by lookups instead.
 """
 
 from pyspark.sql import DataFrame
@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 
 from weirlake.operators.changes import top_per_key
 from weirlake.operators.joins import HotKeys, join_parent
-from weirlake.operators.sizing import is_small, reusable
+from weirlake.operators.sizing import is_broadcast_by_spark, reusable
 from weirlake.storage.scratch import materialize
 
 LARGE_BASKET = 128
-_MASK_BITS = 63
 
 
 def frequent_itemsets(
@@ -27,95 +26,82 @@ def frequent_itemsets(
     smallest of its baskets can't be among those for any of its items. The baskets in which a set
     wasn't listed are then counted by lookups, a bounded number for each set.
     """
-    singles = materialize(
-        members.groupBy("item").agg(F.count("*").alias("baskets")).where(f"baskets >= {min_baskets}")
-    )
+    is_frequent, baskets = F.col("baskets") >= min_baskets, F.count("*").alias("baskets")
+    singles = materialize(members.groupBy("item").agg(baskets).where(is_frequent))
     frequent = {1: singles.select(F.array("item").alias("items"), "baskets")}
     listed = reusable(join_parent(members, singles, "item", "semi", spread_by="basket"))
 
-    large = _large_baskets(listed, large_basket)
-    in_large = withheld = None
-    if not large.isEmpty():
-        in_large = materialize(join_parent(listed, large, "basket", "inner", spread_by="item"))
+    listed, in_large = split_large_baskets(listed, large_basket)
+    if in_large is not None:
         biggest_first = [F.desc("size"), F.desc("basket")]
         withheld = materialize(top_per_key(in_large, ["item"], biggest_first, min_baskets - 1))
-        sized = join_parent(listed, large, "basket", spread_by="item")
-        listed = materialize(sized.join(withheld, ["basket", "item"], "anti"))
+        others = materialize(in_large.join(withheld, ["basket", "item"], "anti"))
+        if not others.isEmpty():
+            listed = listed.unionByName(others, allowMissingColumns=True)
 
     listed = listed.withColumn("prefix", F.array().cast("array<bigint>"))
     for size in range(2, max_size + 1):
-        grown = _pairs(listed, ["basket", "prefix"])
-        grown = grown.withColumn("prefix", F.array_append("prefix", F.col("item")))
-        grown = grown.drop("item").withColumnRenamed("later_item", "item")
-        grown = grown.withColumn("items", F.array_append("prefix", F.col("item")))
-        counts = grown.groupBy("items").agg(F.count("*").alias("baskets"))
-        if withheld is not None:
-            counts = _with_withheld_baskets(materialize(counts), withheld, in_large)
-        frequent[size] = materialize(counts.where(f"baskets >= {min_baskets}"))
+        grown = _grow(listed)
+        counts = grown.groupBy("items").agg(baskets)
+        if in_large is not None:
+            counts = _with_withheld_baskets(materialize(counts), withheld, in_large, min_baskets)
+        sets = frequent[size] = materialize(counts.where(is_frequent))
         if size < max_size:
-            hot = HotKeys()
-            if not is_small(grown):
-                hot = HotKeys.of_counts(frequent[size], "items", "baskets")
-            kept = join_parent(grown, frequent[size], "items", "semi", spread_by="basket", hot=hot)
+            is_safe = is_broadcast_by_spark(sets)
+            hot = HotKeys() if is_safe else HotKeys.of_counts(sets, "items", "baskets")
+            kept = join_parent(grown, sets, "items", "semi", spread_by="basket", hot=hot)
             listed = materialize(kept.drop("items"))
     return frequent
 
 
-def neighbour_counts(members: DataFrame, large_basket: int = LARGE_BASKET) -> DataFrame:
-    """For each ``item``, the number of distinct ``neighbours`` with which it shares a basket.
-
-    Each of the biggest large baskets gets a bit, and each item the mask of those that hold it.
-    Items with equal masks have the same neighbours there, so these are counted per mask.
-    """
-    large = _large_baskets(members, large_basket)
-    biggest = [row.basket for row in large.orderBy(F.desc("size"), "basket").take(_MASK_BITS)]
-    if not biggest:
-        return _count_ends(_links(members))
-
-    place = F.array_position(F.lit(biggest).cast("array<bigint>"), F.col("basket")).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place - 1)
-    masks = materialize(members.where(place > 0).groupBy("item").agg(F.bit_or(bit).alias("mask")))
-
-    others = join_parent(members.where(place == 0), large, "basket", spread_by="item")
-    links = materialize(_links(others))
-    marked = links
-    for end in ("item", "later_item"):
-        end_masks = masks.toDF(end, f"{end}_mask")
-        hot = HotKeys.of(links, end)
-        marked = join_parent(marked, end_masks, end, spread_by=F.struct(*links.columns), hot=hot)
-    elsewhere = _count_ends(marked.where("coalesce(item_mask & later_item_mask, 0) = 0"))
+def split_large_baskets(members: DataFrame, threshold: int) -> tuple[DataFrame, DataFrame | None]:
+    """The members of ordinary baskets, and those of large ones, if any, with their ``size``."""
+    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
+    large = reusable(sizes.where(F.col("size") > threshold))
+    if large.isEmpty():
+        return members, None
+    sized = materialize(join_parent(members, large, "basket", spread_by="item"))
+    return sized.where("size IS NULL").drop("size"), sized.where("size IS NOT NULL")
 
-    in_biggest = join_parent(masks, _mask_reach(masks), "mask", spread_by="item").drop("mask")
-    counts = elsewhere.unionByName(in_biggest)
-    return counts.groupBy("item").agg(F.sum("neighbours").alias("neighbours"))
 
-
-def _large_baskets(members: DataFrame, threshold: int) -> DataFrame:
-    return members.groupBy("basket").agg(F.count("*").alias("size")).where(f"size > {threshold}")
-
-
-def _pairs(members: DataFrame, group: list[str]) -> DataFrame:
+def with_later_items(members: DataFrame, group: list[str]) -> DataFrame:
     """Add each ``later_item`` of the same group.
 
     Groups that come with a ``size`` are large. Their pairs are spread over a grid of tiles.
     """
-    left = members
-    right = members.select(*group, F.col("item").alias("later_item"), *{"size"} & {*members.columns})
+    earlier, later = members, members.withColumnRenamed("item", "later_item")
     if "size" in members.columns:
         tiles = F.coalesce(F.ceil(F.sqrt("size") / 16), F.lit(1))
         every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
-        left = left.withColumn("row", F.pmod(F.xxhash64("item"), tiles))
-        right = right.withColumn("column", F.pmod(F.xxhash64("later_item"), tiles))
-        left, right = left.withColumn("column", every_tile), right.withColumn("row", every_tile)
-        group = [*group, "row", "column"]
-    return left.join(right.drop("size"), group).where("item < later_item").drop("row", "column")
+        earlier = earlier.withColumn("row", F.pmod(F.xxhash64("item"), tiles))
+        later = later.withColumn("col", F.pmod(F.xxhash64("later_item"), tiles))
+        earlier, later = earlier.withColumn("col", every_tile), later.withColumn("row", every_tile)
+        group = [*group, "row", "col"]
+    paired = earlier.join(later.select(*group, "later_item"), group)
+    return paired.where("item < later_item").drop("row", "col")
+
+
+def _grow(listed: DataFrame) -> DataFrame:
+    """Merge the sets of a basket that share a ``prefix`` and differ in their last ``item``."""
+    return (
+        with_later_items(listed, ["basket", "prefix"])
+        .withColumn("prefix", F.array_append("prefix", F.col("item")))
+        .drop("item")
+        .withColumnRenamed("later_item", "item")
+        .withColumn("items", F.array_append("prefix", F.col("item")))
+    )
 
 
-def _with_withheld_baskets(counts: DataFrame, withheld: DataFrame, in_large: DataFrame) -> DataFrame:
+def _with_withheld_baskets(
+    counts: DataFrame, withheld: DataFrame, in_large: DataFrame, min_baskets: int
+) -> DataFrame:
     """Add to each set's count the baskets that hold it all but withhold one of its items."""
+    most_to_gain = withheld.select("basket").distinct().count()
+    counts = counts.where(F.col("baskets") >= min_baskets - most_to_gain)
+    # An item is withheld from fewer than ``min_baskets`` baskets, which bounds these lists.
     to_probe = withheld.groupBy("item").agg(F.collect_list("basket").alias("to_probe"))
     set_items = counts.select("items", F.explode("items").alias("item"))
-    probes = materialize(
+    probes = reusable(
         join_parent(set_items, to_probe, "item", "inner", spread_by="items")
         .select("items", F.explode("to_probe").alias("basket"))
         .distinct()
@@ -125,26 +111,3 @@ def _with_withheld_baskets(counts: DataFrame, withheld: DataFrame, in_large: Dat
     whole = found.groupBy("items", "basket").count().where("count = size(items)")
     both = counts.unionByName(whole.select("items", F.lit(1).alias("baskets")))
     return both.groupBy("items").agg(F.sum("baskets").alias("baskets"))
-
-
-def _links(members: DataFrame) -> DataFrame:
-    return _pairs(members, ["basket"]).select("item", "later_item").distinct()
-
-
-def _count_ends(links: DataFrame) -> DataFrame:
-    ends = links.select(F.explode(F.array("item", "later_item")).alias("item"))
-    return ends.groupBy("item").agg(F.count("*").alias("neighbours"))
-
-
-def _mask_reach(masks: DataFrame) -> DataFrame:
-    """Per ``mask``, how many other items share one of its bits."""
-    classes = materialize(masks.groupBy("mask").count())
-    bits = classes.selectExpr(
-        "struct(mask, count) AS item",
-        f"explode(filter(sequence(0, {_MASK_BITS - 1}), b -> getbit(mask, b) = 1)) AS basket",
-    )
-    overlaps = _links(bits.withColumn("size", F.lit(classes.count()))).selectExpr(
-        "stack(2, item.mask, later_item.count, later_item.mask, item.count) AS (mask, count)"
-    )
-    reach = classes.unionByName(overlaps).groupBy("mask")
-    return reach.agg((F.sum("count") - 1).alias("neighbours"))

@@ -1,14 +1,12 @@
-"""Iterative graph algorithms. Every few steps are written to shared storage to cut lineage."""
+"""Connected components. Every step is written to shared storage to cut lineage."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirlake.operators.joins import HotKeys, join_parent
+from weirlake.operators.joins import join_parent
 from weirlake.operators.sizing import reusable
 from weirlake.storage.scratch import materialize
 
-_STEPS_PER_WRITE = 4
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each ``node`` to its ``root``, the least node of its component. Roots are left out.
@@ -17,11 +15,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     "Connected Components in MapReduce and Beyond" (2014), alternate until every component is a
     star. That takes a logarithmic number of steps even for chains, and never adds edges.
     """
-    edges = materialize(
-        edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root"))
-        .where("node <> root")
-        .distinct()
-    )
+    downward = edges.select(F.greatest(*edges.columns), F.least(*edges.columns))
+    edges = materialize(downward.toDF("node", "root").where("node <> root").distinct())
     while not _are_stars(edges):
         edges = materialize(_small_star(reusable(_large_star(edges))))
     return edges
@@ -48,69 +43,3 @@ def _small_star(edges: DataFrame) -> DataFrame:
         .selectExpr("if(root = least, node, root) AS node", "least AS root")
         .distinct()
     )
-
-
-def shared_basket_pagerank(
-    members: DataFrame, damping: float = 0.85, tolerance: float = 0.0009
-) -> DataFrame:
-    """The PageRank ``score`` of each ``item``, where a link weighs as many baskets as hold both.
-
-    ``members`` are distinct ``(basket, item)`` rows. The links are never built: in each step,
-    items pay into their baskets and collect what the others paid, at a cost linear in the rows.
-
-    Iteration ends when no score is off its own equation by more than ``tolerance`` times the
-    teleport term, which bounds the relative error of every score by ``tolerance``.
-    """
-    routes = materialize(_routes(members))
-    items = routes.where("is_own").select("item")
-    count = items.count()
-    if count == 0:
-        return items.withColumn("score", F.lit(0.0))
-    teleport = (1 - damping) / count
-    pool = ["basket", "is_own"]
-    hot_items, hot_pools = HotKeys.of(routes, "item"), HotKeys.of(routes, *pool)
-
-    def step(scores: DataFrame, momentum: float) -> DataFrame:
-        paid = join_parent(routes, scores, "item", "inner", spread_by="basket", hot=hot_items)
-        pools = paid.groupBy(*pool).agg(
-            F.expr("sum(score * share) AS flow"),
-            F.expr("max(if(is_own, score, NULL)) AS last"),
-            F.expr("max(if(is_own, last, NULL)) AS older"),
-        )
-        collected = join_parent(routes, pools, pool, "inner", spread_by="item", hot=hot_pools)
-        implied = teleport + damping * F.sum("flow")
-        return collected.groupBy("item").agg(
-            (momentum * implied + (1 - momentum) * F.max("older")).alias("score"),
-            F.max("last").alias("last"),
-            F.abs(implied - F.max("last")).alias("residual"),
-        )
-
-    # Links are symmetric, so momentum provably speeds up the slowest parts of the graph. The first
-    # steps go without it, as plain steps remove the bulk of the error faster.
-    momentum, best_momentum = 1.0, 2 / (1 + (1 - damping**2) ** 0.5)
-    scores = items.withColumns({"score": F.lit(1 / count), "last": F.lit(1 / count)})
-    while True:
-        for _ in range(_STEPS_PER_WRITE):
-            scores = step(scores, momentum)
-        progress = Observation()
-        scores = materialize(scores.observe(progress, F.max("residual").alias("residual")))
-        if progress.get["residual"] <= tolerance * teleport:
-            return scores.select("item", F.col("last").alias("score"))
-        momentum = best_momentum
-
-
-def _routes(members: DataFrame) -> DataFrame:
-    """The ``share`` of its score that each linked item pays into each of its baskets.
-
-    Each item also gets a pool of its own. It takes back what the item would collect from itself,
-    and carries the item's earlier scores through a step, which keeps the plan a simple chain.
-    """
-    sizes = members.groupBy("basket").agg((F.count("*") - 1).alias("others")).where("others > 0")
-    linked = reusable(join_parent(members, sizes, "basket", "inner", spread_by="item"))
-    items = linked.groupBy("item").agg(
-        (1 / F.sum("others")).alias("share"), F.count("*").alias("baskets")
-    )
-    shared = join_parent(linked, items, "item", "inner", spread_by="basket")
-    return shared.selectExpr("item", "basket", "false AS is_own", "share").unionByName(
-        items.selectExpr("item", "item AS basket", "true AS is_own", "-baskets * share AS share")
-    )

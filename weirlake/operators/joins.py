@@ -15,9 +15,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirlake.operators.sizing import hot_key_rows, is_small, shuffle_partitions
+from weirlake.operators.sizing import (
+    hot_key_rows,
+    is_broadcast_by_spark,
+    is_small,
+    shuffle_partitions,
+)
 
 _SAMPLED_ROWS_PER_HOT_KEY = 50
+
+# A key beyond this many hotter ones has under a thousandth of the rows, and is joined unsalted.
 _MAX_HOT_KEYS = 1024
 
 
@@ -62,15 +69,20 @@ def join_parent(
     how: str = "left",
     *,
     spread_by: Column | str,
-    hot: HotKeys | None = None,
+    hot: HotKeys | DataFrame | None = None,
 ) -> DataFrame:
-    """Join many rows to the one row that each refers to: ``inner``, ``left``, ``semi`` or ``anti``.
+    """Join many rows to the one that each refers to: ``inner``, ``left``, ``semi`` or ``anti``.
 
-    ``spread_by`` is a column that varies among the children of one parent, usually their id. Pass
-    ``hot`` when the hot keys can be found from something cheaper than ``children``.
+    ``spread_by`` is a column that varies among the children of one parent, usually their id.
+    ``hot`` gives the hot keys, or a frame in which they are cheaper to find than in ``children``.
     """
     key = [on] if isinstance(on, str) else list(on)
-    hot = HotKeys.of(children, *key) if hot is None else hot
+    if how in ("semi", "anti"):
+        parents = parents.select(*key)
+    if not isinstance(hot, HotKeys):
+        searched = children if hot is None else hot
+        is_safe = is_small(searched) or is_broadcast_by_spark(parents)
+        hot = HotKeys() if is_safe else HotKeys.of(searched, *key)
     if not hot:
         return children.join(parents, key, how)
     children, parents = _salted(children, parents, key, spread_by, hot)

@@ -20,6 +20,7 @@ from weirlake.operators.joins import same_key
 from weirlake.operators.sizing import hot_key_rows, is_small, shuffle_partitions
 from weirlake.storage.scratch import materialize
 
+# Cuts are collected and broadcast. Fewer of them make slices larger, never results wrong.
 _MAX_CUTS = 32_768
 _SAMPLED_ROWS_PER_SLICE = 32
 
@@ -152,7 +153,9 @@ class OrderedGroups:
         return replace(self, sliced=result)
 
     def _across_slices(self, scans: dict[str, Scan]) -> DataFrame:
-        hot = same_key(self.sliced, self.cuts, self.keys, "semi") if self.keys else self.sliced
+        hot = self.sliced
+        if self.keys:
+            hot = same_key(hot, F.broadcast(self.cuts), self.keys, "semi")
         position = F.struct(*self.order)
         summaries = hot.groupBy(*self._slice_key).agg(
             *[scan.summary(scan.value, position).alias(name) for name, scan in scans.items()]

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirlake.operators.joins import HotKeys, join_parent
+from weirlake.operators.joins import join_parent
 from weirlake.operators.ordered import OrderedGroups, sum_before
 from weirlake.operators.sizing import reusable
 
@@ -25,6 +25,6 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     counts = value_counts(rows.where(F.isnotnull(value)), keys, value)
     sizes = counts.groupBy(*keys).agg(F.sum("count").alias("size"))
     ranked = with_count_below(counts, keys, value)
-    sized = join_parent(ranked, sizes, keys, "inner", spread_by=value, hot=HotKeys.of(counts, *keys))
+    sized = join_parent(ranked, sizes, keys, "inner", spread_by=value, hot=counts)
     middle = sized.where("2 * below <= size AND size <= 2 * (below + count)")
     return middle.groupBy(*keys).agg(F.avg(value).alias("median"))

@@ -13,18 +13,20 @@ MAX_BROADCAST_KEYS = 2_000_000
 
 def is_small(rows: DataFrame) -> bool:
     """Whether all that a frame reads fits easily in one task. An unknown size counts as large."""
-    remaining = int(rows.sparkSession.conf.get(SMALL_INPUT_BYTES, str(16 * 2**20)))
+    limit = int(rows.sparkSession.conf.get(SMALL_INPUT_BYTES, str(16 * 2**20)))
     sources = rows._jdf.queryExecution().analyzed().collectLeaves().distinct()
-    for index in range(sources.size()):
-        remaining -= int(str(sources.apply(index).stats().sizeInBytes()))
-        if remaining <= 0:
-            return False
-    return True
+    return sum(_estimated_bytes(sources.apply(index)) for index in range(sources.size())) < limit
+
+
+def is_broadcast_by_spark(rows: DataFrame) -> bool:
+    """Whether Spark, going by its own estimate and threshold, joins this side without a shuffle."""
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _estimated_bytes(rows._jdf.queryExecution().optimizedPlan()) <= limit
 
 
 def hot_key_rows(spark: SparkSession) -> int:
     """The number of rows from which a key is worth splitting."""
-    return int(spark.conf.get(HOT_KEY_ROWS, "50000"))
+    return int(spark.conf.get(HOT_KEY_ROWS, "100000"))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -34,3 +36,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def reusable(rows: DataFrame) -> DataFrame:
     """The same rows, cheap to read repeatedly: written once if large, else simply recomputed."""
     return rows if is_small(rows) else materialize(rows)
+
+
+def _estimated_bytes(plan) -> int:
+    """The size that ``explain("cost")`` prints; PySpark has no accessor for it."""
+    return int(str(plan.stats().sizeInBytes()))

@@ -11,6 +11,7 @@ from string import Template
 from pyspark.sql import SparkSession
 
 from weirlake.sources.broker import Broker, KafkaBroker, MessageArchive
+from weirlake.streaming.runner import EVERY_TEN_SECONDS
 from weirlake.tables import TOPIC_PREFIX
 
 
@@ -32,7 +33,7 @@ class LakeConfig:
     topic_prefix: str = TOPIC_PREFIX
     starting_silver: str | None = None
     earlier_bronze: str | None = None
-    trigger_interval: str = "10 seconds"
+    trigger_interval: str = EVERY_TEN_SECONDS
     kafka_options: Mapping[str, str] = field(default_factory=dict, repr=False)
     spark: Mapping[str, str] = field(default_factory=dict, repr=False)
 

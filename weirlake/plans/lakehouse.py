@@ -19,7 +19,7 @@ from weirlake.sources.dataset import Dataset
 from weirlake.storage.files import Folder
 from weirlake.storage.scratch import job_folder
 from weirlake.storage.versioned import VersionedTable
-from weirlake.streaming.runner import UNTIL_CAUGHT_UP, Trigger, await_all
+from weirlake.streaming.runner import UNTIL_CAUGHT_UP, await_all
 from weirlake.streaming.supervisor import Supervisor
 from weirlake.tables import ALL_TABLES, ORDERS, PAYMENTS, TableSpec
 
@@ -51,12 +51,12 @@ class Lakehouse:
         for location in self.config.locations:
             Folder(self.spark, location).check_writable()
 
-    def start_landing(self, spec: TableSpec, trigger: Trigger) -> StreamingQuery:
+    def start_landing(self, spec: TableSpec, trigger: str) -> StreamingQuery:
         """Start the stream from a table's topic into its bronze folder."""
         checkpoint = f"{self.config.checkpoint_dir}/bronze/{spec.name}"
         return self.bronze[spec].start_landing(self.config.broker(self.spark), checkpoint, trigger)
 
-    def start_merging(self, spec: TableSpec, trigger: Trigger) -> StreamingQuery:
+    def start_merging(self, spec: TableSpec, trigger: str) -> StreamingQuery:
         """Start the stream from a table's bronze folder into silver, seeding that first if due."""
         table, feeds = self.silver[spec], [self.bronze[spec].stream()]
         if self.config.starting_silver:
@@ -103,8 +103,7 @@ class Lakehouse:
     def stream(self, until_caught_up: bool = False) -> DataFrame:
         """Run all bronze and silver streams under supervision; return the log of their batches."""
         self.check_storage()
-        interval = {"processingTime": self.config.trigger_interval}
-        trigger = UNTIL_CAUGHT_UP if until_caught_up else interval
+        trigger = UNTIL_CAUGHT_UP if until_caught_up else self.config.trigger_interval
         landing = {f"bronze.{s.name}": partial(self.start_landing, s, trigger) for s in ALL_TABLES}
         merging = {f"silver.{s.name}": partial(self.start_merging, s, trigger) for s in ALL_TABLES}
         for streams in (landing, merging) if until_caught_up else (landing | merging,):

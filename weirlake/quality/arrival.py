@@ -13,7 +13,7 @@ from weirlake.operators.changes import (
     timed_events,
     usable_events,
 )
-from weirlake.operators.joins import HotKeys, join_parent
+from weirlake.operators.joins import join_parent
 from weirlake.operators.ordered import OrderedGroups, max_before
 from weirlake.sources.dataset import Dataset
 from weirlake.tables import TableSpec
@@ -84,10 +84,9 @@ def late_parents(silver: Tables, logs: Tables) -> DataFrame:
     references = mentions.groupBy("child_id", "table_name", "column_name", *parent).agg(
         F.min("processed_at").alias("child_landed_at")
     )
-    hot = HotKeys.of(mentions, *parent)
     waited = F.unix_micros("parent_landed_at") - F.unix_micros("child_landed_at")
     return (
-        join_parent(references, arrivals, parent, "inner", spread_by="child_id", hot=hot)
+        join_parent(references, arrivals, parent, "inner", spread_by="child_id", hot=mentions)
         .where("child_landed_at < parent_landed_at")
         .select(
             F.col("table_name").alias("child_table"),

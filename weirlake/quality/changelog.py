@@ -70,7 +70,8 @@ def key_conflicts(log: DataFrame, spec: TableSpec) -> DataFrame:
     suspects = events.where(F.isnotnull(image_problem) | ~usual_key.eqNullSafe(F.col("kafka_key")))
     return (
         with_json_object(suspects, "key", F.col("kafka_key"), StructType().add(spec.key, "long"))
-        .selectExpr(*POSITION, "operation", f"key.{spec.key} AS message_id", "before_id", "after_id")
+        .withColumn("message_id", F.col(f"key.{spec.key}"))
+        .select(*POSITION, "operation", "message_id", "before_id", "after_id")
         .withColumn("problem", F.coalesce(image_problem, key_problem))
         .where("problem IS NOT NULL")
     )
@@ -78,8 +79,8 @@ def key_conflicts(log: DataFrame, spec: TableSpec) -> DataFrame:
 
 def broken_before_images(log: DataFrame, spec: TableSpec) -> DataFrame:
     """The updates whose before image differs from the row that the preceding event left."""
-    events = timed_events(log, spec).select("record_key", *EVENT_ORDER, "operation", "before", "after")
     change = ["record_key", "event_timestamp", "operation", "before", "after"]
+    events = timed_events(log, spec).select(*change, *POSITION)
     first_deliveries = reusable(earliest_per_key(events, change))
     return (
         OrderedGroups.of(first_deliveries, ["record_key"], EVENT_ORDER)

@@ -15,32 +15,34 @@ from weirlake.tables import ALL_TABLES, CUSTOMERS, TableSpec
 
 
 def silver_merge_all(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trigger: str = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
     """Stream the six bronze tables into stored silver tables and return their rows as JSON."""
     data = Dataset(spark, data_dir)
     folder = job_folder(spark, output_dir, "silver")
-
-    def catch_up(spec: TableSpec) -> DataFrame:
-        table = SilverTable(spark, spec, f"{folder}/{spec.name}")
-        if data.has_silver(spec):
-            table.seed(data.silver(spec))
-        checkpoint = f"{folder}/checkpoints/{spec.name}"
-        await_all([table.start_merging(data.bronze_stream(spec), checkpoint, UNTIL_CAUGHT_UP)])
-        return table.rows().select(
-            F.col(spec.key).alias("record_key"), compact_json(F.struct("*")).alias("row_json")
-        )
-
-    return stack_tables(in_parallel(spark, catch_up, ALL_TABLES))
+    tables = {spec: SilverTable(spark, spec, f"{folder}/{spec.name}") for spec in ALL_TABLES}
+    starting = data.silver_tables()
+    in_parallel(spark, lambda spec: tables[spec].seed(starting[spec]), starting)
+    await_all(
+        table.start_merging(data.bronze_stream(spec), f"{folder}/checkpoints/{spec.name}", trigger)
+        for spec, table in tables.items()
+    )
+    return stack_tables({spec: table.rows() for spec, table in tables.items()}, _as_json)
 
 
 def silver_merge_customers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trigger: str = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
     """Stream the customer log into a new silver table that shows each row's event time."""
     folder = job_folder(spark, output_dir, "silver_customers")
     table = _customer_table(spark, folder)
-    _catch_up_customers(table, Dataset(spark, data_dir), folder)
+    _merge_customers(table, Dataset(spark, data_dir), folder, trigger)
     return table.read().select(*CUSTOMERS.columns, "event_timestamp")
 
 
@@ -51,7 +53,7 @@ def customer_lookup(
     folder = job_folder(spark, output_dir, "silver_customers")
     table = _customer_table(spark, folder)
     if not table.exists():
-        _catch_up_customers(table, Dataset(spark, data_dir), folder)
+        _merge_customers(table, Dataset(spark, data_dir), folder, UNTIL_CAUGHT_UP)
     return table.lookup(customer_id).select("customer_id", "first_name", "city", "event_timestamp")
 
 
@@ -59,6 +61,10 @@ def _customer_table(spark: SparkSession, folder: str) -> SilverTable:
     return SilverTable(spark, CUSTOMERS, f"{folder}/table", key_by_operation)
 
 
-def _catch_up_customers(table: SilverTable, data: Dataset, folder: str) -> None:
+def _merge_customers(table: SilverTable, data: Dataset, folder: str, trigger: str) -> None:
     events = stream_parquet(data.spark, data.bronze_path(CUSTOMERS))
-    await_all([table.start_merging(events, f"{folder}/checkpoint", UNTIL_CAUGHT_UP)])
+    await_all([table.start_merging(events, f"{folder}/checkpoint", trigger)])
+
+
+def _as_json(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    return rows.select(spec.key, compact_json(F.struct("*"))).toDF("record_key", "row_json")

@@ -23,7 +23,7 @@ from weirlake.operators.changes import (
 )
 from weirlake.storage.keyed import KeyedTable, SortedTable
 from weirlake.storage.versioned import Draft, SchemaChangeError, Version
-from weirlake.streaming.runner import EVERY_TEN_SECONDS, BatchId, Trigger, start_batches
+from weirlake.streaming.runner import EVERY_TEN_SECONDS, BatchId, start_batches
 from weirlake.tables import TableSpec
 
 log = logging.getLogger(__name__)
@@ -118,7 +118,7 @@ class SilverTable(KeyedTable):
         )
 
     def start_merging(
-        self, events: DataFrame, checkpoint: str, trigger: Trigger = EVERY_TEN_SECONDS
+        self, events: DataFrame, checkpoint: str, trigger: str = EVERY_TEN_SECONDS
     ) -> StreamingQuery:
         """Merge a bronze stream batch by batch. If the checkpoint is lost, just use a new one."""
         return start_batches(events, self.merge, checkpoint, trigger)

@@ -1,7 +1,6 @@
 """Silver tables with real decimals and timestamps in place of the connector's encodings."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from weirlake.functions.money import is_undecodable
 from weirlake.functions.rows import decoded_columns

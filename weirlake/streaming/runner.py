@@ -1,6 +1,6 @@
 """Starting streaming queries and waiting for them."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,10 +10,9 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from weirlake.storage.versioned import Marks, Version
 
-# Keyword arguments of ``DataStreamWriter.trigger``.
-Trigger = Mapping[str, object]
-EVERY_TEN_SECONDS: Trigger = {"processingTime": "10 seconds"}
-UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
+# A stream either runs for good with a batch at every interval, or ends once it has caught up.
+EVERY_TEN_SECONDS = "10 seconds"
+UNTIL_CAUGHT_UP = "until-caught-up"
 
 _POLL_SECONDS = 0.5
 _COUNTED = "counted"
@@ -50,7 +49,7 @@ def start_append(
     rows: DataFrame,
     folder: str,
     checkpoint: str,
-    trigger: Trigger = EVERY_TEN_SECONDS,
+    trigger: str = EVERY_TEN_SECONDS,
     partition_by: Sequence[str] = (),
 ) -> StreamingQuery:
     """Append a stream to a Parquet folder, exactly once across restarts."""
@@ -63,7 +62,7 @@ def start_batches(
     rows: DataFrame,
     handle: Callable[[DataFrame, BatchId], object],
     checkpoint: str,
-    trigger: Trigger = EVERY_TEN_SECONDS,
+    trigger: str = EVERY_TEN_SECONDS,
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Hand every micro-batch to ``handle``, which may get the last one again after a restart."""
@@ -87,5 +86,8 @@ def await_all(queries: Iterable[StreamingQuery]) -> None:
             query.stop()
 
 
-def _writer(rows: DataFrame, checkpoint: str, trigger: Trigger) -> DataStreamWriter:
-    return rows.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
+def _writer(rows: DataFrame, checkpoint: str, trigger: str) -> DataStreamWriter:
+    writer = rows.writeStream.option("checkpointLocation", checkpoint)
+    if trigger == UNTIL_CAUGHT_UP:
+        return writer.trigger(availableNow=True)
+    return writer.trigger(processingTime=trigger)

@@ -7,13 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from weirlake.storage.keyed import DistinctTable, KeyedTable, ResultTable
 from weirlake.storage.versioned import Marks, Version
-from weirlake.streaming.runner import (
-    EVERY_TEN_SECONDS,
-    UNTIL_CAUGHT_UP,
-    Trigger,
-    await_all,
-    start_batches,
-)
+from weirlake.streaming.runner import EVERY_TEN_SECONDS, UNTIL_CAUGHT_UP, await_all, start_batches
 
 
 class LiveView(ABC):
@@ -55,12 +49,12 @@ class LiveView(ABC):
         if reached < until.number:
             self.update(self.state.version(reached), until, {"state": until.number})
 
-    def start(self, *streams: DataFrame, trigger: Trigger = EVERY_TEN_SECONDS) -> StreamingQuery:
+    def start(self, *streams: DataFrame, trigger: str = EVERY_TEN_SECONDS) -> StreamingQuery:
         rows = self.prepare(*streams)
         return start_batches(rows, lambda batch, _: self.apply(batch), self.checkpoint, trigger)
 
-    def run(self, *streams: DataFrame) -> DataFrame:
-        """Process all that the streams hold now, and return the result."""
-        await_all([self.start(*streams, trigger=UNTIL_CAUGHT_UP)])
+    def run(self, *streams: DataFrame, trigger: str = UNTIL_CAUGHT_UP) -> DataFrame:
+        """Follow the streams until the query ends, and return the result."""
+        await_all([self.start(*streams, trigger=trigger)])
         self.catch_up()
         return self.read()
