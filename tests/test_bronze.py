@@ -46,6 +46,8 @@ def test_kafka_is_read_from_the_earliest_offset_and_tolerates_loss(spark):
         "failOnDataLoss": "false",
         "maxOffsetsPerTrigger": "5",
     }.items() <= broker.connector_options(["a", "b"]).items()
+    backfilling = broker.connector_options(["a"], since_ms=7)
+    assert (backfilling["startingTimestamp"], backfilling.get("startingOffsets")) == ("7", None)
 
 
 def test_kafka_records_get_the_columns_of_an_archive(spark):

@@ -8,16 +8,17 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import StreamingQueryException
 
-from tests.support import message_frame, query, rows_of
+from tests.support import message_frame, query, rows_of, silver_frame
 from weirlake import cli, plans
 from weirlake.jobs import JOBS
 from weirlake.plans.config import LakeConfig
 from weirlake.plans.lakehouse import Lakehouse, ValidationError, require_consistent
 from weirlake.silver.duckdb_sql import CUSTOMERS_FROM_LOG
+from weirlake.silver.table import SilverTable
 from weirlake.sources.dataset import Dataset
-from weirlake.streaming.runner import UNTIL_CAUGHT_UP, start_batches
+from weirlake.streaming.runner import UNTIL_CAUGHT_UP, await_all, start_batches
 from weirlake.streaming.supervisor import Supervisor
-from weirlake.tables import ALL_TABLES, ORDERS
+from weirlake.tables import ALL_TABLES, ORDERS, TableSpec
 
 # The host and the secret are made up for these tests.
 CONFIG = """
@@ -95,6 +96,20 @@ def test_running_streams_carry_a_change_to_silver(spark, config_file):
         merging.stop()
 
 
+def test_restarted_pipeline_adds_a_newly_declared_column(spark, config_file):
+    config = LakeConfig.load(config_file)
+    earlier = TableSpec("orders", ORDERS.fields[:2])
+    stored = SilverTable(spark, earlier, f"{config.silver_dir}/orders")
+    stored.seed(silver_frame(spark, earlier, [{"order_id": 2}]))
+    send_order(spark, config, 0, "paid")
+
+    lake = Lakehouse(spark, config)
+    for start in (lake.start_landing, lake.start_merging):
+        await_all([start(ORDERS, UNTIL_CAUGHT_UP)])
+    orders = lake.silver[ORDERS].rows().select("order_id", "status")
+    assert rows_of(orders) == [(1, "paid"), (2, None)]
+
+
 def test_pipeline_commands(spark, config_file, command):
     config = LakeConfig.load(config_file)
     send_order(spark, config, 0, "delivered")

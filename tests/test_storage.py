@@ -11,7 +11,7 @@ from weirlake.concurrency import in_parallel
 from weirlake.sources.stored import read_table, table_history
 from weirlake.storage.files import Folder
 from weirlake.storage.keyed import DistinctTable, KeyedTable, ResultTable
-from weirlake.storage.scratch import materialize, shared_root
+from weirlake.storage.scratch import materialize, shared_root, short_lived_scratch
 from weirlake.storage.versioned import MissingTableError, SchemaChangeError, VersionedTable, publish
 
 KEYED = "id bigint, value string, at bigint, deleted boolean"
@@ -132,6 +132,15 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     assert files and all(shared_root(spark).removeprefix("file:") in file for file in files)
 
 
+def test_scratch_of_a_block_goes_with_it_and_other_scratch_stays(spark):
+    before = materialize(spark.range(3))
+    with short_lived_scratch():
+        files = materialize(spark.range(3)).inputFiles()
+    after = materialize(spark.range(3))
+    assert not any(Folder(spark, file).exists() for file in files)
+    assert before.count() == after.count() == 3
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     assert shared_root(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/x/"}))

@@ -27,7 +27,7 @@ def backfill(
     first, last = F.lit(epoch_micros(start)), F.lit(epoch_micros(end) - 1)
     in_range = F.col("kafka_timestamp").between(F.timestamp_micros(first), F.timestamp_micros(last))
     on_dates = F.col("broker_date").between(date_of_micros(first), date_of_micros(last))
-    messages = broker.read([spec.topic]).where(in_range)
+    messages = broker.read([spec.topic], since_ms=epoch_micros(start) // 1000).where(in_range)
 
     spark = messages.sparkSession
     folder = Folder(spark, path)

@@ -5,10 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StructType
 
 from weirlake.functions.rows import with_json_images
 from weirlake.functions.text import utf8_text
+from weirlake.functions.times import date_of_time
 from weirlake.operators.changes import stack_tables
 from weirlake.operators.envelope import Form, with_event
 from weirlake.sources.broker import Broker
@@ -25,6 +26,9 @@ from weirlake.streaming.runner import (
 )
 from weirlake.tables import ALL_TABLES, CUSTOMERS, TableSpec
 
+# What a bronze folder holds besides the events themselves.
+_BOOKKEEPING = ("raw_value", "landing_date")
+
 
 def parse_changes(messages: DataFrame, spec: TableSpec, form: Form = Form.EITHER) -> DataFrame:
     """One bronze row per message. An unreadable value keeps its text in ``raw_value``."""
@@ -45,7 +49,7 @@ def parse_changes(messages: DataFrame, spec: TableSpec, form: Form = Form.EITHER
 
 @dataclass(frozen=True)
 class BronzeLog:
-    """The bronze folder of one table. Exactly one landing stream may write to it."""
+    """The bronze folder of one table, by ``landing_date``. Only one stream may write to it."""
 
     spark: SparkSession
     spec: TableSpec
@@ -60,16 +64,20 @@ class BronzeLog:
     ) -> StreamingQuery:
         """Append the table's topic to the folder, resuming where ``checkpoint`` left off."""
         events = parse_changes(broker.stream([self.spec.topic]), self.spec, form)
-        return start_append(counted(events), self.path, checkpoint, trigger)
+        dated = counted(events).withColumn("landing_date", date_of_time("processed_at"))
+        return start_append(dated, self.path, checkpoint, trigger, ["landing_date"])
+
+    @property
+    def schema(self) -> StructType:
+        return self.spec.bronze_schema.add("raw_value", "string").add("landing_date", "date")
 
     def read(self) -> DataFrame:
-        schema = self.spec.bronze_schema.add("raw_value", StringType())
-        return self.spark.read.schema(schema).parquet(self.path)
+        return self.spark.read.schema(self.schema).parquet(self.path)
 
     def stream(self) -> DataFrame:
         """The landed events as a stream, which may start before the first one lands."""
         Folder(self.spark, self.path).create()
-        return stream_parquet(self.spark, self.path, self.spec.bronze_schema)
+        return stream_parquet(self.spark, self.path, self.schema).drop(*_BOOKKEEPING)
 
 
 def bronze_ingest_all(
@@ -85,7 +93,7 @@ def bronze_ingest_all(
     await_all(
         log.start_landing(broker, f"{folder}/checkpoints/{log.spec.name}", trigger) for log in logs
     )
-    landed = {log.spec: with_json_images(log.read()).drop("raw_value") for log in logs}
+    landed = {log.spec: with_json_images(log.read()).drop(*_BOOKKEEPING) for log in logs}
     return stack_tables(landed)
 
 
@@ -100,7 +108,7 @@ def bronze_ingest_customers(
     log = BronzeLog(spark, CUSTOMERS, f"{folder}/customers")
     broker = Dataset(spark, data_dir).broker
     await_all([log.start_landing(broker, f"{folder}/checkpoint", trigger, Form.ENVELOPED)])
-    return log.read().drop("raw_value")
+    return log.read().drop(*_BOOKKEEPING)
 
 
 def bronze_ingest_customers_flat(

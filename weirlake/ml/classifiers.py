@@ -16,6 +16,7 @@ from weirlake.operators.joins import join_parent
 from weirlake.sources.dataset import Dataset
 from weirlake.storage.files import Folder
 from weirlake.storage.scratch import job_folder, materialize
+from weirlake.storage.versioned import publish
 from weirlake.tables import ORDERS, PAYMENTS
 
 _HELD_OUT_EVERY = 5
@@ -67,11 +68,10 @@ def train_and_score(
 ) -> DataFrame:
     """Fit on four fifths of the ids; return the held-out fifth with a ``probability`` of label 1.
 
-    The model is saved under ``folder`` and scoring uses the reloaded copy. Its held-out log loss
-    is stored beside that of always predicting the training mean.
+    The model is saved under ``folder`` and scoring uses the reloaded copy. The scores are stored
+    too, and their log loss beside that of always predicting the training mean.
     """
     spark = examples.sparkSession
-    examples = materialize(examples)
     is_held_out = F.col(id_column) % _HELD_OUT_EVERY == 0
     training = materialize(_weighted(examples.where(~is_held_out), inputs))
 
@@ -89,7 +89,8 @@ def train_and_score(
     )
     chance = vector_to_array("probability")[1]
     bounded = F.least(F.greatest(chance, F.lit(_LEAST_PROBABILITY)), F.lit(1 - _LEAST_PROBABILITY))
-    scored = predicted.select(*examples.columns, bounded.alias("probability"))
+    shown = examples.drop(*inputs).columns
+    scored = publish(predicted.select(*shown, bounded.alias("probability")), folder, "scores")
     base_rate = training.selectExpr("sum(label * count) / sum(count)").scalar()
     losses = scored.withColumn("base_rate", base_rate).agg(
         F.count("*").alias("held_out_rows"),

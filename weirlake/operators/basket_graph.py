@@ -13,7 +13,7 @@ from weirlake.operators.sizing import MAX_BROADCAST_KEYS
 from weirlake.storage.scratch import materialize
 
 _MASK_BITS = 63
-_STEPS_PER_WRITE = 4
+_STEPS_PER_WRITE = 2
 
 
 @dataclass(frozen=True)

@@ -57,8 +57,13 @@ class Lakehouse:
         return self.bronze[spec].start_landing(self.config.broker(self.spark), checkpoint, trigger)
 
     def start_merging(self, spec: TableSpec, trigger: str) -> StreamingQuery:
-        """Start the stream from a table's bronze folder into silver, seeding that first if due."""
+        """Start the stream from a table's bronze folder into silver.
+
+        The silver table first gains any newly declared columns, and its starting rows if due.
+        """
         table, feeds = self.silver[spec], [self.bronze[spec].stream()]
+        if table.exists():
+            table.evolve(spec)
         if self.config.starting_silver:
             starting = Dataset(self.spark, self.config.starting_silver)
             if starting.has_silver(spec):

@@ -18,8 +18,11 @@ MESSAGE_SCHEMA = (
 class Broker(Protocol):
     """A source of messages with the columns of ``MESSAGE_SCHEMA``."""
 
-    def read(self, topics: Sequence[str] = ()) -> DataFrame:
-        """The messages held now, from earliest to latest offset; of all topics by default."""
+    def read(self, topics: Sequence[str] = (), since_ms: int | None = None) -> DataFrame:
+        """The messages held now, from earliest to latest offset; of all topics by default.
+
+        Those taken before the epoch millisecond ``since_ms`` may be skipped.
+        """
 
     def stream(self, topics: Sequence[str] = ()) -> DataFrame:
         """The messages from the earliest offset on, as a stream; of all topics by default."""
@@ -36,22 +39,30 @@ class KafkaBroker:
     bootstrap_servers: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def read(self, topics: Sequence[str] = ()) -> DataFrame:
-        options = {"endingOffsets": "latest", **self.connector_options(topics)}
+    def read(self, topics: Sequence[str] = (), since_ms: int | None = None) -> DataFrame:
+        options = {"endingOffsets": "latest", **self.connector_options(topics, since_ms)}
         return from_kafka_columns(self.spark.read.format("kafka").options(**options).load())
 
     def stream(self, topics: Sequence[str] = ()) -> DataFrame:
         options = self.connector_options(topics)
         return from_kafka_columns(self.spark.readStream.format("kafka").options(**options).load())
 
-    def connector_options(self, topics: Sequence[str]) -> dict[str, str]:
+    def connector_options(
+        self, topics: Sequence[str], since_ms: int | None = None
+    ) -> dict[str, str]:
         """Start at the earliest offset, survive expired ones, and split busy partitions."""
         subscription = {"subscribe": ",".join(topics)} if topics else {"subscribePattern": ".*"}
+        start = {"startingOffsets": "earliest"}
+        if since_ms is not None:
+            start = {
+                "startingTimestamp": str(since_ms),
+                "startingOffsetsByTimestampStrategy": "latest",
+            }
         return {
             "kafka.bootstrap.servers": self.bootstrap_servers,
-            "startingOffsets": "earliest",
             "failOnDataLoss": "false",
             "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+            **start,
             **subscription,
             **self.options,
         }
@@ -64,8 +75,11 @@ class MessageArchive:
     spark: SparkSession
     path: str
 
-    def read(self, topics: Sequence[str] = ()) -> DataFrame:
-        return _on_topics(self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.path), topics)
+    def read(self, topics: Sequence[str] = (), since_ms: int | None = None) -> DataFrame:
+        messages = _on_topics(self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.path), topics)
+        if since_ms is None:
+            return messages
+        return messages.where(F.col("kafka_timestamp") >= F.timestamp_millis(F.lit(since_ms)))
 
     def stream(self, topics: Sequence[str] = ()) -> DataFrame:
         return _on_topics(stream_parquet(self.spark, self.path, MESSAGE_SCHEMA), topics)

@@ -1,12 +1,17 @@
 """Working space in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from weirlake.storage.files import Folder
 
+_CLEANUP: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -14,7 +19,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="weirlake-"))
     return context.getCheckpointDir()
@@ -29,11 +34,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Cut lineage by writing the rows to shared storage, where they outlive any executor.
 
     Unlike an RDD checkpoint, the result can be pruned by column and has a known size, from which
-    Spark picks its join strategies. The files go when the application ends.
+    Spark picks its join strategies. The files go when the application ends, or earlier with
+    an enclosing ``short_lived_scratch`` block.
     """
     spark = rows.sparkSession
     root = Folder(spark, shared_root(spark))
     name = root.new_name("weirlake-step-")
     rows.write.parquet(root.child(name))
-    root.remove_own(name, at_exit=True)
+    if cleanup := _CLEANUP.get():
+        cleanup.callback(root.remove_own, name)
+    else:
+        root.remove_own(name, at_exit=True)
     return spark.read.schema(rows.schema).parquet(root.child(name))
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove what this thread materializes in the block at its end, as a stream never exits."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_CLEANUP.reset, _CLEANUP.set(cleanup))
+        yield

@@ -159,7 +159,8 @@ class VersionedTable:
             _require_columns(self._schema(now) or schema, within=schema)
             return replace(now, schema=schema.toNullable().jsonValue())
 
-        return self._commit("widen", widened)
+        latest = self.latest()
+        return latest if widened(latest) == latest else self._commit("widen", widened)
 
     def expired_segments(self, retention: timedelta = RETENTION, first: int = 1) -> dict[str, int]:
         """Folders dropped over ``retention`` ago, each with the version that dropped it."""

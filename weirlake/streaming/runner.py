@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from weirlake.storage.scratch import short_lived_scratch
 from weirlake.storage.versioned import Marks, Version
 
 # A stream either runs for good with a batch at every interval, or ends once it has caught up.
@@ -69,7 +70,8 @@ def start_batches(
 
     def identified(batch: DataFrame, number: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, BatchId(query_id, number))
+        with short_lived_scratch():
+            handle(batch, BatchId(query_id, number))
 
     return _writer(rows, checkpoint, trigger).foreachBatch(identified).start(outputMode=output_mode)
 
