@@ -20,7 +20,7 @@ from weirlake import bronze
 from weirlake.bronze.backfill import backfill
 from weirlake.bronze.compaction import CompactionError, compact_log
 from weirlake.bronze.dead_letters import ACCEPTED, DEAD_LETTER, read_route, with_rejection_reason
-from weirlake.bronze.erasure import PERSONAL_FIELDS, erase, erased_ids
+from weirlake.bronze.erasure import erase, erased_ids
 from weirlake.bronze.feed import union_changes
 from weirlake.bronze.ingest import BronzeLog
 from weirlake.bronze.retention import trim_log
@@ -29,7 +29,7 @@ from weirlake.sources.broker import MESSAGE_SCHEMA, KafkaBroker, MessageArchive,
 from weirlake.sources.dataset import Dataset
 from weirlake.storage.versioned import VersionedTable
 from weirlake.streaming.runner import UNTIL_CAUGHT_UP, await_all, start_append
-from weirlake.tables import ALL_TABLES, CUSTOMERS, ORDERS
+from weirlake.tables import ALL_TABLES, CUSTOMERS, ORDERS, PERSONAL_FIELDS
 
 
 @pytest.fixture

@@ -80,7 +80,7 @@ def test_calendar_is_utc_and_rounds_down_before_the_epoch(spark):
 
 
 def test_division_is_exact_beyond_the_precision_of_doubles(spark):
-    numbers = [-1001, -1, 999, 2**62 + 999]
+    numbers = [-(2**63), -1001, -1000, -1, 999, 2**62 + 999]
     quotients = frame(spark, [(n,) for n in numbers], "n bigint").select(floor_div("n", 1000))
     assert rows_of(quotients) == [(n // 1000,) for n in numbers]
 

@@ -3,6 +3,7 @@
 import time
 from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -68,6 +69,13 @@ def test_configuration_takes_secrets_from_the_environment_and_hides_them(config_
         replace(config, kafka_servers="broker.test:9092")
 
 
+def test_example_configuration_reads_from_kafka(spark, monkeypatch):
+    for name in ("KAFKA_SERVERS", "S3_ENDPOINT", "S3_ACCESS_KEY", "S3_SECRET_KEY"):
+        monkeypatch.setenv(name, "made-up")
+    config = LakeConfig.load(str(Path(__file__).parents[1] / "examples/lake.toml"))
+    assert config.broker(spark).connector_options([])["kafka.bootstrap.servers"] == "made-up"
+
+
 def test_unwritable_storage_stops_the_pipeline_before_any_stream(spark, config_file, tmp_path):
     (tmp_path / "gold").write_text("a file where a folder should be")
     with pytest.raises(Py4JJavaError):

@@ -8,9 +8,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.statements import assert_job_matches_sql
-from tests.support import name_of, run_side_by_side
+from tests.support import assert_matches_sql, name_of, run_side_by_side
 from weirlake import bronze, live, plans, silver
+from weirlake.live.category_demand import CategoryDemand
+from weirlake.live.duckdb_sql import CATEGORY_DEMAND
+from weirlake.sources.dataset import Dataset
+from weirlake.storage import keyed
 from weirlake.storage.files import Folder
+from weirlake.tables import ORDER_ITEMS, PRODUCTS
 
 PORTIONS = 3
 
@@ -85,6 +90,8 @@ def outcomes(request, spark, huge, odd_shop, tmp_path_factory):
         assert_job_matches_sql(job, session, data_dir, output_dir=output_dir)
 
     with pytest.MonkeyPatch.context() as patch:
+        # Tables then fold their segments between portions, as they would in a long run.
+        patch.setattr(keyed, "MAX_SEGMENTS", 2)
         saboteur = Saboteur(patch)
         return run_side_by_side(request, test_result_is_exact_after_every_portion, check)
 
@@ -92,3 +99,11 @@ def outcomes(request, spark, huge, odd_shop, tmp_path_factory):
 @pytest.mark.parametrize("job", MERGING_JOBS + LIVE_JOBS + APPENDING_JOBS, ids=name_of)
 def test_result_is_exact_after_every_portion(request, outcomes, job):
     outcomes[request.node.name].result()
+
+
+def test_live_table_counts_nothing_twice_after_losing_its_checkpoint(spark, odd_shop, tmp_path):
+    data = Dataset(spark, odd_shop)
+    demand = CategoryDemand(spark, str(tmp_path), lambda: data.silver(PRODUCTS))
+    demand.run(data.bronze_stream(ORDER_ITEMS))
+    demand.checkpoint = str(tmp_path / "new_checkpoint")
+    assert_matches_sql(demand.run(data.bronze_stream(ORDER_ITEMS)), CATEGORY_DEMAND, odd_shop)

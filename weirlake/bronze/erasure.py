@@ -16,9 +16,7 @@ from weirlake.operators.joins import join_parent
 from weirlake.sources.dataset import Dataset
 from weirlake.storage.scratch import job_folder
 from weirlake.storage.versioned import publish
-from weirlake.tables import CUSTOMERS, TableSpec
-
-PERSONAL_FIELDS = ("first_name", "last_name", "email", "city", "country")
+from weirlake.tables import CUSTOMERS, PERSONAL_FIELDS, TableSpec
 
 
 def erased_ids(log: DataFrame, spec: TableSpec) -> DataFrame:

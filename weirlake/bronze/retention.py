@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirlake.concurrency import in_parallel
+from weirlake.functions.times import micros_of
 from weirlake.operators.changes import (
     POSITION,
     key_from_either_image,
@@ -25,7 +26,7 @@ def trim_log(log: DataFrame, spec: TableSpec, window: timedelta) -> DataFrame:
     The window ends at the log's newest message. Deletes are kept like any latest event, since a
     replay would otherwise bring their rows back.
     """
-    horizon = F.unix_micros(F.max("kafka_timestamp")) - window // timedelta(microseconds=1)
+    horizon = F.unix_micros(F.max("kafka_timestamp")) - micros_of(window)
     is_recent = F.col("kafka_timestamp") >= log.select(F.timestamp_micros(horizon)).scalar()
     recent = log.where(is_recent).distinct().withColumn("kept_as", F.lit("recent"))
     latest = latest_per_key(usable_events(log, spec)).where(~is_recent).drop("record_key")

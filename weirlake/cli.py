@@ -21,7 +21,11 @@ _STAGES = {
     "validate": Lakehouse.validate,
 }
 _TABLE_COMMANDS = {"show": read_table, "history": table_history}
-_SESSION_DEFAULTS = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+_SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.ui.enabled": "false",
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -20,6 +20,7 @@ def label(text: str) -> str:
 
 
 def money(text: str) -> str:
+    """Base64 of signed big-endian cents as a decimal; null if it is anything else."""
     digits = f"hex(from_base64({text}))"
     return f"""CASE WHEN regexp_full_match({text}, '[A-Za-z0-9+/]{{2,11}}={{0,2}}')
                      AND length({text}) % 4 = 0
@@ -33,6 +34,7 @@ def total(amount: str) -> str:
 
 
 def utc(timestamp: str) -> str:
+    """A timestamp as UTC wall time, which is how results are compared."""
     return f"make_timestamp(epoch_us({timestamp}))"
 
 
@@ -41,15 +43,18 @@ def month(micros: str) -> str:
 
 
 def differing(left: str, right: str, spec: TableSpec) -> str:
+    """The names of the columns in which two rows differ."""
     names = [f"if({left}.{c} IS DISTINCT FROM {right}.{c}, ['{c}'], [])" for c in spec.columns]
     return f"flatten([{', '.join(names)}])"
 
 
 def row_json(row: str) -> str:
+    """A struct as JSON; patching an empty object drops its null fields."""
     return f"CASE WHEN {row} IS NOT NULL THEN json_merge_patch('{{}}', to_json({row}))::VARCHAR END"
 
 
 def each_table(select: Callable[[TableSpec], str], specs: Iterable[TableSpec] = ALL_TABLES) -> str:
+    """One query per table, stacked under a leading ``table_name``."""
     parts = [f"SELECT '{spec.name}' AS table_name, * FROM ({select(spec)})" for spec in specs]
     return f"({' UNION ALL '.join(parts)})"
 

@@ -23,7 +23,11 @@ def epoch_micros(moment: datetime | str) -> int:
         moment = datetime.fromisoformat(moment)
     if moment.tzinfo is None:
         moment = moment.replace(tzinfo=timezone.utc)
-    return (moment - _EPOCH) // timedelta(microseconds=1)
+    return micros_of(moment - _EPOCH)
+
+
+def micros_of(duration: timedelta) -> int:
+    return duration // timedelta(microseconds=1)
 
 
 def floor_to(number: Column | str, step: int) -> Column:
@@ -33,7 +37,8 @@ def floor_to(number: Column | str, step: int) -> Column:
 
 def floor_div(number: Column | str, step: int) -> Column:
     """Integer division that rounds down, also below zero, without going through a double."""
-    return F.call_function("div", floor_to(number, step), F.lit(step))
+    truncated = F.call_function("div", number, F.lit(step))
+    return truncated - (as_column(number) % step < 0).cast("int")
 
 
 def time_of_millis(millis: Column | str) -> Column:

@@ -5,15 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirlake.functions.sketches import distinct_sketch
 from weirlake.functions.times import date_of_micros
 from weirlake.gold.customers import attributed
 from weirlake.sources.dataset import Dataset
 from weirlake.storage.versioned import publish
 from weirlake.tables import ORDERS
 
-# 2**14 HyperLogLog registers give a standard error of 0.8 percent.
-_SKETCH_BITS = 14
-
 
 def daily_buyer_sketches(orders: DataFrame) -> DataFrame:
     """Per ``sales_date``: the number of orders and a mergeable sketch of their ``buyers``."""
@@ -22,7 +20,7 @@ def daily_buyer_sketches(orders: DataFrame) -> DataFrame:
         .groupBy(date_of_micros("order_date").alias("sales_date"))
         .agg(
             F.count("*").alias("order_count"),
-            F.hll_sketch_agg("customer_id", _SKETCH_BITS).alias("buyers"),
+            distinct_sketch("customer_id").alias("buyers"),
         )
     )
 

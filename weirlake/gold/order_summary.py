@@ -10,14 +10,12 @@ from weirlake.reporting import report_table
 from weirlake.sources.dataset import Dataset
 from weirlake.storage.scratch import job_folder
 from weirlake.storage.versioned import VersionedTable
-from weirlake.tables import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS
-
-_CUSTOMER_FIELDS = ("first_name", "last_name", "email", "city", "country")
+from weirlake.tables import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PERSONAL_FIELDS
 
 # The silver tables behind the summary, with the columns of each that matter to it.
 SUMMARY_INPUTS = {
     ORDERS: ORDERS.columns,
-    CUSTOMERS: ["customer_id", *_CUSTOMER_FIELDS],
+    CUSTOMERS: ["customer_id", *PERSONAL_FIELDS],
     PAYMENTS: PAYMENTS.columns,
     ORDER_ITEMS: ["order_item_id", "order_id", "product_id"],
 }
@@ -48,7 +46,7 @@ def keyed_order_summary(silver: Tables) -> DataFrame:
     orders = silver[ORDERS].select(decoded_columns(ORDERS))
     payments = silver[PAYMENTS].select(decoded_columns(PAYMENTS))
     customers = silver[CUSTOMERS].selectExpr(
-        "customer_id", *[f"{name} AS customer_{name}" for name in _CUSTOMER_FIELDS]
+        "customer_id", *[f"{name} AS customer_{name}" for name in PERSONAL_FIELDS]
     )
     lines = silver[ORDER_ITEMS].where("order_id IS NOT NULL").select("order_id", "product_id")
     item_counts = (

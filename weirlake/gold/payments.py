@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from weirlake.functions.money import decode_money, money_or_zero, money_total
 from weirlake.functions.text import label
-from weirlake.functions.times import SECOND_US, floor_div, month_of_micros
+from weirlake.functions.times import SECOND_US, floor_div, micros_of, month_of_micros
 from weirlake.operators.joins import join_parent
 from weirlake.operators.ordered import OrderedGroups, previous
 from weirlake.sources.dataset import Dataset
@@ -91,7 +91,7 @@ def double_charges(payments: DataFrame, within: timedelta) -> DataFrame:
         .select("payment_id", "order_id", decode_money("amount").alias("amount"), "paid_at")
     )
     gap = F.col("paid_at") - F.col("earlier.paid_at")
-    is_repeat = F.when(F.col("amount") > 0, gap <= within // timedelta(microseconds=1))
+    is_repeat = F.when(F.col("amount") > 0, gap <= micros_of(within))
     return (
         OrderedGroups.of(charges, ["order_id", "amount"], ["paid_at", "payment_id"])
         .scan(earlier=previous(F.struct("payment_id", "paid_at")))

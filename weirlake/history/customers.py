@@ -10,9 +10,7 @@ from weirlake.operators.changes import EVENT_ORDER, is_delete, timed_events
 from weirlake.operators.ordered import OrderedGroups, following, previous, sum_before
 from weirlake.sources.dataset import Dataset
 from weirlake.storage.versioned import publish
-from weirlake.tables import CUSTOMERS, TableSpec
-
-TRACKED_FIELDS = ("first_name", "last_name", "email", "city", "country")
+from weirlake.tables import CUSTOMERS, PERSONAL_FIELDS, TableSpec
 
 
 def type2_history(
@@ -55,5 +53,5 @@ def customer_history_scd2(
     """Build a type 2 customer dimension: one validity period per version of each customer."""
     data = Dataset(spark, data_dir)
     state, log = data.silver(CUSTOMERS), data.bronze(CUSTOMERS)
-    history = type2_history(state, log, CUSTOMERS, TRACKED_FIELDS)
+    history = type2_history(state, log, CUSTOMERS, PERSONAL_FIELDS)
     return publish(history, output_dir, "history/customers")

@@ -10,10 +10,17 @@ from weirlake.operators.envelope import with_event, with_table_name
 from weirlake.sources.dataset import Dataset
 from weirlake.storage.keyed import ResultTable
 from weirlake.storage.scratch import job_folder
-from weirlake.streaming.runner import EVERY_TEN_SECONDS, UNTIL_CAUGHT_UP, await_all, start_batches
+from weirlake.streaming.runner import (
+    EVERY_TEN_SECONDS,
+    UNTIL_CAUGHT_UP,
+    await_all,
+    start_batches,
+    state_partitions,
+)
 
 LATE_AFTER_US = 10 * MINUTE_US
 
+_STATE_STORES = 4
 _KEY = ("window_start", "table_name", "operation")
 _COLUMNS = (
     "table_name string, operation string, window_start timestamp, messages bigint,"
@@ -49,13 +56,15 @@ class ChangeCounts:
         self.result = ResultTable(spark, f"{folder}/counts", _COLUMNS, _KEY)
 
     def start(self, messages: DataFrame, trigger: str = EVERY_TEN_SECONDS) -> StreamingQuery:
-        return start_batches(
-            change_counts(messages),
-            lambda updated, _: self.result.upsert(updated),
-            self.checkpoint,
-            trigger,
-            output_mode="update",
-        )
+        """Start counting a stream of raw messages."""
+        with state_partitions(messages.sparkSession, _STATE_STORES):
+            return start_batches(
+                change_counts(messages),
+                lambda updated, _: self.result.upsert(updated),
+                self.checkpoint,
+                trigger,
+                output_mode="update",
+            )
 
 
 def stream_change_counts(

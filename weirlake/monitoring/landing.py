@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from weirlake.functions.times import HOUR_US, date_of_time, floor_div, hour_of_time
 from weirlake.operators.changes import POSITION, Tables, stack_tables
+from weirlake.operators.offsets import offset_blocks
 from weirlake.sources.dataset import Dataset
 from weirlake.storage.versioned import publish
 
@@ -17,14 +18,20 @@ _PERCENTILE_ACCURACY = 1000
 def hourly_metrics(logs: Tables) -> DataFrame:
     """Per table and landing hour: rows, batches, events by operation and the worst delay."""
     rows = _stacked(logs, "processed_at", "operation", _lag().alias("lag"))
-    events = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    known = F.col("operation").isin(*_OPERATION_COUNTERS.values())
+    figures = [F.count("*").alias("copies"), F.max("lag").alias("lag")]
+    batch = ["table_name", "processed_at"]
+    blocks = offset_blocks(rows, [*batch, "operation", "kafka_partition"], *figures)
+
+    def events(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.bit_count("bits")).otherwise(0))
+
+    operation = F.coalesce("operation", F.lit(""))
     counters = {
-        "events": F.count("*"),
-        **{name: F.count_if(F.col("operation") == op) for name, op in _OPERATION_COUNTERS.items()},
-        "other_events": F.count("*") - F.count_if(known),
+        "events": events(F.lit(True)),
+        **{name: events(operation == code) for name, code in _OPERATION_COUNTERS.items()},
+        "other_events": events(~operation.isin(*_OPERATION_COUNTERS.values())),
     }
-    batches = events.groupBy("table_name", "processed_at").agg(
+    batches = blocks.groupBy(*batch).agg(
         F.sum("copies").alias("copies"),
         *[counter.alias(name) for name, counter in counters.items()],
         F.max("lag").alias("lag"),
@@ -62,9 +69,9 @@ def volume_anomalies(logs: Tables, deviations: float = 4) -> DataFrame:
     events = _stacked(logs, floor_div(F.unix_micros("kafka_timestamp"), HOUR_US).alias("busy_hour"))
     next_busy_hour = F.lead("busy_hour").over(Window.partitionBy("table_name").orderBy("busy_hour"))
     hours = (
-        events.distinct()
+        offset_blocks(events, ["table_name", "busy_hour", "kafka_partition"])
         .groupBy("table_name", "busy_hour")
-        .count()
+        .agg(F.sum(F.bit_count("bits")).alias("count"))
         .withColumn("last_quiet_hour", F.coalesce(next_busy_hour - 1, "busy_hour"))
         .withColumn("hour", F.explode(F.sequence("busy_hour", "last_quiet_hour")))
         .withColumn("events", F.expr("if(hour = busy_hour, count, 0)"))

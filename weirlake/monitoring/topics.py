@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weirlake.functions.text import utf8_text
-from weirlake.functions.times import SECOND_US, floor_div
+from weirlake.functions.times import SECOND_US, floor_div, micros_of
 from weirlake.operators.envelope import with_event, with_table_name
 from weirlake.sources.dataset import Dataset
 from weirlake.tables import ALL_TABLES, HEARTBEAT_TOPIC
@@ -39,7 +39,7 @@ def silences(messages: DataFrame, longer_than: timedelta = timedelta(minutes=30)
     Time is cut into slots as long as the threshold. No silence fits inside a slot, so only each
     slot's first and last message matter, and everything after that grows with the calendar alone.
     """
-    width = longer_than // timedelta(microseconds=1)
+    width = micros_of(longer_than)
     arrivals = messages.select("topic", F.unix_micros("kafka_timestamp").alias("at"))
     arrivals = arrivals.withColumn("slot", floor_div("at", width))
     quiet = (

@@ -220,7 +220,7 @@ def _row_text(spec: TableSpec) -> str:
 
 RANGE_CHECKSUMS = "FROM " + each_table(
     lambda spec: f"""
-    SELECT ({spec.key} - ({spec.key} % 1000 + 1000) % 1000) // 1000 AS id_range,
+    SELECT (({spec.key}::HUGEINT - if({spec.key} < 0, 999, 0)) // 1000)::BIGINT AS id_range,
            count(*) AS row_count,
            bit_xor(('0x' || md5({_row_text(spec)})[:15])::BIGINT) AS checksum
     FROM silver_{spec.name} GROUP BY id_range""",

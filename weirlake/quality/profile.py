@@ -6,22 +6,21 @@ from functools import partial
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirlake.concurrency import in_parallel
+from weirlake.functions.sketches import distinct_sketch
 from weirlake.gold.order_summary import SUMMARY_INPUTS, order_summary
 from weirlake.operators.changes import Tables, stack_tables
 from weirlake.reporting import report_frame, report_table
 from weirlake.sources.dataset import Dataset
-from weirlake.storage.versioned import MissingTableError, publish
+from weirlake.storage.scratch import job_folder
+from weirlake.storage.versioned import MissingTableError, VersionedTable
 from weirlake.tables import ALL_TABLES
 
 log = logging.getLogger(__name__)
 
-# 2**14 HyperLogLog registers give a standard error of 0.8 percent.
-SKETCH_BITS = 14
-
 _VALIDATION_REPORT = (
     "table_name string, readable boolean, column_names array<string>, row_count bigint,"
     " error string"
@@ -59,13 +58,14 @@ def validate_lake_tables(
 ) -> DataFrame:
     """Report columns and row counts of every silver table and of a fresh gold summary."""
     data = Dataset(spark, data_dir)
+    gold = VersionedTable(spark, job_folder(spark, output_dir, "gold/order_summary"))
 
-    def stored_summary() -> DataFrame:
-        summary = order_summary({spec: data.silver(spec) for spec in SUMMARY_INPUTS})
-        return publish(summary, output_dir, "gold/order_summary")
+    def fresh_summary() -> DataFrame:
+        gold.replace(order_summary({spec: data.silver(spec) for spec in SUMMARY_INPUTS}))
+        return gold.read()
 
     tables = {spec.name: partial(spark.read.parquet, data.silver_path(spec)) for spec in ALL_TABLES}
-    return validate_tables(spark, {**tables, "gold_order_summary": stored_summary})
+    return validate_tables(spark, {**tables, "gold_order_summary": fresh_summary})
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,16 +74,14 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _profile(rows: DataFrame) -> DataFrame:
-    figures = []
-    for name, kind in rows.dtypes:
-        longest = f"max(length({name}))" if kind == "string" else "CAST(NULL AS int)"
-        # Sketching hashes covers every type, and empty text, which a sketch would skip.
-        sketch = f"hll_sketch_agg(nvl2({name}, xxhash64({name}), NULL), {SKETCH_BITS})"
-        figures.append(
-            F.expr(
-                f"('{name}' AS column_name, count(*) AS row_count,"
-                f" count(*) - count({name}) AS null_count, {longest} AS max_length,"
-                f" hll_sketch_estimate({sketch}) AS approx_distinct)"
-            )
-        )
-    return rows.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+    figures = F.array(*[_column_figures(name, kind) for name, kind in rows.dtypes])
+    return rows.agg(figures.alias("figures")).select(F.inline("figures"))
+
+
+def _column_figures(name: str, kind: str) -> Column:
+    longest = f"max(length({name}))" if kind == "string" else "CAST(NULL AS int)"
+    exact = F.expr(
+        f"('{name}' AS column_name, count(*) AS row_count,"
+        f" count(*) - count({name}) AS null_count, {longest} AS max_length)"
+    )
+    return exact.withField("approx_distinct", F.hll_sketch_estimate(distinct_sketch(name)))

@@ -61,7 +61,7 @@ class KafkaBroker:
         return {
             "kafka.bootstrap.servers": self.bootstrap_servers,
             "failOnDataLoss": "false",
-            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+            "maxRecordsPerPartition": "1000000",
             **start,
             **subscription,
             **self.options,

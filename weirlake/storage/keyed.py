@@ -15,7 +15,7 @@ from weirlake.operators.sizing import MAX_BROADCAST_KEYS, is_small
 from weirlake.storage.scratch import materialize
 from weirlake.storage.versioned import Draft, Marks, Version, VersionedTable
 
-_MAX_SEGMENTS = 16
+MAX_SEGMENTS = 16
 _PRUNING_RANGES = 64
 
 
@@ -30,7 +30,7 @@ class SortedTable(VersionedTable):
 
     def append(self, rows: DataFrame | Draft, marks: Marks | None = None) -> Version:
         version = super().append(rows, marks)
-        if len(version.segments) > _MAX_SEGMENTS:
+        if len(version.segments) > MAX_SEGMENTS:
             self._fold(version, _small_segments(version))
             self.vacuum()
         return version
@@ -236,7 +236,7 @@ def _next_revision(table: VersionedTable) -> Column:
 def _small_segments(version: Version) -> dict[str, int]:
     """All segments but the few that outweigh the rest, which are not worth rewriting yet."""
     by_size = sorted(version.segments.items(), key=lambda segment: segment[1])
-    while len(by_size) > _MAX_SEGMENTS // 2 and 2 * by_size[-1][1] > sum(n for _, n in by_size):
+    while len(by_size) > MAX_SEGMENTS // 2 and 2 * by_size[-1][1] > sum(n for _, n in by_size):
         by_size.pop()
     return dict(by_size)
 

@@ -1,9 +1,10 @@
 """Starting streaming queries and waiting for them."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
@@ -17,6 +18,7 @@ UNTIL_CAUGHT_UP = "until-caught-up"
 
 _POLL_SECONDS = 0.5
 _COUNTED = "counted"
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
@@ -76,6 +78,21 @@ def start_batches(
     return _writer(rows, checkpoint, trigger).foreachBatch(identified).start(outputMode=output_mode)
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Give stateful queries that first start in the block this many state stores.
+
+    Spark would open one per shuffle partition and commit each with every batch, however little
+    state there is.
+    """
+    usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+
+
 def await_all(queries: Iterable[StreamingQuery]) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
     running: list[StreamingQuery] = []

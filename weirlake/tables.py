@@ -190,6 +190,9 @@ PAYMENTS = TableSpec(
 
 ALL_TABLES = (CUSTOMERS, PRODUCTS, INVENTORY, ORDER_ITEMS, ORDERS, PAYMENTS)
 
+# What a customer row says about the person.
+PERSONAL_FIELDS = ("first_name", "last_name", "email", "city", "country")
+
 
 def table_of_topic(topic: str) -> TableSpec:
     """The declared table whose changes a topic carries."""
