@@ -26,7 +26,7 @@ from weirlake.bronze.ingest import BronzeLog
 from weirlake.bronze.retention import trim_log
 from weirlake.operators.changes import apply_changes
 from weirlake.sources.broker import MESSAGE_SCHEMA, KafkaBroker, MessageArchive, from_kafka_columns
-from weirlake.sources.dataset import Dataset
+from weirlake.sources.dataset import open_dataset
 from weirlake.storage.versioned import VersionedTable
 from weirlake.streaming.runner import UNTIL_CAUGHT_UP, await_all, start_append
 from weirlake.tables import ALL_TABLES, CUSTOMERS, ORDERS, PERSONAL_FIELDS
@@ -34,7 +34,7 @@ from weirlake.tables import ALL_TABLES, CUSTOMERS, ORDERS, PERSONAL_FIELDS
 
 @pytest.fixture
 def data(spark, odd_shop):
-    return Dataset(spark, odd_shop)
+    return open_dataset(spark, odd_shop)
 
 
 def test_kafka_is_read_from_the_earliest_offset_and_tolerates_loss(spark):
@@ -126,7 +126,7 @@ def test_backfill_refuses_the_folder_of_a_stream(spark, data, tmp_path):
 
 
 def test_compaction_drops_copies_only_and_a_second_one_drops_nothing(huge, odd_shop, tmp_path):
-    log, target = Dataset(huge, odd_shop).bronze(ORDERS), VersionedTable(huge, str(tmp_path))
+    log, target = open_dataset(huge, odd_shop).bronze(ORDERS), VersionedTable(huge, str(tmp_path))
     report = compact_log(log, target).collect()
     assert_same_rows(target.read().drop("landing_date"), log.distinct())
     assert sum(line.files_after for line in report) == len(target.read().inputFiles())

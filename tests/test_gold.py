@@ -14,7 +14,7 @@ from weirlake.gold.incremental import IncrementalOrderSummary
 from weirlake.gold.order_summary import SUMMARY_INPUTS, order_summary
 from weirlake.operators.changes import apply_changes
 from weirlake.silver.table import SilverTable
-from weirlake.sources.dataset import Dataset
+from weirlake.sources.dataset import open_dataset
 from weirlake.sources.stored import read_table
 from weirlake.tables import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS
 
@@ -41,7 +41,7 @@ def test_summary_has_a_row_per_payment_and_nulls_for_what_an_order_lacks(spark):
 
 
 def test_summary_stays_in_the_jvm_and_reads_only_what_it_needs(spark, shop):
-    plan = plan_of(order_summary(Dataset(spark, shop).silver_tables()))
+    plan = plan_of(order_summary(open_dataset(spark, shop).silver_tables()))
     assert "Python" not in plan
     assert "ReadSchema: struct<order_id:bigint,product_id:bigint>" in plan
 
@@ -61,14 +61,14 @@ def test_incremental_refresh_ends_like_a_full_one_and_repeats_without_effect(
     monkeypatch.setattr(incremental, "MAX_BROADCAST_KEYS", 0)
     assert gold.gold_incremental_refresh(spark, odd_shop, str(tmp_path)).isEmpty()
 
-    data = Dataset(spark, odd_shop)
+    data = open_dataset(spark, odd_shop)
     merged = {s: apply_changes(data.silver(s), data.bronze(s), s) for s in SUMMARY_INPUTS}
     stored = IncrementalOrderSummary(spark, str(tmp_path / "gold/live_summary")).read()
     assert_same_rows(stored, order_summary(merged))
 
 
 def test_summary_follows_stored_silver_tables(spark, odd_shop, tmp_path):
-    data = Dataset(spark, odd_shop)
+    data = open_dataset(spark, odd_shop)
     silver = {spec: SilverTable(spark, spec, str(tmp_path / spec.name)) for spec in SUMMARY_INPUTS}
     summary = IncrementalOrderSummary(spark, str(tmp_path / "summary"))
     steps = [

@@ -9,17 +9,18 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import StreamingQueryException
 
-from tests.support import message_frame, query, rows_of, silver_frame
-from weirlake import cli, plans
+from tests.support import assert_same_rows, message_frame, query, rows_of, silver_frame
+from weirlake import cli, gold, history, live, plans
+from weirlake.config import LakeConfig
 from weirlake.jobs import JOBS
-from weirlake.plans.config import LakeConfig
+from weirlake.operators.changes import apply_changes
 from weirlake.plans.lakehouse import Lakehouse, ValidationError, require_consistent
 from weirlake.silver.duckdb_sql import CUSTOMERS_FROM_LOG
 from weirlake.silver.table import SilverTable
-from weirlake.sources.dataset import Dataset
+from weirlake.sources.dataset import open_dataset
 from weirlake.streaming.runner import UNTIL_CAUGHT_UP, await_all, start_batches
 from weirlake.streaming.supervisor import Supervisor
-from weirlake.tables import ALL_TABLES, ORDERS, TableSpec
+from weirlake.tables import ALL_TABLES, INVENTORY, ORDERS, TableSpec
 
 # The host and the secret are made up for these tests.
 CONFIG = """
@@ -123,11 +124,32 @@ def test_pipeline_commands(spark, config_file, command):
     send_order(spark, config, 0, "delivered")
     assert "delivered" in command("pipeline", "catch-up", "--config", config_file)
     assert "added" in command("pipeline", "gold-changes", "--config", config_file)
+    assert "delivered" in command("run", "order_status_daily_counts", "--data-dir", config_file)
     assert "files_freed" in command("pipeline", "optimize", "--config", config_file)
     assert "delivered" in command("table", "show", "--path", f"{config.silver_dir}/orders")
     assert "compact" in command("table", "history", "--path", f"{config.silver_dir}/orders")
 
 
+def test_jobs_run_over_the_tables_of_a_pipeline(spark, odd_shop, tmp_path):
+    folders = ("bronze", "silver", "gold", "checkpoint")
+    settings = {f"{name}_dir": tmp_path / name for name in folders}
+    settings |= {"starting_silver": odd_shop, "earlier_bronze": odd_shop}
+    settings["message_archive"] = f"{odd_shop}/cdc_messages.parquet"
+    config = tmp_path / "lake.toml"
+    config.write_text("\n".join(f'{key} = "{value}"' for key, value in settings.items()))
+    caught_up = plans.lakehouse_end_to_end(spark, str(config))
+    assert_same_rows(gold.gold_order_summary(spark, str(config)), caught_up)
+
+    lake = open_dataset(spark, str(config))
+    before_any_event = history.orders_as_of_time(spark, str(config), "2000-01-01")
+    assert_same_rows(before_any_event, history.orders_as_of_time(spark, odd_shop, "2000-01-01"))
+    replayed = apply_changes(lake.before_log(INVENTORY), lake.bronze(INVENTORY), INVENTORY)
+    assert_same_rows(replayed, lake.silver_tables()[INVENTORY])
+
+    streamed = live.stream_daily_revenue(spark, str(config))
+    assert_same_rows(streamed, gold.gold_daily_sales(spark, str(config)).select(streamed.columns))
+
+
 def test_job_parameters_become_options(shop, command):
     ((key,),) = query(shop, f"SELECT max(customer_id) FROM ({CUSTOMERS_FROM_LOG})")
     printed = command("run", "customer_lookup", "--data-dir", shop, "--customer-id", str(key))
@@ -157,7 +179,7 @@ def supervise(spark, odd_shop, tmp_path):
     """Run one stream with the given batch handler under a supervisor."""
 
     def run(supervisor, handle):
-        events = Dataset(spark, odd_shop).bronze_stream(ORDERS)
+        events = open_dataset(spark, odd_shop).bronze_stream(ORDERS)
         checkpoint = str(tmp_path / "checkpoint")
         supervisor.run({"one": lambda: start_batches(events, handle, checkpoint, UNTIL_CAUGHT_UP)})
 

@@ -12,7 +12,7 @@ from tests.support import assert_matches_sql, name_of, run_side_by_side
 from weirlake import bronze, live, plans, silver
 from weirlake.live.category_demand import CategoryDemand
 from weirlake.live.duckdb_sql import CATEGORY_DEMAND
-from weirlake.sources.dataset import Dataset
+from weirlake.sources.dataset import open_dataset
 from weirlake.storage import keyed
 from weirlake.storage.files import Folder
 from weirlake.tables import ORDER_ITEMS, PRODUCTS
@@ -102,7 +102,7 @@ def test_result_is_exact_after_every_portion(request, outcomes, job):
 
 
 def test_live_table_counts_nothing_twice_after_losing_its_checkpoint(spark, odd_shop, tmp_path):
-    data = Dataset(spark, odd_shop)
+    data = open_dataset(spark, odd_shop)
     demand = CategoryDemand(spark, str(tmp_path), lambda: data.silver(PRODUCTS))
     demand.run(data.bronze_stream(ORDER_ITEMS))
     demand.checkpoint = str(tmp_path / "new_checkpoint")

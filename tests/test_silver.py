@@ -13,7 +13,7 @@ from weirlake.operators.changes import apply_changes, key_by_operation, latest_p
 from weirlake.silver.evolution import LOYALTY_CUSTOMERS
 from weirlake.silver.maintenance import optimize_and_vacuum, replay_log
 from weirlake.silver.table import SilverTable, ranked_feeds
-from weirlake.sources.dataset import Dataset
+from weirlake.sources.dataset import open_dataset
 from weirlake.sources.parquet import stream_parquet
 from weirlake.sources.stored import read_table
 from weirlake.storage.versioned import SchemaChangeError
@@ -219,7 +219,7 @@ def test_optimize_job_frees_files_and_keeps_the_rows(spark, odd_shop, tmp_path):
     assert report.stored_rows_after < report.stored_rows_before
     assert (report.files_freed, report.bytes_freed) == (report.files_before, report.bytes_before)
 
-    data = Dataset(spark, odd_shop)
+    data = open_dataset(spark, odd_shop)
     stored = read_table(spark, str(tmp_path / "silver/order_items")).select(ORDER_ITEMS.columns)
     merged = apply_changes(data.silver(ORDER_ITEMS), data.bronze(ORDER_ITEMS), ORDER_ITEMS)
     assert_same_rows(stored, merged)
@@ -244,5 +244,5 @@ def test_undecodable_prices_are_quarantined_with_their_text(spark, shop, tmp_pat
 
 
 def test_hot_key_is_reduced_before_the_shuffle(spark, odd_shop):
-    log = Dataset(spark, odd_shop).bronze(CUSTOMERS)
+    log = open_dataset(spark, odd_shop).bronze(CUSTOMERS)
     assert "row_number(), 1, Partial" in plan_of(latest_per_key(log, ["kafka_key"]))

@@ -9,7 +9,7 @@ from weirlake.bronze.ingest import parse_changes
 from weirlake.functions.times import date_of_micros, date_of_time, epoch_micros
 from weirlake.operators.changes import POSITION
 from weirlake.sources.broker import Broker
-from weirlake.sources.dataset import Dataset
+from weirlake.sources.dataset import open_dataset
 from weirlake.storage.files import Folder
 from weirlake.storage.scratch import job_folder
 from weirlake.tables import ORDERS, TableSpec, table_of_topic
@@ -56,7 +56,7 @@ def backfill_orders_range(
     """Land a time range of a topic in bronze again; running it twice adds nothing."""
     spec = table_of_topic(topic)
     path = job_folder(spark, output_dir, f"backfill/{spec.name}")
-    landed = backfill(Dataset(spark, data_dir).broker, spec, path, start, end)
+    landed = backfill(open_dataset(spark, data_dir).broker, spec, path, start, end)
     return landed.select(
         *POSITION, "broker_date", "operation", "event_timestamp", "before", "after"
     )

@@ -8,7 +8,7 @@ from weirlake.functions.times import date_of_time
 from weirlake.operators.changes import POSITION, stack_tables
 from weirlake.operators.joins import merge_hot_copies
 from weirlake.operators.offsets import offset_blocks
-from weirlake.sources.dataset import Dataset
+from weirlake.sources.dataset import open_dataset
 from weirlake.storage.scratch import job_folder, materialize
 from weirlake.storage.versioned import VersionedTable
 from weirlake.tables import ALL_TABLES, TableSpec
@@ -28,8 +28,7 @@ def compact_log(log: DataFrame, target: VersionedTable) -> DataFrame:
     dated = log.withColumn("landing_date", date_of_time("processed_at"))
     # Copies meet in the range shuffle, so dropping them needs no shuffle of its own.
     ranged = merge_hot_copies(dated, *POSITION).repartitionByRange(*_LAYOUT)
-    rewritten = ranged.distinct().sortWithinPartitions(*_LAYOUT)
-    draft = target.draft(rewritten, partition_by=["landing_date"])
+    draft = target.draft(ranged.distinct(), partition_by=["landing_date"])
 
     report = materialize(audit_rewrite(dated, target.read_draft(draft)))
     if not report.where("NOT intact").isEmpty():
@@ -72,7 +71,7 @@ def bronze_compact_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Compact all six bronze logs and report rows and files per table and landing date."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     folder = job_folder(spark, output_dir, "bronze_compacted")
 
     def compact(spec: TableSpec) -> DataFrame:

@@ -10,7 +10,7 @@ from weirlake.functions.money import is_undecodable
 from weirlake.operators.changes import UPSERTS, unusable_reason
 from weirlake.operators.envelope import with_event
 from weirlake.sources.broker import MESSAGE_SCHEMA, Broker
-from weirlake.sources.dataset import Dataset
+from weirlake.sources.dataset import open_dataset
 from weirlake.storage.scratch import job_folder
 from weirlake.streaming.runner import EVERY_TEN_SECONDS, UNTIL_CAUGHT_UP, await_all, start_append
 from weirlake.tables import ALL_TABLES, Kind, TableSpec
@@ -72,7 +72,7 @@ def dead_letter_messages(
 ) -> DataFrame:
     """Split the messages into accepted and dead letters; return the latter with their reasons."""
     folder = job_folder(spark, output_dir, "routed_messages")
-    broker = Dataset(spark, data_dir).broker
+    broker = open_dataset(spark, data_dir).broker
     path = f"{folder}/messages"
     await_all([start_routing(broker, path, f"{folder}/checkpoint", trigger)])
     return read_route(spark, path, DEAD_LETTER).select(

@@ -13,7 +13,7 @@ from weirlake.operators.changes import (
     usable_events,
 )
 from weirlake.operators.joins import join_parent
-from weirlake.sources.dataset import Dataset
+from weirlake.sources.dataset import open_dataset
 from weirlake.storage.scratch import job_folder
 from weirlake.storage.versioned import publish
 from weirlake.tables import CUSTOMERS, PERSONAL_FIELDS, TableSpec
@@ -56,7 +56,7 @@ def customer_erasure(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the customer log with deleted customers' personal fields blanked, and their ids."""
-    log = Dataset(spark, data_dir).bronze(CUSTOMERS)
+    log = open_dataset(spark, data_dir).bronze(CUSTOMERS)
     folder = job_folder(spark, output_dir, "customer_erasure")
     ids = publish(erased_ids(log, CUSTOMERS), folder, "erased_customers")
     cleaned = publish(erase(log, CUSTOMERS, ids, PERSONAL_FIELDS), folder, "cleaned_log")

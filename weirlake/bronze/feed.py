@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weirlake.functions.rows import with_json_images
 from weirlake.operators.changes import Tables, stack_tables
-from weirlake.sources.dataset import Dataset
+from weirlake.sources.dataset import open_dataset
 from weirlake.storage.scratch import job_folder
 from weirlake.streaming.runner import UNTIL_CAUGHT_UP, await_all, start_append
 from weirlake.tables import ALL_TABLES
@@ -24,7 +24,7 @@ def union_change_feed(
     trigger: str = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
     """Stream the six bronze tables into one feed, tagged by table, under one checkpoint."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     folder = job_folder(spark, output_dir, "change_feed")
     feed = union_changes({spec: data.bronze_stream(spec) for spec in ALL_TABLES})
     await_all([start_append(feed, f"{folder}/events", f"{folder}/checkpoint", trigger)])

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from weirlake.functions.rows import with_json_images
 from weirlake.functions.text import utf8_text
@@ -13,7 +12,7 @@ from weirlake.functions.times import date_of_time
 from weirlake.operators.changes import stack_tables
 from weirlake.operators.envelope import Form, with_event
 from weirlake.sources.broker import Broker
-from weirlake.sources.dataset import Dataset
+from weirlake.sources.dataset import open_dataset
 from weirlake.sources.parquet import stream_parquet
 from weirlake.storage.files import Folder
 from weirlake.storage.scratch import job_folder
@@ -67,17 +66,13 @@ class BronzeLog:
         dated = counted(events).withColumn("landing_date", date_of_time("processed_at"))
         return start_append(dated, self.path, checkpoint, trigger, ["landing_date"])
 
-    @property
-    def schema(self) -> StructType:
-        return self.spec.bronze_schema.add("raw_value", "string").add("landing_date", "date")
-
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        return self.spark.read.schema(self.spec.landed_schema).parquet(self.path)
 
     def stream(self) -> DataFrame:
         """The landed events as a stream, which may start before the first one lands."""
         Folder(self.spark, self.path).create()
-        return stream_parquet(self.spark, self.path, self.schema).drop(*_BOOKKEEPING)
+        return stream_parquet(self.spark, self.path, self.spec.landed_schema).drop(*_BOOKKEEPING)
 
 
 def bronze_ingest_all(
@@ -87,7 +82,7 @@ def bronze_ingest_all(
     trigger: str = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
     """Land all six change topics in bronze and return the landed events with JSON images."""
-    broker = Dataset(spark, data_dir).broker
+    broker = open_dataset(spark, data_dir).broker
     folder = job_folder(spark, output_dir, "bronze")
     logs = [BronzeLog(spark, spec, f"{folder}/{spec.name}") for spec in ALL_TABLES]
     await_all(
@@ -106,7 +101,7 @@ def bronze_ingest_customers(
     """Land the customers topic alone, from a connector that wraps its events in an envelope."""
     folder = job_folder(spark, output_dir, "bronze_enveloped")
     log = BronzeLog(spark, CUSTOMERS, f"{folder}/customers")
-    broker = Dataset(spark, data_dir).broker
+    broker = open_dataset(spark, data_dir).broker
     await_all([log.start_landing(broker, f"{folder}/checkpoint", trigger, Form.ENVELOPED)])
     return log.read().drop(*_BOOKKEEPING)
 
@@ -119,7 +114,7 @@ def bronze_ingest_customers_flat(
 ) -> DataFrame:
     """Land the bare events of a connector that sends no envelope, without broker metadata."""
     folder = job_folder(spark, output_dir, "bronze_flat")
-    messages = Dataset(spark, data_dir).broker.stream([CUSTOMERS.topic])
+    messages = open_dataset(spark, data_dir).broker.stream([CUSTOMERS.topic])
     events = with_event(messages, CUSTOMERS.event_schema, Form.FLAT).select("event.*")
     path = f"{folder}/customers"
     await_all([start_append(events, path, f"{folder}/checkpoint", trigger)])

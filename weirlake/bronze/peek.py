@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from weirlake.operators.changes import POSITION
 from weirlake.operators.envelope import Form, with_event
 from weirlake.reporting import report_table
-from weirlake.sources.dataset import Dataset
+from weirlake.sources.dataset import open_dataset
 from weirlake.tables import CUSTOMERS
 
 
@@ -22,7 +22,7 @@ def peek(messages: DataFrame, paths: Mapping[str, str], form: Form = Form.EITHER
 
 def topic_peek_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the customers topic once and show each enveloped message's operation, id and city."""
-    messages = Dataset(spark, data_dir).broker.read([CUSTOMERS.topic])
+    messages = open_dataset(spark, data_dir).broker.read([CUSTOMERS.topic])
     paths = {"operation": "op", "customer_id": "after.customer_id", "city": "after.city"}
     fields = peek(messages, paths, Form.ENVELOPED)
     report_table(CUSTOMERS.topic, fields, messages.count(), sample_rows=10)

@@ -14,7 +14,7 @@ from weirlake.operators.changes import (
     stack_tables,
     usable_events,
 )
-from weirlake.sources.dataset import Dataset
+from weirlake.sources.dataset import open_dataset
 from weirlake.storage.scratch import job_folder
 from weirlake.storage.versioned import publish
 from weirlake.tables import ALL_TABLES, TableSpec
@@ -37,7 +37,7 @@ def change_log_retention(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, window_hours: int = 168
 ) -> DataFrame:
     """Write the bronze logs trimmed to a replay window, and list the events that were kept."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     folder = job_folder(spark, output_dir, "bronze_trimmed")
 
     def trim(spec: TableSpec) -> DataFrame:

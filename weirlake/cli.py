@@ -7,9 +7,10 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weirlake.config import LakeConfig
 from weirlake.jobs import JOBS
-from weirlake.plans.config import LakeConfig
 from weirlake.plans.lakehouse import Lakehouse
+from weirlake.sources.dataset import is_config_file
 from weirlake.sources.stored import read_table, table_history
 
 _STAGES = {
@@ -37,7 +38,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _call_function(options: argparse.Namespace) -> DataFrame:
     values = {each.name: getattr(options, each.name) for each in _parameters(options.function)}
-    return options.function(_session(options), **values)
+    dataset = values.get("data_dir", "")
+    configured = LakeConfig.load(dataset).spark if is_config_file(dataset) else {}
+    return options.function(_session(options, configured), **values)
 
 
 def _run_stage(options: argparse.Namespace) -> DataFrame:
@@ -45,8 +48,8 @@ def _run_stage(options: argparse.Namespace) -> DataFrame:
     return options.function(Lakehouse(_session(options, config.spark), config))
 
 
-def _session(options: argparse.Namespace, configured: Mapping | None = None) -> SparkSession:
-    settings = {**_SESSION_DEFAULTS, **(configured or {}), **dict(options.conf)}
+def _session(options: argparse.Namespace, configured: Mapping[str, str]) -> SparkSession:
+    settings = {**_SESSION_DEFAULTS, **configured, **dict(options.conf)}
     builder = SparkSession.builder.appName(f"weirlake {options.function.__name__}")
     return builder.config(map=settings).getOrCreate()
 

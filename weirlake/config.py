@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from weirlake.sources.broker import Broker, KafkaBroker, MessageArchive
 from weirlake.streaming.runner import EVERY_TEN_SECONDS
-from weirlake.tables import TOPIC_PREFIX
+from weirlake.tables import TOPIC_PREFIX, TableSpec
 
 
 @dataclass(frozen=True)
@@ -57,6 +57,12 @@ class LakeConfig:
     def locations(self) -> tuple[str, ...]:
         return self.bronze_dir, self.silver_dir, self.gold_dir, self.checkpoint_dir
 
+    def bronze_path(self, spec: TableSpec) -> str:
+        return f"{self.bronze_dir}/{spec.name}"
+
+    def silver_path(self, spec: TableSpec) -> str:
+        return f"{self.silver_dir}/{spec.name}"
+
     def broker(self, spark: SparkSession) -> Broker:
         if self.message_archive:
             return MessageArchive(spark, self.message_archive)

@@ -8,7 +8,7 @@ from weirlake.operators.baskets import frequent_itemsets
 from weirlake.operators.changes import union_all
 from weirlake.operators.joins import join_parent
 from weirlake.operators.sizing import reusable
-from weirlake.sources.dataset import Dataset
+from weirlake.sources.dataset import open_dataset
 from weirlake.storage.versioned import publish
 from weirlake.tables import ORDER_ITEMS
 
@@ -70,15 +70,15 @@ def gold_product_pairs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Find products bought together, with confidence and lift, for cross-selling."""
-    items = Dataset(spark, data_dir).silver(ORDER_ITEMS)
+    items = open_dataset(spark, data_dir).silver(ORDER_ITEMS)
     return publish(product_pairs(items), output_dir, "gold/product_pairs")
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mine sets of two to four products that are often ordered together, as bundle candidates."""
-    return product_sets(Dataset(spark, data_dir).silver(ORDER_ITEMS))
+    return product_sets(open_dataset(spark, data_dir).silver(ORDER_ITEMS))
 
 
 def product_copurchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank products by how central they are in the network of things bought together."""
-    return copurchase_rank(Dataset(spark, data_dir).silver(ORDER_ITEMS))
+    return copurchase_rank(open_dataset(spark, data_dir).silver(ORDER_ITEMS))

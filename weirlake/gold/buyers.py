@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from weirlake.functions.sketches import distinct_sketch
 from weirlake.functions.times import date_of_micros
 from weirlake.gold.customers import attributed
-from weirlake.sources.dataset import Dataset
+from weirlake.sources.dataset import open_dataset
 from weirlake.storage.versioned import publish
 from weirlake.tables import ORDERS
 
@@ -45,5 +45,5 @@ def approx_distinct_buyers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Estimate daily, trailing-week and trailing-month distinct buyers from stored sketches."""
-    sketches = daily_buyer_sketches(Dataset(spark, data_dir).silver(ORDERS))
+    sketches = daily_buyer_sketches(open_dataset(spark, data_dir).silver(ORDERS))
     return trailing_buyers(publish(sketches, output_dir, "gold/daily_buyer_sketches"))

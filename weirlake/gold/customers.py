@@ -8,7 +8,7 @@ from weirlake.functions.text import is_cancelled
 from weirlake.functions.times import date_of_micros, month_of_micros
 from weirlake.operators.ranks import value_counts, with_count_below
 from weirlake.operators.sizing import reusable
-from weirlake.sources.dataset import Dataset
+from weirlake.sources.dataset import open_dataset
 from weirlake.storage.versioned import publish
 from weirlake.tables import CUSTOMERS, ORDERS, PAYMENTS
 
@@ -130,7 +130,7 @@ def gold_customer_lifetime_value(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Summarise each customer's orders and net payments to date."""
-    tables = map(Dataset(spark, data_dir).silver, (CUSTOMERS, ORDERS, PAYMENTS))
+    tables = map(open_dataset(spark, data_dir).silver, (CUSTOMERS, ORDERS, PAYMENTS))
     return publish(customer_lifetime_value(*tables), output_dir, "gold/customer_lifetime_value")
 
 
@@ -138,7 +138,7 @@ def gold_cohort_retention(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Measure what share of each month's first-time buyers order again in later months."""
-    orders = Dataset(spark, data_dir).silver(ORDERS)
+    orders = open_dataset(spark, data_dir).silver(ORDERS)
     return publish(cohort_retention(orders), output_dir, "gold/cohort_retention")
 
 
@@ -146,5 +146,5 @@ def gold_customer_rfm(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Score every buyer from 1 to 5 on recency, frequency and spend against all other buyers."""
-    orders = Dataset(spark, data_dir).silver(ORDERS)
+    orders = open_dataset(spark, data_dir).silver(ORDERS)
     return publish(customer_rfm(orders), output_dir, "gold/customer_rfm")

@@ -11,7 +11,7 @@ from weirlake.operators.changes import Tables, row_changes, union_all, with_row_
 from weirlake.operators.joins import join_parent
 from weirlake.operators.sizing import MAX_BROADCAST_KEYS
 from weirlake.silver.table import SilverTable
-from weirlake.sources.dataset import Dataset
+from weirlake.sources.dataset import open_dataset
 from weirlake.storage.keyed import ResultTable
 from weirlake.storage.scratch import job_folder, materialize
 from weirlake.storage.versioned import Marks
@@ -67,9 +67,9 @@ def gold_incremental_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Refresh the stored summary for the pending changes alone, and return what changed in it."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     summary = IncrementalOrderSummary(spark, job_folder(spark, output_dir, "gold/live_summary"))
-    before = {spec: data.silver(spec) for spec in SUMMARY_INPUTS}
+    before = {spec: data.before_log(spec) for spec in SUMMARY_INPUTS}
     summary.build(before)
 
     def real_changes(spec: TableSpec) -> DataFrame:

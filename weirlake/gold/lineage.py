@@ -7,19 +7,21 @@ from weirlake.gold.order_summary import SUMMARY_INPUTS
 from weirlake.operators.changes import POSITION, Tables, apply_changes, union_all
 from weirlake.operators.joins import join_parent
 from weirlake.operators.sizing import reusable
-from weirlake.sources.dataset import Dataset
+from weirlake.sources.dataset import open_dataset
 from weirlake.storage.versioned import publish
 from weirlake.tables import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, TableSpec
 
 ORIGIN = ("topic", *POSITION, "event_timestamp")
+_CHILDREN = (PAYMENTS, ORDER_ITEMS)
 
 
-def order_lineage(silver: Tables) -> DataFrame:
-    """One row per order and record that feeds it. The tables must carry the ``ORIGIN`` columns."""
+def order_lineage(before: Tables, logs: Tables) -> DataFrame:
+    """After the logs: one row per order and record that feeds it, with its deciding event."""
 
     def sources(spec: TableSpec, *links: str) -> DataFrame:
         identity = [F.lit(spec.name).alias("source_table"), F.col(spec.key).alias("source_key")]
-        return silver[spec].select(*links, *identity, *ORIGIN)
+        merged = apply_changes(before[spec], logs[spec], spec, keep=ORIGIN)
+        return merged.select(*links, *identity, *ORIGIN)
 
     orders = reusable(sources(ORDERS, "order_id", "customer_id"))
     buyers = join_parent(
@@ -29,8 +31,17 @@ def order_lineage(silver: Tables) -> DataFrame:
         "inner",
         spread_by="order_id",
     )
-    children = reusable(union_all(sources(spec, "order_id") for spec in (PAYMENTS, ORDER_ITEMS)))
-    children = join_parent(children, orders, "order_id", "semi", spread_by="source_key")
+    # Hot orders also show among the unmerged rows, which can be read without a shuffle.
+    unmerged = [before[s].select("order_id") for s in _CHILDREN]
+    unmerged += [logs[s].select("after.order_id") for s in _CHILDREN]
+    children = join_parent(
+        union_all(sources(spec, "order_id") for spec in _CHILDREN),
+        orders,
+        "order_id",
+        "semi",
+        spread_by="source_key",
+        hot=union_all(unmerged),
+    )
     return union_all(part.drop("customer_id") for part in (orders, buyers, children))
 
 
@@ -38,9 +49,7 @@ def gold_order_lineage(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Trace every order to the source records and broker positions that produced it."""
-    data = Dataset(spark, data_dir)
-    merged = {
-        spec: apply_changes(data.silver(spec), data.bronze(spec), spec, keep=ORIGIN)
-        for spec in SUMMARY_INPUTS
-    }
-    return publish(order_lineage(merged), output_dir, "gold/order_lineage")
+    data = open_dataset(spark, data_dir)
+    before = {spec: data.before_log(spec) for spec in SUMMARY_INPUTS}
+    lineage = order_lineage(before, data.bronze_logs(SUMMARY_INPUTS))
+    return publish(lineage, output_dir, "gold/order_lineage")

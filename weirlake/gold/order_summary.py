@@ -7,7 +7,7 @@ from weirlake.functions.rows import decoded_columns
 from weirlake.operators.changes import Tables
 from weirlake.operators.joins import colocate, join_children, join_parent
 from weirlake.reporting import report_table
-from weirlake.sources.dataset import Dataset
+from weirlake.sources.dataset import open_dataset
 from weirlake.storage.scratch import job_folder
 from weirlake.storage.versioned import VersionedTable
 from weirlake.tables import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PERSONAL_FIELDS
@@ -85,6 +85,6 @@ def gold_order_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Build the denormalised order summary from four silver tables, money and times decoded."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     gold = VersionedTable(spark, job_folder(spark, output_dir, "gold/order_summary"))
     return refresh_order_summary({spec: data.silver(spec) for spec in SUMMARY_INPUTS}, gold)

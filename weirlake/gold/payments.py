@@ -10,7 +10,7 @@ from weirlake.functions.text import label
 from weirlake.functions.times import SECOND_US, floor_div, micros_of, month_of_micros
 from weirlake.operators.joins import join_parent
 from weirlake.operators.ordered import OrderedGroups, previous
-from weirlake.sources.dataset import Dataset
+from weirlake.sources.dataset import open_dataset
 from weirlake.storage.versioned import publish
 from weirlake.tables import ORDERS, PAYMENTS
 
@@ -111,7 +111,7 @@ def gold_order_payment_balance(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Reconcile payments with order totals, in exactly one row per order."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     balances = order_payment_balance(data.silver(ORDERS), data.silver(PAYMENTS))
     return publish(balances, output_dir, "gold/order_payment_balance")
 
@@ -120,7 +120,7 @@ def gold_payment_methods(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Compare payment methods month by month on failures, recovery and money collected."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     methods = payment_methods(data.silver(PAYMENTS), data.silver(ORDERS))
     return publish(methods, output_dir, "gold/payment_methods")
 
@@ -129,5 +129,5 @@ def payment_double_charges(
     spark: SparkSession, data_dir: str, within_minutes: int = 10
 ) -> DataFrame:
     """Find orders charged the same amount twice within minutes, as candidates for a refund."""
-    payments = Dataset(spark, data_dir).silver(PAYMENTS)
+    payments = open_dataset(spark, data_dir).silver(PAYMENTS)
     return double_charges(payments, timedelta(minutes=within_minutes))

@@ -9,7 +9,7 @@ from weirlake.functions.times import month_of_micros
 from weirlake.operators.joins import join_parent
 from weirlake.operators.ordered import OrderedGroups, count_before, sum_before
 from weirlake.operators.sizing import reusable
-from weirlake.sources.dataset import Dataset
+from weirlake.sources.dataset import open_dataset
 from weirlake.storage.scratch import materialize
 from weirlake.storage.versioned import publish
 from weirlake.tables import ORDER_ITEMS, ORDERS, PRODUCTS
@@ -84,7 +84,7 @@ def gold_product_sales(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Rank the whole catalogue by revenue, with units, buyers and cumulative revenue share."""
-    tables = map(Dataset(spark, data_dir).silver, (PRODUCTS, ORDER_ITEMS, ORDERS))
+    tables = map(open_dataset(spark, data_dir).silver, (PRODUCTS, ORDER_ITEMS, ORDERS))
     return publish(product_sales(*tables), output_dir, "gold/product_sales")
 
 
@@ -92,7 +92,7 @@ def gold_top_products(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """List each month's five best sellers per category and where they stood the month before."""
-    tables = map(Dataset(spark, data_dir).silver, (PRODUCTS, ORDER_ITEMS, ORDERS))
+    tables = map(open_dataset(spark, data_dir).silver, (PRODUCTS, ORDER_ITEMS, ORDERS))
     return publish(top_products(*tables), output_dir, "gold/top_products")
 
 

@@ -8,7 +8,7 @@ from weirlake.functions.rows import decoded_columns
 from weirlake.functions.text import is_cancelled, label
 from weirlake.functions.times import date_of_micros, month_of_micros
 from weirlake.operators.joins import join_parent
-from weirlake.sources.dataset import Dataset
+from weirlake.sources.dataset import open_dataset
 from weirlake.storage.versioned import publish
 from weirlake.tables import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 
@@ -126,7 +126,7 @@ def gold_order_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish a wide, typed sales fact with one row per order line, laid out by order month."""
-    tables = map(Dataset(spark, data_dir).silver, (ORDER_ITEMS, ORDERS, PRODUCTS, CUSTOMERS))
+    tables = map(open_dataset(spark, data_dir).silver, (ORDER_ITEMS, ORDERS, PRODUCTS, CUSTOMERS))
     month = month_of_micros(F.unix_micros("order_date"))
     lines = order_lines(*tables).withColumn("order_month", month)
     return publish(lines, output_dir, "gold/order_lines", ["order_month"]).drop("order_month")
@@ -136,11 +136,11 @@ def gold_daily_sales(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Report daily orders, buyers and revenue with trailing-week and month-to-date totals."""
-    orders = Dataset(spark, data_dir).silver(ORDERS)
+    orders = open_dataset(spark, data_dir).silver(ORDERS)
     return publish(daily_sales(orders), output_dir, "gold/daily_sales")
 
 
 def gold_sales_cube(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Precompute sales by month, country and category with every subtotal, for dashboards."""
-    tables = map(Dataset(spark, data_dir).silver, (ORDER_ITEMS, ORDERS, PRODUCTS, CUSTOMERS))
+    tables = map(open_dataset(spark, data_dir).silver, (ORDER_ITEMS, ORDERS, PRODUCTS, CUSTOMERS))
     return publish(sales_cube(*tables), output_dir, "gold/sales_cube")

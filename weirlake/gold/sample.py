@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from weirlake.operators.changes import Tables, stack_tables
 from weirlake.operators.joins import join_parent
 from weirlake.operators.sizing import reusable
-from weirlake.sources.dataset import Dataset
+from weirlake.sources.dataset import open_dataset
 from weirlake.storage.scratch import job_folder
 from weirlake.storage.versioned import publish_all
 from weirlake.tables import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, TableSpec
@@ -40,7 +40,7 @@ def customer_sample_extract(
     seed: int = 1,
 ) -> DataFrame:
     """Write a repeatable customer sample with all that belongs to it, and list its records."""
-    sample = sample_customers(Dataset(spark, data_dir).silver_tables(), share, seed)
+    sample = sample_customers(open_dataset(spark, data_dir).silver_tables(), share, seed)
     tables = {spec.name: rows.select(*spec.columns) for spec, rows in sample.items()}
     publish_all(job_folder(spark, output_dir, "customer_sample"), **tables)
     return stack_tables(

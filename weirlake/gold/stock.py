@@ -7,7 +7,7 @@ from weirlake.functions.money import decode_money
 from weirlake.functions.times import DAY_US
 from weirlake.gold.products import sold_lines
 from weirlake.operators.changes import apply_changes
-from weirlake.sources.dataset import Dataset
+from weirlake.sources.dataset import open_dataset
 from weirlake.storage.versioned import publish
 from weirlake.tables import INVENTORY, ORDER_ITEMS, ORDERS, PRODUCTS
 
@@ -67,8 +67,8 @@ def gold_inventory_position(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Value current stock per product and compare it with the catalogue's own stock figure."""
-    data = Dataset(spark, data_dir)
-    products = apply_changes(data.silver(PRODUCTS), data.bronze(PRODUCTS), PRODUCTS)
+    data = open_dataset(spark, data_dir)
+    products = apply_changes(data.before_log(PRODUCTS), data.bronze(PRODUCTS), PRODUCTS)
     inventory = apply_changes(None, data.bronze(INVENTORY), INVENTORY)
     return publish(inventory_position(products, inventory), output_dir, "gold/inventory_position")
 
@@ -81,10 +81,10 @@ def gold_stock_cover(
     lead_days: int = 14,
 ) -> DataFrame:
     """Work out how many days each product's stock lasts at its recent pace, and what to reorder."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     inventory = apply_changes(None, data.bronze(INVENTORY), INVENTORY)
-    items = apply_changes(data.silver(ORDER_ITEMS), data.bronze(ORDER_ITEMS), ORDER_ITEMS)
-    orders = apply_changes(data.silver(ORDERS), data.bronze(ORDERS), ORDERS)
+    items = apply_changes(data.before_log(ORDER_ITEMS), data.bronze(ORDER_ITEMS), ORDER_ITEMS)
+    orders = apply_changes(data.before_log(ORDERS), data.bronze(ORDERS), ORDERS)
     # The broker's clock is used because order dates can come from a wrong one.
     (now,) = data.bronze(ORDERS).select(F.unix_micros(F.max("kafka_timestamp"))).first()
     cover = stock_cover(inventory, items, orders, F.lit(now), sales_days, lead_days)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from weirlake.functions.times import time_of_millis
 from weirlake.operators.changes import EVENT_ORDER, is_delete, timed_events
 from weirlake.operators.ordered import OrderedGroups, following, previous, sum_before
-from weirlake.sources.dataset import Dataset
+from weirlake.sources.dataset import open_dataset
 from weirlake.storage.versioned import publish
 from weirlake.tables import CUSTOMERS, PERSONAL_FIELDS, TableSpec
 
@@ -51,7 +51,7 @@ def customer_history_scd2(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Build a type 2 customer dimension: one validity period per version of each customer."""
-    data = Dataset(spark, data_dir)
-    state, log = data.silver(CUSTOMERS), data.bronze(CUSTOMERS)
+    data = open_dataset(spark, data_dir)
+    state, log = data.before_log(CUSTOMERS), data.bronze(CUSTOMERS)
     history = type2_history(state, log, CUSTOMERS, PERSONAL_FIELDS)
     return publish(history, output_dir, "history/customers")

@@ -7,7 +7,7 @@ from weirlake.functions.times import time_of_millis
 from weirlake.operators.balances import daily_balances
 from weirlake.operators.changes import EVENT_ORDER, is_delete, timed_events
 from weirlake.operators.ordered import OrderedGroups, previous, sum_before
-from weirlake.sources.dataset import Dataset
+from weirlake.sources.dataset import open_dataset
 from weirlake.storage.versioned import publish
 from weirlake.tables import INVENTORY
 
@@ -61,10 +61,10 @@ def inventory_daily_closing(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Build a daily closing-stock snapshot per product, carried over days without changes."""
-    closing = daily_closing_stock(Dataset(spark, data_dir).bronze(INVENTORY))
+    closing = daily_closing_stock(open_dataset(spark, data_dir).bronze(INVENTORY))
     return publish(closing, output_dir, "history/closing_stock", ["stock_date"])
 
 
 def inventory_stockout_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every period in which an inventory row was out of stock, and how it ended."""
-    return stockout_periods(Dataset(spark, data_dir).bronze(INVENTORY))
+    return stockout_periods(open_dataset(spark, data_dir).bronze(INVENTORY))

@@ -13,7 +13,7 @@ from weirlake.operators.balances import daily_balances
 from weirlake.operators.changes import EVENT_ORDER, apply_changes, is_delete, timed_events
 from weirlake.operators.ordered import OrderedGroups, previous
 from weirlake.operators.ranks import exact_median
-from weirlake.sources.dataset import Dataset
+from weirlake.sources.dataset import open_dataset
 from weirlake.storage.scratch import materialize
 from weirlake.tables import ORDERS, TableSpec
 
@@ -93,22 +93,22 @@ def status_daily_counts(state: DataFrame, log: DataFrame) -> DataFrame:
 
 def orders_as_of_time(spark: SparkSession, data_dir: str, instant: str = "2024-11-01") -> DataFrame:
     """Reconstruct the orders table as it stood at an instant, for audits and restores."""
-    data = Dataset(spark, data_dir)
-    orders = table_as_of(data.silver(ORDERS), data.bronze(ORDERS), ORDERS, instant)
+    data = open_dataset(spark, data_dir)
+    orders = table_as_of(data.before_log(ORDERS), data.bronze(ORDERS), ORDERS, instant)
     return orders.select(*decoded_columns(ORDERS), "event_timestamp")
 
 
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how orders move between statuses and how long they stay before each move."""
-    return status_transitions(Dataset(spark, data_dir).bronze(ORDERS))
+    return status_transitions(open_dataset(spark, data_dir).bronze(ORDERS))
 
 
 def order_fulfilment_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build one row per new order with the time it reached each fulfilment milestone."""
-    return fulfilment_times(Dataset(spark, data_dir).bronze(ORDERS))
+    return fulfilment_times(open_dataset(spark, data_dir).bronze(ORDERS))
 
 
 def order_status_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many orders, and how much money, stood in each status at the end of every day."""
-    data = Dataset(spark, data_dir)
-    return status_daily_counts(data.silver(ORDERS), data.bronze(ORDERS))
+    data = open_dataset(spark, data_dir)
+    return status_daily_counts(data.before_log(ORDERS), data.bronze(ORDERS))

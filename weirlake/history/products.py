@@ -16,7 +16,7 @@ from weirlake.operators.changes import (
 )
 from weirlake.operators.ordered import OrderedGroups, previous
 from weirlake.operators.sizing import reusable
-from weirlake.sources.dataset import Dataset
+from weirlake.sources.dataset import open_dataset
 from weirlake.tables import ORDER_ITEMS, PRODUCTS, Kind, TableSpec
 
 AUDITED_FIELDS = ("product_name", "category", "price", "stock")
@@ -100,10 +100,11 @@ def prices_at_sale(item_log: DataFrame, product_log: DataFrame, products: DataFr
 
 def product_column_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Produce a field-level audit trail of catalogue changes with old and new values."""
-    return column_changes(Dataset(spark, data_dir).bronze(PRODUCTS), PRODUCTS, AUDITED_FIELDS)
+    return column_changes(open_dataset(spark, data_dir).bronze(PRODUCTS), PRODUCTS, AUDITED_FIELDS)
 
 
 def order_line_price_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the price charged on each new order line with the list price at that moment."""
-    data = Dataset(spark, data_dir)
-    return prices_at_sale(data.bronze(ORDER_ITEMS), data.bronze(PRODUCTS), data.silver(PRODUCTS))
+    data = open_dataset(spark, data_dir)
+    item_log, product_log = data.bronze(ORDER_ITEMS), data.bronze(PRODUCTS)
+    return prices_at_sale(item_log, product_log, data.before_log(PRODUCTS))

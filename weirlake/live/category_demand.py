@@ -10,7 +10,7 @@ from weirlake.functions.money import decode_money, money_total
 from weirlake.functions.text import label
 from weirlake.functions.times import HOUR_MS, floor_to, time_of_millis
 from weirlake.operators.changes import timed_events
-from weirlake.sources.dataset import Dataset
+from weirlake.sources.dataset import open_dataset
 from weirlake.storage.keyed import DistinctTable, ResultTable
 from weirlake.storage.scratch import job_folder
 from weirlake.storage.versioned import Marks, Version
@@ -80,7 +80,7 @@ def stream_category_demand(
     trigger: str = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
     """Track demand per product category in sliding 24-hour windows."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     folder = job_folder(spark, output_dir, "live/category_demand")
     demand = CategoryDemand(spark, folder, partial(data.silver, PRODUCTS))
     return demand.run(data.bronze_stream(ORDER_ITEMS), trigger=trigger)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from weirlake.functions.times import HOUR_MS, MINUTE_US, floor_to, time_of_millis
 from weirlake.operators.changes import OPERATIONS
 from weirlake.operators.envelope import with_event, with_table_name
-from weirlake.sources.dataset import Dataset
+from weirlake.sources.dataset import open_dataset
 from weirlake.storage.keyed import ResultTable
 from weirlake.storage.scratch import job_folder
 from weirlake.streaming.runner import (
@@ -75,5 +75,5 @@ def stream_change_counts(
 ) -> DataFrame:
     """Keep live hourly counts of changes per table and operation, by event time."""
     counts = ChangeCounts(spark, job_folder(spark, output_dir, "live/change_counts"))
-    await_all([counts.start(Dataset(spark, data_dir).broker.stream(), trigger)])
+    await_all([counts.start(open_dataset(spark, data_dir).broker.stream(), trigger)])
     return counts.result.read()

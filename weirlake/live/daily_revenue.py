@@ -7,7 +7,7 @@ from weirlake.functions.money import decode_money, money_total
 from weirlake.functions.text import is_cancelled
 from weirlake.functions.times import date_of_micros
 from weirlake.operators.changes import EVENT_ORDER, EVENT_ORDER_COLUMNS, is_delete, usable_events
-from weirlake.sources.dataset import Dataset
+from weirlake.sources.dataset import open_dataset
 from weirlake.storage.keyed import KeyedTable, ResultTable
 from weirlake.storage.scratch import job_folder
 from weirlake.storage.versioned import Marks, Version
@@ -70,9 +70,9 @@ def stream_daily_revenue(
     trigger: str = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
     """Keep daily revenue current, taking back what updates, cancellations and deletes undo."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     revenue = DailyRevenue(spark, job_folder(spark, output_dir, "live/daily_revenue"))
-    revenue.seed(data.silver(ORDERS))
+    revenue.seed(data.before_log(ORDERS))
     return revenue.run(data.bronze_stream(ORDERS), trigger=trigger)
 
 

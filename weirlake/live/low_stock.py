@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from weirlake.bronze.ingest import parse_changes
 from weirlake.operators.changes import EVENT_ORDER, EVENT_ORDER_COLUMNS, is_delete, usable_events
 from weirlake.operators.joins import join_parent
-from weirlake.sources.dataset import Dataset
+from weirlake.sources.dataset import open_dataset
 from weirlake.storage.keyed import KeyedTable, ResultTable
 from weirlake.storage.scratch import job_folder, materialize
 from weirlake.storage.versioned import Marks, Version
@@ -66,4 +66,5 @@ def stream_low_stock_watchlist(
 ) -> DataFrame:
     """Keep a live list of nearly sold-out products, straight from raw inventory messages."""
     watchlist = LowStockWatchlist(spark, job_folder(spark, output_dir, "live/low_stock"))
-    return watchlist.run(Dataset(spark, data_dir).broker.stream([INVENTORY.topic]), trigger=trigger)
+    messages = open_dataset(spark, data_dir).broker.stream([INVENTORY.topic])
+    return watchlist.run(messages, trigger=trigger)

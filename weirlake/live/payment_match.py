@@ -8,7 +8,7 @@ from weirlake.functions.times import HOUR_US, SECOND_US, floor_div
 from weirlake.operators.changes import union_all
 from weirlake.operators.joins import join_parent
 from weirlake.operators.sizing import reusable
-from weirlake.sources.dataset import Dataset
+from weirlake.sources.dataset import open_dataset
 from weirlake.storage.keyed import DistinctTable, ResultTable
 from weirlake.storage.scratch import job_folder
 from weirlake.storage.versioned import Marks, Version
@@ -71,7 +71,7 @@ def stream_order_payment_match(
     trigger: str = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
     """Join the order and payment streams to show which new orders were paid within an hour."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     matches = PaymentMatches(spark, job_folder(spark, output_dir, "live/payment_matches"))
     return matches.run(data.bronze_stream(ORDERS), data.bronze_stream(PAYMENTS), trigger=trigger)
 

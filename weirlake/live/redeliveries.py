@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from weirlake.functions.text import utf8_text
 from weirlake.operators.changes import POSITION
 from weirlake.sources.broker import MESSAGE_SCHEMA
-from weirlake.sources.dataset import Dataset
+from weirlake.sources.dataset import open_dataset
 from weirlake.storage.keyed import DistinctTable
 from weirlake.storage.scratch import job_folder
 from weirlake.streaming.runner import EVERY_TEN_SECONDS, UNTIL_CAUGHT_UP, await_all, start_batches
@@ -52,7 +52,7 @@ def stream_drop_redeliveries(
 ) -> DataFrame:
     """Turn the at-least-once message stream into a table that has each change exactly once."""
     changes = DistinctChanges(spark, job_folder(spark, output_dir, "live/distinct_changes"))
-    await_all([changes.start(Dataset(spark, data_dir).broker.stream(), trigger)])
+    await_all([changes.start(open_dataset(spark, data_dir).broker.stream(), trigger)])
     return changes.table.read().select(
         "topic", utf8_text("kafka_key").alias("kafka_key"), "value_sha256", *POSITION
     )

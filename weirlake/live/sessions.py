@@ -8,7 +8,7 @@ from weirlake.operators.changes import union_all
 from weirlake.operators.joins import join_parent
 from weirlake.operators.ordered import OrderedGroups, max_before, previous
 from weirlake.operators.sizing import reusable
-from weirlake.sources.dataset import Dataset
+from weirlake.sources.dataset import open_dataset
 from weirlake.storage.keyed import DistinctTable, ResultTable
 from weirlake.storage.scratch import job_folder, materialize
 from weirlake.storage.versioned import Marks, Version
@@ -85,7 +85,7 @@ def stream_order_sessions(
 ) -> DataFrame:
     """Group each customer's orders into bursts, to spot double submits and joint shipments."""
     sessions = OrderSessions(spark, job_folder(spark, output_dir, "live/order_sessions"))
-    return sessions.run(Dataset(spark, data_dir).bronze_stream(ORDERS), trigger=trigger)
+    return sessions.run(open_dataset(spark, data_dir).bronze_stream(ORDERS), trigger=trigger)
 
 
 def _with_several_dates(placements: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from weirlake.functions.text import label
 from weirlake.functions.times import HOUR_MS, floor_div, time_of_millis
 from weirlake.operators.changes import EVENT_ORDER, EVENT_ORDER_COLUMNS, is_delete, timed_events
-from weirlake.sources.dataset import Dataset
+from weirlake.sources.dataset import open_dataset
 from weirlake.storage.keyed import KeyedTable, ResultTable
 from weirlake.storage.scratch import job_folder, materialize
 from weirlake.storage.versioned import Marks, Version
@@ -77,4 +77,4 @@ def stream_stuck_orders(
 ) -> DataFrame:
     """Alert on open orders unchanged for 72 hours of event time; clear them when they move."""
     alerts = StuckOrders(spark, job_folder(spark, output_dir, "live/stuck_orders"))
-    return alerts.run(Dataset(spark, data_dir).bronze_stream(ORDERS), trigger=trigger)
+    return alerts.run(open_dataset(spark, data_dir).bronze_stream(ORDERS), trigger=trigger)

@@ -13,7 +13,7 @@ from weirlake.functions.text import label
 from weirlake.functions.times import DAY_US, epoch_micros
 from weirlake.ml.evaluation import publish_evaluation
 from weirlake.operators.joins import join_parent
-from weirlake.sources.dataset import Dataset
+from weirlake.sources.dataset import open_dataset
 from weirlake.storage.files import Folder
 from weirlake.storage.scratch import job_folder, materialize
 from weirlake.storage.versioned import publish
@@ -105,7 +105,7 @@ def payment_failure_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Learn which payment attempts are likely to fail, and score the held-out attempts."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     examples = payment_examples(data.silver(PAYMENTS), data.silver(ORDERS))
     inputs = examples.drop("payment_id", "label").columns
     folder = job_folder(spark, output_dir, "ml/payment_failure")
@@ -121,7 +121,7 @@ def repeat_purchase_model(
     horizon: str = "2024-10-01",
 ) -> DataFrame:
     """Predict which buyers will order again soon, to target those likely to lapse."""
-    examples = buyer_examples(Dataset(spark, data_dir).silver(ORDERS), cut, horizon)
+    examples = buyer_examples(open_dataset(spark, data_dir).silver(ORDERS), cut, horizon)
     shown = ["customer_id", "prior_orders", "label"]
     folder = job_folder(spark, output_dir, "ml/repeat_purchase")
     scored = train_and_score(examples, "customer_id", examples.drop(*shown).columns, folder)

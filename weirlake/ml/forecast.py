@@ -9,7 +9,7 @@ from weirlake.functions.text import label
 from weirlake.functions.times import date_of_micros
 from weirlake.ml.evaluation import publish_evaluation
 from weirlake.operators.joins import join_parent
-from weirlake.sources.dataset import Dataset
+from weirlake.sources.dataset import open_dataset
 from weirlake.storage.scratch import job_folder, materialize
 from weirlake.storage.versioned import publish
 from weirlake.tables import ORDER_ITEMS, ORDERS, PRODUCTS
@@ -80,7 +80,7 @@ def category_demand_forecast(
     horizon_days: int = 14,
 ) -> DataFrame:
     """Forecast daily units per product category two weeks ahead, for stock planning."""
-    tables = map(Dataset(spark, data_dir).silver, (ORDER_ITEMS, ORDERS, PRODUCTS))
+    tables = map(open_dataset(spark, data_dir).silver, (ORDER_ITEMS, ORDERS, PRODUCTS))
     daily = materialize(daily_units(*tables))
     folder = job_folder(spark, output_dir, "ml/demand_forecast")
     forecast = forecast_units(daily, date.fromisoformat(last_known), horizon_days)

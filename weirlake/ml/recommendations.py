@@ -15,7 +15,7 @@ from weirlake.operators.changes import top_per_key
 from weirlake.operators.joins import join_parent
 from weirlake.operators.ordered import OrderedGroups, count_before, previous
 from weirlake.operators.sizing import reusable
-from weirlake.sources.dataset import Dataset
+from weirlake.sources.dataset import open_dataset
 from weirlake.storage.scratch import job_folder, materialize
 from weirlake.storage.versioned import publish
 from weirlake.tables import ORDER_ITEMS, ORDERS
@@ -121,7 +121,7 @@ def product_recommendations(
     count: int = 10,
 ) -> DataFrame:
     """Recommend ten new products to each customer; purchases after the cut measure the hits."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     folder = job_folder(spark, output_dir, "ml/recommendations")
     lines = materialize(purchase_lines(data.silver(ORDER_ITEMS), data.silver(ORDERS)))
     is_known = F.col("order_date") < epoch_micros(cut)

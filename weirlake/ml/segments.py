@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirlake.gold.customers import buying_habits
-from weirlake.sources.dataset import Dataset
+from weirlake.sources.dataset import open_dataset
 from weirlake.storage.scratch import materialize
 from weirlake.storage.versioned import publish
 from weirlake.tables import ORDERS
@@ -51,7 +51,7 @@ def customer_segments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Cluster buyers into five segments by recency, frequency and spend."""
-    segmented = segment_buyers(Dataset(spark, data_dir).silver(ORDERS))
+    segmented = segment_buyers(open_dataset(spark, data_dir).silver(ORDERS))
     publish(segment_profiles(segmented), output_dir, "ml/segment_profiles")
     return segmented.select("customer_id", *MEASURES, "segment")
 

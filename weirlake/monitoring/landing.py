@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from weirlake.functions.times import HOUR_US, date_of_time, floor_div, hour_of_time
 from weirlake.operators.changes import POSITION, Tables, stack_tables
 from weirlake.operators.offsets import offset_blocks
-from weirlake.sources.dataset import Dataset
+from weirlake.sources.dataset import open_dataset
 from weirlake.storage.versioned import publish
 
 _OPERATION_COUNTERS = {"creates": "c", "updates": "u", "deletes": "d", "snapshot_reads": "r"}
@@ -98,18 +98,18 @@ def ingest_hourly_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Report hourly landing volume, operation mix, copies and worst delay per bronze table."""
-    metrics = hourly_metrics(Dataset(spark, data_dir).bronze_logs())
+    metrics = hourly_metrics(open_dataset(spark, data_dir).bronze_logs())
     return publish(metrics, output_dir, "monitoring/hourly_metrics")
 
 
 def approx_ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate daily percentiles of the delay from change event to bronze landing."""
-    return lag_percentiles(Dataset(spark, data_dir).bronze_logs())
+    return lag_percentiles(open_dataset(spark, data_dir).bronze_logs())
 
 
 def change_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag hours far from a table's usual change volume: outages, snapshots, bulk updates."""
-    return volume_anomalies(Dataset(spark, data_dir).bronze_logs())
+    return volume_anomalies(open_dataset(spark, data_dir).bronze_logs())
 
 
 def _stacked(logs: Tables, *columns: Column | str) -> DataFrame:

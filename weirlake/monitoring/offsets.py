@@ -8,7 +8,7 @@ from weirlake.operators.joins import merge_hot_copies
 from weirlake.operators.offsets import offset_blocks
 from weirlake.operators.ordered import OrderedGroups, previous
 from weirlake.operators.sizing import reusable
-from weirlake.sources.dataset import Dataset
+from weirlake.sources.dataset import open_dataset
 from weirlake.tables import TOPIC_PREFIX
 
 _PARTITION = ["topic", "kafka_partition"]
@@ -84,13 +84,13 @@ def offset_gaps(records: DataFrame) -> DataFrame:
 
 def consumer_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per partition how far bronze is behind the broker, and where landing must resume."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return backlog(data.broker.read(), data.bronze_logs())
 
 
 def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find ranges of broker offsets that were lost unnoticed, as landing tolerates data loss."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     sources = [data.broker.read(), *data.bronze_logs().values()]
     columns = [*_PARTITION, "kafka_offset", "kafka_timestamp"]
     return offset_gaps(union_all(source.select(*columns) for source in sources))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from weirlake.functions.text import utf8_text
 from weirlake.functions.times import SECOND_US, floor_div, micros_of
 from weirlake.operators.envelope import with_event, with_table_name
-from weirlake.sources.dataset import Dataset
+from weirlake.sources.dataset import open_dataset
 from weirlake.tables import ALL_TABLES, HEARTBEAT_TOPIC
 
 # With this many counters, a frequent-items sketch is off by under 0.1 percent of the messages.
@@ -102,14 +102,14 @@ def transactions(messages: DataFrame) -> DataFrame:
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the message keys that dominate each topic and skew its partitions and merges."""
-    return hot_message_keys(Dataset(spark, data_dir).broker.read())
+    return hot_message_keys(open_dataset(spark, data_dir).broker.read())
 
 
 def topic_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find long silences per topic; heartbeats tell an idle table from a stopped connector."""
-    return silences(Dataset(spark, data_dir).broker.read())
+    return silences(open_dataset(spark, data_dir).broker.read())
 
 
 def source_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regroup messages into source transactions and show how long each was partly delivered."""
-    return transactions(Dataset(spark, data_dir).broker.read())
+    return transactions(open_dataset(spark, data_dir).broker.read())

@@ -8,14 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from weirlake.bronze.ingest import BronzeLog
 from weirlake.concurrency import in_parallel
+from weirlake.config import LakeConfig
 from weirlake.gold.incremental import IncrementalOrderSummary
 from weirlake.gold.order_summary import SUMMARY_COLUMNS, SUMMARY_INPUTS, refresh_order_summary
 from weirlake.operators.changes import union_all
-from weirlake.plans.config import LakeConfig
 from weirlake.quality.profile import validate_tables
 from weirlake.silver.maintenance import optimize_and_vacuum
 from weirlake.silver.table import SilverTable, ranked_feeds
-from weirlake.sources.dataset import Dataset
+from weirlake.sources.dataset import FolderDataset, is_config_file
 from weirlake.storage.files import Folder
 from weirlake.storage.scratch import job_folder
 from weirlake.storage.versioned import VersionedTable
@@ -40,8 +40,8 @@ class Lakehouse:
         self.silver: dict[TableSpec, SilverTable] = {}
         for spec in ALL_TABLES:
             on_topic = replace(spec, topic_prefix=config.topic_prefix)
-            self.bronze[spec] = BronzeLog(spark, on_topic, f"{config.bronze_dir}/{spec.name}")
-            self.silver[spec] = SilverTable(spark, spec, f"{config.silver_dir}/{spec.name}")
+            self.bronze[spec] = BronzeLog(spark, on_topic, config.bronze_path(spec))
+            self.silver[spec] = SilverTable(spark, spec, config.silver_path(spec))
         self.gold = VersionedTable(spark, f"{config.gold_dir}/order_summary")
         self.live_gold = IncrementalOrderSummary(spark, f"{config.gold_dir}/live_summary")
         self.supervisor = Supervisor(spark, f"{config.gold_dir}/stream_progress")
@@ -65,11 +65,12 @@ class Lakehouse:
         if table.exists():
             table.evolve(spec)
         if self.config.starting_silver:
-            starting = Dataset(self.spark, self.config.starting_silver)
+            starting = FolderDataset(self.spark, self.config.starting_silver)
             if starting.has_silver(spec):
                 table.seed(starting.silver(spec))
         if self.config.earlier_bronze:
-            feeds.insert(0, Dataset(self.spark, self.config.earlier_bronze).bronze_stream(spec))
+            earlier = FolderDataset(self.spark, self.config.earlier_bronze)
+            feeds.insert(0, earlier.bronze_stream(spec))
         checkpoint = f"{self.config.checkpoint_dir}/silver/{spec.name}"
         return table.start_merging(ranked_feeds(*feeds), checkpoint, trigger)
 
@@ -133,18 +134,22 @@ def lakehouse_end_to_end(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Land new messages, merge all changes into silver, then refresh and validate gold."""
-    config = _dataset_config(spark, data_dir, job_folder(spark, output_dir, "lakehouse"))
-    return Lakehouse(spark, replace(config, starting_silver=data_dir)).catch_up()
+    root = job_folder(spark, output_dir, "lakehouse")
+    return _pipeline(spark, data_dir, root, starting_silver=data_dir).catch_up()
 
 
 def stream_progress_log(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Run the bronze and silver streams; return rows, rate and duration of every micro-batch."""
-    config = _dataset_config(spark, data_dir, job_folder(spark, output_dir, "supervised_streams"))
-    return Lakehouse(spark, config).stream(until_caught_up=True)
+    root = job_folder(spark, output_dir, "supervised_streams")
+    return _pipeline(spark, data_dir, root).stream(until_caught_up=True)
 
 
-def _dataset_config(spark: SparkSession, data_dir: str, root: str) -> LakeConfig:
-    archive = Dataset(spark, data_dir).broker.path
-    return LakeConfig.under(root, message_archive=archive, earlier_bronze=data_dir)
+def _pipeline(spark: SparkSession, data_dir: str, root: str, **settings: str) -> Lakehouse:
+    """The pipeline of a configuration file, or a new one under ``root`` for a dataset folder."""
+    if is_config_file(data_dir):
+        return Lakehouse(spark, LakeConfig.load(data_dir))
+    archive = FolderDataset(spark, data_dir).broker.path
+    config = LakeConfig.under(root, message_archive=archive, earlier_bronze=data_dir, **settings)
+    return Lakehouse(spark, config)

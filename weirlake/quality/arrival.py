@@ -15,7 +15,7 @@ from weirlake.operators.changes import (
 )
 from weirlake.operators.joins import join_parent
 from weirlake.operators.ordered import OrderedGroups, max_before
-from weirlake.sources.dataset import Dataset
+from weirlake.sources.dataset import open_dataset
 from weirlake.tables import TableSpec
 
 
@@ -102,18 +102,18 @@ def late_parents(silver: Tables, logs: Tables) -> DataFrame:
 
 def stale_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find overtaken events, which would corrupt a merge in which the last batch wins."""
-    return stale_events(Dataset(spark, data_dir).bronze_logs())
+    return stale_events(open_dataset(spark, data_dir).bronze_logs())
 
 
 def key_partition_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find records whose events came through several partitions, and so in no certain order."""
-    return partition_moves(Dataset(spark, data_dir).bronze_logs())
+    return partition_moves(open_dataset(spark, data_dir).bronze_logs())
 
 
 def late_parent_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find rows that landed before their parent, to learn how long gold should trail bronze."""
-    data = Dataset(spark, data_dir)
-    return late_parents(data.silver_tables(), data.bronze_logs())
+    data = open_dataset(spark, data_dir)
+    return late_parents(data.tables_before_log(), data.bronze_logs())
 
 
 def _upserts(log: DataFrame, spec: TableSpec) -> DataFrame:

@@ -21,7 +21,7 @@ from weirlake.operators.changes import (
 from weirlake.operators.envelope import with_json_object
 from weirlake.operators.ordered import OrderedGroups, previous
 from weirlake.operators.sizing import reusable
-from weirlake.sources.dataset import Dataset
+from weirlake.sources.dataset import open_dataset
 from weirlake.tables import CUSTOMERS, ORDERS, TableSpec
 
 
@@ -124,20 +124,20 @@ def snapshot_differences(state: DataFrame, log: DataFrame, spec: TableSpec) -> D
 
 def dq_operation_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the create, update, delete life cycle by counting which operation follows which."""
-    return operation_sequences(Dataset(spark, data_dir).bronze_logs())
+    return operation_sequences(open_dataset(spark, data_dir).bronze_logs())
 
 
 def record_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find events whose record key is missing or depends on the rule used to derive it."""
-    return stack_tables(Dataset(spark, data_dir).bronze_logs(), key_conflicts).distinct()
+    return stack_tables(open_dataset(spark, data_dir).bronze_logs(), key_conflicts).distinct()
 
 
 def before_image_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect lost or damaged order changes from before images that don't match the known row."""
-    return broken_before_images(Dataset(spark, data_dir).bronze(ORDERS), ORDERS)
+    return broken_before_images(open_dataset(spark, data_dir).bronze(ORDERS), ORDERS)
 
 
 def snapshot_reconcile_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the maintained customers with a full snapshot to find lost changes."""
-    data = Dataset(spark, data_dir)
-    return snapshot_differences(data.silver(CUSTOMERS), data.bronze(CUSTOMERS), CUSTOMERS)
+    data = open_dataset(spark, data_dir)
+    return snapshot_differences(data.before_log(CUSTOMERS), data.bronze(CUSTOMERS), CUSTOMERS)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from weirlake.functions.money import decode_money
 from weirlake.functions.times import floor_div
 from weirlake.operators.changes import stack_tables
-from weirlake.sources.dataset import Dataset
+from weirlake.sources.dataset import open_dataset
 from weirlake.tables import Field, Kind, TableSpec
 
 
@@ -33,7 +33,7 @@ def silver_range_checksums(
     spark: SparkSession, data_dir: str, ids_per_range: int = 1000
 ) -> DataFrame:
     """Checksum every silver table by id range, to find where it has drifted from its source."""
-    silver = Dataset(spark, data_dir).silver_tables()
+    silver = open_dataset(spark, data_dir).silver_tables()
     return stack_tables(silver, lambda rows, spec: range_checksums(rows, spec, ids_per_range))
 
 

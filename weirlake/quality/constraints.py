@@ -9,7 +9,7 @@ from weirlake.functions.money import decode_money, is_undecodable
 from weirlake.operators.changes import Tables, stack_tables, union_all
 from weirlake.operators.joins import join_parent
 from weirlake.reporting import report_frame
-from weirlake.sources.dataset import Dataset
+from weirlake.sources.dataset import open_dataset
 from weirlake.storage.scratch import job_folder, materialize
 from weirlake.storage.versioned import publish
 from weirlake.tables import ORDER_ITEMS, ORDERS, Kind, TableSpec
@@ -127,7 +127,7 @@ def order_total_findings(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def dq_column_rules(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check silver against not-null, length and money rules; store the failures and a report."""
-    silver = Dataset(spark, data_dir).silver_tables()
+    silver = open_dataset(spark, data_dir).silver_tables()
     folder = job_folder(spark, output_dir, "quality")
     failures = publish(stack_tables(silver, rule_failures), folder, "rule_failures")
     return publish(rule_report(silver, failures), folder, "rule_report")
@@ -135,10 +135,10 @@ def dq_column_rules(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def dq_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the silver rows whose parent record is missing."""
-    return orphans(Dataset(spark, data_dir).silver_tables())
+    return orphans(open_dataset(spark, data_dir).silver_tables())
 
 
 def dq_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find orders whose total disagrees with their lines, or whose lines are mispriced."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return order_total_findings(data.silver(ORDERS), data.silver(ORDER_ITEMS))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirlake.operators.envelope import with_event, with_table_name
-from weirlake.sources.dataset import Dataset
+from weirlake.sources.dataset import open_dataset
 from weirlake.tables import ALL_TABLES, Kind, TableSpec
 
 # The JSON type that carries each kind of column.
@@ -65,4 +65,4 @@ def schema_drift(messages: DataFrame, specs: Sequence[TableSpec] = ALL_TABLES) -
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover fields and JSON types in the raw messages that the row schemas don't expect."""
-    return schema_drift(Dataset(spark, data_dir).broker.read())
+    return schema_drift(open_dataset(spark, data_dir).broker.read())

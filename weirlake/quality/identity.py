@@ -7,7 +7,7 @@ from weirlake.functions.text import label
 from weirlake.operators.graph import connected_components
 from weirlake.operators.joins import join_parent
 from weirlake.operators.sizing import reusable
-from weirlake.sources.dataset import Dataset
+from weirlake.sources.dataset import open_dataset
 from weirlake.tables import CUSTOMERS
 
 
@@ -65,10 +65,10 @@ def identity_clusters(customers: DataFrame, log: DataFrame) -> DataFrame:
 
 def dq_duplicate_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find silver customers that break the unique email rule, exactly or up to case and spaces."""
-    return duplicate_emails(Dataset(spark, data_dir).silver(CUSTOMERS))
+    return duplicate_emails(open_dataset(spark, data_dir).silver(CUSTOMERS))
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link accounts that ever shared an email, directly or through a chain, into one identity."""
-    data = Dataset(spark, data_dir)
-    return identity_clusters(data.silver(CUSTOMERS), data.bronze(CUSTOMERS))
+    data = open_dataset(spark, data_dir)
+    return identity_clusters(data.before_log(CUSTOMERS), data.bronze(CUSTOMERS))

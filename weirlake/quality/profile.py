@@ -14,7 +14,7 @@ from weirlake.functions.sketches import distinct_sketch
 from weirlake.gold.order_summary import SUMMARY_INPUTS, order_summary
 from weirlake.operators.changes import Tables, stack_tables
 from weirlake.reporting import report_frame, report_table
-from weirlake.sources.dataset import Dataset
+from weirlake.sources.dataset import open_dataset
 from weirlake.storage.scratch import job_folder
 from weirlake.storage.versioned import MissingTableError, VersionedTable
 from weirlake.tables import ALL_TABLES
@@ -57,20 +57,20 @@ def validate_lake_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Report columns and row counts of every silver table and of a fresh gold summary."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     gold = VersionedTable(spark, job_folder(spark, output_dir, "gold/order_summary"))
 
     def fresh_summary() -> DataFrame:
         gold.replace(order_summary({spec: data.silver(spec) for spec in SUMMARY_INPUTS}))
         return gold.read()
 
-    tables = {spec.name: partial(spark.read.parquet, data.silver_path(spec)) for spec in ALL_TABLES}
+    tables = {spec.name: partial(data.stored_silver, spec) for spec in ALL_TABLES}
     return validate_tables(spark, {**tables, "gold_order_summary": fresh_summary})
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every silver column cheaply: nulls, approximate distinct values and longest text."""
-    return column_profile(Dataset(spark, data_dir).silver_tables())
+    return column_profile(open_dataset(spark, data_dir).silver_tables())
 
 
 def _profile(rows: DataFrame) -> DataFrame:

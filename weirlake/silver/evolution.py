@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weirlake.bronze.ingest import BronzeLog
 from weirlake.silver.table import SilverTable, ranked_feeds
-from weirlake.sources.dataset import Dataset
+from weirlake.sources.dataset import open_dataset
 from weirlake.storage.scratch import job_folder
 from weirlake.streaming.runner import UNTIL_CAUGHT_UP, await_all
 from weirlake.tables import CUSTOMERS, Field, Kind
@@ -22,7 +22,7 @@ def schema_evolution_customers(
     The merge first catches up under the old schema. It then restarts from the same checkpoint
     under the new one, in which old files simply read as null in the new fields.
     """
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     folder = job_folder(spark, output_dir, "loyalty_customers")
 
     def catch_up(table: SilverTable) -> None:
@@ -32,7 +32,7 @@ def schema_evolution_customers(
 
     narrow = SilverTable(spark, CUSTOMERS, f"{folder}/silver")
     if "loyalty_tier" not in narrow.read().columns:
-        narrow.seed(data.silver(CUSTOMERS))
+        narrow.seed(data.before_log(CUSTOMERS))
         catch_up(narrow)
     wide = narrow.evolve(LOYALTY_CUSTOMERS)
     log = BronzeLog(spark, wide.spec, f"{folder}/bronze")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from weirlake.operators.changes import POSITION
 from weirlake.reporting import report_frame
 from weirlake.silver.table import SilverTable
-from weirlake.sources.dataset import Dataset
+from weirlake.sources.dataset import open_dataset
 from weirlake.sources.parquet import stream_parquet
 from weirlake.storage.files import Folder
 from weirlake.storage.scratch import job_folder
@@ -63,9 +63,9 @@ def silver_optimize_and_vacuum(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, retention_hours: int = 168
 ) -> DataFrame:
     """Merge the pending order items, then compact the table and report files and bytes freed."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     table = SilverTable(spark, ORDER_ITEMS, job_folder(spark, output_dir, "silver/order_items"))
-    table.seed(data.silver(ORDER_ITEMS))
+    table.seed(data.before_log(ORDER_ITEMS))
     table.merge(data.bronze(ORDER_ITEMS))
     # Nobody else can be reading a table in a folder that this call has just made up.
     return optimize_and_vacuum(table, timedelta(hours=retention_hours if output_dir else 0))
@@ -76,5 +76,5 @@ def silver_rebuild_products(
 ) -> DataFrame:
     """Rebuild the silver product table from its bronze log alone, in one batch."""
     table = SilverTable(spark, PRODUCTS, job_folder(spark, output_dir, "silver_rebuilt/products"))
-    version = table.rebuild(Dataset(spark, data_dir).bronze(PRODUCTS))
+    version = table.rebuild(open_dataset(spark, data_dir).bronze(PRODUCTS))
     return table.read(version).select(*PRODUCTS.columns, "operation", "event_timestamp", *POSITION)

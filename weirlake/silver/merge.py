@@ -7,8 +7,7 @@ from weirlake.concurrency import in_parallel
 from weirlake.functions.rows import compact_json
 from weirlake.operators.changes import key_by_operation, stack_tables
 from weirlake.silver.table import SilverTable
-from weirlake.sources.dataset import Dataset
-from weirlake.sources.parquet import stream_parquet
+from weirlake.sources.dataset import Dataset, open_dataset
 from weirlake.storage.scratch import job_folder
 from weirlake.streaming.runner import UNTIL_CAUGHT_UP, await_all
 from weirlake.tables import ALL_TABLES, CUSTOMERS, TableSpec
@@ -21,10 +20,10 @@ def silver_merge_all(
     trigger: str = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
     """Stream the six bronze tables into stored silver tables and return their rows as JSON."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     folder = job_folder(spark, output_dir, "silver")
     tables = {spec: SilverTable(spark, spec, f"{folder}/{spec.name}") for spec in ALL_TABLES}
-    starting = data.silver_tables()
+    starting = data.tables_before_log()
     in_parallel(spark, lambda spec: tables[spec].seed(starting[spec]), starting)
     await_all(
         table.start_merging(data.bronze_stream(spec), f"{folder}/checkpoints/{spec.name}", trigger)
@@ -42,7 +41,7 @@ def silver_merge_customers(
     """Stream the customer log into a new silver table that shows each row's event time."""
     folder = job_folder(spark, output_dir, "silver_customers")
     table = _customer_table(spark, folder)
-    _merge_customers(table, Dataset(spark, data_dir), folder, trigger)
+    _merge_customers(table, open_dataset(spark, data_dir), folder, trigger)
     return table.read().select(*CUSTOMERS.columns, "event_timestamp")
 
 
@@ -53,7 +52,7 @@ def customer_lookup(
     folder = job_folder(spark, output_dir, "silver_customers")
     table = _customer_table(spark, folder)
     if not table.exists():
-        _merge_customers(table, Dataset(spark, data_dir), folder, UNTIL_CAUGHT_UP)
+        _merge_customers(table, open_dataset(spark, data_dir), folder, UNTIL_CAUGHT_UP)
     return table.lookup(customer_id).select("customer_id", "first_name", "city", "event_timestamp")
 
 
@@ -62,7 +61,7 @@ def _customer_table(spark: SparkSession, folder: str) -> SilverTable:
 
 
 def _merge_customers(table: SilverTable, data: Dataset, folder: str, trigger: str) -> None:
-    events = stream_parquet(data.spark, data.bronze_path(CUSTOMERS))
+    events = data.bronze_stream(CUSTOMERS, infer_schema=True)
     await_all([table.start_merging(events, f"{folder}/checkpoint", trigger)])
 
 

@@ -16,7 +16,7 @@ from weirlake.operators.changes import (
     usable_events,
 )
 from weirlake.operators.joins import colocate
-from weirlake.sources.dataset import Dataset
+from weirlake.sources.dataset import open_dataset
 from weirlake.tables import INVENTORY, ORDERS, TableSpec
 
 
@@ -80,19 +80,19 @@ def merge_actions(state: DataFrame, log: DataFrame, spec: TableSpec) -> DataFram
 
 def latest_event_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the inventory log to the latest event of each record, deletes included."""
-    log = Dataset(spark, data_dir).bronze(INVENTORY)
+    log = open_dataset(spark, data_dir).bronze(INVENTORY)
     return latest_events(log, INVENTORY, ["product_id", "quantity"])
 
 
 def deleted_record_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the records of all tables that end in a delete, for downstream copies to drop."""
-    return final_deletes(Dataset(spark, data_dir).bronze_logs())
+    return final_deletes(open_dataset(spark, data_dir).bronze_logs())
 
 
 def merge_actions_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what merging the pending order changes would do to each silver row."""
-    data = Dataset(spark, data_dir)
-    return merge_actions(data.silver(ORDERS), data.bronze(ORDERS), ORDERS).selectExpr(
+    data = open_dataset(spark, data_dir)
+    return merge_actions(data.before_log(ORDERS), data.bronze(ORDERS), ORDERS).selectExpr(
         "order_id",
         "action",
         "changed_columns",

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -139,8 +138,8 @@ class SilverTable(KeyedTable):
     def _decided(self, events: DataFrame) -> DataFrame:
         """The last usable event of each key as a stored row.
 
-        So that a batch is read only once, each unusable event comes along as a row that has no
-        key, and the event in ``rejected``.
+        So that a batch is read only once, each unusable event comes along in ``rejected``, on a
+        row that readers skip.
         """
         if "feed" not in events.columns:
             events = ranked_feeds(events)
@@ -164,9 +163,6 @@ class SilverTable(KeyedTable):
             self._quarantine.append(written.where("deleted IS NULL").select("rejected.*"))
         return replace(draft, schema=_stored_schema(self.spec))
 
-    def _scan(self, version: Version, segments: Collection[str]) -> DataFrame:
-        return super()._scan(version, segments).where(F.isnotnull(self.spec.key))
-
     def _counters(self) -> dict[str, Column]:
         return super()._counters() | {"quarantined": F.count_if(F.isnull("deleted"))}
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weirlake.functions.money import is_undecodable
 from weirlake.functions.rows import decoded_columns
-from weirlake.sources.dataset import Dataset
+from weirlake.sources.dataset import open_dataset
 from weirlake.storage.versioned import publish_all
 from weirlake.tables import PRODUCTS, Kind, TableSpec
 
@@ -27,7 +27,7 @@ def silver_typed_products(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the product table decoded, and quarantine the prices that can't be."""
-    products = Dataset(spark, data_dir).silver(PRODUCTS)
+    products = open_dataset(spark, data_dir).silver(PRODUCTS)
     stored = publish_all(
         output_dir,
         typed_products=typed_rows(products, PRODUCTS),

@@ -1,51 +1,155 @@
-"""A folder of input tables."""
+"""The input of a job: a folder of tables, or the tables that a pipeline maintains."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from abc import ABC, abstractmethod
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weirlake.sources.broker import MessageArchive
+from weirlake.config import LakeConfig
+from weirlake.operators.changes import Tables
+from weirlake.reporting import report_frame
+from weirlake.sources.broker import Broker, MessageArchive
 from weirlake.sources.parquet import stream_parquet
+from weirlake.sources.stored import read_table
 from weirlake.storage.files import Folder
-from weirlake.tables import ALL_TABLES, TableSpec
+from weirlake.tables import ALL_TABLES, TOPIC_PREFIX, TableSpec
 
 
-@dataclass(frozen=True)
-class Dataset:
+class Dataset(ABC):
+    """Raw messages, bronze logs and silver tables, with the declared schemas. Never written to."""
+
+    @property
+    @abstractmethod
+    def broker(self) -> Broker:
+        """The source of raw messages."""
+
+    @abstractmethod
+    def bronze(self, spec: TableSpec) -> DataFrame:
+        """A table's whole change log."""
+
+    @abstractmethod
+    def bronze_stream(self, spec: TableSpec, infer_schema: bool = False) -> DataFrame:
+        """The same log as a stream; ``infer_schema`` trusts existing files over the declaration."""
+
+    @abstractmethod
+    def stored_silver(self, spec: TableSpec) -> DataFrame:
+        """A silver table with the columns that it really has."""
+
+    @abstractmethod
+    def silver(self, spec: TableSpec) -> DataFrame:
+        """A silver table with its declared columns."""
+
+    @abstractmethod
+    def silver_tables(self) -> Tables:
+        """Every silver table that exists."""
+
+    @abstractmethod
+    def before_log(self, spec: TableSpec) -> DataFrame:
+        """A table as it was before the first event of its log; history starts from here."""
+
+    @abstractmethod
+    def tables_before_log(self) -> Tables:
+        """Every table that existed before its log."""
+
+    def bronze_logs(self, specs: Iterable[TableSpec] = ALL_TABLES) -> Tables:
+        return {spec: self.bronze(spec) for spec in specs}
+
+
+class FolderDataset(Dataset):
     """``silver_<table>.parquet``, ``bronze_<table>.parquet`` and ``cdc_messages.parquet``.
 
-    Each is a Parquet file or folder. They are read with the declared schemas and never changed.
+    Each is a Parquet file or folder. They follow each other in time: the logs are not yet merged
+    into silver, and the messages are not yet landed.
     """
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
 
     @property
     def broker(self) -> MessageArchive:
         return MessageArchive(self.spark, f"{self.folder}/cdc_messages.parquet")
 
-    def silver_path(self, spec: TableSpec) -> str:
-        return f"{self.folder}/silver_{spec.name}.parquet"
+    def bronze(self, spec: TableSpec) -> DataFrame:
+        return self.spark.read.schema(spec.bronze_schema).parquet(self._path("bronze", spec))
 
-    def bronze_path(self, spec: TableSpec) -> str:
-        return f"{self.folder}/bronze_{spec.name}.parquet"
+    def bronze_stream(self, spec: TableSpec, infer_schema: bool = False) -> DataFrame:
+        schema = None if infer_schema else spec.bronze_schema
+        return stream_parquet(self.spark, self._path("bronze", spec), schema)
 
-    def has_silver(self, spec: TableSpec) -> bool:
-        return Folder(self.spark, self.silver_path(spec)).exists()
+    def stored_silver(self, spec: TableSpec) -> DataFrame:
+        return self.spark.read.parquet(self._path("silver", spec))
 
     def silver(self, spec: TableSpec) -> DataFrame:
-        return self.spark.read.schema(spec.row_schema).parquet(self.silver_path(spec))
+        return self.spark.read.schema(spec.row_schema).parquet(self._path("silver", spec))
+
+    def has_silver(self, spec: TableSpec) -> bool:
+        return Folder(self.spark, self._path("silver", spec)).exists()
+
+    def silver_tables(self) -> Tables:
+        return {spec: self.silver(spec) for spec in ALL_TABLES if self.has_silver(spec)}
+
+    def before_log(self, spec: TableSpec) -> DataFrame:
+        return self.silver(spec)
+
+    def tables_before_log(self) -> Tables:
+        return self.silver_tables()
+
+    def _path(self, layer: str, spec: TableSpec) -> str:
+        return f"{self.folder}/{layer}_{spec.name}.parquet"
+
+
+class LakeDataset(Dataset):
+    """The broker and the tables of a pipeline, which may be running. Its silver is current."""
+
+    def __init__(self, spark: SparkSession, config: LakeConfig):
+        self.spark = spark
+        self.config = config
+        self._starting = config.starting_silver and FolderDataset(spark, config.starting_silver)
+        self._earlier = config.earlier_bronze and FolderDataset(spark, config.earlier_bronze)
+
+    @property
+    def broker(self) -> Broker:
+        if self.config.topic_prefix != TOPIC_PREFIX:
+            raise ValueError(f"jobs over raw messages need the declared prefix {TOPIC_PREFIX!r}")
+        return self.config.broker(self.spark)
 
     def bronze(self, spec: TableSpec) -> DataFrame:
-        return self.spark.read.schema(spec.bronze_schema).parquet(self.bronze_path(spec))
+        landed = self.spark.read.schema(spec.landed_schema).parquet(self.config.bronze_path(spec))
+        events = landed.select(*spec.bronze_schema.names)
+        return self._earlier.bronze(spec).union(events) if self._earlier else events
 
-    def bronze_stream(self, spec: TableSpec) -> DataFrame:
-        return stream_parquet(self.spark, self.bronze_path(spec), spec.bronze_schema)
+    def bronze_stream(self, spec: TableSpec, infer_schema: bool = False) -> DataFrame:
+        schema = None if infer_schema else spec.landed_schema
+        landed = stream_parquet(self.spark, self.config.bronze_path(spec), schema)
+        events = landed.select(*spec.bronze_schema.names)
+        return self._earlier.bronze_stream(spec).union(events) if self._earlier else events
 
-    def silver_tables(self) -> dict[TableSpec, DataFrame]:
-        """Every silver table that the folder holds."""
-        return {spec: self.silver(spec) for spec in ALL_TABLES if self.has_silver(spec)}
+    def stored_silver(self, spec: TableSpec) -> DataFrame:
+        return read_table(self.spark, self.config.silver_path(spec))
 
-    def bronze_logs(self, specs: Sequence[TableSpec] = ALL_TABLES) -> dict[TableSpec, DataFrame]:
-        return {spec: self.bronze(spec) for spec in specs}
+    def silver(self, spec: TableSpec) -> DataFrame:
+        return self.stored_silver(spec).select(*spec.columns)
+
+    def silver_tables(self) -> Tables:
+        stored = [s for s in ALL_TABLES if Folder(self.spark, self.config.silver_path(s)).exists()]
+        return {spec: self.silver(spec) for spec in stored}
+
+    def before_log(self, spec: TableSpec) -> DataFrame:
+        if self._starting and self._starting.has_silver(spec):
+            return self._starting.silver(spec)
+        return report_frame(self.spark, [], spec.row_ddl)
+
+    def tables_before_log(self) -> Tables:
+        return {spec: self.before_log(spec) for spec in ALL_TABLES}
+
+
+def open_dataset(spark: SparkSession, location: str) -> Dataset:
+    """The dataset in a folder, or that of the pipeline which a ``.toml`` file describes."""
+    if is_config_file(location):
+        return LakeDataset(spark, LakeConfig.load(location))
+    return FolderDataset(spark, location)
+
+
+def is_config_file(location: str) -> bool:
+    return str(location).endswith(".toml")

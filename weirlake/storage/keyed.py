@@ -68,7 +68,8 @@ class KeyedTable(SortedTable):
 
     A delete is a row with ``deleted`` set. It stays stored, so that an older row that arrives
     later can't bring the key back. Since taking the last row doesn't depend on when rows were
-    written, batches may be repeated or written in any order.
+    written, batches may be repeated or written in any order. Rows with a null ``deleted`` are a
+    writer's own notes, and never read.
     """
 
     def __init__(
@@ -149,6 +150,9 @@ class KeyedTable(SortedTable):
             stored = wanted.select(*stored.columns)
         return self._condense(stored.repartition(*self.keys)) if len(segments) > 1 else stored
 
+    def _scan(self, version: Version, segments: Collection[str]) -> DataFrame:
+        return super()._scan(version, segments).where("deleted IS NOT NULL")
+
     def _condense(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, self.order)
 

@@ -7,6 +7,7 @@ from enum import Enum, auto
 
 from pyspark.sql.types import (
     BooleanType,
+    DateType,
     IntegerType,
     LongType,
     StringType,
@@ -112,6 +113,11 @@ class TableSpec:
             .add("processed_at", TimestampType())
         )
 
+    @property
+    def landed_schema(self) -> StructType:
+        """A bronze folder as landing writes it: with unreadable text, and laid out by date."""
+        return self.bronze_schema.add("raw_value", StringType()).add("landing_date", DateType())
+
     def columns_of(self, kind: Kind) -> list[str]:
         return [field.name for field in self.fields if field.kind is kind]
 
