@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQueryManager
 
 from tests.support import assert_same_rows, message_frame, query, rows_of, silver_frame
 from weirlake import cli, gold, history, live, plans
@@ -197,6 +198,16 @@ def test_failed_stream_is_restarted(spark, tmp_path, supervise):
     assert events_of(supervisor) == [("failure", 0), ("batch", 1)]
 
 
+def test_failure_and_batch_are_logged_without_listener_events(
+    spark, tmp_path, supervise, monkeypatch
+):
+    for method in ("addListener", "removeListener"):
+        monkeypatch.setattr(StreamingQueryManager, method, lambda *_: None)
+    supervisor, divisors = Supervisor(spark, str(tmp_path / "metrics")), iter([0, 1])
+    supervise(supervisor, lambda *_: 1 / next(divisors))
+    assert events_of(supervisor) == [("failure", 0), ("batch", 1)]
+
+
 def test_stream_that_keeps_failing_ends_the_run(spark, tmp_path, supervise):
     supervisor = Supervisor(spark, str(tmp_path / "metrics"), max_retries=1)
     with pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
@@ -205,6 +216,6 @@ def test_stream_that_keeps_failing_ends_the_run(spark, tmp_path, supervise):
 
 
 def test_stall_raises_one_alert(spark, tmp_path, supervise):
-    supervisor = Supervisor(spark, str(tmp_path / "metrics"), stall_after=timedelta(seconds=1))
-    supervise(supervisor, lambda *_: time.sleep(4))
+    supervisor = Supervisor(spark, str(tmp_path / "metrics"), stall_after=timedelta(seconds=3))
+    supervise(supervisor, lambda *_: time.sleep(7))
     assert events_of(supervisor) == [("stall", 0), ("batch", 0)]

@@ -36,8 +36,8 @@ def stale_events(logs: Tables) -> DataFrame:
     )
 
 
-def partition_moves(logs: Tables) -> DataFrame:
-    """For each record seen in several partitions, the span of event time that it spent in each.
+def partition_spans(logs: Tables) -> DataFrame:
+    """The span of event time that each record spent in each of its ``partitions``.
 
     A record that moved once is harmless. Where spans overlap, offsets no longer tell which of two
     simultaneous events came last. A window sees one row per partition.
@@ -57,7 +57,22 @@ def partition_moves(logs: Tables) -> DataFrame:
     overlaps = F.max("last_event_at").over(earlier) >= F.col("first_event_at")
     return spans.withColumns(
         {"partitions": F.count("*").over(whole), "overlaps_earlier": overlaps.eqNullSafe(True)}
-    ).where("partitions > 1")
+    )
+
+
+def partition_moves(logs: Tables) -> DataFrame:
+    """Per table and partition: its records, and how many of them were also in another one."""
+    moved = F.when(F.col("partitions") > 1, F.col("record_key"))
+    return (
+        partition_spans(logs)
+        .groupBy("table_name", "kafka_partition")
+        .agg(
+            F.count("*").alias("records"),
+            F.count(moved).alias("moved_records"),
+            F.count_if("overlaps_earlier").alias("overlapping_records"),
+            F.min(moved).alias("example_key"),
+        )
+    )
 
 
 def late_parents(silver: Tables, logs: Tables) -> DataFrame:
@@ -106,7 +121,7 @@ def stale_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_partition_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find records whose events came through several partitions, and so in no certain order."""
+    """Count records whose events came through several partitions, and so in no certain order."""
     return partition_moves(open_dataset(spark, data_dir).bronze_logs())
 
 

@@ -189,11 +189,14 @@ PARTITION_MOVES = "FROM " + each_table(
                make_timestamp(1000 * max(event_timestamp)) AS last_event_at,
                count(*) OVER (PARTITION BY record_key) AS partitions
         FROM {timed(spec)} GROUP BY record_key, kafka_partition)
-    SELECT *, EXISTS (
-        FROM spans AS o WHERE o.record_key = s.record_key AND o.last_event_at >= s.first_event_at
-        AND (o.first_event_at, o.kafka_partition) < (s.first_event_at, s.kafka_partition)
-    ) AS overlaps_earlier
-    FROM spans AS s WHERE partitions > 1"""
+    SELECT kafka_partition, count(*) AS records, count(*) FILTER (partitions > 1) AS moved_records,
+           count(*) FILTER (EXISTS (
+               FROM spans AS o
+               WHERE o.record_key = s.record_key AND o.last_event_at >= s.first_event_at
+                 AND (o.first_event_at, o.kafka_partition) < (s.first_event_at, s.kafka_partition)
+           )) AS overlapping_records,
+           min(record_key) FILTER (partitions > 1) AS example_key
+    FROM spans AS s GROUP BY kafka_partition"""
 )
 
 LATE_PARENTS = " UNION ALL ".join(

@@ -123,7 +123,10 @@ class SilverTable(KeyedTable):
         return start_batches(events, self.merge, checkpoint, trigger)
 
     def rebuild(self, events: DataFrame) -> Version:
-        """Replace the table by the outcome of a whole bronze log, in one commit."""
+        """Replace the table by the outcome of a whole bronze log, in one commit.
+
+        Readers can carry on, but the table's merge must be stopped meanwhile.
+        """
         return self.replace(self._after_quarantine(self.draft(self._decided(events))))
 
     def evolve(self, spec: TableSpec) -> SilverTable:

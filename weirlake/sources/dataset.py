@@ -12,6 +12,7 @@ from weirlake.sources.broker import Broker, MessageArchive
 from weirlake.sources.parquet import stream_parquet
 from weirlake.sources.stored import read_table
 from weirlake.storage.files import Folder
+from weirlake.storage.versioned import VersionedTable
 from weirlake.tables import ALL_TABLES, TOPIC_PREFIX, TableSpec
 
 
@@ -40,8 +41,8 @@ class Dataset(ABC):
         """A silver table with its declared columns."""
 
     @abstractmethod
-    def silver_tables(self) -> Tables:
-        """Every silver table that exists."""
+    def has_silver(self, spec: TableSpec) -> bool:
+        """Whether a silver table exists."""
 
     @abstractmethod
     def before_log(self, spec: TableSpec) -> DataFrame:
@@ -51,6 +52,9 @@ class Dataset(ABC):
     def tables_before_log(self) -> Tables:
         """Every table that existed before its log."""
 
+    def silver_tables(self) -> Tables:
+        return {spec: self.silver(spec) for spec in ALL_TABLES if self.has_silver(spec)}
+
     def bronze_logs(self, specs: Iterable[TableSpec] = ALL_TABLES) -> Tables:
         return {spec: self.bronze(spec) for spec in specs}
 
@@ -86,9 +90,6 @@ class FolderDataset(Dataset):
     def has_silver(self, spec: TableSpec) -> bool:
         return Folder(self.spark, self._path("silver", spec)).exists()
 
-    def silver_tables(self) -> Tables:
-        return {spec: self.silver(spec) for spec in ALL_TABLES if self.has_silver(spec)}
-
     def before_log(self, spec: TableSpec) -> DataFrame:
         return self.silver(spec)
 
@@ -131,9 +132,8 @@ class LakeDataset(Dataset):
     def silver(self, spec: TableSpec) -> DataFrame:
         return self.stored_silver(spec).select(*spec.columns)
 
-    def silver_tables(self) -> Tables:
-        stored = [s for s in ALL_TABLES if Folder(self.spark, self.config.silver_path(s)).exists()]
-        return {spec: self.silver(spec) for spec in stored}
+    def has_silver(self, spec: TableSpec) -> bool:
+        return VersionedTable(self.spark, self.config.silver_path(spec)).exists()
 
     def before_log(self, spec: TableSpec) -> DataFrame:
         if self._starting and self._starting.has_silver(spec):

@@ -15,6 +15,7 @@ from weirlake.operators.sizing import MAX_BROADCAST_KEYS, is_small
 from weirlake.storage.scratch import materialize
 from weirlake.storage.versioned import Draft, Marks, Version, VersionedTable
 
+# A table that has more segments than this rewrites its small ones as one.
 MAX_SEGMENTS = 16
 _PRUNING_RANGES = 64
 
@@ -45,6 +46,7 @@ class SortedTable(VersionedTable):
         return self._scan(until, [name for name in until.segments if name not in since.segments])
 
     def _fold(self, version: Version, segments: Mapping[str, int]) -> Version:
+        """Replace some segments by one, unless another writer has replaced any of them first."""
         rows = self._scan(version, segments).repartitionByRange(*self.keys)
         draft = self.draft(self._condense(rows).sortWithinPartitions(*self.keys))
 
@@ -141,6 +143,7 @@ class KeyedTable(SortedTable):
     def _resolve(
         self, version: Version, segments: Collection[str], among: DataFrame | None = None
     ) -> DataFrame:
+        """The deciding rows within some segments. One segment alone needs no shuffle."""
         stored, first = self._scan(version, segments), self.keys[0]
         if among is not None:
             # A segment has a key once, so only a part of a longer key can be hot.

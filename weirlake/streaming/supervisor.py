@@ -31,6 +31,7 @@ class _Run:
     name: str
     query: StreamingQuery
     retries: int = 0
+    last_batch: int = -1
     stalled: bool = False
     last_heard: float = field(default_factory=time.monotonic)
 
@@ -103,19 +104,29 @@ class Supervisor:
         try:
             run_id, progress, ended = queue.get(timeout=_POLL_SECONDS)
         except Empty:
-            # A busy listener bus drops events, so a run may end without a word.
-            silent = [key for key, run in self._runs.items() if not run.query.isActive]
-            time.sleep(_POLL_SECONDS if silent else 0)
-            return [self._runs.pop(key) for key in silent] if queue.empty() else []
+            return self._silently_ended()
         run = self._runs.get(run_id)
         if run is None:
             return []
         run.last_heard, run.stalled = time.monotonic(), False
         if progress is not None:
-            self._record(run, "batch", batch=_batch_figures(progress))
-            run.retries = 0
+            self._record_batch(run, progress)
         return [self._runs.pop(run_id)] if ended else []
 
+    def _silently_ended(self) -> list[_Run]:
+        """A busy listener bus delays or drops events, so the queries are also asked directly."""
+        ended = [run for run in self._runs.values() if not run.query.isActive]
+        for run in ended:
+            del self._runs[run.query.runId]
+            for progress in run.query.recentProgress:
+                self._record_batch(run, progress)
+        return ended
+
+    def _record_batch(self, run: _Run, progress: StreamingQueryProgress) -> None:
+        if progress.batchId > run.last_batch and "addBatch" in progress.durationMs:
+            self._record(run, "batch", batch=_batch_figures(progress))
+            run.last_batch, run.retries = progress.batchId, 0
+
     def _restart_if_failed(self, run: _Run, start: Callable[[], StreamingQuery]) -> None:
         error = run.query.exception()
         if error is None:
