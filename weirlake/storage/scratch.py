@@ -40,7 +40,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     root = Folder(spark, shared_root(spark))
     name = root.new_name("weirlake-step-")
-    rows.write.parquet(root.child(name))
+    # Dictionaries take about a third of the time to write, which short-lived files don't repay.
+    rows.write.option("parquet.enable.dictionary", False).parquet(root.child(name))
     if cleanup := _CLEANUP.get():
         cleanup.callback(root.remove_own, name)
     else:
