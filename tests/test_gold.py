@@ -1,17 +1,27 @@
-"""The order summary, its refreshes and the customer sample. All customers are made up."""
+"""The order summary, its refreshes and other gold jobs. All customers are made up."""
 
 import math
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, plan_of, query, rewritten, rows_of, silver_frame
+from tests.support import (
+    assert_same_rows,
+    encode_cents,
+    plan_of,
+    query,
+    rewritten,
+    rows_of,
+    silver_frame,
+)
 from weirlake import gold
 from weirlake.concurrency import in_parallel
+from weirlake.functions.times import MINUTE_US
 from weirlake.gold import incremental
 from weirlake.gold.incremental import IncrementalOrderSummary
 from weirlake.gold.order_summary import SUMMARY_INPUTS, order_summary
+from weirlake.gold.payments import double_charges
 from weirlake.operators.changes import apply_changes
 from weirlake.silver.table import SilverTable
 from weirlake.sources.dataset import open_dataset
@@ -118,3 +128,14 @@ def test_sample_is_a_tenth_and_depends_on_the_id_alone(spark, large_shop, tmp_pa
     half = f"FROM silver_customers WHERE customer_id >= {upper[0]} ORDER BY email"
     smaller = rewritten(large_shop, tmp_path / "smaller", silver_customers=half)
     assert chosen(smaller) == sample & set(upper)
+
+
+def test_double_charge_needs_the_same_order_and_amount_within_the_window(spark):
+    charges = [(1, 500, 0), (1, 500, 10), (1, 500, 21), (1, 501, 1), (2, 500, 1)]
+    rows = [
+        {"payment_id": key, "order_id": order, "payment_status": "paid"}
+        | {"amount": encode_cents(cents), "paid_at": minutes * MINUTE_US}
+        for key, (order, cents, minutes) in enumerate(charges)
+    ]
+    found = double_charges(silver_frame(spark, PAYMENTS, rows), timedelta(minutes=10))
+    assert rows_of(found.select("payment_id", "earlier_payment_id")) == [(1, 0)]

@@ -1,12 +1,13 @@
-"""Table validation, stored rule failures and checksums."""
+"""Table validation, stored rule failures, checksums and late parents."""
 
-from tests.support import query, rewritten, rows_of, silver_frame
+from tests.support import bronze_frame, event, query, rewritten, rows_of, silver_frame
 from weirlake import quality
 from weirlake.gold.duckdb_sql import ORDER_SUMMARY
 from weirlake.gold.order_summary import SUMMARY_COLUMNS
+from weirlake.quality.arrival import late_parents
 from weirlake.quality.checksums import differing_ranges, range_checksums
 from weirlake.sources.stored import read_table
-from weirlake.tables import ALL_TABLES, CUSTOMERS, INVENTORY, PRODUCTS
+from weirlake.tables import ALL_TABLES, CUSTOMERS, INVENTORY, ORDERS, PAYMENTS, PRODUCTS
 
 
 def test_validation_carries_on_past_missing_and_damaged_tables(spark, odd_shop, tmp_path):
@@ -50,3 +51,15 @@ def test_checksums_point_at_exactly_the_ranges_that_differ(spark):
     del copy[30]
     differing = differing_ranges(checksums(source), checksums(copy))
     assert rows_of(differing) == [(-1,), (1,), (3,), (7,)]
+
+
+def test_parent_is_late_only_if_it_is_new_and_lands_after_its_child(spark):
+    # An event lands as many seconds after the start as its offset says.
+    orders = [event("c", 1, at, {"order_id": key}) for key, at in [(1, 50), (2, 60), (3, 0)]]
+    payments = [event("c", 1, key, {"payment_id": key, "order_id": key}) for key in (1, 2, 3, 4)]
+    logs = {ORDERS: orders, PAYMENTS: payments}
+    late = late_parents(
+        {ORDERS: silver_frame(spark, ORDERS, [{"order_id": 1}])},
+        {spec: bronze_frame(spark, spec, events) for spec, events in logs.items()},
+    )
+    assert rows_of(late.select("child_table", "child_id", "wait_seconds")) == [("payments", 2, 58)]

@@ -117,12 +117,15 @@ def colocate(rows: DataFrame, *key: str) -> DataFrame:
 
 
 def merge_hot_copies(rows: DataFrame, *identity: str) -> DataFrame:
-    """Drop repeated rows if, and only if, some row has enough copies to swamp a task.
+    """Keep one of each row that has enough copies to swamp a task, and all other rows.
 
     No salt can spread rows that are equal in every column, but they can be merged before the
     shuffle. Rows that agree in ``identity`` are taken to be copies.
     """
-    return rows.distinct() if HotKeys.of(rows, *identity) else rows
+    hot = HotKeys.of(rows, *identity)
+    if not hot:
+        return rows
+    return rows.where(~hot.contain(identity)).union(rows.where(hot.contain(identity)).distinct())
 
 
 def _salted(
