@@ -127,8 +127,9 @@ def test_pipeline_commands(spark, config_file, command):
     assert "added" in command("pipeline", "gold-changes", "--config", config_file)
     assert "delivered" in command("run", "order_status_daily_counts", "--data-dir", config_file)
     assert "files_freed" in command("pipeline", "optimize", "--config", config_file)
-    assert "delivered" in command("table", "show", "--path", f"{config.silver_dir}/orders")
-    assert "compact" in command("table", "history", "--path", f"{config.silver_dir}/orders")
+    for path in (config.bronze_path(ORDERS), config.silver_path(ORDERS)):
+        assert "delivered" in command("table", "show", "--path", path)
+    assert "compact" in command("table", "history", "--path", config.silver_path(ORDERS))
 
 
 def test_jobs_run_over_the_tables_of_a_pipeline(spark, odd_shop, tmp_path):

@@ -10,6 +10,7 @@ from weirlake.functions.times import date_of_micros, date_of_time, epoch_micros
 from weirlake.operators.changes import POSITION
 from weirlake.sources.broker import Broker
 from weirlake.sources.dataset import open_dataset
+from weirlake.sources.parquet import is_stream_sink
 from weirlake.storage.files import Folder
 from weirlake.storage.scratch import job_folder
 from weirlake.tables import ORDERS, TableSpec, table_of_topic
@@ -31,7 +32,7 @@ def backfill(
 
     spark = messages.sparkSession
     folder = Folder(spark, path)
-    if folder.exists("_spark_metadata"):
+    if is_stream_sink(folder):
         raise ValueError(f"{path} belongs to a stream, whose readers would not see a backfill")
     folder.create()
     schema = spec.bronze_schema.add("raw_value", "string").add("broker_date", "date")

@@ -24,3 +24,8 @@ def stream_parquet(
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
     return spark.readStream.schema(schema).options(**options).parquet(path)
+
+
+def is_stream_sink(folder: Folder) -> bool:
+    """Whether a stream writes the folder, so that Spark reads only the files that it committed."""
+    return folder.exists("_spark_metadata")

@@ -5,6 +5,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from weirlake.reporting import report_frame
+from weirlake.sources.parquet import is_stream_sink
 from weirlake.storage.keyed import open_table
 
 _HISTORY = (
@@ -14,8 +15,13 @@ _HISTORY = (
 
 
 def read_table(spark: SparkSession, path: str, version: int = 0) -> DataFrame:
-    """Read a stored table as it was at a numbered version, by default the latest."""
+    """Read a stored table as it was at a numbered version, by default the latest.
+
+    The folder of a streaming file sink, such as bronze, has no versions and is read as it is.
+    """
     table = open_table(spark, path)
+    if not version and is_stream_sink(table.folder):
+        return spark.read.parquet(path)
     return table.read(table.version(version) if version else None)
 
 
