@@ -53,7 +53,7 @@ class Folder:
     def write_once(self, name: str, text: str) -> bool:
         """Make a file appear whole, unless the name is taken. Returns whether it was written."""
         draft = self.new_name(f"{name}.draft-")
-        self._write(draft, text)
+        self.write_bytes(draft, text.encode())
         source, target = self._locate(draft), self._locate(name)
         with _RENAME_LOCK:
             written = not self._fs.exists(target) and self._fs.rename(source, target)
@@ -66,7 +66,7 @@ class Folder:
     def check_writable(self) -> None:
         """Write, read back and remove a probe file; raises if storage refuses any of it."""
         probe = self.new_name("_probe-")
-        self._write(probe, probe)
+        self.write_bytes(probe, probe.encode())
         if self.read_text(probe) != probe:
             raise OSError(f"{self.path} does not return what was written to it")
         self.remove_own(probe)
@@ -82,16 +82,18 @@ class Folder:
 
     def remove_own(self, name: str, at_exit: bool = False) -> None:
         """Remove an entry that ``new_name`` named, now or when the application ends."""
-        self._own.remove(name)
+        if not self.owns(name):
+            raise KeyError(name)
         if at_exit:
             self._fs.deleteOnExit(self._locate(name))
         else:
             self._fs.delete(self._locate(name), True)
 
-    def _write(self, name: str, text: str) -> None:
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Write a new file; raises if the name is taken."""
         stream = self._fs.create(self._locate(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

@@ -1,25 +1,29 @@
 """Working space in the cluster's shared checkpoint folder."""
 
+import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import partial
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from weirlake.storage.files import Folder
 
 _CLEANUP: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
+_REMOVALS: WeakKeyDictionary[DataFrame, Callable[[], None]] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``. Only a single JVM may leave it unset."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="weirlake-"))
     return context.getCheckpointDir()
@@ -35,7 +39,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike an RDD checkpoint, the result can be pruned by column and has a known size, from which
     Spark picks its join strategies. The files go when the application ends, or earlier with
-    an enclosing ``short_lived_scratch`` block.
+    ``discard`` or an enclosing ``short_lived_scratch`` block.
     """
     spark = rows.sparkSession
     root = Folder(spark, shared_root(spark))
@@ -46,7 +50,16 @@ def materialize(rows: DataFrame) -> DataFrame:
         cleanup.callback(root.remove_own, name)
     else:
         root.remove_own(name, at_exit=True)
-    return spark.read.schema(rows.schema).parquet(root.child(name))
+    written = spark.read.schema(rows.schema).parquet(root.child(name))
+    _REMOVALS[written] = partial(root.remove_own, name)
+    return written
+
+
+def discard(*frames: DataFrame) -> None:
+    """Free the files of frames that ``materialize`` returned. Other frames are left alone."""
+    for rows in frames:
+        if remove := _REMOVALS.pop(rows, None):
+            remove()
 
 
 @contextmanager
