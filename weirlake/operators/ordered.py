@@ -22,7 +22,9 @@ from weirlake.storage.scratch import materialize
 
 # Cuts are collected and broadcast. Fewer of them make slices larger, never results wrong.
 _MAX_CUTS = 32_768
-_SAMPLED_ROWS_PER_SLICE = 32
+_SAMPLED_ROWS_PER_SLICE = 96
+# Spark adds the partition number to a seed, so seeds that lie close repeat each other's draws.
+_SECOND_SEED = 2**30
 
 
 @dataclass(frozen=True)
@@ -166,14 +168,20 @@ class OrderedGroups:
 
 
 def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[str]:
-    """Ascending positions, as JSON, that cut the hot groups into slices of about equal size."""
+    """Ascending positions, as JSON, that cut the hot groups into slices of about equal size.
+
+    Each slice rests on the same number of sampled rows, or on all of its rows if it has fewer, so
+    slices differ by about a tenth whatever their size.
+    """
     spark = rows.sparkSession
-    stride = min(_SAMPLED_ROWS_PER_SLICE, hot_key_rows(spark))
-    sample = materialize(rows.select(*keys, *order).sample(stride / hot_key_rows(spark), seed=1))
-    wanted_rows = stride * min(4 * shuffle_partitions(spark), _MAX_CUTS)
+    rate = min(1.0, _SAMPLED_ROWS_PER_SLICE / hot_key_rows(spark))
+    sample = materialize(rows.select(*keys, *order).sample(rate, seed=1))
+    slices = min(4 * shuffle_partitions(spark), _MAX_CUTS)
+    sampled_per_slice = max(round(rate * hot_key_rows(spark)), sample.count() // slices)
+    stride = min(_SAMPLED_ROWS_PER_SLICE, sampled_per_slice)
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     cuts = (
-        sample.sample(wanted_rows / max(sample.count(), wanted_rows), seed=2)
+        sample.sample(stride / sampled_per_slice, seed=_SECOND_SEED)
         .withColumn("_place", place)
         .where(F.col("_place") % stride == 0)
         .orderBy(*keys, *order)
