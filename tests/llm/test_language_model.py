@@ -62,8 +62,9 @@ def test_elias_fano_reads_and_searches_like_an_array(values, targets):
 
 def test_sequences_are_compact():
     values = np.random.default_rng(1).integers(-500, 500, 8000)
-    assert np.array_equal(PackedInts(memoryview(PackedInts.encode(values)))[np.arange(8000)], values)
-    assert len(PackedInts.encode(values)) < 10_100
+    packed = PackedInts.encode(values)
+    assert np.array_equal(PackedInts(memoryview(packed))[np.arange(8000)], values)
+    assert len(packed) < 10_100
     assert len(EliasFano.encode(np.cumsum(values + 500))) < 11_100
 
 
@@ -93,7 +94,8 @@ def test_unigram_columns_match_sql_and_context_helps_on_held_out_texts(spark, co
     connection = duckdb_over(corpus)
     connection.execute(f"CREATE TABLE held_out AS SELECT unnest({ids})")
     assert_same_rows(scores.drop_columns("score"), connection.sql(UNIGRAM_SCORES).to_arrow_table())
-    assert sum(row["score"] - row["base_score"] for row in scores.to_pylist() if row["held_out"]) > 0
+    held_out = scores.filter(scores["held_out"]).to_pylist()
+    assert sum(row["score"] - row["base_score"] for row in held_out) > 0
 
 
 def test_model_of_nothing(spark, tmp_path):

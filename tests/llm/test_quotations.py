@@ -15,7 +15,7 @@ MESSAGES = "conv_id long, turn long, role string, text string"
 
 THREAD = [
     (1, 10, "ann", "Shall we meet at the harbour? I can bring the maps."),
-    (1, 20, "bo", "On Monday, Ann wrote:\r\n> shall we meet at\r\n> the HARBOUR\r\n\r\nYes, at nine."),
+    (1, 20, "bo", "Today Ann wrote:\r\n> shall we meet at\r\n> the HARBOUR\r\n\r\nYes, at nine."),
     (1, 30, "cy", "> I can bring the maps.\nPlease do, as 3 > 2."),
     (1, 40, "ann", "Too early.\n\n> > Shall we meet at the harbour?\n>\n> Yes, at nine."),
     (1, 50, "bo", "> Words from some other list.\nTen, then."),
@@ -84,7 +84,8 @@ def test_order_of_a_hot_conversation_matches_a_recursive_walk(vast):
     ordered = order_replies(frame(vast, rows, "conversation long, number long, parent long"))
     expected = [(1, position, *step) for position, step in enumerate(walk(0, 0))]
     expected += [(2, 0, 0, 0), (2, 1, 1, 1), (2, 2, 2, 1)]
-    assert sorted(ordered.select("conversation", "position", "number", "depth").collect()) == expected
+    places = ordered.select("conversation", "position", "number", "depth")
+    assert sorted(places.collect()) == expected
 
 
 def test_no_messages(spark):
