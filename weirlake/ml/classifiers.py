@@ -73,13 +73,11 @@ def train_and_score(
     """
     spark = examples.sparkSession
     is_held_out = F.col(id_column) % _HELD_OUT_EVERY == 0
-    training = materialize(_weighted(examples.where(~is_held_out), inputs))
+    training = materialize(_with_prior(examples.where(~is_held_out).select("label", *inputs)))
 
     # Hashing needs no vocabulary, so it costs no pass and copes with values never seen before.
     hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=_HASHED_FEATURES)
-    learner = LogisticRegression(
-        weightCol="count", regParam=0.001, maxIter=50, tol=1e-4, family="binomial"
-    )
+    learner = LogisticRegression(regParam=0.001, family="binomial")
     models = Folder(spark, f"{folder}/models")
     path = models.child(models.new_name("logistic-"))
     learner.fit(hasher.transform(training)).save(path)
@@ -91,7 +89,7 @@ def train_and_score(
     bounded = F.least(F.greatest(chance, F.lit(_LEAST_PROBABILITY)), F.lit(1 - _LEAST_PROBABILITY))
     shown = examples.drop(*inputs).columns
     scored = publish(predicted.select(*shown, bounded.alias("probability")), folder, "scores")
-    base_rate = training.selectExpr("sum(label * count) / sum(count)").scalar()
+    base_rate = training.select(F.avg("label")).scalar()
     losses = scored.withColumn("base_rate", base_rate).agg(
         F.count("*").alias("held_out_rows"),
         _log_loss(F.col("probability")).alias("log_loss"),
@@ -128,16 +126,14 @@ def repeat_purchase_model(
     return scored.selectExpr(*shown, "probability AS repeat_probability")
 
 
-def _weighted(examples: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    """Equal examples as one with a ``count``, so that the optimiser's passes are over few rows."""
-    # Laplace's prior, one blank example of each class, keeps a fit to few or one-sided data finite.
+def _with_prior(examples: DataFrame) -> DataFrame:
+    """Add one blank example of each class, which keeps a fit to few or one-sided data finite."""
     prior = examples.sparkSession.range(0, 2, numPartitions=1).selectExpr("int(id) AS label")
-    return examples.unionByName(prior, allowMissingColumns=True).groupBy("label", *inputs).count()
+    return examples.unionByName(prior, allowMissingColumns=True).hint("rebalance")
 
 
 def _log_size(value: Column | str) -> Column:
-    """A magnitude in steps of about ten percent, which is coarse enough for examples to repeat."""
-    return F.rint(10 * F.log1p(F.greatest(value, F.lit(0)))) / 10
+    return F.log1p(F.greatest(value, F.lit(0)))
 
 
 def _log_loss(probability: Column) -> Column:

@@ -1,10 +1,11 @@
-"""Product recommendations from an item-to-item model.
+"""Product recommendations by matrix factorisation.
 
-A product's score for a customer is its popularity plus its affinity to each product they own.
-Affinities are sparse, so the exact top of the whole catalogue is found without ever pairing all
-customers with all products.
+Implicit ALS (Hu, Koren and Volinsky, 2008) is fitted on every training purchase. A product's score
+for a customer is the preference that the factors predict plus the product's popularity, which the
+regularised fit understates.
 """
 
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from weirlake.gold.customers import attributed
 from weirlake.ml.evaluation import publish_evaluation
 from weirlake.operators.changes import top_per_key
 from weirlake.operators.joins import join_parent
-from weirlake.operators.ordered import OrderedGroups, count_before, previous
+from weirlake.operators.ordered import OrderedGroups, count_before
 from weirlake.operators.sizing import reusable
 from weirlake.sources.dataset import open_dataset
 from weirlake.storage.scratch import job_folder, materialize
@@ -22,37 +23,18 @@ from weirlake.tables import ORDER_ITEMS, ORDERS
 
 _PURCHASE = ["customer_id", "product_id"]
 
-# A link counts as an affinity if it was seen twice and makes up this share of a product's links.
-_LEAST_AFFINITY = 0.05
+_ALS_SETTINGS = {"rank": 32, "alpha": 10.0, "regParam": 0.5, "seed": 1}
+_PURCHASES_PER_BLOCK = 2_000_000
+
+# Candidates from the factors for each recommendation, as the customer owns some of them already.
+_CANDIDATES_PER_PICK = 4
 
 
 def purchase_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
     """The order lines that have a product, a customer and a date."""
     lines = items.where("product_id IS NOT NULL")
     dated = join_parent(lines, attributed(orders), "order_id", "inner", spread_by="order_item_id")
-    return dated.select("order_id", "order_item_id", *_PURCHASE, "order_date")
-
-
-def affinities(lines: DataFrame) -> DataFrame:
-    """Per product, each ``suggestion`` with the share of its links that lead there.
-
-    Two products are linked each time one follows the other in an order, which costs one link per
-    line however large an order is.
-    """
-    in_order = OrderedGroups.of(lines, ["order_id"], ["order_item_id"])
-    links = reusable(
-        in_order.scan(other=previous("product_id"))
-        .rows.where("other <> product_id")
-        .selectExpr("stack(2, product_id, other, other, product_id) AS (product_id, suggestion)")
-        .groupBy("product_id", "suggestion")
-        .count()
-    )
-    totals = links.groupBy("product_id").agg(F.sum("count").alias("total"))
-    return (
-        join_parent(links.where("count > 1"), totals, "product_id", spread_by="suggestion")
-        .selectExpr("product_id", "suggestion", "CAST(count / total AS decimal(7,6)) AS affinity")
-        .where(F.col("affinity") >= _LEAST_AFFINITY)
-    )
+    return dated.select(*_PURCHASE, "order_date")
 
 
 def popularity_chart(owned: DataFrame) -> DataFrame:
@@ -87,27 +69,14 @@ def popular_picks(owned: DataFrame, chart: DataFrame, count: int) -> DataFrame:
     return picks.select(*_PURCHASE, "popularity")
 
 
-def recommend(
-    owned: DataFrame, related: DataFrame, chart: DataFrame, popular: DataFrame, count: int
-) -> DataFrame:
-    """Each customer's ``count`` best products, from their affinities and their popular picks.
+def recommend(owned: DataFrame, chart: DataFrame, popular: DataFrame, count: int) -> DataFrame:
+    """Each customer's ``count`` best products among those that either part of the score favours.
 
-    Any other product scores its popularity alone, which is no more than that of each pick.
+    The ``popular`` picks are never owned, so they also ensure that everyone gets a full list.
     """
-    popularity = chart.selectExpr("product_id AS suggestion", "popularity")
-    related = join_parent(reusable(related), popularity, "suggestion", spread_by="product_id")
-    suggested = join_parent(owned, related, "product_id", "inner", spread_by="customer_id")
-    candidates = (
-        suggested.selectExpr("customer_id", "suggestion AS product_id", "affinity", "popularity")
-        .unionByName(popular, allowMissingColumns=True)
-        .unionByName(owned.withColumn("owned", F.lit(True)), allowMissingColumns=True)
-    )
-    score = F.max("popularity") + F.zeroifnull(F.sum("affinity"))
-    scored = (
-        candidates.groupBy(*_PURCHASE)
-        .agg(score.alias("score"), F.count("owned").alias("owned"))
-        .where("owned = 0")
-    )
+    scored = popular.selectExpr(*_PURCHASE, "popularity AS score")
+    if purchases := owned.count():
+        scored = _scored_candidates(owned, chart, popular, count, purchases)
     best_first = [F.desc("score"), F.asc("product_id")]
     best = top_per_key(scored, ["customer_id"], best_first, count, rank="recommendation_rank")
     return best.select("customer_id", "recommendation_rank", "product_id", "score")
@@ -129,7 +98,7 @@ def product_recommendations(
     owned = materialize(lines.where(is_known).select(*_PURCHASE).distinct())
     chart = materialize(popularity_chart(owned))
     popular = materialize(popular_picks(owned, chart, count))
-    best = recommend(owned, affinities(lines.where(is_known)), chart, popular, count)
+    best = recommend(owned, chart, popular, count)
     stored = publish(best, folder, "recommendations")
 
     offers = stored.unionByName(popular, allowMissingColumns=True)
@@ -137,3 +106,34 @@ def product_recommendations(
     hits = bought.selectExpr("count(score) AS hits", "count(popularity) AS baseline_hits")
     publish_evaluation(hits, folder)
     return stored
+
+
+def _scored_candidates(
+    owned: DataFrame, chart: DataFrame, popular: DataFrame, count: int, purchases: int
+) -> DataFrame:
+    # ALS takes 32-bit ids, so customers are numbered, and products go by their place in the chart.
+    ids = reusable(owned.select("customer_id").distinct())
+    customers = OrderedGroups.of(ids, [], ["customer_id"])
+    users = materialize(customers.scan(user=count_before()).rows)
+
+    def numbered(pairs: DataFrame) -> DataFrame:
+        placed = join_parent(pairs.select(*_PURCHASE), chart, "product_id", spread_by="customer_id")
+        both = join_parent(placed, users, "customer_id", spread_by="product_id", hot=pairs)
+        return both.select("user", "place")
+
+    bought = materialize(numbered(owned).withColumn("rating", F.lit(1.0)))
+    learner = ALS(itemCol="place", implicitPrefs=True, **_ALS_SETTINGS)
+    model = learner.setNumBlocks(2 + purchases // _PURCHASES_PER_BLOCK).fit(bought)
+    favoured = model.recommendForAllUsers(_CANDIDATES_PER_PICK * count).selectExpr(
+        "user", "explode(recommendations.place) AS place"
+    )
+    candidates = materialize(favoured.union(numbered(popular)).subtract(bought.drop("rating")))
+
+    tastes = users.join(model.userFactors.toDF("user", "taste"), "user")
+    traits = chart.join(model.itemFactors.toDF("place", "traits"), "place")
+    preference = "aggregate(zip_with(taste, traits, (a, b) -> a * b), 0D, (sum, x) -> sum + x)"
+    return (
+        join_parent(candidates, traits, "place", "inner", spread_by="user")
+        .join(tastes, "user")
+        .selectExpr(*_PURCHASE, f"{preference} + popularity AS score")
+    )

@@ -33,7 +33,7 @@ def segment_buyers(orders: DataFrame, segments: int = 5) -> DataFrame:
         return points.withColumn("segment", F.lit(0))
 
     vectors = points.select(array_to_vector(F.col("point")).alias("features"))
-    model = KMeans(k=segments, seed=1, tol=0.02).fit(vectors)
+    model = KMeans(k=segments, seed=1).fit(vectors)
     return _fill_segments(points, [centre.tolist() for centre in model.clusterCenters()], segments)
 
 
