@@ -225,6 +225,17 @@ def test_optimize_job_frees_files_and_keeps_the_rows(spark, odd_shop, tmp_path):
     assert_same_rows(stored, merged)
 
 
+def test_optimize_honours_retention_and_leaves_a_compact_table_alone(spark, odd_shop, tmp_path):
+    (unnamed,) = silver.silver_optimize_and_vacuum(spark, odd_shop).collect()
+    assert (unnamed.files_freed, unnamed.files_retained) == (0, unnamed.files_before)
+
+    (first,) = silver.silver_optimize_and_vacuum(spark, odd_shop, str(tmp_path)).collect()
+    files = set(tmp_path.rglob("*.parquet"))
+    (second,) = silver.silver_optimize_and_vacuum(spark, odd_shop, str(tmp_path), 0).collect()
+    assert set(tmp_path.rglob("*.parquet")) == files and second.version == first.version
+    assert (first.bytes_reclaimable, second.bytes_reclaimable) == (0, first.bytes_before)
+
+
 def test_lookup_filters_in_the_scan_and_changes_nothing(spark, odd_shop, tmp_path):
     everyone = silver.silver_merge_customers(spark, odd_shop, str(tmp_path)).collect()
     files = set(tmp_path.rglob("*"))

@@ -1,5 +1,8 @@
 """Stored tables: whole commits, concurrent writers, and what may be removed."""
 
+import os
+import re
+import time
 from datetime import timedelta
 from types import SimpleNamespace
 
@@ -9,9 +12,11 @@ from pyspark.errors import PySparkException
 from tests.support import frame, plan_of, rows_of
 from weirlake.concurrency import in_parallel
 from weirlake.sources.stored import read_table, table_history
+from weirlake.storage import keyed
 from weirlake.storage.files import Folder
 from weirlake.storage.keyed import DistinctTable, KeyedTable, ResultTable
-from weirlake.storage.scratch import materialize, shared_root, short_lived_scratch
+from weirlake.storage.lease import SecondWriterError, sole_writer
+from weirlake.storage.scratch import discard, materialize, shared_root, short_lived_scratch
 from weirlake.storage.versioned import MissingTableError, SchemaChangeError, VersionedTable, publish
 
 KEYED = "id bigint, value string, at bigint, deleted boolean"
@@ -103,6 +108,40 @@ def test_few_changes_are_read_without_shuffling_the_large_segment(huge, path):
     assert dict(table.read().select("id", "value").collect()) == expected
 
 
+@pytest.mark.parametrize("is_seeded", [False, True])
+def test_many_changes_are_read_without_shuffling_the_base(huge, path, monkeypatch, is_seeded):
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", 0)
+    table = keyed_table(huge, path)
+    starting = frame(huge, [(id, "old", 5, False) for id in [None, *range(100)]], KEYED)
+    if is_seeded:
+        table.seed(starting)
+    else:
+        table.upsert(starting)
+    table.compact()
+    table.upsert(frame(huge, [(id, "new", 6, id == 3) for id in [None, *range(50)]], KEYED))
+    table.upsert(frame(huge, [(id, "stale", 4, False) for id in range(40, 60)], KEYED))
+
+    rows = table.read().select("id", "value")
+    expected = {id: "new" if id < 50 else "old" for id in range(100) if id != 3} | {None: "new"}
+    assert dict(rows.collect()) == expected
+    final_plan = plan_of(rows).split("== Initial Plan ==")[0]
+    assert re.findall(r"ShuffleQueryStage.*rowCount=(\d+)", final_plan) == ["71"]
+
+
+def test_second_process_is_refused_until_its_note_lapses(spark, tmp_path):
+    with sole_writer(spark, str(tmp_path)), sole_writer(spark, str(tmp_path)):
+        other = tmp_path / "_writers/another-process"
+        other.touch()
+    with pytest.raises(SecondWriterError), sole_writer(spark, str(tmp_path)):
+        pytest.fail("two processes may write")
+    os.utime(other, (0, 0))
+    with sole_writer(spark, str(tmp_path), timedelta(seconds=0.4)):
+        notes = set(other.parent.iterdir())
+        time.sleep(1)
+        assert set(other.parent.iterdir()) - notes
+    assert list(other.parent.iterdir()) == [other]
+
+
 def test_reading_some_keys_pushes_their_ranges_to_the_scan(huge, path):
     table = keyed_table(huge, path)
     table.upsert(frame(huge, [(id, "v", 1, False) for id in range(-500, 500)], KEYED))
@@ -141,6 +180,15 @@ def test_scratch_of_a_block_goes_with_it_and_other_scratch_stays(spark):
     assert before.count() == after.count() == 3
 
 
+def test_discard_frees_only_what_was_materialized(spark, path):
+    spark.range(3).write.parquet(path)
+    given = spark.read.parquet(path)
+    scratch = materialize(given)
+    discard(given, scratch)
+    assert given.count() == 3
+    assert not any(Folder(spark, file).exists() for file in scratch.inputFiles())
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     assert shared_root(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/x/"}))

@@ -10,6 +10,7 @@ from weirlake.silver.table import SilverTable
 from weirlake.sources.dataset import open_dataset
 from weirlake.sources.parquet import stream_parquet
 from weirlake.storage.files import Folder
+from weirlake.storage.lease import sole_writer
 from weirlake.storage.scratch import job_folder
 from weirlake.storage.versioned import RETENTION
 from weirlake.streaming.runner import UNTIL_CAUGHT_UP, await_all
@@ -18,7 +19,8 @@ from weirlake.tables import ORDER_ITEMS, PRODUCTS
 _UPKEEP_REPORT = (
     "table_name string, version bigint, stored_rows_before bigint, stored_rows_after bigint,"
     " files_before bigint, files_after bigint, bytes_before bigint, bytes_after bigint,"
-    " files_freed bigint, bytes_freed bigint, expired_folders_left array<string>"
+    " files_freed bigint, bytes_freed bigint, files_reclaimable bigint, bytes_reclaimable bigint,"
+    " files_retained bigint, bytes_retained bigint, expired_folders_left array<string>"
 )
 
 
@@ -38,11 +40,15 @@ def replay_log(table: SilverTable, log_path: str, checkpoint: str, **options: ob
 def optimize_and_vacuum(table: SilverTable, retention: timedelta = RETENTION) -> DataFrame:
     """Compact a table, free its expired files and report the effect in one row.
 
-    Merges and readers can keep running. Expired folders of earlier runs are listed, not removed.
+    Readers, and merges in this process, can keep running. A compact table is left as it is. Files
+    that an earlier run wrote are never removed: once expired they are reported as *reclaimable*,
+    with their folders. Superseded files that have not expired yet are reported as *retained*.
     """
     version_before, before = table.latest(), table.usage()
     version_after, after = table.compact(), table.usage()
     freed = table.vacuum(retention)
+    expired, superseded = table.expired_segments(retention), table.expired_segments(timedelta(0))
+    reclaimable, retained = table.usage(expired), table.usage(superseded.keys() - expired.keys())
     line = (
         table.spec.name,
         version_after.number,
@@ -54,7 +60,11 @@ def optimize_and_vacuum(table: SilverTable, retention: timedelta = RETENTION) ->
         after.bytes,
         freed.files,
         freed.bytes,
-        sorted(map(table.folder.child, table.expired_segments(retention))),
+        reclaimable.files,
+        reclaimable.bytes,
+        retained.files,
+        retained.bytes,
+        sorted(map(table.folder.child, expired)),
     )
     return report_frame(table.spark, [line], _UPKEEP_REPORT)
 
@@ -63,12 +73,13 @@ def silver_optimize_and_vacuum(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, retention_hours: int = 168
 ) -> DataFrame:
     """Merge the pending order items, then compact the table and report files and bytes freed."""
-    data = open_dataset(spark, data_dir)
-    table = SilverTable(spark, ORDER_ITEMS, job_folder(spark, output_dir, "silver/order_items"))
-    table.seed(data.before_log(ORDER_ITEMS))
-    table.merge(data.bronze(ORDER_ITEMS))
-    # Nobody else can be reading a table in a folder that this call has just made up.
-    return optimize_and_vacuum(table, timedelta(hours=retention_hours if output_dir else 0))
+    data, folder = open_dataset(spark, data_dir), job_folder(spark, output_dir, "silver")
+    table = SilverTable(spark, ORDER_ITEMS, f"{folder}/{ORDER_ITEMS.name}")
+    pending, checkpoint = data.bronze_stream(ORDER_ITEMS), f"{folder}/checkpoints/order_items"
+    with sole_writer(spark, folder):
+        table.seed(data.before_log(ORDER_ITEMS))
+        await_all([table.start_merging(pending, checkpoint, UNTIL_CAUGHT_UP)])
+        return optimize_and_vacuum(table, timedelta(hours=retention_hours))
 
 
 def silver_rebuild_products(

@@ -43,6 +43,15 @@ class Folder:
         summary = self._fs.getContentSummary(self._locate(name))
         return Usage(summary.getFileCount(), summary.getLength())
 
+    def modification_times(self) -> dict[str, float]:
+        """The entries of a small folder, if it exists, with the epoch second of their writing."""
+        entries = self._fs.listStatus(self._locate("")) if self.exists() else []
+        return {each.getPath().getName(): each.getModificationTime() / 1000 for each in entries}
+
+    def qualified(self, name: str) -> str:
+        """An entry's absolute path with its scheme."""
+        return self._fs.makeQualified(self._locate(name)).toString()
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._locate(name))
         try:

@@ -4,20 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import replace
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import StructType
 
 from weirlake.operators.changes import earliest_per_key, latest_per_key
 from weirlake.operators.joins import HotKeys, join_parent, same_key
-from weirlake.operators.sizing import MAX_BROADCAST_KEYS, is_small
+from weirlake.operators.pruning import within_ranges
+from weirlake.operators.sizing import MAX_BROADCAST_KEYS, is_small, shuffle_partitions
+from weirlake.storage.buckets import read_buckets, write_buckets
 from weirlake.storage.scratch import materialize
 from weirlake.storage.versioned import Draft, Marks, Version, VersionedTable
 
 # A table that has more segments than this rewrites its small ones as one.
 MAX_SEGMENTS = 16
-_PRUNING_RANGES = 64
 
 
 class SortedTable(VersionedTable):
@@ -37,8 +39,10 @@ class SortedTable(VersionedTable):
         return version
 
     def compact(self) -> Version:
-        """Rewrite the table as one sorted segment. Rows appended meanwhile are kept."""
+        """Rewrite the table as one sorted segment, unless it is. Later appends are kept."""
         version = self.latest()
+        if len(version.segments) <= 1 and version.segments.keys() <= version.buckets.keys():
+            return version
         return self._fold(version, version.segments)
 
     def written_between(self, since: Version, until: Version) -> DataFrame:
@@ -47,22 +51,21 @@ class SortedTable(VersionedTable):
 
     def _fold(self, version: Version, segments: Mapping[str, int]) -> Version:
         """Replace some segments by one, unless another writer has replaced any of them first."""
-        rows = self._scan(version, segments).repartitionByRange(*self.keys)
-        draft = self.draft(self._condense(rows).sortWithinPartitions(*self.keys))
+        draft = self._sorted_draft(self._scan(version, segments))
 
         def swapped(now: Version) -> Version:
             if not segments.keys() <= now.segments.keys():
                 return now
-            others = {name: count for name, count in now.segments.items() if name not in segments}
-            return replace(now, segments=draft.segments | others, metrics=draft.metrics)
+            return now.with_draft(draft, now.segments.keys() - segments.keys())
 
         folded = self._commit("compact", swapped)
         if draft.segments and draft.name not in folded.segments:
             self.folder.remove_own(draft.name)
         return folded
 
-    def _condense(self, rows: DataFrame) -> DataFrame:
-        return rows
+    def _sorted_draft(self, rows: DataFrame) -> Draft:
+        draft = self.draft(rows.repartitionByRange(*self.keys).sortWithinPartitions(*self.keys))
+        return replace(draft, buckets=dict.fromkeys(draft.segments, 1))
 
 
 class KeyedTable(SortedTable):
@@ -72,6 +75,9 @@ class KeyedTable(SortedTable):
     later can't bring the key back. Since taking the last row doesn't depend on when rows were
     written, batches may be repeated or written in any order. Rows with a null ``deleted`` are a
     writer's own notes, and never read.
+
+    The seed and all folded segments are bucketed by key, so a read shuffles only what was merged
+    since the last fold, however much of the table has changed.
     """
 
     def __init__(
@@ -99,7 +105,7 @@ class KeyedTable(SortedTable):
         if "seed" not in self.latest().marks:
             starting = rows.withColumn("deleted", F.lit(False))
             empty = self.records(Version())
-            draft = self.draft(empty.unionByName(starting, allowMissingColumns=True))
+            draft = self._sorted_draft(empty.unionByName(starting, allowMissingColumns=True))
             self.append(draft, {"seed": draft.name})
 
     def touched(self, since: Version, until: Version) -> DataFrame | None:
@@ -123,22 +129,36 @@ class KeyedTable(SortedTable):
         return self.records(version, among).where("NOT deleted").drop("deleted")
 
     def _overlay(self, version: Version) -> DataFrame:
-        """Lay the smaller segments over the largest, which is not shuffled if they are few rows."""
+        """Lay the smaller segments over the largest, which is not even sorted if they are small."""
         *recent, base = sorted(version.segments, key=version.segments.get)
         recent_rows = version.stored_rows - version.segments[base]
-        settled, updates = self._scan(version, [base]), self._scan(version, recent)
-        changed = updates.select(*self.keys)
-        if recent_rows <= MAX_BROADCAST_KEYS:
-            changed = F.broadcast(changed)
+        is_seed = base == version.marks.get("seed")
+        is_minor = is_seed or 10 * recent_rows <= version.stored_rows
+        if recent_rows > MAX_BROADCAST_KEYS or not is_minor:
+            return self._condense(self._by_key(version))
 
-        if base == version.marks.get("seed"):
-            untouched = settled.join(changed, self.keys, "anti").select(*settled.columns)
+        settled, updates = self._scan(version, [base]), self._scan(version, recent)
+        changed = F.broadcast(updates.select(*self.keys))
+        untouched = same_key(settled, changed, self.keys, "anti")
+        if is_seed:
             return untouched.unionByName(self._resolve(version, recent))
-        if recent_rows <= min(MAX_BROADCAST_KEYS, version.stored_rows // 10):
-            contested = same_key(settled, changed, self.keys, "semi")
-            untouched = same_key(settled, changed, self.keys, "anti")
-            return untouched.unionByName(self._condense(contested.unionByName(updates)))
-        return self._resolve(version, version.segments)
+        contested = same_key(settled, changed, self.keys, "semi")
+        return untouched.unionByName(self._condense(contested.unionByName(updates)))
+
+    def _by_key(self, version: Version) -> DataFrame:
+        """All stored rows, partitioned by key. Segments that are so on disk stay in place."""
+        if not version.buckets:
+            return self._scan(version, version.segments).repartition(*self.keys)
+        count = version.buckets[max(version.buckets, key=version.segments.get)]
+        in_place = [name for name, buckets in version.buckets.items() if buckets == count]
+        schema = self._schema(version)
+        parts = [
+            read_buckets(self.spark, self.folder.qualified(name), schema, self.keys, count)
+            for name in in_place
+        ]
+        if others := [name for name in version.segments if name not in in_place]:
+            parts.append(self._scan(version, others).repartition(count, *self.keys))
+        return reduce(DataFrame.union, parts)
 
     def _resolve(
         self, version: Version, segments: Collection[str], among: DataFrame | None = None
@@ -148,11 +168,17 @@ class KeyedTable(SortedTable):
         if among is not None:
             # A segment has a key once, so only a part of a longer key can be hot.
             hot = HotKeys() if len(self.keys) == 1 else None
-            nearby, whole_key = _near(stored, among, first), F.struct(*self.keys)
+            nearby, whole_key = within_ranges(stored, among, first), F.struct(*self.keys)
             wanted = join_parent(nearby, among, first, "semi", spread_by=whole_key, hot=hot)
             stored = wanted.select(*stored.columns)
         return self._condense(stored.repartition(*self.keys)) if len(segments) > 1 else stored
 
+    def _sorted_draft(self, rows: DataFrame) -> Draft:
+        count = shuffle_partitions(self.spark)
+        write = partial(write_buckets, keys=self.keys, buckets=count)
+        draft = self._draft(self._condense(rows.repartition(count, *self.keys)), write)
+        return replace(draft, buckets=dict.fromkeys(draft.segments, count))
+
     def _scan(self, version: Version, segments: Collection[str]) -> DataFrame:
         return super()._scan(version, segments).where("deleted IS NOT NULL")
 
@@ -219,7 +245,7 @@ class DistinctTable(SortedTable):
     def read(self, version: Version | None = None, near: DataFrame | None = None) -> DataFrame:
         """The stored rows; with ``near``, at least those that share its values of the first key."""
         stored = super().read(version).drop("revision")
-        return stored if near is None else _near(stored, near, self.keys[0])
+        return stored if near is None else within_ranges(stored, near, self.keys[0])
 
     def added_between(self, since: Version, until: Version) -> DataFrame:
         """Exactly the rows that ``until`` holds and ``since`` does not."""
@@ -246,17 +272,3 @@ def _small_segments(version: Version) -> dict[str, int]:
     while len(by_size) > MAX_SEGMENTS // 2 and 2 * by_size[-1][1] > sum(n for _, n in by_size):
         by_size.pop()
     return dict(by_size)
-
-
-def _near(stored: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """Narrow a scan to ranges that cover the wanted integers, so Parquet can skip the rest."""
-    if is_small(stored) or not isinstance(stored.schema[column].dataType, IntegralType):
-        return stored
-    wanted, bounds = wanted.where(F.isnotnull(column)), [F.min(column), F.max(column)]
-    least, greatest = wanted.agg(*bounds).first()
-    ranges = []
-    if least is not None:
-        width = (greatest - least) // _PRUNING_RANGES + 1
-        ranges = wanted.groupBy(F.expr(f"{column} DIV {width}")).agg(*bounds).collect()
-    covered = [f"({column} >= {low} AND {column} <= {high})" for _, low, high in ranges]
-    return stored.where(" OR ".join([*covered, f"{column} IS NULL"]))

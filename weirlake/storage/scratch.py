@@ -2,7 +2,7 @@
 
 import re
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import partial
@@ -11,6 +11,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weirlake.storage.buckets import read_buckets, write_buckets
 from weirlake.storage.files import Folder
 
 _CLEANUP: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
@@ -46,13 +47,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     name = root.new_name("weirlake-step-")
     # Dictionaries take about a third of the time to write, which short-lived files don't repay.
     rows.write.option("parquet.enable.dictionary", False).parquet(root.child(name))
-    if cleanup := _CLEANUP.get():
-        cleanup.callback(root.remove_own, name)
-    else:
-        root.remove_own(name, at_exit=True)
-    written = spark.read.schema(rows.schema).parquet(root.child(name))
-    _REMOVALS[written] = partial(root.remove_own, name)
-    return written
+    return _as_scratch(spark.read.schema(rows.schema).parquet(root.child(name)), root, name)
+
+
+def materialize_buckets(rows: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+    """Like ``materialize``, for rows that many joins on ``keys`` will read without a shuffle."""
+    spark = rows.sparkSession
+    root = Folder(spark, shared_root(spark))
+    name = root.new_name("weirlake-step-")
+    write_buckets(rows.repartition(buckets, *keys), root.qualified(name), keys, buckets)
+    written = read_buckets(spark, root.qualified(name), rows.schema, keys, buckets)
+    return _as_scratch(written, root, name)
 
 
 def discard(*frames: DataFrame) -> None:
@@ -68,3 +73,12 @@ def short_lived_scratch() -> Iterator[None]:
     with ExitStack() as cleanup:
         cleanup.callback(_CLEANUP.reset, _CLEANUP.set(cleanup))
         yield
+
+
+def _as_scratch(written: DataFrame, root: Folder, name: str) -> DataFrame:
+    if cleanup := _CLEANUP.get():
+        cleanup.callback(root.remove_own, name)
+    else:
+        root.remove_own(name, at_exit=True)
+    _REMOVALS[written] = partial(root.remove_own, name)
+    return written

@@ -42,7 +42,8 @@ class Version:
 
     ``segments`` maps folder names to row counts. ``marks`` is the progress of the table's writers,
     such as a stream's last batch: it is committed with the rows, so the two can't disagree.
-    ``merge_rule`` tells a reader which row of a key counts; without one, all rows do.
+    ``merge_rule`` tells a reader which row of a key counts; without one, all rows do. ``buckets``
+    has the number of buckets of each segment that is laid out by the table's keys.
     """
 
     number: int = 0
@@ -53,11 +54,19 @@ class Version:
     marks: Marks = field(default_factory=dict)
     metrics: dict[str, int] = field(default_factory=dict)
     merge_rule: dict[str, list[str]] = field(default_factory=dict)
+    buckets: dict[str, int] = field(default_factory=dict)
 
     @property
     def stored_rows(self) -> int:
         return sum(self.segments.values())
 
+    def with_draft(self, draft: Draft, kept: Collection[str]) -> Version:
+        """This version with a draft in place of all its segments but the ``kept`` ones."""
+        segments = {name: rows for name, rows in self.segments.items() if name in kept}
+        buckets = {name: count for name, count in self.buckets.items() if name in kept}
+        layout = {"segments": segments | draft.segments, "buckets": buckets | draft.buckets}
+        return replace(self, metrics=draft.metrics, **layout)
+
 
 @dataclass(frozen=True)
 class Draft:
@@ -66,6 +75,7 @@ class Draft:
     name: str
     schema: StructType
     metrics: dict[str, int]
+    buckets: dict[str, int] = field(default_factory=dict)
 
     @property
     def segments(self) -> dict[str, int]:
@@ -111,21 +121,15 @@ class VersionedTable:
         version = version or self.latest()
         return self._scan(version, version.segments)
 
-    def usage(self) -> Usage:
-        """The files and bytes that the latest version reads."""
-        return sum(map(self.folder.usage, self.latest().segments), Usage())
+    def usage(self, segments: Collection[str] | None = None) -> Usage:
+        """The files and bytes of some segments, by default those that the latest version reads."""
+        segments = self.latest().segments if segments is None else segments
+        return sum(map(self.folder.usage, segments), Usage())
 
     def draft(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Draft:
         """Write rows that readers don't see yet, counting them in the same pass."""
-        name = self.folder.new_name("data/")
-        counted = Observation()
-        counters = [value.alias(key) for key, value in self._counters().items()]
-        observed = rows.observe(counted, *counters)
-        observed.write.parquet(self.folder.child(name), partitionBy=list(partition_by) or None)
-        draft = Draft(name, rows.schema.toNullable(), counted.get)
-        if not draft.segments:
-            self.folder.remove_own(name)
-        return draft
+        layout = list(partition_by) or None
+        return self._draft(rows, lambda frame, path: frame.write.parquet(path, partitionBy=layout))
 
     def read_draft(self, draft: Draft) -> DataFrame:
         return self._scan(Version(schema=draft.schema.jsonValue()), draft.segments)
@@ -135,9 +139,7 @@ class VersionedTable:
         draft = rows if isinstance(rows, Draft) else self.draft(rows)
         schema = draft.schema.jsonValue()
         return self._commit(
-            "replace",
-            lambda now: replace(now, schema=schema, segments=draft.segments, metrics=draft.metrics),
-            marks,
+            "replace", lambda now: replace(now.with_draft(draft, ()), schema=schema), marks
         )
 
     def append(self, rows: DataFrame | Draft, marks: Marks | None = None) -> Version:
@@ -147,8 +149,7 @@ class VersionedTable:
         def extended(now: Version) -> Version:
             schema = self._schema(now) or draft.schema
             _require_columns(draft.schema, within=schema)
-            segments = now.segments | draft.segments
-            return replace(now, schema=schema.jsonValue(), segments=segments, metrics=draft.metrics)
+            return replace(now.with_draft(draft, now.segments), schema=schema.jsonValue())
 
         return self._commit("append", extended, marks)
 
@@ -189,6 +190,16 @@ class VersionedTable:
             self._vacuum_from = dropped_by
         return freed
 
+    def _draft(self, rows: DataFrame, write: Callable[[DataFrame, str], None]) -> Draft:
+        name = self.folder.new_name("data/")
+        counted = Observation()
+        counters = [value.alias(key) for key, value in self._counters().items()]
+        write(rows.observe(counted, *counters), self.folder.qualified(name))
+        draft = Draft(name, rows.schema.toNullable(), counted.get)
+        if not draft.segments:
+            self.folder.remove_own(name)
+        return draft
+
     def _counters(self) -> dict[str, Column]:
         return {"rows": F.count("*")}
 

@@ -1,7 +1,7 @@
 """Starting streaming queries and waiting for them."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from weirlake.settings import session_setting
 from weirlake.storage.scratch import short_lived_scratch
 from weirlake.storage.versioned import Marks, Version
 
@@ -18,7 +19,6 @@ UNTIL_CAUGHT_UP = "until-caught-up"
 
 _POLL_SECONDS = 0.5
 _COUNTED = "counted"
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
@@ -78,19 +78,13 @@ def start_batches(
     return _writer(rows, checkpoint, trigger).foreachBatch(identified).start(outputMode=output_mode)
 
 
-@contextmanager
-def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+def state_partitions(spark: SparkSession, count: int) -> AbstractContextManager[None]:
     """Give stateful queries that first start in the block this many state stores.
 
     Spark would open one per shuffle partition and commit each with every batch, however little
     state there is.
     """
-    usual = spark.conf.get(_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, count)
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+    return session_setting(spark, "spark.sql.shuffle.partitions", count)
 
 
 def await_all(queries: Iterable[StreamingQuery]) -> None:
