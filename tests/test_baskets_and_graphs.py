@@ -9,8 +9,12 @@ import pytest
 
 from tests.support import frame, query, rows_of
 from weirlake import gold
-from weirlake.operators import basket_graph
-from weirlake.operators.basket_graph import BasketGraph, neighbour_counts, pagerank
+from weirlake.operators.basket_graph import (
+    BasketGraph,
+    NotConvergedError,
+    neighbour_counts,
+    pagerank,
+)
 from weirlake.operators.baskets import frequent_itemsets
 from weirlake.operators.graph import connected_components
 
@@ -65,6 +69,22 @@ def test_neighbour_counts(huge, large_baskets):
     assert dict(counted.collect()) == expected
 
 
+def test_many_overlapping_large_baskets_list_no_pairs(spark):
+    baskets = [*random_baskets([300] * 100, items=20_000), [0, 1], [1, 30_000]]
+    reached = defaultdict(set)
+    for basket in baskets:
+        for item in basket:
+            reached[item].update(basket)
+    graph = BasketGraph.of(members_of(spark, baskets))
+    assert graph.links.count() == 2
+    assert dict(neighbour_counts(graph).collect()) == {k: len(v) - 1 for k, v in reached.items()}
+
+
+def test_pagerank_that_does_not_converge_is_an_error(spark):
+    with pytest.raises(NotConvergedError):
+        pagerank(BasketGraph.of(members_of(spark, pairwise(range(30)))), max_steps=2)
+
+
 def test_pagerank_on_graphs_that_converge_slowly(spark):
     star = [[0, leaf] for leaf in range(1, 40)]
     chain = [list(link) for link in pairwise(range(100, 130))]
@@ -74,9 +94,7 @@ def test_pagerank_on_graphs_that_converge_slowly(spark):
 
 
 @pytest.mark.parametrize(("session", "tables"), [("spark", "shop"), ("huge", "odd_shop")])
-def test_copurchase_rank(request, session, tables, monkeypatch):
-    if session == "huge":
-        monkeypatch.setattr(basket_graph, "MAX_BROADCAST_KEYS", 0)
+def test_copurchase_rank(request, session, tables):
     session, tables = map(request.getfixturevalue, (session, tables))
     baskets = defaultdict(set)
     lines = "SELECT order_id, product_id FROM silver_order_items"

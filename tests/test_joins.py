@@ -4,7 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, plan_of, rows_of
-from weirlake.operators.joins import HotKeys, join_children, join_parent, merge_hot_copies, same_key
+from weirlake.operators.joins import (
+    HotKeys,
+    join_children,
+    join_many,
+    join_parent,
+    merge_hot_copies,
+    same_key,
+)
 
 # Key 1 is hot, 9 is hot but has no parent, null is hot too, and parent 3 has no children.
 CHILDREN = list(enumerate([1] * 300 + [9] * 20 + [None] * 20 + [2, 2, 8]))
@@ -32,6 +39,21 @@ def test_join_children_keeps_each_childless_parent_once(huge):
     assert_same_rows(joined, parents.join(few, "key", "left"))
 
 
+def test_join_many_splits_a_key_on_whichever_side_it_is_hot(huge):
+    left = frame(huge, enumerate([1] * 20 + [2] * 20 + [3, 4]), "a bigint, key bigint")
+    right = frame(huge, enumerate([1] * 20 + [3] * 20 + [2, 4]), "b bigint, key bigint")
+    joined = join_many(left, right, ["key"], "a", "b")
+    assert "_row" in plan_of(joined)
+    assert_same_rows(joined, left.join(right, "key"))
+
+
+def test_hot_keys_are_not_limited_below_the_number_of_partitions(huge):
+    session = huge.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 2000)
+    counts = session.range(3000).selectExpr("id", "1000000 AS rows")
+    assert len(HotKeys.of_counts(counts, "id", "rows").hashes) == 3000
+
+
 def test_no_task_gets_the_bulk_of_a_hot_key(huge):
     session = huge.newSession()
     session.conf.set("spark.sql.adaptive.enabled", False)

@@ -78,8 +78,9 @@ def test_whole_table_as_one_group(session):
     assert sorted(numbered.rows.collect()) == [(n, n) for n in range(300)]
 
 
-def test_hot_group_is_cut_into_small_slices(huge):
-    rows = huge.range(20_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
+@pytest.mark.parametrize("partitions", [2, 3, 4, 8])
+def test_hot_group_is_cut_into_small_slices(huge, partitions):
+    rows = huge.range(0, 20_000, 1, partitions).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
     slices = OrderedGroups.of(rows, ["key"], ["id"]).sliced.groupBy("key", "_slice").count()
     assert slices.selectExpr("max(count)").first()[0] < 20_000 / 16
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from weirlake.functions.text import label
 from weirlake.functions.times import HOUR_US, SECOND_US, floor_div
 from weirlake.operators.changes import union_all
-from weirlake.operators.joins import join_parent
+from weirlake.operators.joins import join_many
 from weirlake.operators.sizing import reusable
 from weirlake.sources.dataset import open_dataset
 from weirlake.storage.keyed import DistinctTable, ResultTable
@@ -86,8 +86,7 @@ def _matches(placements: DataFrame, facts: DataFrame) -> DataFrame:
     waiting = placements.withColumn("hour", F.explode(F.array(hour, hour + 1)))
     settlements = facts.where("payment_id IS NOT NULL").withColumnRenamed("at", "paid_at")
     settlements = settlements.withColumn("hour", floor_div("paid_at", PAY_WITHIN_US))
-    slot = ["order_id", "hour"]
-    nearby = join_parent(settlements, waiting, slot, "inner", spread_by="payment_id")
+    nearby = join_many(settlements, waiting, ["order_id", "hour"], "payment_id", "order_date")
     in_time = (F.col("paid_at") - F.col("order_date")).between(0, PAY_WITHIN_US)
     return reusable(nearby.where(in_time).select(*_MATCH))
 

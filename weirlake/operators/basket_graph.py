@@ -8,14 +8,18 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from weirlake.operators.baskets import LARGE_BASKET, split_large_baskets, with_later_items
-from weirlake.operators.joins import HotKeys, join_parent
-from weirlake.operators.sizing import MAX_BROADCAST_KEYS
-from weirlake.storage.scratch import materialize
+from weirlake.operators.joins import HotKeys, Salt, join_many, join_parent
+from weirlake.operators.ordered import OrderedGroups, count_before
+from weirlake.operators.sizing import is_broadcast_by_spark, shuffle_partitions
+from weirlake.storage.scratch import materialize, materialize_buckets
 
-_MASK_BITS = 63
 _STEPS_PER_WRITE = 2
 
 
+class NotConvergedError(RuntimeError):
+    """The scores did not reach their tolerance in the steps allowed."""
+
+
 @dataclass(frozen=True)
 class BasketGraph:
     """Weighted ``links`` from the ordinary baskets, and the members of the ``large`` ones, if any.
@@ -36,35 +40,25 @@ class BasketGraph:
 def neighbour_counts(graph: BasketGraph) -> DataFrame:
     """For each linked ``item``, the number of its distinct ``neighbours``.
 
-    Each of the biggest large baskets gets a bit, and each item the mask of those that hold it.
-    Items with equal masks have the same neighbours there, so these are counted per mask. Large
-    baskets for which no bit is left are listed after all, spread over many tasks.
+    No pair is listed for a large basket. An item's neighbours there are counted in the union of
+    its baskets' member bitmaps, and only the links that lead elsewhere are added one by one.
     """
     if graph.large is None:
         return _count_ends(graph.links)
-    by_size = graph.large.select("basket", "size").distinct().orderBy(F.desc("size"), "basket")
-    biggest = [row.basket for row in by_size.take(_MASK_BITS)]
-    place = F.array_position(F.lit(biggest).cast("array<bigint>"), F.col("basket")).cast("int")
-    mask = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), place - 1))
-    masks = materialize(graph.large.where(place > 0).groupBy("item").agg(mask.alias("mask")))
-
-    ends = ["item", "later_item"]
-    links = graph.links.select(*ends)
-    if len(biggest) == _MASK_BITS:
-        unmasked = _links(graph.large.where(place == 0)).select(*ends)
-        links = materialize(links.unionByName(unmasked).distinct())
-    marked = links
-    for end in ends:
-        end_masks = masks.toDF(end, f"{end}_mask")
-        marked = join_parent(marked, end_masks, end, spread_by=F.struct(*ends), hot=links)
-    elsewhere = _count_ends(marked.where("coalesce(item_mask & later_item_mask, 0) = 0"))
-
-    in_biggest = join_parent(masks, _mask_reach(masks), "mask", spread_by="item").drop("mask")
-    counts = elsewhere.unionByName(in_biggest)
+    # Items in the same large baskets have equal sums, and share one union.
+    sums = [F.sum(F.xxhash64("basket", F.lit(seed)).cast("decimal(38,0)")) for seed in range(2)]
+    members = materialize(
+        graph.large.groupBy("item").agg(F.array(*sums).alias("class"), F.count("*").alias("held"))
+    )
+    together = join_parent(members, _class_reach(graph.large, members), "class", spread_by="item")
+    elsewhere = graph.links.join(_links_within(graph, members), ["item", "later_item"], "anti")
+    counts = _count_ends(elsewhere).union(together.select("item", "neighbours"))
     return counts.groupBy("item").agg(F.sum("neighbours").alias("neighbours"))
 
 
-def pagerank(graph: BasketGraph, damping: float = 0.85, tolerance: float = 0.0009) -> DataFrame:
+def pagerank(
+    graph: BasketGraph, damping: float = 0.85, tolerance: float = 0.0009, max_steps: int = 200
+) -> DataFrame:
     """The weighted PageRank ``score`` of each linked ``item``, within a relative ``tolerance``.
 
     Call an item's share of all link weight its *pull*. If no score is off its own equation by more
@@ -84,7 +78,7 @@ def pagerank(graph: BasketGraph, damping: float = 0.85, tolerance: float = 0.000
     momentum, best_momentum = 1.0, 2 / (1 + (1 - damping**2) ** 0.5)
     guess = (1 - damping) * even_share + damping * pull
     scores = flows.items.select("item", "degree", guess.alias("score"), guess.alias("last"))
-    while True:
+    for _ in range(0, max_steps, _STEPS_PER_WRITE):
         advanced = (momentum * implied + (1 - momentum) * F.col("last")).alias("score")
         outcome = ["item", "degree", advanced, F.col("score").alias("last"), misfit.alias("misfit")]
         for _ in range(_STEPS_PER_WRITE):
@@ -94,6 +88,7 @@ def pagerank(graph: BasketGraph, damping: float = 0.85, tolerance: float = 0.000
         if progress.get["error"] <= tolerance:
             return scores.select("item", F.col("last").alias("score"))
         momentum = best_momentum
+    raise NotConvergedError(f"PageRank is not within {tolerance} after {max_steps} steps")
 
 
 class _Flows:
@@ -102,6 +97,8 @@ class _Flows:
     Members pay into a large basket once and collect its total, at a cost linear in its size. Each
     item also has a route to itself. That takes back what it would collect from its own payments,
     and carries its row through the step, which keeps the plan of several steps a simple chain.
+    Unless the scores are few enough for Spark to broadcast, the routes are bucketed once, so that
+    no step shuffles them.
     """
 
     def __init__(self, graph: BasketGraph):
@@ -118,8 +115,12 @@ class _Flows:
 
         own = self.items.selectExpr("item", "item AS target", "false AS pooled", "-pools AS weight")
         self._routes = routes.drop("degree").unionByName(own)
-        self._is_few = self.item_count <= MAX_BROADCAST_KEYS
-        self._hot_items = HotKeys() if self._is_few else HotKeys.of(routes, "item")
+        self._salt = None
+        if not is_broadcast_by_spark(self.items):
+            buckets = shuffle_partitions(routes.sparkSession)
+            self._salt = Salt(["item"], HotKeys.of(routes, "item"), 4 * buckets)
+            salted = self._routes.withColumn("salt", self._salt.one("target"))
+            self._routes = materialize_buckets(salted, ["item", "salt"], buckets)
         self._collectors = self._hot_targets = None
         if graph.large is not None:
             members = graph.large.selectExpr("item", "basket AS target", "true AS pooled")
@@ -129,10 +130,10 @@ class _Flows:
     def with_inflow(self, scores: DataFrame) -> DataFrame:
         """Add to each item's ``degree``, ``score`` and ``last`` what it gets from the others."""
         target, carried = ["target", "pooled"], ["degree", "score", "last"]
-        scores = F.broadcast(scores) if self._is_few else scores
-        paid = join_parent(
-            self._routes, scores, "item", "inner", spread_by="target", hot=self._hot_items
-        )
+        if self._salt is None:
+            paid = self._routes.join(F.broadcast(scores), "item")
+        else:
+            paid = self._routes.join(scores.withColumn("salt", self._salt.each()), ["item", "salt"])
         received = paid.groupBy(*target).agg(
             F.expr("sum(weight * score / degree) AS inflow"),
             *[F.expr(f"max(if(item = target AND NOT pooled, {c}, NULL)) AS {c}") for c in carried],
@@ -157,15 +158,39 @@ def _count_ends(links: DataFrame) -> DataFrame:
     return ends.groupBy("item").agg(F.count("*").alias("neighbours"))
 
 
-def _mask_reach(masks: DataFrame) -> DataFrame:
-    """Per ``mask``, how many other items share one of its bits."""
-    classes = materialize(masks.groupBy("mask").count())
-    bits = classes.selectExpr(
-        "struct(mask, count) AS item",
-        f"explode(filter(sequence(0, {_MASK_BITS - 1}), b -> getbit(mask, b) = 1)) AS basket",
+def _class_reach(large: DataFrame, members: DataFrame) -> DataFrame:
+    """Per ``class``, how many other items are in one of its large baskets."""
+    places = OrderedGroups.of(members.select("item"), [], ["item"]).scan(place=count_before()).rows
+    bitmaps = materialize(
+        join_parent(large, places, "item", "inner", spread_by="basket")
+        .groupBy("basket", F.expr("bitmap_bucket_number(place + 1) AS chunk"))
+        .agg(F.expr("bitmap_construct_agg(bitmap_bit_position(place + 1)) AS bitmap"))
+    )
+    examples = members.groupBy("class").agg(F.min("item").alias("item"))
+    baskets = materialize(join_parent(large, examples, "item", "inner", spread_by="basket"))
+    return (
+        join_many(baskets, bitmaps, ["basket"], "item", "chunk")
+        .groupBy("class", "chunk")
+        .agg(F.bitmap_count(F.bitmap_or_agg("bitmap")).alias("items"))
+        .groupBy("class")
+        .agg((F.sum("items") - 1).alias("neighbours"))
     )
-    overlaps = _links(bits.withColumn("size", F.lit(classes.count()))).selectExpr(
-        "stack(2, item.mask, later_item.count, later_item.mask, item.count) AS (mask, count)"
+
+
+def _links_within(graph: BasketGraph, members: DataFrame) -> DataFrame:
+    """The listed links whose ends share a large basket, probed from the end that is in fewer."""
+    ends, links = ["item", "later_item"], graph.links
+    link = F.struct(*ends)
+    for end in ends:
+        held = members.selectExpr(f"item AS {end}", f"held AS {end}_held")
+        links = join_parent(links, held, end, "inner", spread_by=link, hot=graph.links)
+    is_rarer = "item_held <= later_item_held"
+    oriented = links.select(
+        link.alias("link"),
+        F.expr(f"if({is_rarer}, item, later_item) AS item"),
+        F.expr(f"if({is_rarer}, later_item, item) AS other"),
     )
-    reach = classes.unionByName(overlaps).groupBy("mask")
-    return reach.agg((F.sum("count") - 1).alias("neighbours"))
+    probes = join_many(materialize(oriented), graph.large, ["item"], "other", "basket")
+    probes = materialize(probes.selectExpr("link", "basket", "other AS item"))
+    found = join_parent(probes, graph.large, ["basket", "item"], "semi", spread_by="link")
+    return found.select("link.*").distinct()

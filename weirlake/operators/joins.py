@@ -9,6 +9,7 @@ and the salt is a function of the row, so a task that is run again sends it to t
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -24,8 +25,9 @@ from weirlake.operators.sizing import (
 
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 
-# A key beyond this many hotter ones has under a thousandth of the rows, and is joined unsalted.
-_MAX_HOT_KEYS = 1024
+# A key beyond this many hotter ones per shuffle partition has under half of one task's fair share.
+_HOT_KEYS_PER_PARTITION = 2
+_LEAST_HOT_KEY_LIMIT = 1024
 
 
 @dataclass(frozen=True)
@@ -53,13 +55,36 @@ class HotKeys:
     @classmethod
     def _hottest(cls, counts: DataFrame, at_least: float) -> HotKeys:
         hot = counts.where(F.col("count") >= at_least).orderBy(F.desc("count"))
-        return cls(tuple(row.hash for row in hot.take(_MAX_HOT_KEYS)))
+        limit = _HOT_KEYS_PER_PARTITION * shuffle_partitions(counts.sparkSession)
+        return cls(tuple(row.hash for row in hot.take(max(limit, _LEAST_HOT_KEY_LIMIT))))
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
     def contain(self, key: Sequence[str]) -> Column:
-        return F.xxhash64(*key).isin(*self.hashes)
+        if not self:
+            return F.lit(False)
+        return F.expr(f"xxhash64({', '.join(key)}) IN ({', '.join(map(str, self.hashes))})")
+
+
+@dataclass(frozen=True)
+class Salt:
+    """A further join column that splits each hot key into ``ways`` parts."""
+
+    key: Sequence[str]
+    hot: HotKeys
+    ways: int
+
+    def one(self, spread_by: Column | str) -> Column:
+        """The part of a row on the side that is dealt out."""
+        return F.pmod(F.xxhash64(spread_by), self._parts()).cast("int")
+
+    def each(self) -> Column:
+        """Every part, for a row on the side that is copied."""
+        return F.explode(F.sequence(F.lit(0), self._parts() - 1))
+
+    def _parts(self) -> Column:
+        return F.when(self.hot.contain(self.key), self.ways).otherwise(1)
 
 
 def join_parent(
@@ -101,6 +126,24 @@ def join_children(parents: DataFrame, children: DataFrame, on: str, *, spread_by
     return joined.where(F.col("_matched") | ~hot.contain([on])).drop("_salt", "_matched")
 
 
+def join_many(
+    left: DataFrame, right: DataFrame, key: Sequence[str], left_id: str, right_id: str
+) -> DataFrame:
+    """An inner join in which a key may be hot on either side, or on both.
+
+    Such a key becomes a grid of tiles: each side is dealt by its id along one axis, if the key is
+    hot on that side, and copied along the other.
+    """
+    ways = math.isqrt(4 * shuffle_partitions(left.sparkSession))
+    hot_left, hot_right = HotKeys.of(left, *key), HotKeys.of(right, *key)
+    if not hot_left and not hot_right:
+        return left.join(right, list(key))
+    rows, columns = (Salt(key, hot, ways) for hot in (hot_left, hot_right))
+    left = left.withColumn("_row", rows.one(left_id)).withColumn("_column", columns.each())
+    right = right.withColumn("_row", rows.each()).withColumn("_column", columns.one(right_id))
+    return left.join(right, [*key, "_row", "_column"]).drop("_row", "_column")
+
+
 def same_key(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """A ``semi`` or ``anti`` join in which null equals null."""
     other = right.select(*[F.col(name).alias(f"_other_{name}") for name in key])
@@ -131,8 +174,6 @@ def merge_hot_copies(rows: DataFrame, *identity: str) -> DataFrame:
 def _salted(
     children: DataFrame, parents: DataFrame, key: list[str], spread_by: Column | str, hot: HotKeys
 ) -> tuple[DataFrame, DataFrame]:
-    ways = F.when(hot.contain(key), 4 * shuffle_partitions(children.sparkSession)).otherwise(1)
-    return (
-        children.withColumn("_salt", F.pmod(F.xxhash64(spread_by), ways).cast("int")),
-        parents.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1))),
-    )
+    salt = Salt(key, hot, 4 * shuffle_partitions(children.sparkSession))
+    salted = children.withColumn("_salt", salt.one(spread_by))
+    return salted, parents.withColumn("_salt", salt.each())
