@@ -1,10 +1,12 @@
 """Reading events out of message values. All messages, broken ones too, are made up."""
 
 import json
+import re
 
 import pytest
 
 from tests.support import message_frame, plan_of, rows_of
+from weirlake.bronze.dead_letters import with_rejection_reason
 from weirlake.bronze.ingest import parse_changes
 from weirlake.bronze.peek import peek
 from weirlake.operators.envelope import Form
@@ -64,6 +66,20 @@ def test_broken_value_gives_no_event_and_keeps_its_text(spark):
     assert outcome == [(None, None, text) for text in broken]
 
 
+def test_landing_and_dead_letters_agree_on_what_is_valid(spark):
+    values = [
+        '{"op":"c","after":{"customer_id":1},"ts_ms":5}],"x":[1',
+        '{"op":"c","after":{"customer_id":2},"ts_ms":5},{}]}',
+        '{"op":"c","after":{"customer_id":3,"created_at":"x"},"ts_ms":5,"source":{"a":1,"a":2}}',
+        '{"op":"c","after":{"customer_id":4,"created_at":"x"},"source":{"a":1e999,"b":[{}]}}',
+    ]
+    ids = parsed(spark, values, "after.customer_id", spec=CUSTOMERS)
+    assert ids == [(None,), (None,), (3,), (4,)]
+    judged = with_rejection_reason(message_frame(spark, CUSTOMERS.topic, values))
+    reasons = [reason for _, reason in rows_of(judged.select("kafka_offset", "reason"))]
+    assert reasons == ["not_json_object"] * 2 + [None] * 2
+
+
 def test_peek_returns_text_without_a_schema(spark):
     values = [{"payload": {"after": {"id": each}}} for each in (12, " x ", None)] + [None]
     fields = peek(message_frame(spark, "any", values), {"id": "after.id"})
@@ -73,4 +89,6 @@ def test_peek_returns_text_without_a_schema(spark):
 def test_value_is_parsed_once_even_under_filters(spark, tmp_path):
     message_frame(spark, INVENTORY.topic, [EVENT]).write.parquet(str(tmp_path / "messages"))
     events = parse_changes(spark.read.parquet(str(tmp_path / "messages")), INVENTORY)
-    assert plan_of(events.where("operation = 'c' AND after.quantity > 0")).count("from_json(") == 1
+    plan = plan_of(events.where("operation = 'c' AND after.quantity > 0"))
+    second_looks = len(re.findall(r"_json#\d+\.flawed, Some", plan))
+    assert plan.count("from_json(") - second_looks == 1

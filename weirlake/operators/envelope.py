@@ -16,8 +16,8 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "flawed",
 }
 
-# No message can know this name, so none can pass as complete by imitating the frame's end.
-_FRAME_END = f"end_{token_hex(6)}"
+# No message can know this name, so none can imitate the frame that it is parsed in.
+_FRAME = f"frame_{token_hex(6)}"
 
 
 class Form(Enum):
@@ -32,26 +32,20 @@ def with_json_object(rows: DataFrame, name: str, text: Column, schema: StructTyp
     """Add ``text`` parsed as a struct, which is null unless the text is one valid JSON object.
 
     A member of the wrong type is null while its siblings survive. ``from_json`` alone can't tell
-    that from broken text, and ignores whatever follows the object. So the text is parsed inside
-    a frame whose last member is only reached after a complete value, and the few texts that the
-    parser complained about get a second, purely syntactic check.
+    that from broken text, and ignores whatever follows the object. So the text is parsed as the
+    first of two elements of an array, of which the second is only found after one complete value.
+    Where the parser complains, a second look with a schema that asks for no member decides, so
+    validity never depends on ``schema``.
     """
-    frame = (
-        StructType()
-        .add("values", ArrayType(schema))
-        .add(_FRAME_END, BooleanType())
-        .add("flawed", StringType())
-    )
-    framed = F.concat(F.lit('{"values":['), text, F.lit(f'],"{_FRAME_END}":true}}'))
-    valid = F.expr(
-        f"_json.{_FRAME_END} AND size(_json.values) = 1"
-        " AND (_json.flawed IS NULL OR try_parse_json(_json.flawed) IS NOT NULL)"
-    )
+    framed = F.concat(F.lit(f'{{"{_FRAME}":['), text, F.lit(f',{{"{_FRAME}":true}}]}}'))
+    parsed, complaint = F.col("_json"), F.col("_json.flawed")
+    first, second = (F.get(parsed[_FRAME], place) for place in (0, 1))
+    is_well_formed = F.isnull(complaint) | F.isnull(_parse_frame(complaint, StructType()).flawed)
+    valid = second[_FRAME] & is_well_formed
     # Filters can't be pushed through a generator, so no later filter repeats the parsing.
-    parsed_once = F.explode(F.array(F.from_json(framed, frame, _STRICT_JSON)))
     return (
-        rows.withColumn("_json", parsed_once)
-        .withColumn(name, F.when(valid, F.get("_json.values", 0)))
+        rows.withColumn("_json", F.explode(F.array(_parse_frame(framed, schema))))
+        .withColumn(name, F.when(valid, first.dropFields(_FRAME)))
         .drop("_json")
     )
 
@@ -84,3 +78,9 @@ def with_table_name(messages: DataFrame, specs: Sequence[TableSpec] = ALL_TABLES
     names = F.create_map(*[F.lit(text) for spec in specs for text in (spec.topic, spec.name)])
     on_topics = messages.where(F.col("topic").isin([spec.topic for spec in specs]))
     return on_topics.withColumn("table_name", names[F.col("topic")])
+
+
+def _parse_frame(framed: Column, schema: StructType) -> Column:
+    element = StructType(list(schema)).add(_FRAME, BooleanType())
+    frame = StructType().add(_FRAME, ArrayType(element)).add("flawed", StringType())
+    return F.from_json(framed, frame, _STRICT_JSON)
