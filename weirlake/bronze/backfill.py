@@ -2,18 +2,18 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirlake.bronze.ingest import parse_changes
 from weirlake.functions.times import date_of_micros, date_of_time, epoch_micros
 from weirlake.operators.changes import POSITION
-from weirlake.sources.broker import Broker
+from weirlake.sources.broker import Broker, OffsetRanges, in_ranges
 from weirlake.sources.dataset import open_dataset
 from weirlake.sources.parquet import is_stream_sink
 from weirlake.storage.files import Folder
 from weirlake.storage.scratch import job_folder
-from weirlake.tables import ORDERS, TableSpec, table_of_topic
+from weirlake.tables import ORDERS, TableSpec
 
 
 def backfill(
@@ -29,35 +29,60 @@ def backfill(
     in_range = F.col("kafka_timestamp").between(F.timestamp_micros(first), F.timestamp_micros(last))
     on_dates = F.col("broker_date").between(date_of_micros(first), date_of_micros(last))
     messages = broker.read([spec.topic], since_ms=epoch_micros(start) // 1000).where(in_range)
+    return _land_missing(messages, spec, path, on_dates & in_range)
 
-    spark = messages.sparkSession
-    folder = Folder(spark, path)
-    if is_stream_sink(folder):
-        raise ValueError(f"{path} belongs to a stream, whose readers would not see a backfill")
-    folder.create()
-    schema = spec.bronze_schema.add("raw_value", "string").add("broker_date", "date")
 
-    def landed() -> DataFrame:
-        return spark.read.schema(schema).parquet(path).where(on_dates & in_range)
+def backfill_offsets(
+    broker: Broker,
+    spec: TableSpec,
+    path: str,
+    ranges: OffsetRanges,
+    elsewhere: DataFrame | None = None,
+) -> DataFrame:
+    """Like ``backfill``, for ranges of offsets. Offsets that the broker has lost are passed over.
 
-    missing = parse_changes(messages.join(landed(), list(POSITION), "anti"), spec)
-    dated = missing.withColumn("broker_date", date_of_time("kafka_timestamp"))
-    dated.write.parquet(path, mode="append", partitionBy="broker_date")
-    return landed()
+    Events that bronze holds ``elsewhere`` are not landed again, but returned from there.
+    """
+    messages = broker.read_offsets(spec.topic, ranges)
+    if elsewhere is None:
+        return _land_missing(messages, spec, path, in_ranges(ranges))
+    known = elsewhere.where(in_ranges(ranges))
+    lacking = messages.join(known, list(POSITION), "anti")
+    landed = _land_missing(lacking, spec, path, in_ranges(ranges))
+    return known.unionByName(landed.join(known, list(POSITION), "anti").select(*known.columns))
 
 
 def backfill_orders_range(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    topic: str = ORDERS.topic,
+    topic: str | None = None,
     start: str = "2024-11-26",
     end: str = "2024-11-30",
 ) -> DataFrame:
     """Land a time range of a topic in bronze again; running it twice adds nothing."""
-    spec = table_of_topic(topic)
+    broker = open_dataset(spark, data_dir).broker
+    spec = broker.topics.table_of(topic) if topic else broker.topics.bind(ORDERS)
     path = job_folder(spark, output_dir, f"backfill/{spec.name}")
-    landed = backfill(open_dataset(spark, data_dir).broker, spec, path, start, end)
+    landed = backfill(broker, spec, path, start, end)
     return landed.select(
         *POSITION, "broker_date", "operation", "event_timestamp", "before", "after"
     )
+
+
+def _land_missing(messages: DataFrame, spec: TableSpec, path: str, wanted: Column) -> DataFrame:
+    """Append the messages that the ``wanted`` part of the folder lacks, and return that part."""
+    spark = messages.sparkSession
+    folder = Folder(spark, path)
+    if is_stream_sink(folder):
+        raise ValueError(f"{path} belongs to a stream, whose readers would not see a backfill")
+    folder.create()
+    schema = spec.bronze_schema.add("raw_value", "string").add("broker_date", "date")
+
+    def landed() -> DataFrame:
+        return spark.read.schema(schema).parquet(path).where(wanted)
+
+    missing = parse_changes(messages.join(landed(), list(POSITION), "anti"), spec)
+    dated = missing.withColumn("broker_date", date_of_time("kafka_timestamp"))
+    dated.write.parquet(path, mode="append", partitionBy="broker_date")
+    return landed()

@@ -53,7 +53,7 @@ def start_routing(
     Both are partitions of one sink and commit together, so a restart can't lose a message
     between them or put it in both.
     """
-    checked = with_rejection_reason(broker.stream([spec.topic for spec in ALL_TABLES]))
+    checked = with_rejection_reason(broker.stream(broker.topics.changes), broker.topics.tables)
     route = F.when(F.isnull("reason"), ACCEPTED).otherwise(DEAD_LETTER)
     return start_append(checked.withColumn("route", route), folder, checkpoint, trigger, ["route"])
 

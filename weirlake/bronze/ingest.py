@@ -62,7 +62,8 @@ class BronzeLog:
         form: Form = Form.EITHER,
     ) -> StreamingQuery:
         """Append the table's topic to the folder, resuming where ``checkpoint`` left off."""
-        events = parse_changes(broker.stream([self.spec.topic]), self.spec, form)
+        spec = broker.topics.bind(self.spec)
+        events = parse_changes(broker.stream([spec.topic]), spec, form)
         dated = counted(events).withColumn("landing_date", date_of_time("processed_at"))
         return start_append(dated, self.path, checkpoint, trigger, ["landing_date"])
 
@@ -114,7 +115,8 @@ def bronze_ingest_customers_flat(
 ) -> DataFrame:
     """Land the bare events of a connector that sends no envelope, without broker metadata."""
     folder = job_folder(spark, output_dir, "bronze_flat")
-    messages = open_dataset(spark, data_dir).broker.stream([CUSTOMERS.topic])
+    broker = open_dataset(spark, data_dir).broker
+    messages = broker.stream([broker.topics.bind(CUSTOMERS).topic])
     events = with_event(messages, CUSTOMERS.event_schema, Form.FLAT).select("event.*")
     path = f"{folder}/customers"
     await_all([start_append(events, path, f"{folder}/checkpoint", trigger)])

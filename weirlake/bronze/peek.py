@@ -11,6 +11,7 @@ from weirlake.operators.changes import POSITION
 from weirlake.operators.envelope import Form, with_event
 from weirlake.reporting import report_table
 from weirlake.sources.dataset import open_dataset
+from weirlake.storage.scratch import materialize
 from weirlake.tables import CUSTOMERS
 
 
@@ -22,10 +23,12 @@ def peek(messages: DataFrame, paths: Mapping[str, str], form: Form = Form.EITHER
 
 def topic_peek_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the customers topic once and show each enveloped message's operation, id and city."""
-    messages = open_dataset(spark, data_dir).broker.read([CUSTOMERS.topic])
+    broker = open_dataset(spark, data_dir).broker
+    topic = broker.topics.bind(CUSTOMERS).topic
     paths = {"operation": "op", "customer_id": "after.customer_id", "city": "after.city"}
-    fields = peek(messages, paths, Form.ENVELOPED)
-    report_table(CUSTOMERS.topic, fields, messages.count(), sample_rows=10)
+    # Every read of a live topic ends at another offset, so count, sample and rows share one.
+    fields = materialize(peek(broker.read([topic]), paths, Form.ENVELOPED))
+    report_table(topic, fields, fields.count(), sample_rows=10)
     return fields
 
 

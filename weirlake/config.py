@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from weirlake.sources.broker import Broker, KafkaBroker, MessageArchive
 from weirlake.streaming.runner import EVERY_TEN_SECONDS
-from weirlake.tables import TOPIC_PREFIX, TableSpec
+from weirlake.tables import HEARTBEAT_TOPIC, TOPIC_PREFIX, TableSpec, Topics
 
 
 @dataclass(frozen=True)
@@ -21,7 +21,8 @@ class LakeConfig:
 
     Messages come from ``kafka_servers`` or from a ``message_archive``. ``starting_silver`` and
     ``earlier_bronze`` are dataset folders with tables that predate the pipeline. ``spark`` holds
-    session settings, such as an object store's endpoint and keys.
+    session settings, such as an object store's endpoint and keys. With ``max_failure_percent``,
+    gold is refreshed only if no quality check fails for a greater share of rows.
     """
 
     bronze_dir: str
@@ -31,9 +32,11 @@ class LakeConfig:
     kafka_servers: str | None = None
     message_archive: str | None = None
     topic_prefix: str = TOPIC_PREFIX
+    heartbeat_topic: str = HEARTBEAT_TOPIC
     starting_silver: str | None = None
     earlier_bronze: str | None = None
     trigger_interval: str = EVERY_TEN_SECONDS
+    max_failure_percent: int | None = None
     kafka_options: Mapping[str, str] = field(default_factory=dict, repr=False)
     spark: Mapping[str, str] = field(default_factory=dict, repr=False)
 
@@ -60,13 +63,18 @@ class LakeConfig:
     def bronze_path(self, spec: TableSpec) -> str:
         return f"{self.bronze_dir}/{spec.name}"
 
+    def replayed_path(self, spec: TableSpec) -> str:
+        """The part of a table's bronze that replays landed, since a stream's folder is its own."""
+        return f"{self.bronze_dir}/replayed/{spec.name}"
+
     def silver_path(self, spec: TableSpec) -> str:
         return f"{self.silver_dir}/{spec.name}"
 
     def broker(self, spark: SparkSession) -> Broker:
+        topics = Topics(self.topic_prefix, self.heartbeat_topic)
         if self.message_archive:
-            return MessageArchive(spark, self.message_archive)
-        return KafkaBroker(spark, self.kafka_servers, self.kafka_options)
+            return MessageArchive(spark, self.message_archive, topics)
+        return KafkaBroker(spark, self.kafka_servers, self.kafka_options, topics)
 
 
 def _expand(value: object) -> object:

@@ -26,13 +26,17 @@ def epoch_micros(moment: datetime | str) -> int:
     return micros_of(moment - _EPOCH)
 
 
+def time_literal(moment: datetime | str) -> Column:
+    return F.timestamp_micros(F.lit(epoch_micros(moment)))
+
+
 def micros_of(duration: timedelta) -> int:
     return duration // timedelta(microseconds=1)
 
 
 def floor_to(number: Column | str, step: int) -> Column:
-    """The greatest multiple of ``step`` that is not above ``number``."""
-    return as_column(number) - F.pmod(number, F.lit(step))
+    """The greatest multiple of ``step`` that is not above ``number``; null if it overflows."""
+    return F.try_subtract(number, F.pmod(number, F.lit(step)))
 
 
 def floor_div(number: Column | str, step: int) -> Column:

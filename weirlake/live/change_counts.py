@@ -1,10 +1,12 @@
 """Live hourly change counts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from weirlake.functions.times import HOUR_MS, MINUTE_US, floor_to, time_of_millis
+from weirlake.functions.times import HOUR_MS, MINUTE_US, floor_div, floor_to, time_of_millis
 from weirlake.operators.changes import OPERATIONS
 from weirlake.operators.envelope import with_event, with_table_name
 from weirlake.sources.dataset import open_dataset
@@ -17,6 +19,7 @@ from weirlake.streaming.runner import (
     start_batches,
     state_partitions,
 )
+from weirlake.tables import ALL_TABLES, TableSpec
 
 LATE_AFTER_US = 10 * MINUTE_US
 
@@ -28,18 +31,21 @@ _COLUMNS = (
 )
 
 
-def change_counts(messages: DataFrame) -> DataFrame:
-    """Messages per table, operation and hour of event time, and how many of them came late."""
-    events = with_event(with_table_name(messages), "op string, ts_ms bigint")
-    delay = F.unix_micros("kafka_timestamp") - 1000 * F.col("event.ts_ms")
+def change_counts(messages: DataFrame, specs: Sequence[TableSpec] = ALL_TABLES) -> DataFrame:
+    """Messages per table, operation and hour of event time, and how many of them came late.
+
+    Event times that no timestamp can hold, such as nanoseconds, count under a null hour.
+    """
+    events = with_event(with_table_name(messages, specs), "op string, ts_ms bigint")
+    last_late_ms = floor_div(F.unix_micros("kafka_timestamp") - LATE_AFTER_US - 1, 1000)
     return (
         events.withColumn("operation", F.col("event.op"))
         .withColumn("window_start", time_of_millis(floor_to("event.ts_ms", HOUR_MS)))
-        .where(F.col("operation").isin(*OPERATIONS) & F.isnotnull("window_start"))
+        .where(F.col("operation").isin(*OPERATIONS) & F.isnotnull("event.ts_ms"))
         .groupBy(*_KEY)
         .agg(
             F.count("*").alias("messages"),
-            F.count_if(delay > LATE_AFTER_US).alias("late_messages"),
+            F.count_if(F.col("event.ts_ms") <= last_late_ms).alias("late_messages"),
         )
     )
 
@@ -51,7 +57,8 @@ class ChangeCounts:
     and hour, whatever the volume.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, specs: Sequence[TableSpec] = ALL_TABLES):
+        self.specs = specs
         self.checkpoint = f"{folder}/checkpoint"
         self.result = ResultTable(spark, f"{folder}/counts", _COLUMNS, _KEY)
 
@@ -59,7 +66,7 @@ class ChangeCounts:
         """Start counting a stream of raw messages."""
         with state_partitions(messages.sparkSession, _STATE_STORES):
             return start_batches(
-                change_counts(messages),
+                change_counts(messages, self.specs),
                 lambda updated, _: self.result.upsert(updated),
                 self.checkpoint,
                 trigger,
@@ -74,6 +81,8 @@ def stream_change_counts(
     trigger: str = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
     """Keep live hourly counts of changes per table and operation, by event time."""
-    counts = ChangeCounts(spark, job_folder(spark, output_dir, "live/change_counts"))
-    await_all([counts.start(open_dataset(spark, data_dir).broker.stream(), trigger)])
+    broker = open_dataset(spark, data_dir).broker
+    folder = job_folder(spark, output_dir, "live/change_counts")
+    counts = ChangeCounts(spark, folder, broker.topics.tables)
+    await_all([counts.start(broker.stream(broker.topics.changes), trigger)])
     return counts.result.read()

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from weirlake.bronze.ingest import parse_changes
 from weirlake.operators.changes import EVENT_ORDER, EVENT_ORDER_COLUMNS, is_delete, usable_events
-from weirlake.operators.joins import join_parent
 from weirlake.sources.dataset import open_dataset
 from weirlake.storage.keyed import KeyedTable, ResultTable
 from weirlake.storage.scratch import job_folder, materialize
@@ -17,6 +16,7 @@ from weirlake.tables import INVENTORY
 _STATE = (
     f"inventory_id bigint, product_id bigint, quantity int, {EVENT_ORDER_COLUMNS}, deleted boolean"
 )
+_BY_PRODUCT = "product_id bigint, inventory_id bigint, quantity int, event_timestamp bigint"
 _RESULT = "product_id bigint, on_hand bigint, inventory_rows bigint, last_event_ms bigint"
 
 
@@ -24,7 +24,8 @@ class LowStockWatchlist(LiveView):
     """The products with fewer than ``threshold`` units on hand, fed by raw inventory messages.
 
     A batch shrinks to one row per inventory record before it is shuffled, however hot a record
-    is. Only the products that those records belong to, or have just left, are summed again.
+    is. Only the products that those records belong to, or have just left, are summed again,
+    from a second copy of the state that is keyed by product.
     """
 
     def __init__(self, spark: SparkSession, folder: str, threshold: int = 10):
@@ -32,6 +33,9 @@ class LowStockWatchlist(LiveView):
         result = ResultTable(spark, f"{folder}/watchlist", _RESULT, ["product_id"])
         super().__init__(folder, state, result)
         self.threshold = threshold
+        self.by_product = ResultTable(
+            spark, f"{folder}/by_product", _BY_PRODUCT, ["product_id", "inventory_id"]
+        )
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return usable_events(parse_changes(messages, INVENTORY), INVENTORY).select(
@@ -43,12 +47,12 @@ class LowStockWatchlist(LiveView):
         )
 
     def update(self, since: Version, until: Version, marks: Marks) -> None:
-        stock, products = self.state.read(until).where("product_id IS NOT NULL"), None
-        touched = self.state.touched(since, until)
+        self._index_by_product(until)
+        products, touched = None, self.state.touched(since, until)
         if touched is not None:
             moved = self.state.read(since, touched).unionByName(self.state.read(until, touched))
             products = materialize(moved.select("product_id").distinct())
-            stock = join_parent(stock, products, "product_id", "semi", spread_by="inventory_id")
+        stock = self.by_product.read(among=products)
         levels = stock.groupBy("product_id").agg(
             F.zeroifnull(F.sum("quantity")).alias("on_hand"),
             F.count("*").alias("inventory_rows"),
@@ -57,6 +61,16 @@ class LowStockWatchlist(LiveView):
         low = levels.where(F.col("on_hand") < self.threshold)
         self.result.supersede(self.result.read(among=products), low, marks)
 
+    def _index_by_product(self, until: Version) -> None:
+        """Bring the copy level with the state. It has its own mark, so no crash parts them."""
+        since = self.state.version(self.by_product.latest().marks.get("state", 0))
+        touched, columns = self.state.touched(since, until), self.by_product.read(Version()).columns
+        old, new = (
+            self.state.read(version, touched).where("product_id IS NOT NULL").select(*columns)
+            for version in (since, until)
+        )
+        self.by_product.supersede(old, new, {"state": until.number})
+
 
 def stream_low_stock_watchlist(
     spark: SparkSession,
@@ -66,5 +80,6 @@ def stream_low_stock_watchlist(
 ) -> DataFrame:
     """Keep a live list of nearly sold-out products, straight from raw inventory messages."""
     watchlist = LowStockWatchlist(spark, job_folder(spark, output_dir, "live/low_stock"))
-    messages = open_dataset(spark, data_dir).broker.stream([INVENTORY.topic])
+    broker = open_dataset(spark, data_dir).broker
+    messages = broker.stream([broker.topics.bind(INVENTORY).topic])
     return watchlist.run(messages, trigger=trigger)

@@ -23,7 +23,8 @@ class DistinctChanges:
     is compared only with the digests of stored changes from about the times it mentions.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, topic_prefix: str = TOPIC_PREFIX):
+        self.topic_prefix = topic_prefix
         self.checkpoint = f"{folder}/checkpoint"
         self.table = DistinctTable(
             spark,
@@ -35,7 +36,8 @@ class DistinctChanges:
     def start(self, messages: DataFrame, trigger: str = EVERY_TEN_SECONDS) -> StreamingQuery:
         mentioned = F.regexp_extract(F.col("kafka_value").cast("string"), _FIRST_TIME_IN_VALUE, 1)
         changes = (
-            messages.where(F.isnotnull("kafka_value") & F.col("topic").startswith(TOPIC_PREFIX))
+            messages.where(F.col("topic").startswith(self.topic_prefix))
+            .where(F.isnotnull("kafka_value"))
             .withColumn("mentioned_ms", F.nullif(mentioned, F.lit("")).cast("bigint"))
             .withColumn("value_sha256", F.sha2("kafka_value", 256))
         )
@@ -51,8 +53,10 @@ def stream_drop_redeliveries(
     trigger: str = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
     """Turn the at-least-once message stream into a table that has each change exactly once."""
-    changes = DistinctChanges(spark, job_folder(spark, output_dir, "live/distinct_changes"))
-    await_all([changes.start(open_dataset(spark, data_dir).broker.stream(), trigger)])
+    broker = open_dataset(spark, data_dir).broker
+    folder = job_folder(spark, output_dir, "live/distinct_changes")
+    changes = DistinctChanges(spark, folder, broker.topics.prefix)
+    await_all([changes.start(broker.stream(), trigger)])
     return changes.table.read().select(
         "topic", utf8_text("kafka_key").alias("kafka_key"), "value_sha256", *POSITION
     )

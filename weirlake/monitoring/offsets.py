@@ -19,17 +19,17 @@ _RUN_STARTS = _RUN_EDGES.format("bits & ~shiftleft(bits, 1)")
 _RUN_ENDS = _RUN_EDGES.format("bits & ~shiftrightunsigned(bits, 1)")
 
 
-def backlog(messages: DataFrame, logs: Tables) -> DataFrame:
+def backlog(messages: DataFrame, logs: Tables, topic_prefix: str = TOPIC_PREFIX) -> DataFrame:
     """Per topic partition: the last landed offset, the broker's last, and what lies between."""
     landed = (
         union_all(log.select(*_PARTITION, "kafka_offset") for log in logs.values())
-        .where(F.col("topic").startswith(TOPIC_PREFIX))
+        .where(F.col("topic").startswith(topic_prefix))
         .groupBy(*_PARTITION)
         .agg(F.max("kafka_offset").alias("landed_offset"))
     )
     pending = F.expr("kafka_offset > landed_offset OR landed_offset IS NULL")
     # The broadcast has one row per broker partition, however many messages there are.
-    held = messages.where(F.col("topic").startswith(TOPIC_PREFIX)).join(
+    held = messages.where(F.col("topic").startswith(topic_prefix)).join(
         F.broadcast(landed), _PARTITION, "left"
     )
     return (
@@ -85,7 +85,7 @@ def offset_gaps(records: DataFrame) -> DataFrame:
 def consumer_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per partition how far bronze is behind the broker, and where landing must resume."""
     data = open_dataset(spark, data_dir)
-    return backlog(data.broker.read(), data.bronze_logs())
+    return backlog(data.broker.read(), data.bronze_logs(), data.broker.topics.prefix)
 
 
 def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:

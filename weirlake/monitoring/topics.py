@@ -1,5 +1,6 @@
 """What the raw topics say about the connector and the source."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,7 +10,7 @@ from weirlake.functions.text import utf8_text
 from weirlake.functions.times import SECOND_US, floor_div, micros_of
 from weirlake.operators.envelope import with_event, with_table_name
 from weirlake.sources.dataset import open_dataset
-from weirlake.tables import ALL_TABLES, HEARTBEAT_TOPIC
+from weirlake.tables import ALL_TABLES, HEARTBEAT_TOPIC, TableSpec
 
 # With this many counters, a frequent-items sketch is off by under 0.1 percent of the messages.
 _TRACKED_KEYS = 4096
@@ -33,7 +34,11 @@ def hot_message_keys(messages: DataFrame, share: float = 0.01) -> DataFrame:
     )
 
 
-def silences(messages: DataFrame, longer_than: timedelta = timedelta(minutes=30)) -> DataFrame:
+def silences(
+    messages: DataFrame,
+    longer_than: timedelta = timedelta(minutes=30),
+    heartbeat_topic: str = HEARTBEAT_TOPIC,
+) -> DataFrame:
     """Each topic's silences, with the number of connector heartbeats during each.
 
     Time is cut into slots as long as the threshold. No silence fits inside a slot, so only each
@@ -49,7 +54,7 @@ def silences(messages: DataFrame, longer_than: timedelta = timedelta(minutes=30)
         .where(F.col("until") - F.col("since") > width)
     )
     quiet_slots = quiet.withColumn("slot", F.explode(F.sequence(floor_div("since", width), "slot")))
-    beats = arrivals.where(F.col("topic") == HEARTBEAT_TOPIC).groupBy("slot", "at").count()
+    beats = arrivals.where(F.col("topic") == heartbeat_topic).groupBy("slot", "at").count()
     return (
         beats.join(quiet_slots, "slot")
         .where("since < at AND at < until")
@@ -66,10 +71,10 @@ def silences(messages: DataFrame, longer_than: timedelta = timedelta(minutes=30)
     )
 
 
-def transactions(messages: DataFrame) -> DataFrame:
+def transactions(messages: DataFrame, specs: Sequence[TableSpec] = ALL_TABLES) -> DataFrame:
     """One row per source transaction: its changes, its tables and when all of it had arrived."""
     events = with_event(
-        with_table_name(messages), "op string, source struct<txId: bigint, ts_ms: bigint>"
+        with_table_name(messages, specs), "op string, source struct<txId: bigint, ts_ms: bigint>"
     )
     changes = (
         events.where("event.op IN ('c', 'u', 'd') AND event.source.txId IS NOT NULL")
@@ -88,7 +93,7 @@ def transactions(messages: DataFrame) -> DataFrame:
             F.min("kafka_timestamp").alias("arrival"),
         )
     )
-    names = sorted(spec.name for spec in ALL_TABLES)
+    names = sorted(spec.name for spec in specs)
     touched = [F.when(F.bool_or(F.col("table_name") == name), name) for name in names]
     return changes.groupBy("transaction_id").agg(
         F.sum("deliveries").alias("messages"),
@@ -107,9 +112,11 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find long silences per topic; heartbeats tell an idle table from a stopped connector."""
-    return silences(open_dataset(spark, data_dir).broker.read())
+    broker = open_dataset(spark, data_dir).broker
+    return silences(broker.read(), heartbeat_topic=broker.topics.heartbeat)
 
 
 def source_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regroup messages into source transactions and show how long each was partly delivered."""
-    return transactions(open_dataset(spark, data_dir).broker.read())
+    broker = open_dataset(spark, data_dir).broker
+    return transactions(broker.read(broker.topics.changes), broker.topics.tables)

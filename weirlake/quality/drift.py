@@ -19,13 +19,16 @@ _JSON_TYPES = {
     Kind.TIME: "number",
 }
 
-# The first character of a JSON value tells its type.
+# A whole member name, or else the opening quote and the rest of a string value.
+_NAME_OR_STRING = r'''("(?:[^"\\]++|\\.)*+"\s*+:)|(")((?:[^"\\]++|\\.)*+"?)'''
+
+# The first character of a member's text tells its type, once all strings start with a space.
 _TYPE_OF_VALUE = """
-    CASE left(coalesce(to_json(value), 'null'), 1)
+    CASE left(coalesce(member.value, 'null'), 1)
         WHEN 'n' THEN 'null'
         WHEN 't' THEN 'boolean'
         WHEN 'f' THEN 'boolean'
-        WHEN '"' THEN 'string'
+        WHEN ' ' THEN 'string'
         WHEN '[' THEN 'array'
         WHEN '{' THEN 'object'
         ELSE 'number'
@@ -34,15 +37,18 @@ _TYPE_OF_VALUE = """
 
 
 def schema_drift(messages: DataFrame, specs: Sequence[TableSpec] = ALL_TABLES) -> DataFrame:
-    """Every field and JSON type seen in after images, judged against the table's declaration."""
-    events = with_event(with_table_name(messages, specs), "after map<string, variant>")
+    """Every field and JSON type seen in after images, judged against the table's declaration.
+
+    Members are read as plain text, so that nothing inside one can hide the others.
+    """
+    marked = F.regexp_replace(F.col("kafka_value").cast("string"), _NAME_OR_STRING, "$1$2 $3")
+    tagged = with_table_name(messages, specs).withColumn("kafka_value", marked)
+    members = f"""inline(array_distinct(transform(map_entries(event.after), member -> struct(
+        member.key AS field_name, {_TYPE_OF_VALUE} AS json_type))))"""
     seen = (
-        events.select("table_name", "kafka_timestamp", F.explode("event.after"))
-        .groupBy(
-            "table_name",
-            F.col("key").alias("field_name"),
-            F.expr(_TYPE_OF_VALUE).alias("json_type"),
-        )
+        with_event(tagged, "after map<string, string>")
+        .selectExpr("table_name", "kafka_timestamp", members)
+        .groupBy("table_name", "field_name", "json_type")
         .agg(
             F.count("*").alias("messages"),
             F.min("kafka_timestamp").alias("first_seen"),
@@ -65,4 +71,5 @@ def schema_drift(messages: DataFrame, specs: Sequence[TableSpec] = ALL_TABLES) -
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover fields and JSON types in the raw messages that the row schemas don't expect."""
-    return schema_drift(open_dataset(spark, data_dir).broker.read())
+    broker = open_dataset(spark, data_dir).broker
+    return schema_drift(broker.read(broker.topics.changes), broker.topics.tables)

@@ -7,7 +7,8 @@ from weirlake.concurrency import in_parallel
 from weirlake.functions.rows import compact_json
 from weirlake.operators.changes import key_by_operation, stack_tables
 from weirlake.silver.table import SilverTable
-from weirlake.sources.dataset import Dataset, open_dataset
+from weirlake.sources.dataset import Dataset, LakeDataset, open_dataset
+from weirlake.storage.lease import sole_writer
 from weirlake.storage.scratch import job_folder
 from weirlake.streaming.runner import UNTIL_CAUGHT_UP, await_all
 from weirlake.tables import ALL_TABLES, CUSTOMERS, TableSpec
@@ -24,11 +25,12 @@ def silver_merge_all(
     folder = job_folder(spark, output_dir, "silver")
     tables = {spec: SilverTable(spark, spec, f"{folder}/{spec.name}") for spec in ALL_TABLES}
     starting = data.tables_before_log()
-    in_parallel(spark, lambda spec: tables[spec].seed(starting[spec]), starting)
-    await_all(
-        table.start_merging(data.bronze_stream(spec), f"{folder}/checkpoints/{spec.name}", trigger)
-        for spec, table in tables.items()
-    )
+    with sole_writer(spark, folder):
+        in_parallel(spark, lambda spec: tables[spec].seed(starting[spec]), starting)
+        await_all(
+            table.start_merging(data.bronze_stream(s), f"{folder}/checkpoints/{s.name}", trigger)
+            for s, table in tables.items()
+        )
     return stack_tables({spec: table.rows() for spec, table in tables.items()}, _as_json)
 
 
@@ -48,11 +50,19 @@ def silver_merge_customers(
 def customer_lookup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, customer_id: int = 9
 ) -> DataFrame:
-    """Look up one customer in the table of ``silver_merge_customers``, built only if missing."""
-    folder = job_folder(spark, output_dir, "silver_customers")
-    table = _customer_table(spark, folder)
-    if not table.exists():
-        _merge_customers(table, open_dataset(spark, data_dir), folder, UNTIL_CAUGHT_UP)
+    """Look up one customer in stored silver, to confirm that a change has landed.
+
+    For a pipeline, that is its own table as it stands. For a dataset folder, it is the table of
+    ``silver_merge_customers``, which is built only if it is missing.
+    """
+    data = open_dataset(spark, data_dir)
+    if isinstance(data, LakeDataset):
+        table = SilverTable(spark, CUSTOMERS, data.config.silver_path(CUSTOMERS))
+    else:
+        folder = job_folder(spark, output_dir, "silver_customers")
+        table = _customer_table(spark, folder)
+        if not table.exists():
+            _merge_customers(table, data, folder, UNTIL_CAUGHT_UP)
     return table.lookup(customer_id).select("customer_id", "first_name", "city", "event_timestamp")
 
 

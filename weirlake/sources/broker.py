@@ -1,22 +1,30 @@
 """Raw change messages, in the same shape whether they come from Kafka or from files."""
 
+import json
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirlake.sources.parquet import stream_parquet
+from weirlake.tables import Topics
 
 MESSAGE_SCHEMA = (
     "kafka_key binary, kafka_value binary, topic string, kafka_partition int,"
     " kafka_offset bigint, kafka_timestamp timestamp"
 )
 
+# For each partition of a topic, a first and a last offset.
+OffsetRanges = Mapping[int, Sequence[int]]
+
 
 class Broker(Protocol):
-    """A source of messages with the columns of ``MESSAGE_SCHEMA``."""
+    """A source of messages with the columns of ``MESSAGE_SCHEMA``, on a connector's ``topics``."""
+
+    topics: Topics
 
     def read(self, topics: Sequence[str] = (), since_ms: int | None = None) -> DataFrame:
         """The messages held now, from earliest to latest offset; of all topics by default.
@@ -24,6 +32,9 @@ class Broker(Protocol):
         Those taken before the epoch millisecond ``since_ms`` may be skipped.
         """
 
+    def read_offsets(self, topic: str, ranges: OffsetRanges) -> DataFrame:
+        """Those messages in the ranges that are still held."""
+
     def stream(self, topics: Sequence[str] = ()) -> DataFrame:
         """The messages from the earliest offset on, as a stream; of all topics by default."""
 
@@ -38,10 +49,15 @@ class KafkaBroker:
     spark: SparkSession
     bootstrap_servers: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    topics: Topics = Topics()
 
     def read(self, topics: Sequence[str] = (), since_ms: int | None = None) -> DataFrame:
-        options = {"endingOffsets": "latest", **self.connector_options(topics, since_ms)}
-        return from_kafka_columns(self.spark.read.format("kafka").options(**options).load())
+        return self._load({"endingOffsets": "latest", **self.connector_options(topics, since_ms)})
+
+    def read_offsets(self, topic: str, ranges: OffsetRanges) -> DataFrame:
+        if not ranges:
+            return self.read([topic]).limit(0)
+        return self._load(self.range_options(topic, ranges))
 
     def stream(self, topics: Sequence[str] = ()) -> DataFrame:
         options = self.connector_options(topics)
@@ -51,7 +67,8 @@ class KafkaBroker:
         self, topics: Sequence[str], since_ms: int | None = None
     ) -> dict[str, str]:
         """Start at the earliest offset, survive expired ones, and split busy partitions."""
-        subscription = {"subscribe": ",".join(topics)} if topics else {"subscribePattern": ".*"}
+        own = f"{re.escape(self.topics.prefix)}.*|{re.escape(self.topics.heartbeat)}"
+        subscription = {"subscribe": ",".join(topics)} if topics else {"subscribePattern": own}
         start = {"startingOffsets": "earliest"}
         if since_ms is not None:
             start = {
@@ -67,6 +84,20 @@ class KafkaBroker:
             **self.options,
         }
 
+    def range_options(self, topic: str, ranges: OffsetRanges) -> dict[str, str]:
+        """Have the connector fetch these offsets alone, as it takes no filter."""
+        options = self.connector_options([topic])
+        del options["subscribe"]
+        wanted = {
+            "assign": list(ranges),
+            "startingOffsets": {partition: first for partition, (first, _) in ranges.items()},
+            "endingOffsets": {partition: last + 1 for partition, (_, last) in ranges.items()},
+        }
+        return options | {name: json.dumps({topic: value}) for name, value in wanted.items()}
+
+    def _load(self, options: Mapping[str, str]) -> DataFrame:
+        return from_kafka_columns(self.spark.read.format("kafka").options(**options).load())
+
 
 @dataclass(frozen=True)
 class MessageArchive:
@@ -74,6 +105,7 @@ class MessageArchive:
 
     spark: SparkSession
     path: str
+    topics: Topics = Topics()
 
     def read(self, topics: Sequence[str] = (), since_ms: int | None = None) -> DataFrame:
         messages = _on_topics(self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.path), topics)
@@ -81,10 +113,21 @@ class MessageArchive:
             return messages
         return messages.where(F.col("kafka_timestamp") >= F.timestamp_millis(F.lit(since_ms)))
 
+    def read_offsets(self, topic: str, ranges: OffsetRanges) -> DataFrame:
+        return self.read([topic]).where(in_ranges(ranges))
+
     def stream(self, topics: Sequence[str] = ()) -> DataFrame:
         return _on_topics(stream_parquet(self.spark, self.path, MESSAGE_SCHEMA), topics)
 
 
+def in_ranges(ranges: OffsetRanges) -> Column:
+    within = [
+        f"(kafka_partition = {partition:d} AND kafka_offset BETWEEN {first:d} AND {last:d})"
+        for partition, (first, last) in ranges.items()
+    ]
+    return F.expr(" OR ".join([*within, "false"]))
+
+
 def from_kafka_columns(records: DataFrame) -> DataFrame:
     """Rename the columns of Spark's Kafka source to those of ``MESSAGE_SCHEMA``."""
     return records.selectExpr(

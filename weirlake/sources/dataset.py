@@ -6,14 +6,14 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from weirlake.config import LakeConfig
-from weirlake.operators.changes import Tables
+from weirlake.operators.changes import Tables, union_all
 from weirlake.reporting import report_frame
 from weirlake.sources.broker import Broker, MessageArchive
 from weirlake.sources.parquet import stream_parquet
 from weirlake.sources.stored import read_table
 from weirlake.storage.files import Folder
 from weirlake.storage.versioned import VersionedTable
-from weirlake.tables import ALL_TABLES, TOPIC_PREFIX, TableSpec
+from weirlake.tables import ALL_TABLES, TableSpec
 
 
 class Dataset(ABC):
@@ -111,14 +111,16 @@ class LakeDataset(Dataset):
 
     @property
     def broker(self) -> Broker:
-        if self.config.topic_prefix != TOPIC_PREFIX:
-            raise ValueError(f"jobs over raw messages need the declared prefix {TOPIC_PREFIX!r}")
         return self.config.broker(self.spark)
 
     def bronze(self, spec: TableSpec) -> DataFrame:
-        landed = self.spark.read.schema(spec.landed_schema).parquet(self.config.bronze_path(spec))
-        events = landed.select(*spec.bronze_schema.names)
-        return self._earlier.bronze(spec).union(events) if self._earlier else events
+        earlier = [self._earlier.bronze(spec)] if self._earlier else []
+        replayed = self._events(spec, self.config.replayed_path(spec))
+        return union_all([*earlier, self.streamed(spec), replayed])
+
+    def streamed(self, spec: TableSpec) -> DataFrame:
+        """The part of a table's bronze that its landing stream wrote."""
+        return self._events(spec, self.config.bronze_path(spec))
 
     def bronze_stream(self, spec: TableSpec, infer_schema: bool = False) -> DataFrame:
         schema = None if infer_schema else spec.landed_schema
@@ -143,6 +145,11 @@ class LakeDataset(Dataset):
     def tables_before_log(self) -> Tables:
         return {spec: self.before_log(spec) for spec in ALL_TABLES}
 
+    def _events(self, spec: TableSpec, path: str) -> DataFrame:
+        paths = [path] if Folder(self.spark, path).exists() else []
+        landed = self.spark.read.schema(spec.landed_schema).parquet(*paths)
+        return landed.select(*spec.bronze_schema.names)
+
 
 def open_dataset(spark: SparkSession, location: str) -> Dataset:
     """The dataset in a folder, or that of the pipeline which a ``.toml`` file describes."""

@@ -200,9 +200,26 @@ ALL_TABLES = (CUSTOMERS, PRODUCTS, INVENTORY, ORDER_ITEMS, ORDERS, PAYMENTS)
 PERSONAL_FIELDS = ("first_name", "last_name", "email", "city", "country")
 
 
-def table_of_topic(topic: str) -> TableSpec:
-    """The declared table whose changes a topic carries."""
-    for spec in ALL_TABLES:
-        if spec.topic == topic:
-            return spec
-    raise ValueError(f"no table is declared for topic {topic!r}")
+@dataclass(frozen=True)
+class Topics:
+    """The names under which a connector publishes."""
+
+    prefix: str = TOPIC_PREFIX
+    heartbeat: str = HEARTBEAT_TOPIC
+
+    def bind(self, spec: TableSpec) -> TableSpec:
+        return replace(spec, topic_prefix=self.prefix)
+
+    @property
+    def tables(self) -> list[TableSpec]:
+        return [self.bind(spec) for spec in ALL_TABLES]
+
+    @property
+    def changes(self) -> list[str]:
+        return [spec.topic for spec in self.tables]
+
+    def table_of(self, topic: str) -> TableSpec:
+        """The declared table whose changes a topic carries."""
+        if topic not in self.changes:
+            raise ValueError(f"no table is declared for topic {topic!r}")
+        return self.tables[self.changes.index(topic)]
