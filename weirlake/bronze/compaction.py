@@ -13,7 +13,8 @@ from weirlake.storage.scratch import job_folder, materialize
 from weirlake.storage.versioned import VersionedTable
 from weirlake.tables import ALL_TABLES, TableSpec
 
-_LAYOUT = ("landing_date", *POSITION)
+# Consecutive offsets that stay together in a file.
+_BLOCK_OFFSETS = 2**20
 
 
 class CompactionError(RuntimeError):
@@ -26,9 +27,13 @@ def compact_log(log: DataFrame, target: VersionedTable) -> DataFrame:
     The new files are audited against the log before any reader can see them.
     """
     dated = log.withColumn("landing_date", date_of_time("processed_at"))
-    # Copies meet in the range shuffle, so dropping them needs no shuffle of its own.
-    ranged = merge_hot_copies(dated, *POSITION).repartitionByRange(*_LAYOUT)
-    draft = target.draft(ranged.distinct(), partition_by=["landing_date"])
+    # Blocks need no sampling pass, as ranges would. Copies meet there, and go without a shuffle.
+    blocks = (
+        merge_hot_copies(dated, *POSITION)
+        .withColumn("block", F.expr(f"kafka_offset DIV {_BLOCK_OFFSETS}"))
+        .repartition("landing_date", "kafka_partition", "block")
+    )
+    draft = target.draft(blocks.distinct().drop("block"), partition_by=["landing_date"])
 
     report = materialize(audit_rewrite(dated, target.read_draft(draft)))
     if not report.where("NOT intact").isEmpty():

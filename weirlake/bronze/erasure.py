@@ -1,6 +1,8 @@
 """Removing deleted customers' personal data from the change history."""
 
+import logging
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +15,10 @@ from weirlake.operators.changes import (
     usable_events,
 )
 from weirlake.operators.joins import join_parent
+from weirlake.reporting import report_frame
 from weirlake.sources.dataset import open_dataset
 from weirlake.storage.scratch import job_folder
-from weirlake.storage.versioned import publish
+from weirlake.storage.versioned import VersionedTable, publish
 from weirlake.tables import CUSTOMERS, PERSONAL_FIELDS, TableSpec
 
 
@@ -55,9 +58,22 @@ def erase(log: DataFrame, spec: TableSpec, ids: DataFrame, fields: Sequence[str]
 def customer_erasure(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the customer log with deleted customers' personal fields blanked, and their ids."""
+    """Write the customer log with deleted customers' personal fields blanked, and their ids.
+
+    Earlier versions of the cleaned log may still hold the data of customers erased since. Their
+    folders are listed in the table ``folders_to_purge``; erasure is complete once they are gone.
+    """
     log = open_dataset(spark, data_dir).bronze(CUSTOMERS)
     folder = job_folder(spark, output_dir, "customer_erasure")
     ids = publish(erased_ids(log, CUSTOMERS), folder, "erased_customers")
     cleaned = publish(erase(log, CUSTOMERS, ids, PERSONAL_FIELDS), folder, "cleaned_log")
+    _report_superseded(VersionedTable(spark, f"{folder}/cleaned_log"), folder)
     return cleaned.select(*POSITION, "operation", "event_timestamp", "before", "after", "erased")
+
+
+def _report_superseded(table: VersionedTable, folder: str) -> None:
+    paths = sorted(map(table.folder.child, table.expired_segments(timedelta(0))))
+    listed = report_frame(table.spark, [(path,) for path in paths], "folder string")
+    publish(listed, folder, "folders_to_purge")
+    if paths:
+        logging.getLogger(__name__).warning("purge these to complete the erasure: %s", paths)

@@ -9,7 +9,8 @@ from weirlake.concurrency import in_parallel
 from weirlake.gold.order_summary import SUMMARY_COLUMNS, SUMMARY_INPUTS, keyed_order_summary
 from weirlake.operators.changes import Tables, row_changes, union_all, with_row_changes
 from weirlake.operators.joins import join_parent
-from weirlake.operators.sizing import MAX_BROADCAST_KEYS
+from weirlake.operators.pruning import within_ranges
+from weirlake.operators.sizing import reusable
 from weirlake.silver.table import SilverTable
 from weirlake.sources.dataset import open_dataset
 from weirlake.storage.keyed import ResultTable
@@ -35,7 +36,7 @@ class IncrementalOrderSummary:
     def build(self, silver: Tables) -> None:
         """Store the summary of all orders, unless that has been done."""
         if not self.table.exists():
-            self.table.upsert(keyed_order_summary(silver))
+            self.table.upsert(keyed_order_summary(silver).sortWithinPartitions("order_id"))
 
     def refresh(self, silver: Tables, changes: Tables, marks: Marks | None = None) -> DataFrame:
         """Catch up with ``silver`` in one commit; return the rows ``added`` and ``removed``.
@@ -45,7 +46,7 @@ class IncrementalOrderSummary:
         """
         affected = materialize(_affected_orders(silver[ORDERS], changes))
         old = self.table.read(among=affected)
-        new = keyed_order_summary(_of_orders(silver, affected))
+        new = keyed_order_summary(inputs_of_orders(silver, affected))
         difference = materialize(_differing_rows(old, new))
         writes = difference.selectExpr("coalesce(new, old) AS row", "new IS NULL AS deleted")
         self.table.upsert(writes.select("row.*", "deleted"), marks)
@@ -86,16 +87,22 @@ def _affected_orders(orders: DataFrame, changes: Tables) -> DataFrame:
     """Changed orders, those that gained or lost a child, and those of changed customers."""
     either_side = F.explode(F.array("old.order_id", "new.order_id")).alias("order_id")
     named = [changes[spec].select(either_side) for spec in _WITH_ORDER_ID]
-    bought = join_parent(orders, changes[CUSTOMERS], "customer_id", "semi", spread_by="order_id")
+    bought = _having(orders, ORDERS, changes[CUSTOMERS], "customer_id")
     return union_all([*named, bought.select("order_id")]).dropna().distinct()
 
 
-def _of_orders(silver: Tables, order_ids: DataFrame) -> Tables:
-    """The inputs cut down to some orders, as far as that costs no extra shuffle of children."""
-    if order_ids.count() > MAX_BROADCAST_KEYS:
-        return {**silver, ORDERS: silver[ORDERS].join(order_ids, "order_id", "semi")}
-    few = F.broadcast(order_ids)
-    return {**silver, **{s: silver[s].join(few, "order_id", "semi") for s in _WITH_ORDER_ID}}
+def inputs_of_orders(silver: Tables, order_ids: DataFrame) -> Tables:
+    """The inputs cut down to some orders, before anything is joined or aggregated."""
+    cut = {spec: _having(silver[spec], spec, order_ids, "order_id") for spec in _WITH_ORDER_ID}
+    orders = reusable(cut[ORDERS])
+    customers = within_ranges(silver[CUSTOMERS], orders, "customer_id")
+    return {**cut, ORDERS: orders, CUSTOMERS: customers}
+
+
+def _having(rows: DataFrame, spec: TableSpec, wanted: DataFrame, column: str) -> DataFrame:
+    """The rows with a wanted value, of which the ranges reach the Parquet scan."""
+    nearby = within_ranges(rows, wanted, column)
+    return join_parent(nearby, wanted, column, "semi", spread_by=spec.key)
 
 
 def _differing_rows(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -16,7 +16,9 @@ from weirlake.operators.changes import (
     usable_events,
 )
 from weirlake.operators.joins import colocate
+from weirlake.operators.sizing import MAX_BROADCAST_KEYS
 from weirlake.sources.dataset import open_dataset
+from weirlake.storage.scratch import materialize
 from weirlake.tables import INVENTORY, ORDERS, TableSpec
 
 
@@ -47,6 +49,9 @@ def final_deletes(logs: Tables) -> DataFrame:
             "record_key", *EVENT_ORDER, is_delete().alias("deleted")
         ),
     )
+    once_deleted = materialize(events.where("deleted").select(*RECORD).distinct())
+    if once_deleted.count() <= MAX_BROADCAST_KEYS:
+        events = events.join(F.broadcast(once_deleted), list(RECORD), "semi")
     return (
         colocate(events, *RECORD)
         .distinct()
