@@ -48,6 +48,15 @@ MESSAGES = pa.schema(
         "kafka_timestamp": pa.timestamp("us", "UTC"),
     }
 )
+REPAIRS = pa.schema(
+    {
+        "repair_id": pa.int64(),
+        "topic": pa.string(),
+        "kafka_partition": pa.int32(),
+        "kafka_offset": pa.int64(),
+        "repaired_value": pa.binary(),
+    }
+)
 
 
 def write_odd_shop(folder: Path, seed: int = 1, events_per_table: int = 150) -> str:
@@ -63,6 +72,20 @@ def write_odd_shop(folder: Path, seed: int = 1, events_per_table: int = 150) ->
         messages += shop.messages(spec, events_per_table // 3)
     messages += shop.positions(HEARTBEAT_TOPIC, events_per_table // 3, first_day=56)
     _write(folder / "cdc_messages.parquet", messages, MESSAGES)
+    _write(folder / "dead_letter_repairs.parquet", shop.repairs(messages), REPAIRS)
+    return str(folder)
+
+
+def write_shop(folder: Path, silver=None, bronze=None, messages=(), repairs=()) -> str:
+    """Write a dataset from rows given by hand, by table; all other tables are empty."""
+    for spec in ALL_TABLES:
+        if spec is not INVENTORY:
+            rows = [dict(zip(spec.columns, row)) for row in (silver or {}).get(spec, [])]
+            _write(folder / f"silver_{spec.name}.parquet", rows, to_arrow_schema(spec.row_schema))
+        log = [{"topic": spec.topic, **event} for event in (bronze or {}).get(spec, [])]
+        _write(folder / f"bronze_{spec.name}.parquet", log, to_arrow_schema(spec.bronze_schema))
+    _write(folder / "cdc_messages.parquet", list(messages), MESSAGES)
+    _write(folder / "dead_letter_repairs.parquet", list(repairs), REPAIRS)
     return str(folder)
 
 
@@ -147,6 +170,16 @@ class _OddShop:
             for place, (key, text) in zip(places, sent)
         ]
 
+    def repairs(self, messages):
+        """Attempts that give a message the value of another one on its topic."""
+        attempts = []
+        for number in range(2 * len(messages)):
+            message = self.pick(messages)
+            other = self.pick([each for each in messages if each["topic"] == message["topic"]])
+            value = other.get("kafka_value")
+            attempts.append(message | {"repair_id": number, "repaired_value": value})
+        return attempts
+
     def text(self, change):
         after = change["after"] and dict(change["after"])
         if after and self.chance() < 0.4:

@@ -23,6 +23,7 @@ STATEMENTS = {
     bronze.topic_peek_customers: bronze_sql.CUSTOMER_TOPIC_FIELDS,
     bronze.union_change_feed: bronze_sql.CHANGE_FEED,
     silver.customer_lookup: silver_sql.LOOKED_UP_CUSTOMER,
+    silver.dead_letter_redrive: silver_sql.REDRIVE_OUTCOMES,
     silver.deleted_record_keys: silver_sql.FINAL_DELETES,
     silver.latest_event_per_key: silver_sql.LATEST_INVENTORY_EVENTS,
     silver.merge_actions_orders: silver_sql.ORDER_MERGE_ACTIONS,
@@ -30,6 +31,9 @@ STATEMENTS = {
     silver.silver_merge_all: silver_sql.MERGED_ROWS,
     silver.silver_merge_customers: silver_sql.CUSTOMERS_FROM_LOG,
     silver.silver_rebuild_products: silver_sql.REBUILT_PRODUCTS,
+    silver.silver_replay_offsets: silver_sql.REPLAYED_RECORDS,
+    silver.silver_snapshot_resync: silver_sql.UNCONFIRMED_RECORDS,
+    silver.silver_version_changes: silver_sql.VERSION_CHANGES,
     silver.silver_typed_products: silver_sql.TYPED_PRODUCTS,
     gold.frequent_product_sets: gold_sql.FREQUENT_PRODUCT_SETS,
     gold.gold_cohort_retention: gold_sql.COHORT_RETENTION,
@@ -45,6 +49,7 @@ STATEMENTS = {
     gold.gold_payment_methods: gold_sql.PAYMENT_METHODS,
     gold.gold_product_pairs: gold_sql.PRODUCT_PAIRS,
     gold.gold_product_sales: gold_sql.PRODUCT_SALES,
+    gold.gold_quality_gate: gold_sql.QUALITY_GATE_RUNS,
     gold.gold_sales_cube: gold_sql.SALES_CUBE,
     gold.gold_stock_cover: gold_sql.STOCK_COVER,
     gold.gold_top_products: gold_sql.TOP_PRODUCTS,
@@ -86,6 +91,7 @@ STATEMENTS = {
     live.stream_order_payment_match: live_sql.PAYMENT_MATCHES,
     live.stream_order_sessions: live_sql.ORDER_SESSIONS,
     live.stream_stuck_orders: live_sql.STUCK_ORDERS,
+    plans.lake_parquet_export: plans_sql.EXPORT_MANIFEST,
     plans.lakehouse_end_to_end: plans_sql.CAUGHT_UP_ORDER_SUMMARY,
 }
 

@@ -63,6 +63,18 @@ def event(operation, at, offset, after=None, before=None, partition=0):
     }
 
 
+def message(topic, offset, value=None, seconds=0, partition=0, key=None):
+    """A raw message that the broker took ``seconds`` after ``START``."""
+    return {
+        "kafka_key": key,
+        "kafka_value": json.dumps(value).encode() if isinstance(value, dict) else value,
+        "topic": topic,
+        "kafka_partition": partition,
+        "kafka_offset": offset,
+        "kafka_timestamp": START + timedelta(seconds=seconds),
+    }
+
+
 def bronze_frame(spark, spec, events):
     names = spec.bronze_schema.names
     rows = [tuple(map({"topic": spec.topic, **each}.get, names)) for each in events]

@@ -1,5 +1,6 @@
 """The configured pipeline, the supervision of its streams, and the command line."""
 
+import re
 import time
 from dataclasses import replace
 from datetime import timedelta
@@ -8,20 +9,24 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQueryManager
 
+from tests.statements import STATEMENTS
 from tests.support import assert_same_rows, message_frame, query, rows_of, silver_frame
-from weirlake import cli, gold, history, live, plans
+from weirlake import bronze, cli, gold, history, live, monitoring, plans, quality, silver
+from weirlake.concurrency import in_parallel
 from weirlake.config import LakeConfig
 from weirlake.jobs import JOBS
 from weirlake.operators.changes import apply_changes
 from weirlake.plans.lakehouse import Lakehouse, ValidationError, require_consistent
 from weirlake.silver.duckdb_sql import CUSTOMERS_FROM_LOG
 from weirlake.silver.table import SilverTable
+from weirlake.sources.broker import KafkaBroker
 from weirlake.sources.dataset import open_dataset
 from weirlake.streaming.runner import UNTIL_CAUGHT_UP, await_all, start_batches
 from weirlake.streaming.supervisor import Supervisor
-from weirlake.tables import ALL_TABLES, INVENTORY, ORDERS, TableSpec
+from weirlake.tables import ALL_TABLES, CUSTOMERS, INVENTORY, ORDERS, TableSpec, Topics
 
 # The host and the secret are made up for these tests.
 CONFIG = """
@@ -120,6 +125,68 @@ def test_restarted_pipeline_adds_a_newly_declared_column(spark, config_file):
     assert rows_of(orders) == [(1, "paid"), (2, None)]
 
 
+def test_lookup_shows_each_change_that_the_pipeline_has_merged(spark, config_file):
+    config = LakeConfig.load(config_file)
+    lake = Lakehouse(spark, config)
+    for offset, city in enumerate(["Ashby", "Brill"]):
+        change = {"op": "u", "ts_ms": offset, "after": {"customer_id": 9, "city": city}}
+        messages = message_frame(spark, "other.prefix.customers", [change], offset)
+        messages.write.parquet(config.message_archive, mode="append")
+        for start in (lake.start_landing, lake.start_merging):
+            await_all([start(CUSTOMERS, UNTIL_CAUGHT_UP)])
+        assert rows_of(silver.customer_lookup(spark, config_file)) == [(9, None, city, offset)]
+
+
+def test_jobs_over_raw_messages_follow_the_topic_prefix(spark, config_file, odd_shop):
+    renamed = F.expr("replace(topic, 'shop.public.', 'other.prefix.')")
+    messages = open_dataset(spark, odd_shop).broker.read().withColumn("topic", renamed)
+    messages.write.parquet(LakeConfig.load(config_file).message_archive)
+    jobs = [
+        bronze.backfill_orders_range,
+        bronze.bronze_ingest_customers_flat,
+        bronze.dead_letter_messages,
+        bronze.topic_peek_customers,
+        live.stream_drop_redeliveries,
+        live.stream_low_stock_watchlist,
+        monitoring.source_transactions,
+        quality.schema_drift_report,
+    ]
+    counts = in_parallel(spark, lambda job: job(spark, config_file).count(), jobs)
+    counts[live.stream_change_counts] = live.stream_change_counts(spark, config_file).count()
+    for job, count in counts.items():
+        assert count and [(count,)] == query(odd_shop, f"SELECT count(*) FROM ({STATEMENTS[job]})")
+
+
+def test_replay_lands_only_what_the_stream_has_not(spark, config_file):
+    config = LakeConfig.load(config_file)
+    send_order(spark, config, 0, "pending")
+    await_all([Lakehouse(spark, config).start_landing(ORDERS, UNTIL_CAUGHT_UP)])
+    send_order(spark, config, 2, "paid")
+    offsets = '{"other.prefix.orders": {"0": [0, 5]}}'
+    replayed = silver.silver_replay_offsets(spark, config_file, offsets=offsets)
+    assert rows_of(replayed) == [("orders", 1, 2, "upserted", '{"order_id":1,"status":"paid"}')]
+    landed = open_dataset(spark, config_file).bronze(ORDERS)
+    assert rows_of(landed.select("kafka_offset")) == [(0,), (2,)]
+
+
+def test_gate_keeps_bad_silver_out_of_the_pipelines_gold(spark, config_file):
+    lake = Lakehouse(spark, replace(LakeConfig.load(config_file), max_failure_percent=50))
+    lake.silver[ORDERS].seed(silver_frame(spark, ORDERS, [{"order_id": 1}]))
+    with pytest.raises(ValidationError, match="order_status"):
+        lake.refresh_gold()
+    assert not lake.gold.exists() and lake.quality_reports.read().count() == 9
+
+
+def test_kafka_is_asked_only_for_the_connectors_topics_and_offsets(spark):
+    broker = KafkaBroker(spark, "broker.test:9092", topics=Topics("a.b.", "beat"))
+    pattern = broker.connector_options([])["subscribePattern"]
+    offered = ["a.b.orders", "beat", "axb.orders", "other"]
+    assert [topic for topic in offered if re.fullmatch(pattern, topic)] == offered[:2]
+    options = broker.range_options("t", {2: (5, 9)})
+    assert (options["assign"], options["endingOffsets"]) == ('{"t": [2]}', '{"t": {"2": 10}}')
+    assert "subscribe" not in options
+
+
 def test_pipeline_commands(spark, config_file, command):
     config = LakeConfig.load(config_file)
     send_order(spark, config, 0, "delivered")

@@ -62,10 +62,13 @@ def _judged_messages(spec: TableSpec) -> str:
     FROM judged WHERE topic = '{spec.topic}'"""
 
 
-DEAD_LETTERS = f"""
-WITH judged AS {messages()}
-SELECT * EXCLUDE (table_name) FROM {each_table(_judged_messages)} WHERE reason IS NOT NULL
-"""
+def with_reasons(source: str) -> str:
+    return f"""(
+        WITH judged AS {messages(source=source)}
+        SELECT * EXCLUDE (table_name) FROM {each_table(_judged_messages)})"""
+
+
+DEAD_LETTERS = f"FROM {with_reasons('cdc_messages')} WHERE reason IS NOT NULL"
 
 _LANDINGS = each_table(lambda spec: f"SELECT * EXCLUDE (before, after) FROM bronze_{spec.name}")
 

@@ -89,14 +89,17 @@ def merged(spec: TableSpec, where: str = "true", log: str | None = None) -> str:
         FROM decided WHERE operation <> 'd' {"" if spec is INVENTORY else untouched})"""
 
 
-def messages(event: str = "if(json_type(doc, 'payload') = 'OBJECT', doc->'payload', doc)") -> str:
+def messages(
+    event: str = "if(json_type(doc, 'payload') = 'OBJECT', doc->'payload', doc)",
+    source: str = "cdc_messages",
+) -> str:
     """The change messages with ``doc``, the value if it is a JSON object, and its ``event``."""
     topics = ", ".join(f"'{spec.topic}'" for spec in ALL_TABLES)
     return f"""(
         SELECT *, replace(topic, 'shop.public.', '') AS table_name, {event} AS event
         FROM (SELECT *, if(json_type(parsed) = 'OBJECT', parsed, NULL) AS doc
               FROM (SELECT *, TRY_CAST(decode(kafka_value) AS JSON) AS parsed
-                    FROM cdc_messages WHERE topic IN ({topics}))))"""
+                    FROM {source} WHERE topic IN ({topics}))))"""
 
 
 def member(path: str, kind: Kind) -> str:
@@ -121,10 +124,10 @@ def landed(spec: TableSpec, source: str | None = None) -> str:
         FROM {source or messages()} WHERE topic = '{spec.topic}')"""
 
 
-def whole_log(spec: TableSpec) -> str:
+def whole_log(spec: TableSpec, source: str | None = None) -> str:
     """A bronze table with its topic's messages, less the rows that a message ties with."""
     return f"""(
-        WITH newer AS {usable(spec, log=landed(spec))}
+        WITH newer AS {usable(spec, log=landed(spec, source))}
         SELECT * EXCLUDE (record_key) FROM (
             FROM newer UNION ALL BY NAME
             FROM {usable(spec)} AS given ANTI JOIN newer

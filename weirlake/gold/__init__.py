@@ -7,6 +7,7 @@ from weirlake.gold.customers import (
     gold_customer_lifetime_value,
     gold_customer_rfm,
 )
+from weirlake.gold.gate import gold_quality_gate
 from weirlake.gold.incremental import gold_incremental_refresh
 from weirlake.gold.lineage import gold_order_lineage
 from weirlake.gold.order_summary import gold_order_summary
@@ -37,6 +38,7 @@ __all__ = [
     "gold_payment_methods",
     "gold_product_pairs",
     "gold_product_sales",
+    "gold_quality_gate",
     "gold_sales_cube",
     "gold_stock_cover",
     "gold_top_products",

@@ -251,3 +251,33 @@ SELECT *, NOT EXISTS (
 ) AS maximal
 FROM frequent AS f
 """
+
+_LACKS_ORDER = "(order_id IN (SELECT order_id FROM silver_orders)) IS NOT TRUE"
+_GATE_CHECKS = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS check_name, count(*) AS checked_rows,
+           count(*) FILTER (fails) AS failed_rows
+    FROM (SELECT {fails} AS fails FROM silver_{table})"""
+    for name, table, fails in [
+        ("customer_fields", "customers", "first_name || last_name || email IS NULL"),
+        ("customer_email", "customers", "count(email) OVER (PARTITION BY email) > 1"),
+        (
+            "order_customer",
+            "orders",
+            "(customer_id IN (SELECT customer_id FROM silver_customers)) IS NOT TRUE",
+        ),
+        ("order_status", "orders", "status IS NULL"),
+        ("order_total", "orders", f"{money('total_amount')} IS NULL"),
+        ("payment_order", "payments", _LACKS_ORDER),
+        ("payment_amount", "payments", f"{money('amount')} IS NULL"),
+        ("item_order", "order_items", _LACKS_ORDER),
+        ("item_product", "order_items", "product_id IS NULL"),
+    ]
+)
+
+QUALITY_GATE_RUNS = f"""
+SELECT *, bool_and(passed) OVER (PARTITION BY limit_percent) AS published,
+       if(published, (SELECT count(*) FROM ({ORDER_SUMMARY})), NULL) AS gold_rows
+FROM (SELECT *, 100 * failed_rows <= limit_percent * checked_rows AS passed
+      FROM (SELECT unnest([1, 10]) AS limit_percent, * FROM ({_GATE_CHECKS})))
+"""

@@ -1,5 +1,6 @@
 """The health of the pipeline itself: volumes, delays, losses and stalls."""
 
+from weirlake.monitoring.cuts import transaction_consistent_cut
 from weirlake.monitoring.landing import (
     approx_ingest_lag,
     change_volume_anomalies,
@@ -17,4 +18,5 @@ __all__ = [
     "offset_gap_audit",
     "source_transactions",
     "topic_silences",
+    "transaction_consistent_cut",
 ]

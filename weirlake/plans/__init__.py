@@ -1,5 +1,6 @@
 """The layers wired together into one pipeline."""
 
+from weirlake.plans.export import lake_parquet_export
 from weirlake.plans.lakehouse import lakehouse_end_to_end, stream_progress_log
 
-__all__ = ["lakehouse_end_to_end", "stream_progress_log"]
+__all__ = ["lake_parquet_export", "lakehouse_end_to_end", "stream_progress_log"]

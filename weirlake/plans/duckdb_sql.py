@@ -1,6 +1,46 @@
 """What the whole pipeline returns, stated in DuckDB SQL."""
 
-from weirlake.duckdb_sql import merged, whole_log
+from weirlake.duckdb_sql import merged, money, whole_log
 from weirlake.gold.duckdb_sql import summary_over
+from weirlake.gold.order_summary import SUMMARY_COLUMNS
+from weirlake.tables import ALL_TABLES, Kind, TableSpec
 
 CAUGHT_UP_ORDER_SUMMARY = summary_over(lambda spec: merged(spec, log=whole_log(spec)))
+
+_EXPORTED_TYPES = {
+    Kind.ID: "bigint",
+    Kind.INTEGER: "int",
+    Kind.TEXT: "string",
+    Kind.MONEY: "decimal(15,2)",
+    Kind.TIME: "timestamp",
+}
+_CONTROL_VALUES = {"string": "strlen({})", "decimal(15,2)": "{} * 100", "timestamp": "epoch_us({})"}
+
+
+def _manifest(table: str, rows: str, types: dict[str, str]) -> str:
+    lines = [
+        f"""struct_pack(
+            column_name := '{name}', column_position := {position}, column_type := '{kind}',
+            row_count := count(*), null_count := count(*) - count({name}),
+            control_total := coalesce(
+                sum(({_CONTROL_VALUES.get(kind, "{}").format(name)})::HUGEINT), 0
+            )::DECIMAL(38, 0))"""
+        for position, (name, kind) in enumerate(types.items(), 1)
+    ]
+    return f"""
+    SELECT '{table}' AS table_name, unnest([{", ".join(lines)}], recursive := true) FROM ({rows})"""
+
+
+def _silver_manifest(spec: TableSpec) -> str:
+    decoders = {Kind.MONEY: money, Kind.TIME: "make_timestamp({})".format}
+    columns = [f"{decoders.get(f.kind, str)(f's.{f.name}')} AS {f.name}" for f in spec.fields]
+    types = {field.name: _EXPORTED_TYPES[field.kind] for field in spec.fields}
+    return _manifest(spec.name, f"SELECT {', '.join(columns)} FROM {merged(spec)} AS s", types)
+
+
+EXPORT_MANIFEST = " UNION ALL ".join(
+    [
+        *map(_silver_manifest, ALL_TABLES),
+        _manifest("gold_order_summary", summary_over(merged), SUMMARY_COLUMNS),
+    ]
+)

@@ -1,6 +1,5 @@
 """The whole flow: messages to bronze, bronze to silver, silver to the gold order summary."""
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from weirlake.bronze.ingest import BronzeLog
 from weirlake.concurrency import in_parallel
 from weirlake.config import LakeConfig
+from weirlake.gold.gate import QualityGate
 from weirlake.gold.incremental import IncrementalOrderSummary
 from weirlake.gold.order_summary import SUMMARY_COLUMNS, SUMMARY_INPUTS, refresh_order_summary
 from weirlake.operators.changes import union_all
@@ -17,6 +17,7 @@ from weirlake.silver.maintenance import optimize_and_vacuum
 from weirlake.silver.table import SilverTable, ranked_feeds
 from weirlake.sources.dataset import FolderDataset, is_config_file
 from weirlake.storage.files import Folder
+from weirlake.storage.lease import sole_writer
 from weirlake.storage.scratch import job_folder
 from weirlake.storage.versioned import VersionedTable
 from weirlake.streaming.runner import UNTIL_CAUGHT_UP, await_all
@@ -31,7 +32,10 @@ class ValidationError(RuntimeError):
 
 
 class Lakehouse:
-    """One pipeline. Every stage resumes from its own checkpoint or can simply be run again."""
+    """One pipeline. Every stage resumes from its own checkpoint or can simply be run again.
+
+    One process at a time may write silver, and one gold. A second one is refused.
+    """
 
     def __init__(self, spark: SparkSession, config: LakeConfig):
         self.spark = spark
@@ -39,11 +43,11 @@ class Lakehouse:
         self.bronze: dict[TableSpec, BronzeLog] = {}
         self.silver: dict[TableSpec, SilverTable] = {}
         for spec in ALL_TABLES:
-            on_topic = replace(spec, topic_prefix=config.topic_prefix)
-            self.bronze[spec] = BronzeLog(spark, on_topic, config.bronze_path(spec))
+            self.bronze[spec] = BronzeLog(spark, spec, config.bronze_path(spec))
             self.silver[spec] = SilverTable(spark, spec, config.silver_path(spec))
         self.gold = VersionedTable(spark, f"{config.gold_dir}/order_summary")
         self.live_gold = IncrementalOrderSummary(spark, f"{config.gold_dir}/live_summary")
+        self.quality_reports = VersionedTable(spark, f"{config.gold_dir}/quality_reports")
         self.supervisor = Supervisor(spark, f"{config.gold_dir}/stream_progress")
 
     def check_storage(self) -> None:
@@ -75,17 +79,27 @@ class Lakehouse:
         return table.start_merging(ranked_feeds(*feeds), checkpoint, trigger)
 
     def refresh_gold(self) -> DataFrame:
-        """Replace the gold order summary by that of silver as it is now."""
+        """Replace the gold order summary by that of current silver, if it passes the gate."""
         silver = {spec: self.silver[spec].rows() for spec in SUMMARY_INPUTS}
-        return refresh_order_summary(silver, self.gold)
+        limit = self.config.max_failure_percent
+        with sole_writer(self.spark, self.config.gold_dir):
+            if limit is None:
+                return refresh_order_summary(silver, self.gold)
+            gate = QualityGate(silver, self.gold, self.quality_reports)
+            gate.run(limit)
+        if failures := gate.failures(limit):
+            raise ValidationError(f"gold was left as it is: {failures}")
+        return self.gold.read()
 
     def follow_gold(self) -> DataFrame:
         """Update the live copy of the summary for changed orders only; return the changed rows."""
-        return self.live_gold.follow(self.silver)
+        with sole_writer(self.spark, self.config.gold_dir):
+            return self.live_gold.follow(self.silver)
 
     def optimize(self) -> DataFrame:
-        """Compact the silver tables and report the effect. The streams can keep running."""
-        reports = in_parallel(self.spark, optimize_and_vacuum, self.silver.values())
+        """Compact the silver tables and report the effect. Running merges compact on their own."""
+        with sole_writer(self.spark, self.config.silver_dir):
+            reports = in_parallel(self.spark, optimize_and_vacuum, self.silver.values())
         return union_all(reports.values())
 
     def validate(self) -> DataFrame:
@@ -101,7 +115,8 @@ class Lakehouse:
             await_all([self.start_merging(spec, UNTIL_CAUGHT_UP)])
 
         self.check_storage()
-        in_parallel(self.spark, land_and_merge, ALL_TABLES)
+        with sole_writer(self.spark, self.config.silver_dir):
+            in_parallel(self.spark, land_and_merge, ALL_TABLES)
         summary = self.refresh_gold()
         require_consistent(self.validate())
         return summary
@@ -112,8 +127,9 @@ class Lakehouse:
         trigger = UNTIL_CAUGHT_UP if until_caught_up else self.config.trigger_interval
         landing = {f"bronze.{s.name}": partial(self.start_landing, s, trigger) for s in ALL_TABLES}
         merging = {f"silver.{s.name}": partial(self.start_merging, s, trigger) for s in ALL_TABLES}
-        for streams in (landing, merging) if until_caught_up else (landing | merging,):
-            self.supervisor.run(streams)
+        with sole_writer(self.spark, self.config.silver_dir):
+            for streams in (landing, merging) if until_caught_up else (landing | merging,):
+                self.supervisor.run(streams)
         return self.supervisor.metrics.read()
 
 

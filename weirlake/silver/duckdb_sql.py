@@ -1,24 +1,29 @@
 """What the silver jobs return, stated in DuckDB SQL."""
 
+from weirlake.bronze.duckdb_sql import with_reasons
 from weirlake.duckdb_sql import (
     NEWEST_FIRST,
     differing,
     each_table,
     last_events,
     merged,
+    messages,
     money,
     row_json,
     usable,
     whole_log,
 )
 from weirlake.silver.evolution import LOYALTY_CUSTOMERS
-from weirlake.tables import ORDERS, PRODUCTS
+from weirlake.tables import ORDERS, PRODUCTS, TableSpec
 
-MERGED_ROWS = "FROM " + each_table(
-    lambda spec: f"""
-    SELECT {spec.key} AS record_key, {row_json("record")} AS row_json
-    FROM (SELECT {", ".join(spec.columns)} FROM {merged(spec)}) AS record"""
-)
+
+def _records(spec: TableSpec, where: str = "true", log: str | None = None) -> str:
+    return f"""(
+        SELECT {spec.key} AS record_key, {row_json("record")} AS row_json, record
+        FROM (SELECT {", ".join(spec.columns)} FROM {merged(spec, where, log)}) AS record)"""
+
+
+MERGED_ROWS = f"SELECT * EXCLUDE (record) FROM {each_table(_records)}"
 
 CUSTOMERS_FROM_LOG = f"""
 SELECT after.*, event_timestamp
@@ -78,3 +83,87 @@ WIDENED_CUSTOMERS = f"""
 SELECT {", ".join(LOYALTY_CUSTOMERS.columns)}
 FROM {merged(LOYALTY_CUSTOMERS, log=whole_log(LOYALTY_CUSTOMERS))}
 """
+
+VERSION_CHANGES = "FROM " + each_table(
+    lambda spec: f"""
+    SELECT record_key,
+           CASE WHEN a.record IS NULL THEN 'insert' WHEN b.record IS NULL THEN 'delete'
+                ELSE 'update' END AS change_type,
+           if(change_type = 'update', {differing("a.record", "b.record", spec)}, [])
+               AS changed_columns,
+           a.row_json AS old_json, b.row_json AS new_json
+    FROM {_records(spec, "epoch_us(processed_at) < epoch_us(TIMESTAMP '2024-10-08')")} AS a
+    FULL JOIN {_records(spec)} AS b USING (record_key)
+    WHERE a.row_json IS DISTINCT FROM b.row_json"""
+)
+
+UNCONFIRMED_RECORDS = "FROM " + each_table(
+    lambda spec: f"""
+    WITH recent AS (
+        SELECT *, TRY_CAST(kafka_key AS JSON)->'{spec.key}' AS named FROM bronze_{spec.name}
+        WHERE epoch_us(kafka_timestamp) >= epoch_us(TIMESTAMP '2024-10-08 13:05:00')),
+    mentioned AS (
+        SELECT unnest([before.{spec.key}, after.{spec.key},
+                       if(json_type(named) LIKE '%BIGINT', TRY_CAST(named AS BIGINT), NULL)])
+                   AS record_key
+        FROM recent),
+    unconfirmed AS (
+        SELECT *, 10 * count(*) OVER () <= records
+                  AND EXISTS (FROM recent WHERE operation = 'r') AS is_whole
+        FROM (SELECT *, count(*) OVER () AS records FROM {_records(spec)})
+        ANTI JOIN mentioned USING (record_key))
+    SELECT record_key, row_json, if(is_whole, 'removed', 'held') AS action,
+           records - if(is_whole, count(*) OVER (), 0) AS rows_after
+    FROM unconfirmed"""
+)
+
+REPLAYED_RECORDS = f"""
+WITH in_range AS MATERIALIZED (
+    FROM {messages()} WINDOW span AS (PARTITION BY topic, kafka_partition)
+    QUALIFY least(kafka_offset - min(kafka_offset) OVER span,
+                  max(kafka_offset) OVER span - kafka_offset)
+            >= (max(kafka_offset) OVER span - min(kafka_offset) OVER span) // 4)
+FROM """ + each_table(
+    lambda spec: f"""
+    WITH log AS MATERIALIZED {whole_log(spec, "in_range")}
+    SELECT record_key, replayed_events,
+           CASE WHEN processed_at IS NOT NULL THEN 'stale' WHEN operation = 'd' THEN 'deleted'
+                ELSE 'upserted' END AS outcome, row_json
+    FROM (SELECT record_key, count(*) AS replayed_events
+          FROM {usable(spec, "processed_at IS NULL", "log")} GROUP BY record_key)
+    JOIN {last_events(spec, log="log")} USING (record_key)
+    LEFT JOIN {_records(spec, log="log")} USING (record_key)"""
+)
+
+_REDRIVEN_EVENTS = each_table(
+    lambda spec: f"""
+    WITH log AS MATERIALIZED {whole_log(spec, "acceptable")}
+    SELECT e.topic, e.kafka_partition, e.kafka_offset, record_key, row_json,
+           last.processed_at IS NULL AND last.kafka_partition = e.kafka_partition
+               AND last.kafka_offset = e.kafka_offset AS decides
+    FROM {usable(spec, "processed_at IS NULL", "log")} AS e
+    SEMI JOIN repairs USING (topic, kafka_partition, kafka_offset)
+    JOIN {last_events(spec, log="log")} AS last USING (record_key)
+    LEFT JOIN {_records(spec, log="log")} USING (record_key)"""
+)
+
+REDRIVE_OUTCOMES = f"""
+WITH dead AS MATERIALIZED (
+    SELECT topic, kafka_partition, kafka_offset
+    FROM {with_reasons("cdc_messages")} WHERE reason IS NOT NULL),
+repairs AS MATERIALIZED (
+    FROM dead_letter_repairs SEMI JOIN dead USING (topic, kafka_partition, kafka_offset)
+    QUALIFY repair_id = max(repair_id) OVER (PARTITION BY topic, kafka_partition, kafka_offset)),
+patched AS (
+    SELECT * REPLACE (if(repair_id IS NULL, kafka_value, repaired_value) AS kafka_value)
+    FROM cdc_messages LEFT JOIN repairs USING (topic, kafka_partition, kafka_offset)),
+retried AS MATERIALIZED (SELECT *, NULL::BLOB AS kafka_key FROM {with_reasons("patched")}),
+acceptable AS MATERIALIZED {messages(source="(FROM retried WHERE reason IS NULL)")}
+SELECT topic, kafka_partition, kafka_offset, repair_id,
+       CASE WHEN repair_id IS NULL THEN 'unrepaired' WHEN reason IS NOT NULL THEN 'rejected'
+            WHEN decides THEN 'applied' ELSE 'superseded' END AS outcome,
+       reason, record_key, row_json
+FROM dead JOIN retried USING (topic, kafka_partition, kafka_offset)
+LEFT JOIN repairs USING (topic, kafka_partition, kafka_offset)
+LEFT JOIN {_REDRIVEN_EVENTS} USING (topic, kafka_partition, kafka_offset)
+"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import replace
+from enum import IntEnum
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from weirlake.functions.rows import compact_json
 from weirlake.operators.changes import (
+    DELETE,
     EVENT_ORDER,
     KeyRule,
     is_delete,
@@ -54,6 +56,14 @@ _QUARANTINE_SCHEMA = (
 )
 
 
+class Feed(IntEnum):
+    """Ranks for corrections, which win a full tie with any of the ``ranked_feeds``."""
+
+    REPLAY = 100
+    REPAIR = 101
+    REMOVAL = 102
+
+
 def ranked_feeds(*feeds: DataFrame) -> DataFrame:
     """Several bronze logs of one table as one. If two events tie fully, the later feed wins."""
     return union_all(feed.withColumn("feed", F.lit(rank)) for rank, feed in enumerate(feeds))
@@ -97,6 +107,15 @@ class SilverTable(KeyedTable):
         )
         return old.join(new, self.spec.key, "full").where("NOT old <=> new")
 
+    def outcomes(self, keys: DataFrame) -> DataFrame:
+        """For distinct keys, the ``deciding_event`` and the ``row_json``, null once deleted."""
+        row = F.when(~F.col("deleted"), compact_json(F.struct(*self.spec.columns)))
+        return self.records(among=keys.toDF(self.spec.key)).select(
+            F.col(self.spec.key).alias("record_key"),
+            F.struct(*EVENT_ORDER).alias("deciding_event"),
+            row.alias("row_json"),
+        )
+
     def quarantined(self) -> DataFrame:
         """The events that could not be applied, each once, with a ``reason``."""
         return self._quarantine.read().distinct()
@@ -116,6 +135,18 @@ class SilverTable(KeyedTable):
             version.metrics["quarantined"],
         )
 
+    def remove(self, keys: DataFrame, before_ms: int) -> Version:
+        """Delete records, outranking every event merged so far and any from ``before_ms``."""
+        deletes = self.records(among=keys).select(
+            self.spec.key,
+            F.lit(DELETE).alias("operation"),
+            F.greatest("event_timestamp", F.lit(before_ms - 1)).alias("event_timestamp"),
+            F.lit(2**63 - 1).alias("kafka_offset"),
+            F.lit(Feed.REMOVAL).alias("feed"),
+            F.lit(True).alias("deleted"),
+        )
+        return self.upsert(self.records(Version()).unionByName(deletes, allowMissingColumns=True))
+
     def start_merging(
         self, events: DataFrame, checkpoint: str, trigger: str = EVERY_TEN_SECONDS
     ) -> StreamingQuery:
