@@ -9,6 +9,7 @@ from zipfile import ZipFile
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from weirlake.settings import session_setting
 from weirlake.storage.files import Folder
 from weirlake.storage.scratch import materialize, shared_root
 
@@ -42,10 +43,5 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     Spark would keep those files until a garbage collection, so the steps of one operator would
     together hold several times the corpus on the executors' disks.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLE_FILES)
-    settings.set(_FREE_SHUFFLE_FILES, True)
-    try:
+    with session_setting(rows.sparkSession, _FREE_SHUFFLE_FILES, True):
         return materialize(rows)
-    finally:
-        settings.set(_FREE_SHUFFLE_FILES, before)
