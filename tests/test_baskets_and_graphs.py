@@ -52,6 +52,13 @@ def test_itemsets_are_exact_although_large_baskets_are_not_listed(spark):
         assert expected and rows_of(sets) == expected
 
 
+def test_pairs_are_exact_among_many_overlapping_large_baskets(spark):
+    baskets = random_baskets([150] * 100 + [3] * 500, items=3000)
+    counts = Counter(pair for basket in baskets for pair in combinations(basket, 2))
+    expected = sorted(entry for entry in counts.items() if entry[1] >= 3)
+    assert rows_of(frequent_itemsets(members_of(spark, baskets), 3, max_size=2)[2]) == expected
+
+
 def test_giant_basket_costs_no_pairs(spark):
     giant = spark.range(200_000).selectExpr("-1L AS basket", "id AS item")
     singles = spark.range(400_000).selectExpr("id + 10 AS basket", "id DIV 2 AS item")
