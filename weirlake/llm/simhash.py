@@ -19,6 +19,7 @@ from weirlake.llm.documents import one_row_per_id
 from weirlake.llm.words import per_text
 from weirlake.operators.graph import connected_components
 from weirlake.operators.joins import join_parent
+from weirlake.operators.sizing import shuffle_partitions
 
 # At this distance a fingerprint has 2,081 variants; at the next it would have 43,745.
 MAX_DISTANCE = 4
@@ -100,7 +101,7 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame
     )
     prints = checkpoint(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
     # Few bytes of fingerprints make many variants, so they are dealt out more finely than files.
-    dealt = prints.repartition(docs.sparkSession.sparkContext.defaultParallelism, "node")
+    dealt = prints.repartition(shuffle_partitions(docs.sparkSession), "node")
     roots = connected_components(checkpoint(links_within(dealt, max_distance)))
     components = prints.join(roots, "node", "left").select(
         "fingerprint", F.coalesce("root", "node").alias("component_id")
