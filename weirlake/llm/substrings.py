@@ -19,6 +19,7 @@ from weirlake.llm.cluster import checkpoint
 from weirlake.llm.documents import one_row_per_id
 from weirlake.llm.parcels import PARCELS, Route, buckets_for
 from weirlake.llm.words import Words, block_slices, readable
+from weirlake.reporting import report_frame
 from weirlake.storage.scratch import discard
 
 # A record is one window: where it is sent, its name, its place, and what is known about it.
@@ -26,7 +27,8 @@ _BUCKET, _NAME, _DOC, _START, _STATUS = _FIELDS = range(5)
 _UNMATCHED, _EARLIEST, _COPY = range(3)
 
 _CANDIDATE = np.dtype([("start", "<i4"), ("name", "<i8"), ("check", "<u2")])
-_LEVEL = "doc_id long, copies array<struct<start long, end long>>, candidates binary"
+_SPANS = "array<struct<start long, end long>>"
+_LEVEL = f"doc_id long, copies {_SPANS}, candidates binary"
 
 # Nearly all shorter windows are repeated, so they would prune nothing.
 _SHORTEST_WINDOW = 4
@@ -75,19 +77,14 @@ def repeated_spans(docs: DataFrame, min_words: int) -> DataFrame:
     """
     if min_words < 1:
         raise ValueError("min_words must be positive")
-    found = [docs.sparkSession.createDataFrame([], _LEVEL).select("doc_id", "copies", F.lit(0))]
+    found = [report_frame(docs.sparkSession, [], f"doc_id long, length long, copies {_SPANS}")]
     for length, level in _levels(docs, min_words):
         if length >= min_words:
-            copies = F.col("copies") if length == min_words else F.lit(None)
-            summary = level.select("doc_id", copies.cast(level.schema["copies"].dataType))
-            found.append(checkpoint(summary.toDF("doc_id", "copies")).select("*", F.lit(length)))
-    levels = reduce(DataFrame.union, found).toDF("doc_id", "copies", "length")
-    return checkpoint(
-        levels.groupBy("doc_id").agg(
-            F.min_by("copies", "length").alias("removed"),
-            F.max("length").cast("long").alias("longest_repeat"),
-        )
-    )
+            copies = F.when(F.lit(length == min_words), F.col("copies")).alias("copies")
+            found.append(checkpoint(level.select("doc_id", F.lit(length).alias("length"), copies)))
+    by_document = reduce(DataFrame.union, found).groupBy("doc_id")
+    spans = by_document.agg(F.min_by("copies", "length"), F.max("length"))
+    return checkpoint(spans.toDF("doc_id", "removed", "longest_repeat"))
 
 
 def _levels(docs: DataFrame, min_words: int) -> Iterator[tuple[int, DataFrame]]:
