@@ -69,7 +69,7 @@ def test_score_is_the_share_of_bm25(spark):
 
 
 def test_question_and_answer_are_verified_apart(spark):
-    items = [(7, QUIZ, ANSWER), (8, filler(9, "q"), None), (9, None, None)]
+    items = [(7, QUIZ, ANSWER), (8, filler(9, "q"), None), (9, None, None), (6, "Why?", filler(9))]
     table = frame(spark, items, "item_id long, question string, answer string")
     words = QUIZ.split()
     texts = [
@@ -79,9 +79,11 @@ def test_question_and_answer_are_verified_apart(spark):
         " x ".join(" ".join(words[start : start + 3]) for start in range(12)),
         ANSWER,
         filler(9, "q"),
+        filler(9),
     ]
     overlaps = [[(leak[0], *leak[2:]) for leak in found] for found in leaks_in(spark, texts, table)]
-    assert overlaps == [[(7, 1, 1)], [(7, 1, 0)], [(7, 13 / 14, 0)], [], [], [(8, 1, None)]]
+    assert overlaps[:5] == [[(7, 1, 1)], [(7, 1, 0)], [(7, 13 / 14, 0)], [], []]
+    assert overlaps[5:] == [[(8, 1, None)], [(6, 0, 1)]]
 
 
 def test_leaks_are_found_at_any_place_and_in_any_number_of_shards(spark):

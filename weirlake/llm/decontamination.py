@@ -2,7 +2,7 @@
 
 Spark builds an inverted index of the test items. Every passage of every document is a query against
 it, and block-max WAND retrieves all items that score above a threshold. A retrieved item is then
-verified: enough of its question, or of question and answer together, must stand in those passages.
+verified: enough of its question, of its answer, or of both together must stand in those passages.
 The corpus is read in place and never shuffled.
 """
 
@@ -228,7 +228,7 @@ class _ItemIndex:
         question, answer = np.split(covered, [self._asked[item]])
         is_leak = covered.all() or any(
             part.sum() >= max(rules.min_words, rules.min_overlap * len(part))
-            for part in (question, covered)
+            for part in (question, answer, covered)
         )
         overlaps = [part.mean() if len(part) else None for part in (question, answer)]
         return overlaps if is_leak else None
