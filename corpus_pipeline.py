@@ -5,6 +5,8 @@ but the last return the columns that they were given, whatever their names. Ever
 of any length whole, and returns no rows for no documents.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from weirlake.llm.cluster import checkpoint
 from weirlake.llm.decontamination import drop_contaminated
 from weirlake.llm.documents import read_corpus_table
 from weirlake.llm.language_id import keep_identified, learn_languages
+from weirlake.llm.packing import assemble_sequences
 from weirlake.llm.pii import pseudonymize
 from weirlake.llm.queries import benchmark_items, surrogate_key, training_pieces
 from weirlake.llm.simhash import drop_near_duplicates
@@ -72,3 +75,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         earlier, docs = docs, checkpoint(stage(spark, docs, sf_dir))
         discard(earlier)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="new folder for the sequences")
+    options = parser.parse_args()
+    spark = SparkSession.builder.config("spark.ui.enabled", False).getOrCreate()
+    assemble_sequences(run(spark, options.data_dir)).write.parquet(options.output_dir)
+
+
+if __name__ == "__main__":
+    main()
