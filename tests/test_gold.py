@@ -18,7 +18,6 @@ from tests.support import (
 from weirlake import gold
 from weirlake.concurrency import in_parallel
 from weirlake.functions.times import MINUTE_US
-from weirlake.gold import incremental
 from weirlake.gold.incremental import IncrementalOrderSummary
 from weirlake.gold.order_summary import SUMMARY_INPUTS, order_summary
 from weirlake.gold.payments import double_charges
@@ -65,11 +64,10 @@ def test_rerun_replaces_the_summary_and_reports_on_it(spark, odd_shop, tmp_path,
 
 
 def test_incremental_refresh_ends_like_a_full_one_and_repeats_without_effect(
-    spark, odd_shop, tmp_path, monkeypatch
+    spark, huge, odd_shop, tmp_path
 ):
     assert not gold.gold_incremental_refresh(spark, odd_shop, str(tmp_path)).isEmpty()
-    monkeypatch.setattr(incremental, "MAX_BROADCAST_KEYS", 0)
-    assert gold.gold_incremental_refresh(spark, odd_shop, str(tmp_path)).isEmpty()
+    assert gold.gold_incremental_refresh(huge, odd_shop, str(tmp_path)).isEmpty()
 
     data = open_dataset(spark, odd_shop)
     merged = {s: apply_changes(data.silver(s), data.bronze(s), s) for s in SUMMARY_INPUTS}

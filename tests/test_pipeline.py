@@ -197,6 +197,8 @@ def test_pipeline_commands(spark, config_file, command):
     for path in (config.bronze_path(ORDERS), config.silver_path(ORDERS)):
         assert "delivered" in command("table", "show", "--path", path)
     assert "compact" in command("table", "history", "--path", config.silver_path(ORDERS))
+    changes = command("table", "changes", "--path", config.silver_path(ORDERS), "--table", "orders")
+    assert "insert" in changes and "delivered" in changes
 
 
 def test_jobs_run_over_the_tables_of_a_pipeline(spark, odd_shop, tmp_path):

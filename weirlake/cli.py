@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from weirlake.config import LakeConfig
 from weirlake.jobs import JOBS
 from weirlake.plans.lakehouse import Lakehouse
+from weirlake.silver.versions import table_changes
 from weirlake.sources.dataset import is_config_file
 from weirlake.sources.stored import read_table, table_history
 
@@ -21,7 +22,7 @@ _STAGES = {
     "optimize": Lakehouse.optimize,
     "validate": Lakehouse.validate,
 }
-_TABLE_COMMANDS = {"show": read_table, "history": table_history}
+_TABLE_COMMANDS = {"show": read_table, "history": table_history, "changes": table_changes}
 _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",

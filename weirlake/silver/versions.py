@@ -11,7 +11,7 @@ from weirlake.silver.stored import merged_silver
 from weirlake.silver.table import SilverTable
 from weirlake.sources.dataset import open_dataset
 from weirlake.storage.scratch import job_folder
-from weirlake.tables import TableSpec
+from weirlake.tables import ALL_TABLES, TableSpec
 
 
 def version_changes(table: SilverTable, old: int, new: int) -> DataFrame:
@@ -28,6 +28,17 @@ def version_changes(table: SilverTable, old: int, new: int) -> DataFrame:
     )
 
 
+def table_changes(
+    spark: SparkSession, path: str, table: str, old: int = 0, new: int = 0
+) -> DataFrame:
+    """List the net changes of a stored silver table between two versions; 0 as new is the latest.
+
+    ``table`` is the name of the source table, such as orders.
+    """
+    stored = SilverTable(spark, {spec.name: spec for spec in ALL_TABLES}[table], path)
+    return version_changes(stored, old, new or stored.latest().number)
+
+
 def silver_version_changes(
     spark: SparkSession, data_dir: str, landed_before: str = "2024-10-08"
 ) -> DataFrame:

@@ -77,7 +77,7 @@ def short_lived_scratch() -> Iterator[None]:
 
 def _as_scratch(written: DataFrame, root: Folder, name: str) -> DataFrame:
     if cleanup := _CLEANUP.get():
-        cleanup.callback(root.remove_own, name)
+        cleanup.callback(discard, written)
     else:
         root.remove_own(name, at_exit=True)
     _REMOVALS[written] = partial(root.remove_own, name)
