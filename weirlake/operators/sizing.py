@@ -10,12 +10,19 @@ HOT_KEY_ROWS = "spark.weirlake.hotKeyRows"
 # The most keys that are ever broadcast. Every use compares it with an exact count first.
 MAX_BROADCAST_KEYS = 2_000_000
 
+_BUCKET_BYTES = 64 * 2**20
+
 
 def is_small(rows: DataFrame) -> bool:
     """Whether all that a frame reads fits easily in one task. An unknown size counts as large."""
     limit = int(rows.sparkSession.conf.get(SMALL_INPUT_BYTES, str(16 * 2**20)))
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves().distinct()
-    return sum(_estimated_bytes(sources.apply(index)) for index in range(sources.size())) < limit
+    return _source_bytes(rows) < limit
+
+
+def bucket_count(rows: DataFrame) -> int:
+    """A number of buckets that gives files of a useful size, and that similar frames share."""
+    files = _source_bytes(rows) // _BUCKET_BYTES
+    return min(2 ** max(files.bit_length(), 1), shuffle_partitions(rows.sparkSession))
 
 
 def is_broadcast_by_spark(rows: DataFrame) -> bool:
@@ -38,6 +45,11 @@ def reusable(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
+def _source_bytes(rows: DataFrame) -> int:
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves().distinct()
+    return sum(_estimated_bytes(sources.apply(index)) for index in range(sources.size()))
+
+
 def _estimated_bytes(plan) -> int:
     """The size that ``explain("cost")`` prints; PySpark has no accessor for it."""
     return int(str(plan.stats().sizeInBytes()))

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from weirlake.operators.changes import earliest_per_key, latest_per_key
 from weirlake.operators.joins import HotKeys, join_parent, same_key
 from weirlake.operators.pruning import within_ranges
-from weirlake.operators.sizing import MAX_BROADCAST_KEYS, is_small, shuffle_partitions
+from weirlake.operators.sizing import MAX_BROADCAST_KEYS, bucket_count, is_small
 from weirlake.storage.buckets import read_buckets, write_buckets
 from weirlake.storage.scratch import materialize
 from weirlake.storage.versioned import Draft, Marks, Version, VersionedTable
@@ -174,7 +174,7 @@ class KeyedTable(SortedTable):
         return self._condense(stored.repartition(*self.keys)) if len(segments) > 1 else stored
 
     def _sorted_draft(self, rows: DataFrame) -> Draft:
-        count = shuffle_partitions(self.spark)
+        count = bucket_count(rows)
         write = partial(write_buckets, keys=self.keys, buckets=count)
         draft = self._draft(self._condense(rows.repartition(count, *self.keys)), write)
         return replace(draft, buckets=dict.fromkeys(draft.segments, count))
@@ -267,8 +267,9 @@ def _next_revision(table: VersionedTable) -> Column:
 
 
 def _small_segments(version: Version) -> dict[str, int]:
-    """All segments but the few that outweigh the rest, which are not worth rewriting yet."""
-    by_size = sorted(version.segments.items(), key=lambda segment: segment[1])
+    """All segments but the few that are laid out by key already and outweigh the rest."""
+    by_size, spared = sorted(version.segments.items(), key=lambda segment: segment[1]), set()
     while len(by_size) > MAX_SEGMENTS // 2 and 2 * by_size[-1][1] > sum(n for _, n in by_size):
-        by_size.pop()
-    return dict(by_size)
+        spared.add(by_size.pop()[0])
+    spared &= version.buckets.keys()
+    return {name: rows for name, rows in version.segments.items() if name not in spared}
