@@ -6,12 +6,13 @@ regularised fit understates.
 """
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirlake.functions.times import epoch_micros
 from weirlake.gold.customers import attributed
 from weirlake.ml.evaluation import publish_evaluation
+from weirlake.ml.top_products import top_products
 from weirlake.operators.changes import top_per_key
 from weirlake.operators.joins import join_parent
 from weirlake.operators.ordered import OrderedGroups, count_before
@@ -26,9 +27,6 @@ _PURCHASE = ["customer_id", "product_id"]
 _ALS_SETTINGS = {"rank": 32, "alpha": 10.0, "regParam": 0.5, "seed": 1}
 _PURCHASES_PER_BLOCK = 2_000_000
 
-# Candidates from the factors for each recommendation, as the customer owns some of them already.
-_CANDIDATES_PER_PICK = 4
-
 
 def purchase_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
     """The order lines that have a product, a customer and a date."""
@@ -69,17 +67,26 @@ def popular_picks(owned: DataFrame, chart: DataFrame, count: int) -> DataFrame:
     return picks.select(*_PURCHASE, "popularity")
 
 
-def recommend(owned: DataFrame, chart: DataFrame, popular: DataFrame, count: int) -> DataFrame:
-    """Each customer's ``count`` best products among those that either part of the score favours.
-
-    The ``popular`` picks are never owned, so they also ensure that everyone gets a full list.
-    """
-    scored = popular.selectExpr(*_PURCHASE, "popularity AS score")
-    if purchases := owned.count():
-        scored = _scored_candidates(owned, chart, popular, count, purchases)
-    best_first = [F.desc("score"), F.asc("product_id")]
-    best = top_per_key(scored, ["customer_id"], best_first, count, rank="recommendation_rank")
-    return best.select("customer_id", "recommendation_rank", "product_id", "score")
+def recommend(owned: DataFrame, chart: DataFrame, count: int) -> DataFrame:
+    """Each customer's ``count`` best products among all that they don't own."""
+    # ALS takes 32-bit ids, so customers are numbered, and products go by their place in the chart.
+    ids = reusable(owned.select("customer_id").distinct())
+    users = materialize(OrderedGroups.of(ids, [], ["customer_id"]).scan(user=count_before()).rows)
+    placed = join_parent(owned, chart, "product_id", spread_by="customer_id")
+    numbered = join_parent(placed, users, "customer_id", spread_by="product_id", hot=owned)
+    tastes, traits = _factors(materialize(numbered.selectExpr("user", "place", "1F AS rating")))
+
+    def with_dimension(value: str) -> Column:
+        return F.expr(f"array_append(CAST(features AS array<double>), {value}) AS vector")
+
+    customers = users.join(tastes, users["user"] == tastes["id"])
+    products = chart.join(traits, chart["place"] == traits["id"])
+    return top_products(
+        customers.select("customer_id", with_dimension("1D")),
+        products.select("product_id", with_dimension("popularity")),
+        owned,
+        count,
+    )
 
 
 def product_recommendations(
@@ -97,43 +104,21 @@ def product_recommendations(
 
     owned = materialize(lines.where(is_known).select(*_PURCHASE).distinct())
     chart = materialize(popularity_chart(owned))
-    popular = materialize(popular_picks(owned, chart, count))
-    best = recommend(owned, chart, popular, count)
-    stored = publish(best, folder, "recommendations")
+    stored = publish(recommend(owned, chart, count), folder, "recommendations")
 
-    offers = stored.unionByName(popular, allowMissingColumns=True)
+    offers = stored.unionByName(popular_picks(owned, chart, count), allowMissingColumns=True)
     bought = offers.join(lines.where(~is_known).select(*_PURCHASE).distinct(), _PURCHASE)
     hits = bought.selectExpr("count(score) AS hits", "count(popularity) AS baseline_hits")
     publish_evaluation(hits, folder)
     return stored
 
 
-def _scored_candidates(
-    owned: DataFrame, chart: DataFrame, popular: DataFrame, count: int, purchases: int
-) -> DataFrame:
-    # ALS takes 32-bit ids, so customers are numbered, and products go by their place in the chart.
-    ids = reusable(owned.select("customer_id").distinct())
-    customers = OrderedGroups.of(ids, [], ["customer_id"])
-    users = materialize(customers.scan(user=count_before()).rows)
-
-    def numbered(pairs: DataFrame) -> DataFrame:
-        placed = join_parent(pairs.select(*_PURCHASE), chart, "product_id", spread_by="customer_id")
-        both = join_parent(placed, users, "customer_id", spread_by="product_id", hot=pairs)
-        return both.select("user", "place")
-
-    bought = materialize(numbered(owned).withColumn("rating", F.lit(1.0)))
+def _factors(bought: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``features`` of each ``id``, for users and for places."""
+    purchases = bought.count()
+    if not purchases:
+        none = bought.selectExpr("user AS id", "array() AS features")
+        return none, none
     learner = ALS(itemCol="place", implicitPrefs=True, **_ALS_SETTINGS)
-    model = learner.setNumBlocks(2 + purchases // _PURCHASES_PER_BLOCK).fit(bought)
-    favoured = model.recommendForAllUsers(_CANDIDATES_PER_PICK * count).selectExpr(
-        "user", "explode(recommendations.place) AS place"
-    )
-    candidates = materialize(favoured.union(numbered(popular)).subtract(bought.drop("rating")))
-
-    tastes = users.join(model.userFactors.toDF("user", "taste"), "user")
-    traits = chart.join(model.itemFactors.toDF("place", "traits"), "place")
-    preference = "aggregate(zip_with(taste, traits, (a, b) -> a * b), 0D, (sum, x) -> sum + x)"
-    return (
-        join_parent(candidates, traits, "place", "inner", spread_by="user")
-        .join(tastes, "user")
-        .selectExpr(*_PURCHASE, f"{preference} + popularity AS score")
-    )
+    model = learner.setNumBlocks(1 + purchases // _PURCHASES_PER_BLOCK).fit(bought)
+    return model.userFactors, model.itemFactors
