@@ -1,4 +1,6 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
+from inspect import signature
 
 import pytest
 from pyspark.sql import SparkSession
@@ -20,6 +22,40 @@ QUICK_START = {
     "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 
+# Fixtures that tests on several threads can use at once.
+SHARED_FIXTURES = {
+    *("spark", "huge", "vast"),
+    *("shop", "large_shop", "odd_shop", "empty_shop", "corpus", "odd_corpus", "empty_corpus"),
+}
+
+
+@pytest.fixture(scope="module")
+def side_by_side(request, tmp_path_factory):
+    """Run a module's selected tests on several threads, as far as their fixtures allow.
+
+    Small Spark jobs mostly wait, so this takes a fraction of the time of running them in turn.
+    """
+    calls = {}
+    for test in request.session.items:
+        names = signature(test.function).parameters.keys()
+        given = test.callspec.params if hasattr(test, "callspec") else {}
+        direct = given.keys() - vars(test.module).keys()
+        if test.module is request.module and names <= SHARED_FIXTURES | direct | {"tmp_path"}:
+            values = {name: request.getfixturevalue(name) for name in names & SHARED_FIXTURES}
+            values |= given | {"tmp_path": tmp_path_factory.mktemp("side_by_side")}
+            calls[test] = {name: values[name] for name in names}
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {test: pool.submit(test.function, **values) for test, values in calls.items()}
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """Report the outcome of a test that has already run side by side with others."""
+    if outcome := pyfuncitem.funcargs.get("side_by_side", {}).get(pyfuncitem):
+        outcome.result()
+        return True
+    return None
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

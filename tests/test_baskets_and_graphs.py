@@ -18,6 +18,8 @@ from weirlake.operators.basket_graph import (
 from weirlake.operators.baskets import frequent_itemsets
 from weirlake.operators.graph import connected_components
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 def members_of(spark, baskets):
     rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]

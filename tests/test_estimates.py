@@ -12,6 +12,8 @@ from weirlake.monitoring.topics import hot_message_keys
 from weirlake.sources.stored import read_table
 from weirlake.tables import ALL_TABLES
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 @pytest.fixture(params=["large_shop", "odd_shop", "empty_shop"])
 def tables(request):

@@ -4,6 +4,7 @@ import math
 from datetime import datetime, timedelta
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import (
@@ -27,6 +28,8 @@ from weirlake.sources.dataset import open_dataset
 from weirlake.sources.stored import read_table
 from weirlake.tables import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 def test_summary_has_a_row_per_payment_and_nulls_for_what_an_order_lacks(spark):
     payment = {"order_id": 1, "amount": "/w==", "paid_at": 1}

@@ -13,6 +13,8 @@ from weirlake.operators.joins import (
     same_key,
 )
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 # Key 1 is hot, 9 is hot but has no parent, null is hot too, and parent 3 has no children.
 CHILDREN = list(enumerate([1] * 300 + [9] * 20 + [None] * 20 + [2, 2, 8]))
 PARENTS = [(1, "hot"), (2, "cold"), (3, "childless"), (None, "keyless")]

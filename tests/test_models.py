@@ -11,8 +11,11 @@ from tests.support import frame, query, rewritten, rows_of
 from weirlake import ml
 from weirlake.ml.recommendations import popular_picks, popularity_chart
 from weirlake.ml.segments import segment_buyers
+from weirlake.ml.top_products import top_products
 from weirlake.sources.stored import read_table
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 PAYMENT_LABELS = """
     SELECT payment_id, (lower(trim(payment_status)) = 'failed')::INTEGER FROM silver_payments
     WHERE lower(trim(payment_status)) IN ('failed', 'paid')"""
@@ -125,6 +128,22 @@ def test_recommendations_keep_their_rules_on_any_input(huge, tables):
     checked_recommendations(huge, tables)
 
 
+def test_top_products_are_exact_although_customers_stop_early(spark):
+    chance = np.random.default_rng(2)
+    tastes = chance.normal(size=(30, 3))
+    traits = chance.normal(size=(2000, 3)) / np.arange(1, 2001)[:, None]
+    is_owned = chance.random((30, 2000)) < 0.2
+    found = top_products(
+        frame(spark, enumerate(tastes.tolist()), "customer_id bigint, vector array<double>"),
+        frame(spark, enumerate(traits.tolist()), "product_id bigint, vector array<double>"),
+        frame(spark, np.argwhere(is_owned).tolist(), "customer_id bigint, product_id bigint"),
+        count=3,
+        block_size=16,
+    )
+    best = np.argsort(np.where(is_owned, np.inf, -tastes @ traits.T), axis=1)[:, :3]
+    assert [row[2] for row in rows_of(found)] == best.ravel().tolist()
+
+
 def test_popular_picks_reach_past_all_that_a_big_customer_owns(spark):
     purchases = [(1, product) for product in range(100) if product not in (40, 98)]
     owned = frame(spark, [*purchases, (2, 40), (2, 98)], "customer_id bigint, product_id bigint")

@@ -16,6 +16,8 @@ from weirlake.silver.table import SilverTable
 from weirlake.sources.stored import read_table
 from weirlake.tables import CUSTOMERS, ORDERS
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 def update(order_id, at, status=None, op="u"):
     return {"op": op, "ts_ms": at, "after": {"order_id": order_id, "status": status}}

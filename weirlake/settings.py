@@ -1,16 +1,28 @@
 """Changing a session setting for a while."""
 
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_LOCK = threading.Lock()
+
+# For each session and setting, the values that the open blocks found.
+_REPLACED: dict[tuple[SparkSession, str], list[str]] = {}
+
 
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: str | int | bool) -> Iterator[None]:
-    usual = spark.conf.get(name)
-    spark.conf.set(name, value)
+    """Set a value for a block. If threads overlap, the last to leave restores the original."""
+    with _LOCK:
+        replaced = _REPLACED.setdefault((spark, name), [])
+        replaced.append(spark.conf.get(name))
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, usual)
+        with _LOCK:
+            spark.conf.set(name, replaced.pop())
+            if not replaced:
+                del _REPLACED[spark, name]
