@@ -16,6 +16,8 @@ from weirlake.llm.packing import assemble_sequences, pack_pieces
 from weirlake.llm.queries import TOKENIZER_FILE, packed_documents
 from weirlake.llm.tokenizing import TOKEN_TYPE, TextEncoder, token_pieces
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 def tokenizer_file(name=TOKENIZER_FILE):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -58,7 +60,7 @@ def test_exact_complements_beat_best_fit_on_its_worst_case():
 
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "byte_bpe_50k.json"])
 def test_encoder_gives_the_ids_of_the_tokenizer(name):
-    texts = [text or "" for text in odd_texts()] + ["it 's a<|endoftext|>b ́e  "]
+    texts = [text or "" for text in odd_texts()] + ["it 's İ. é, 's. a'! a<|endoftext|>b ́e  "]
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     encoder = TextEncoder(tokenizer)
     for block in (texts[:3], texts[:20], texts):
