@@ -1,6 +1,7 @@
 """Cutting documents into pieces of token ids with a tokenizer of the ``tokenizers`` library."""
 
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import batched
 from pathlib import Path
 
@@ -19,7 +20,8 @@ TOKEN_TYPE = np.dtype("<u4")
 
 _REMEMBERED_WORDS = 1_000_000
 _WORDS_AT_ONCE = 500
-_SPACING_PROBE = " One,  two\n\nthree's\t4 5 . . six "
+_CLOSING_PUNCTUATION = r"([A-Za-z])([.,;:!?]+)$"
+_SPLITTING_PROBE = " One,  two.\n\nthree's;\t4 5 . . six: seven!? etc.. "
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id: int) -> DataFrame:
@@ -34,11 +36,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id:
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in batches:
-            encoder = encoder or TextEncoder(Tokenizer.from_str(definition.value))
             for block in block_slices(batch["text"]):
-                ids, bounds = encoder.encode(batch["text"][block])
+                ids, bounds = _encoder(definition.value).encode(batch["text"][block])
                 ended = np.insert(ids, bounds[1:], end_id)
                 yield _pieces(batch["doc_id"][block], ended, np.diff(bounds) + 1, max_length)
 
@@ -47,7 +47,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id:
 
 
 class TextEncoder:
-    """Encodes texts. If the tokenizer drops white space, each distinct word is encoded once."""
+    """Encodes texts, and remembers the ids of words where that gives the same result.
+
+    That is so for a tokenizer that drops white space and splits off punctuation, which a probe
+    shows. Any other tokenizer gets whole texts.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
         tokenizer.no_truncation()
@@ -55,21 +59,28 @@ class TextEncoder:
         self._tokenizer = tokenizer
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.uint32()))
-        by_word = self._encode_words(_SPACING_PROBE.split()).flatten().to_pylist()
-        self._drops_spaces = by_word == self._encode_text(_SPACING_PROBE)
+        by_word = self._encode_by_word(pa.array([_SPLITTING_PROBE])).to_pylist()
+        self._splits_words = by_word == [self._encode_text(_SPLITTING_PROBE)]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets of the texts in them."""
-        if self._drops_spaces:
-            words = Words.of(texts)
-            lists, bounds = self._ids_of(words.vocabulary).take(words.codes), words.bounds
+        if self._splits_words:
+            lists = self._encode_by_word(texts)
         else:
             lists = pa.array(map(self._encode_text, texts.to_pylist()), self._ids.type)
-            bounds = np.arange(len(texts) + 1)
-        return lists.flatten().to_numpy(), offsets(lists.value_lengths().to_numpy())[bounds]
+        return lists.flatten().to_numpy(), offsets(lists.value_lengths().to_numpy())
+
+    def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
+        words = Words.of(texts)
+        parted = pc.replace_substring_regex(words.vocabulary, _CLOSING_PUNCTUATION, r"\1 \2")
+        parts = Words.of(parted)
+        return _joined(words, _joined(parts, self._ids_of(parts.vocabulary)))
 
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        # The many remembered words are looked up among the few wanted, for a small hash table.
+        wanted_as = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[wanted_as.drop_null().to_numpy()] = np.flatnonzero(wanted_as.is_valid())
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         encoded = map(self._encode_words, batched(new.to_pylist(), _WORDS_AT_ONCE))
@@ -87,6 +98,18 @@ class TextEncoder:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> TextEncoder:
+    """One encoder per Python worker, so that its tasks share what it remembers."""
+    return TextEncoder(Tokenizer.from_str(definition))
+
+
+def _joined(words: Words, ids: pa.ListArray) -> pa.ListArray:
+    """The ids of each text, from those of each word of the vocabulary."""
+    lists = ids.take(words.codes)
+    return pa.ListArray.from_arrays(lists.offsets.take(words.bounds), lists.values)
+
+
 def _pieces(
     doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, max_length: int
 ) -> pa.RecordBatch:
