@@ -5,16 +5,17 @@ histogram of lengths, which has at most ``capacity`` rows. Spark then numbers th
 length, and that number says which place of which sequence a piece takes.
 """
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirlake.llm.cluster import checkpoint
 from weirlake.llm.complements import Pattern, plan_patterns
-from weirlake.operators.ordered import OrderedGroups, count_before
+from weirlake.operators.sizing import shuffle_partitions
 
 _SLOT_COLUMNS = ("length", "first_rank", "end_rank", "copies", "first_sequence", "first_offset")
 
@@ -23,8 +24,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Add to each piece its ``sequence_id``, and its ``offset`` there, gapless from 0.
 
     ``pieces`` has one row per ``doc_id`` and ``piece``, as ``token_pieces`` makes them. A
-    ``length`` that is null or not from 1 to ``capacity`` is refused. Equal lengths are placed in
-    the order of their ids, so the result doesn't depend on partitioning. Other columns pass
+    ``length`` that is null or not from 1 to ``capacity`` is refused. Equal lengths are placed by
+    a hash of their ids, so the result doesn't depend on partitioning. Other columns pass
     through, unless one of the two new columns replaces them. No pieces give no rows.
     """
     pieces = checkpoint(pieces.drop("sequence_id", "offset"))
@@ -37,9 +38,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     schema = pa.schema([(name, pa.int64()) for name in _SLOT_COLUMNS])
     plan = pa.Table.from_pylist(list(_slots(plan_patterns(histogram, capacity))), schema)
     slots = pieces.sparkSession.createDataFrame(plan)
-    ranked = OrderedGroups.of(sizes, ["length"], ["doc_id", "piece"]).scan(rank=count_before())
     places = (
-        ranked.rows.join(F.broadcast(slots), "length")
+        _ranked(sizes, [histogram.get(length, 0) for length in range(capacity + 1)])
+        .join(F.broadcast(slots), "length")
         .where("first_rank <= rank AND rank < end_rank")
         .selectExpr(
             "doc_id",
@@ -66,6 +67,27 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _ranked(sizes: DataFrame, counts: list[int]) -> DataFrame:
+    """Add each piece's ``rank`` from 0 among those of its length.
+
+    A common length is cut into lanes, ranges of a hash, that each hold one task's share. Lanes are
+    numbered apart and shifted by the sizes of those before. There is at most one for every length
+    and one more for every task, which bounds the broadcast.
+    """
+    fair_share = max(sum(counts) / shuffle_partitions(sizes.sparkSession), 1)
+    lanes = F.from_json(F.lit(str([math.ceil(n / fair_share) for n in counts])), "array<long>")
+    drawn = sizes.withColumn("draw", F.shiftrightunsigned(F.xxhash64("doc_id", "piece"), 32))
+    laned = drawn.withColumn("lane", F.shiftright(F.col("draw") * F.get(lanes, "length"), 32))
+    before = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
+    shifts = laned.groupBy("length", "lane").count().withColumn("before", before)
+    in_lane = Window.partitionBy("length", "lane").orderBy("draw", "doc_id", "piece")
+    return (
+        laned.withColumn("rank", F.row_number().over(in_lane) - 1)
+        .join(F.broadcast(shifts), ["length", "lane"])
+        .selectExpr("doc_id", "piece", "length", "before + rank AS rank")
+    )
+
+
 def _slots(patterns: list[Pattern]) -> Iterator[dict[str, int]]:
     """For each length of each pattern, the ranks that go there."""
     placed, sequence = Counter(), 0
