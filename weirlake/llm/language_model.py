@@ -129,14 +129,15 @@ class TrigramModel:
         shared = broadcast(statistics.sharded(settings["shards"], self._read("hot_pairs")))
         readers = broadcast(self._readers(encoded, shared))
 
-        route = Route.to(self.spark, max(int(readers.value[-1]), 1), 5)
-        parcels = map_blocks(encoded, partial(_send_queries, shared, readers, route), PARCELS)
-        look_up = partial(_look_up, readers, self.path)
-        found = route.receive(parcels, look_up, "doc_id long, found long")
+        buckets = max(int(readers.value[-1]), 1)
+        there, back = Route.to(self.spark, buckets, 5), Route.to(self.spark, buckets, 3)
+        queries = map_blocks(encoded, partial(_send_queries, shared, readers, there), PARCELS)
+        answers = there.receive(queries, partial(_look_up, readers, self.path, back), PARCELS)
+        found = back.receive(answers, _sum_answers, "doc_id long, found long")
         steps = F.col("steps") + F.coalesce("found", F.lit(0))
         return (
             map_blocks(encoded, partial(_score_unigrams, shared), _SCORES)
-            .join(found.groupBy("doc_id").agg(F.sum("found").alias("found")), "doc_id", "left")
+            .join(found, "doc_id", "left")
             .select(
                 "doc_id",
                 "n_tokens",
@@ -337,12 +338,20 @@ def _send_queries(
     return route.send(records, int(mix(block.doc_ids)[0]))
 
 
-def _look_up(readers: Broadcast, path: str, records: np.ndarray) -> pa.RecordBatch:
+def _look_up(readers: Broadcast, path: str, back: Route, records: np.ndarray) -> pa.RecordBatch:
     buckets, *trigrams, doc_ids = records
     shard = np.searchsorted(readers.value, buckets[0], side="right") - 1
+    ids, found = _sum_by_document(doc_ids, Trie(_shard_path(path, shard)).path_sums(trigrams))
+    return back.send(np.stack([mix(ids) % back.buckets, ids, found]), int(buckets[0]))
+
+
+def _sum_answers(records: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch(list(_sum_by_document(*records[1:])), ["doc_id", "found"])
+
+
+def _sum_by_document(doc_ids: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     ids, documents = np.unique(doc_ids, return_inverse=True)
-    found = np.bincount(documents, Trie(_shard_path(path, shard)).path_sums(trigrams))
-    return pa.record_batch({"doc_id": ids, "found": found.astype(np.int64)})
+    return ids, np.bincount(documents, values).astype(np.int64)
 
 
 def _score_unigrams(shared: Broadcast, block: TokenBlock) -> pa.RecordBatch:
