@@ -1,7 +1,7 @@
 """Turning a corpus into word ids through a vocabulary that may be too large for any one machine.
 
-Texts are first coded against the distinct words of their own block. Only those distinct words are
-joined with the vocabulary, so the commonest word takes part once per block, like the rarest.
+Texts are first coded against the distinct words of their own batch. Only those distinct words are
+joined with the vocabulary, so the commonest word takes part once per batch, like the rarest.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ UNKNOWN = 0
 # The token that ends every text. No word can be spelled like it.
 END = " "
 
-_BLOCK = "block long, documents binary, tokens binary"
+_BLOCK = "batch long, documents binary, tokens binary"
 
 
 @dataclass(frozen=True)
@@ -44,9 +44,10 @@ class TokenBlock:
 
 
 def word_blocks(docs: DataFrame, is_training: Column) -> DataFrame:
-    """One row per block of documents, with its distinct ``words`` and their training counts.
+    """One row per block of documents. The first of a batch lists its ``words`` and their counts.
 
-    A text's tokens are its words, with A-Z in lower case, and then ``END``.
+    A text's tokens are its words, with A-Z in lower case, and then ``END``. Only those of training
+    texts are counted.
     """
     ship_library(docs.sparkSession)
     training = F.coalesce(is_training, F.lit(False)).alias("training")
@@ -69,13 +70,13 @@ def rank_words(blocks: DataFrame) -> DataFrame:
 
 def encode_blocks(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """The blocks with the ids of ``vocabulary`` as their tokens, or else ``UNKNOWN``."""
-    words = blocks.select("block", F.posexplode("words").alias("code", "word"))
-    # No word has more rows than there are blocks, which is far from a hot key.
+    words = blocks.select("batch", F.posexplode("words").alias("code", "word"))
+    # No word has more rows than there are batches, which is far from a hot key.
     ids = words.join(vocabulary, "word")
     return checkpoint(
-        blocks.select("block", "documents", "tokens")
-        .groupBy("block")
-        .cogroup(ids.selectExpr("block AS owner", "code", "id").groupBy("owner"))
+        blocks.select("batch", "documents", "tokens")
+        .groupBy("batch")
+        .cogroup(ids.selectExpr("batch AS owner", "code", "id").groupBy("owner"))
         .applyInArrow(_recode, _BLOCK)
     )
 
@@ -95,25 +96,35 @@ def map_blocks(
 
 def _code_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for block in map(batch.__getitem__, block_slices(batch["text"])):
-            ids, training = block["doc_id"].to_numpy(), np.asarray(block["training"])
-            words = Words.of(pc.ascii_lower(block["text"]))
-            codes = np.insert(words.codes + 1, words.bounds[1:], 0)
-            spellings = pa.concat_arrays([pa.array([END]), words.vocabulary])
-            trained = codes[np.repeat(training, words.sizes + 1)]
-            counts = np.bincount(trained, minlength=len(spellings))
-            row = {
-                "block": ids[:1],
-                "documents": [pack(np.stack([ids, training, words.sizes + 1]))],
-                "tokens": [pack(codes[None])],
-                "words": pa.ListArray.from_arrays([0, len(counts)], spellings),
-                "counts": pa.ListArray.from_arrays([0, len(counts)], counts),
-            }
-            yield pa.record_batch(row)
-
-
-def _recode(block: pa.Table, known: pa.Table) -> pa.Table:
-    codes = unpack(block["tokens"][0].as_py(), 1)
-    ids = np.full(codes.max() + 1, UNKNOWN)
-    ids[known["code"].to_numpy()] = known["id"].to_numpy()
-    return block.select(["block", "documents"]).append_column("tokens", [[pack(ids[codes])]])
+        blocks = [batch[part] for part in block_slices(batch["text"])]
+        split = [Words.of(pc.ascii_lower(block["text"])) for block in blocks]
+        listed = pa.concat_arrays([pa.array([END]), *(words.vocabulary for words in split)])
+        unified = listed.dictionary_encode()
+        spellings, codes = unified.dictionary, unified.indices.to_numpy()
+        firsts = 1 + offsets([len(words.vocabulary) for words in split])
+
+        counts, documents, tokens = np.zeros(len(spellings), dtype=np.int64), [], []
+        for block, words, first in zip(blocks, split, firsts):
+            training, sizes = np.asarray(block["training"]), words.sizes + 1
+            ended = np.insert(codes[first + words.codes], words.bounds[1:], codes[0])
+            counts += np.bincount(ended[np.repeat(training, sizes)], minlength=len(counts))
+            documents.append(pack(np.stack([block["doc_id"].to_numpy(), training, sizes])))
+            tokens.append(pack(ended[None]))
+        in_first_row = [0] + [len(counts)] * len(blocks)
+        rows = {
+            "batch": pa.repeat(batch["doc_id"][0], len(blocks)),
+            "documents": documents,
+            "tokens": tokens,
+            "words": pa.ListArray.from_arrays(in_first_row, spellings),
+            "counts": pa.ListArray.from_arrays(in_first_row, counts),
+        }
+        yield pa.record_batch(rows)
+
+
+def _recode(blocks: pa.Table, known: pa.Table) -> pa.Table:
+    codes = known["code"].to_numpy()
+    # Codes beyond the last known one are clipped to the place after it.
+    ids = np.full(codes.max(initial=0) + 2, UNKNOWN)
+    ids[codes] = known["id"].to_numpy()
+    tokens = [pack(ids.take(unpack(each.as_py(), 1), mode="clip")) for each in blocks["tokens"]]
+    return blocks.select(["batch", "documents"]).append_column("tokens", [tokens])
