@@ -52,6 +52,9 @@ _ADDED_COUNT = 0.1
 # A hot pair has at least this share of all tokens, so there are at most a million of them.
 _HOT_SHARE = 1e-6
 
+# One number per shard is broadcast. Beyond this many, shards grow in size instead.
+_MAX_SHARDS = 2**22
+
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, backoff double, steps long"
 
 
@@ -109,7 +112,7 @@ class TrigramModel:
         discard(blocks)
         statistics = _Statistics.of(vocabulary, smoothing)
         hot_pairs = self._write("hot_pairs", _hot_pairs(encoded, statistics))
-        shards = buckets_for(self.spark, statistics.tokens)
+        shards = min(buckets_for(self.spark, statistics.tokens), _MAX_SHARDS)
         shared = self.spark.sparkContext.broadcast(statistics.sharded(shards, hot_pairs))
 
         Folder(self.spark, f"{self.path}/trie").create()
