@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from functools import partial, reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -149,13 +150,16 @@ def _send(
 
 def _match(records: np.ndarray) -> None:
     """Among windows of one name and bucket, mark the earliest as such and the others as copies."""
-    _, groups, sizes = np.unique(records[_NAME], return_inverse=True, return_counts=True)
-    shared = np.flatnonzero((sizes[groups] > 1) & (records[_STATUS] != _COPY))
-    buckets, names, docs, starts, _ = records[:, shared]
-    order = np.lexsort([starts, docs, buckets, groups[shared]])
-    earliest = order[run_bounds(names[order], buckets[order])[:-1]]
-    records[_STATUS, shared] = _COPY
-    records[_STATUS, shared[earliest]] = _EARLIEST
+    buckets, names, docs, starts, status = records
+    undecided = np.flatnonzero(status != _COPY)
+    order = undecided[np.argsort(names[undecided])]
+    sizes = np.diff(run_bounds(names[order], buckets[order]))
+    shared, sizes = order[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
+    is_earliest = np.ones(len(shared), dtype=bool)
+    for place in (docs[shared], starts[shared]):
+        contending = np.where(is_earliest, place, np.iinfo(np.int64).max)
+        is_earliest &= place == np.minimum.reduceat(contending, offsets(sizes)[:-1]).repeat(sizes)
+    status[shared] = np.where(is_earliest, _EARLIEST, _COPY)
 
 
 def _scatter_copies(records: np.ndarray, buckets: range) -> np.ndarray:
@@ -170,14 +174,14 @@ def _scatter_copies(records: np.ndarray, buckets: range) -> np.ndarray:
 def _return_repeated(route: Route, records: np.ndarray) -> pa.RecordBatch:
     bucket = int(records[_BUCKET, 0])
     _match(records)
-    repeated = records[:, records[_STATUS] != _UNMATCHED]
+    repeated = records.compress(records[_STATUS] != _UNMATCHED, axis=1)
     repeated[_BUCKET] = mix(repeated[_DOC]) % route.buckets
     return route.send(repeated, bucket)
 
 
 def _double(length: int, records: np.ndarray) -> pa.RecordBatch:
     """From the repeated windows of some documents, their copied spans and the next candidates."""
-    ids, docs = np.unique(records[_DOC], return_inverse=True)
+    docs, ids = pd.factorize(records[_DOC])
     places = docs << 32 | records[_START]
     order = np.argsort(places)
     places, names, is_copy = places[order], records[_NAME, order], records[_STATUS, order] == _COPY
