@@ -28,16 +28,24 @@ PARCELS = "bucket long, records binary"
 
 
 def pack(records: np.ndarray) -> bytes:
-    """Compress integers, one field per row of the array. Bytes of like weight are put together."""
-    digits = np.ascontiguousarray(records, dtype="<i8").view(np.uint8).reshape(*records.shape, 8)
-    return zstandard.compress(np.ascontiguousarray(digits.transpose(0, 2, 1)), 1)
+    """Compress integers, one field per row of the array.
+
+    Bytes of like weight are put together, and left out where they are 0 in every record.
+    """
+    records = np.ascontiguousarray(records, dtype="<i8")
+    is_used = np.bitwise_or.reduce(records, axis=1).view(np.uint8).reshape(-1, 8) > 0
+    # One plane always stays, as its length tells the number of records.
+    is_used[0, 0] = True
+    planes = records.view(np.uint8).reshape(*records.shape, 8).transpose(0, 2, 1)[is_used]
+    return np.packbits(is_used).tobytes() + zstandard.compress(planes.tobytes(), 1)
 
 
 def unpack(packed: bytes, fields: int) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(fields, 8, -1)
-    digits = np.zeros((fields, planes.shape[2], 8), np.uint8)
-    for field, weight in np.argwhere(planes.any(axis=2)):
-        digits[field, :, weight] = planes[field, weight]
+    is_used = np.unpackbits(np.frombuffer(packed, np.uint8, fields)).view(bool).reshape(-1, 8)
+    planes = np.frombuffer(zstandard.decompress(packed[fields:]), np.uint8)
+    planes = planes.reshape(np.count_nonzero(is_used), -1)
+    digits = np.zeros((fields, planes.shape[1], 8), np.uint8)
+    digits.transpose(0, 2, 1)[is_used] = planes
     return digits.view("<i8")[:, :, 0]
 
 
