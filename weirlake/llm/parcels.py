@@ -84,7 +84,10 @@ class Route:
         combine: Callable[[np.ndarray, range], np.ndarray] | None = None,
     ) -> Route:
         ship_library(spark)
-        return cls(buckets, fields, int(spark.conf.get(FAN_OUT, "1024")), combine)
+        fan_out = int(spark.conf.get(FAN_OUT, "1024"))
+        if not 2 <= fan_out <= 2**16:
+            raise ValueError(f"{FAN_OUT} must be from 2 to {2**16}")
+        return cls(buckets, fields, fan_out, combine)
 
     def send(self, records: np.ndarray, sender: int) -> pa.RecordBatch:
         """Rows of ``PARCELS``. ``sender`` is any repeatable number that varies between senders."""
