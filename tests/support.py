@@ -1,11 +1,9 @@
 """Helpers for building tiny inputs and comparing results."""
 
 import base64
-import io
 import json
 import math
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import redirect_stdout
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -32,9 +30,9 @@ def name_of(function):
 
 
 def plan_of(rows):
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
+    """What ``explain`` would print. Catching its output instead would mix up threads."""
+    planner = rows.sparkSession._jvm.PythonSQLUtils
+    return planner.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def encode_cents(cents):

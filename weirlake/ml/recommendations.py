@@ -74,7 +74,8 @@ def recommend(owned: DataFrame, chart: DataFrame, count: int) -> DataFrame:
     users = materialize(OrderedGroups.of(ids, [], ["customer_id"]).scan(user=count_before()).rows)
     placed = join_parent(owned, chart, "product_id", spread_by="customer_id")
     numbered = join_parent(placed, users, "customer_id", spread_by="product_id", hot=owned)
-    tastes, traits = _factors(materialize(numbered.selectExpr("user", "place", "1F AS rating")))
+    ratings = numbered.selectExpr("user", "place", "1F AS rating")
+    tastes, traits = _factors(materialize(ratings.sortWithinPartitions("user", "place")))
 
     def with_dimension(value: str) -> Column:
         return F.expr(f"array_append(CAST(features AS array<double>), {value}) AS vector")
