@@ -20,7 +20,8 @@ _QUOTE_MARKS = r"(?md)^[> \t]+"
 _QUOTED_LINE = r"(?md)^[ \t]*+>.*+\n?"
 # A line such as "On Monday, Ann wrote:" that introduces a quote.
 _ATTRIBUTION = r"(?md)^(?=.*+(?<=:)\n++[ \t]*+>).*?\b(?:wrote|a écrit|schrieb|escribió).*+\n++"
-_SENTENCE_END = r"[.!?。！？]++(?:\s++|$)|\n[ \t]*+\n"
+_OTHER_SENTENCE_ENDS = "[!?。！？]"
+_NEITHER_LETTER_NOR_END = r"[^a-z.\n\p{L}\p{N}]++"
 
 
 def link_quotations(messages: DataFrame, min_characters: int = 4) -> DataFrame:
@@ -100,10 +101,15 @@ def _units(text: Column) -> Column:
 
     Sentences survive a mail program's wrapping, and lines cover lists and code.
     """
-    plain = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\s.!?。！？]++", "")
-    sentences = F.regexp_replace(plain, _SENTENCE_END, "|")
-    both = F.concat_ws("|", sentences, F.replace(plain, F.lit("\n"), F.lit("|")))
-    units = F.split(F.regexp_replace(both, r"[\s.!?。！？]++", ""), r"\|")
+
+    def sentences_and_lines(plain: Column) -> Column:
+        sentences = F.replace(F.replace(plain, F.lit("\n\n"), F.lit(".")), F.lit("\n"))
+        return F.concat(F.split(sentences, r"\."), F.split(F.replace(plain, F.lit(".")), "\n"))
+
+    dotted = F.regexp_replace(F.lower(F.replace(text, F.lit(" "))), _OTHER_SENTENCE_ENDS, ".")
+    # Passed through an array, the plain text is worked out once although it is used twice.
+    held = F.array(F.regexp_replace(dotted, _NEITHER_LETTER_NOR_END, ""))
+    units = F.flatten(F.transform(held, sentences_and_lines))
     return F.transform(
         F.array_remove(F.array_distinct(units), ""),
         lambda unit: F.struct(F.xxhash64(unit).alias("hash"), F.length(unit).alias("weight")),
