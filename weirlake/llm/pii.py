@@ -62,6 +62,10 @@ GIVEN_NAMES = {
     ("male", "Greek"): "Βασίλειος Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Χρήστος",
 }
 
+# Two quick looks that rule out nearly every word before the patterns are tried on it.
+_NO_PLAIN_WORD = r"(?!\p{LC}{1,19}+[,.]?\s(?![=:]))"
+_TWO_CAPITALS = r"(?=\p{Lu}\S{1,40}+ \p{Lu})"
+
 _TITLE = r"(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sr|Sra)\.? "
 _SURNAME = r"(?:\p{Lu}['’])?(?:\p{Lu}\p{Ll}{1,30}-?){0,2}\p{Lu}\p{Ll}{1,30}"
 
@@ -104,8 +108,9 @@ def _rewrite(docs: DataFrame, key: str, given_names: Mapping[tuple[str, str], st
     """Each input ``row`` as a struct with its new text, beside its ``entities``."""
     swaps = given_name_swaps([names.split() for names in given_names.values()], key)
     given = f"(?:{'|'.join(map(escape, sorted(swaps)))})"
-    person = rf"(?=\p{{Lu}})(?:{_TITLE}|(?={given} ))((?:{given} ){{0,3}}{_SURNAME})"
-    fixed = "|".join(f"(?:{kind.lead})(?:{kind.body})" for kind in KINDS)
+    person = f"{_TWO_CAPITALS}(?:{_TITLE}|(?={given} ))((?:{given} ){{0,3}}{_SURNAME})"
+    kinds = "|".join(f"(?:{kind.lead})(?:{kind.body})" for kind in KINDS)
+    fixed = f"{_NO_PLAIN_WORD}(?:{kinds})"
     has_entity = F.coalesce(F.col("text").rlike(_WHOLE % f"{fixed}|{person}"), F.lit(False))
     row = F.struct("*").alias("row")
 
