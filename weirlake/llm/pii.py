@@ -21,24 +21,54 @@ from weirlake.operators.joins import join_parent
 class Kind:
     """A type of entity: a ``lead`` that stays, and the ``body`` that identifies someone.
 
-    Bodies ``by_digits`` are one entity if their digits agree, however they are punctuated.
+    ``grouped`` bodies are one entity if their letters and digits agree, whatever separates them.
     """
 
     name: str
     body: str
     lead: str = ""
-    by_digits: bool = False
+    grouped: bool = False
 
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _COUNTRY_CODE = r"\+(?:\d{1,3}(?!\d)|[17]|\d\d)[ .-]?"
+_HEXTET = r"\p{XDigit}{1,4}+"
+# A global, private or link-local first group; then seven more, or fewer around a double colon.
+_IPV6_FIRST = r"(?<!\p{XDigit}{4}:)(?:[23]\p{XDigit}{3}|(?i:fd[\da-f]{2}|fe80))"
+_IPV6_REST = (
+    rf"(?:(?::{_HEXTET}){{7}}|(?!(?:::?{_HEXTET}){{7}})(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}})"
+    r"(?![:.]\p{XDigit})"
+)
+_MAC_ADDRESS = r"(?<!\b\p{XDigit}{2}[:-])\p{XDigit}{2}(?:[:-]\p{XDigit}{2}){5}(?![:-]\p{XDigit})"
+
+# Countries by the number of characters in their IBANs.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|NL",
+    20: "AT|LU",
+    21: "CH",
+    22: "DE|GB|IE",
+    24: "CZ|ES|RO|SE",
+    25: "PT",
+    27: "FR|GR|IT",
+    28: "HU|PL",
+}
+_IBAN = "|".join(
+    rf"(?:{countries})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
+    for length, countries in _IBAN_COUNTRIES.items()
+)
 
 # Where several kinds match at one place, the first wins.
 KINDS = (
     Kind("email", r"[\p{LC}\d][\p{LC}\d._%+-]{0,63}+@(?:[\p{LC}\d-]{1,63}+\.){1,8}\p{LC}{2,24}"),
     Kind("ip_address", rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)"),
-    Kind("card", r"(?<!\d\.)(?:\d{4}(?:[ -]?\d{4}){3}|3\d{3}[ -]?\d{6}[ -]?\d{5})", by_digits=True),
-    Kind("national_id", r"\d{3}-\d\d-\d{4}", by_digits=True),
+    Kind("ipv6_address", _IPV6_REST, _IPV6_FIRST),
+    # With dashes and no letter, six pairs of digits are more likely a date and time.
+    Kind("mac_address", rf"(?!(?:\d\d-){{2}}(?:\d\d[:-]){{3}}\d\d){_MAC_ADDRESS}", grouped=True),
+    Kind("iban", _IBAN, grouped=True),
+    Kind("card", r"(?<!\d\.)(?:\d{4}(?:[ -]?\d{4}){3}|3\d{3}[ -]?\d{6}[ -]?\d{5})", grouped=True),
+    Kind("national_id", r"\d{3}-\d\d-\d{4}", grouped=True),
     Kind("phone", r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}", f"(?:{_COUNTRY_CODE})?", True),
     Kind("phone", r"(?:\(\d{1,4}\) ?)?\d(?:[ -]?\d){6,11}", _COUNTRY_CODE, True),
     Kind("secret", r"[A-Z\d]{16}", "AKIA|ASIA"),
@@ -50,6 +80,9 @@ KINDS = (
     ),
 )
 
+# Kinds whose mentions are one entity in upper and in lower case.
+_CASELESS = ("email", "ipv6_address", "mac_address")
+
 # Common given names that are no ordinary words, by gender and script.
 GIVEN_NAMES = {
     ("female", "Latin"): """Alice Barbara Camille Carmen Claudia Elizabeth Emily Emma Isabel
@@ -81,10 +114,11 @@ def replace_personal_data(
     """Rewrite ``text``, and add ``entities``: the kind and the surrogate of each mention in order.
 
     Emails keep their shape and top-level domain, phone numbers their country code and punctuation,
-    cards their network and get a valid check digit, IPv4 addresses stay valid, and secrets keep
-    their label and alphabet. A person is found by a known given name or a title before a surname,
-    and is then replaced wherever that text names them, also by one name alone. A given name becomes
-    another of its gender and script; a surname keeps its script.
+    and secrets their label and alphabet. Cards keep their network and IBANs their country, and both
+    get valid check digits. IP and MAC addresses stay valid; an IPv6 address keeps its first group,
+    and its short and long spellings count as two entities. A person is found by a known given name
+    or a title before a surname, and is then replaced wherever that text names them, also by one
+    name alone. A given name becomes another of its gender and script; a surname keeps its script.
 
     Whoever has ``key`` can test guesses, so keep it secret. It shows in query plans unless
     ``spark.sql.redaction.string.regex`` hides it.
@@ -140,22 +174,20 @@ def _identify(mentions: DataFrame, given_names: Sequence[str]) -> DataFrame:
     """Split each mention into ``kind``, ``lead`` and ``body``, and give its entity's ``value``."""
     mention = F.col("mention")
 
-    def parts(kind: Column, lead: Column, body: Column, by_digits: bool) -> Column:
-        fields = {"kind": kind, "lead": lead, "body": body, "by_digits": F.lit(by_digits)}
+    def parts(kind: Column, lead: Column, body: Column, grouped: bool) -> Column:
+        fields = {"kind": kind, "lead": lead, "body": body, "grouped": F.lit(grouped)}
         return F.struct(*[field.alias(name) for name, field in fields.items()])
 
     def matched(kind: Kind) -> Column:
         pattern = rf"\A({kind.lead})({kind.body})\z"
         lead, body = (F.regexp_extract(mention, pattern, group) for group in (1, 2))
-        return F.when(mention.rlike(pattern), parts(F.lit(kind.name), lead, body, kind.by_digits))
+        return F.when(mention.rlike(pattern), parts(F.lit(kind.name), lead, body, kind.grouped))
 
     name_kind = F.when(mention.isin(*given_names), "given_name").otherwise("surname")
     parsed = F.coalesce(*map(matched, KINDS), parts(name_kind, F.lit(""), mention, False))
-    value = (
-        F.when(F.col("by_digits"), F.regexp_replace("body", r"\D", ""))
-        .when(F.col("kind") == "email", F.lower("body"))
-        .otherwise(F.col("body"))
-    )
+    body = F.col("body")
+    bare = F.when(F.col("grouped"), F.regexp_replace(body, r"\P{Alnum}", "")).otherwise(body)
+    value = F.when(F.col("kind").isin(*_CASELESS), F.lower(bare)).otherwise(bare)
     return mentions.select("digest", "place", F.inline(F.array(parsed))).withColumn("value", value)
 
 
@@ -164,11 +196,12 @@ def _replacements(mentions: DataFrame, key: str, swaps: Mapping[str, str]) -> Da
     surrogates = assign_surrogates(mentions.where("kind <> 'given_name'"), key)
     body, surrogate = F.col("body"), F.col("surrogate")
     other_name = F.map_from_arrays(F.lit(list(swaps)), F.lit(list(swaps.values())))[body]
+    regrouped = _interleave(F.split(body, r"\p{Alnum}"), F.split(surrogate, ""))
+    punctuated = F.when(F.col("grouped"), regrouped).otherwise(surrogate)
     spelled = (
         F.when(F.col("kind") == "given_name", other_name)
-        .when(F.col("by_digits"), _interleave(F.split(body, r"\d"), F.split(surrogate, "")))
-        .when((F.col("kind") == "email") & (body == F.upper(body)), F.upper(surrogate))
-        .otherwise(surrogate)
+        .when(F.col("kind").isin(*_CASELESS) & (body == F.upper(body)), F.upper(punctuated))
+        .otherwise(punctuated)
     )
     entity = F.struct("kind", F.concat("lead", spelled).alias("surrogate")).alias("entity")
     return (

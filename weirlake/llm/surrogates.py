@@ -79,23 +79,26 @@ def _draw(key: str, attempt: int) -> Column:
 
     def scrambled(text: Column) -> Column:
         padding = F.repeat(F.substring(text, -1, 1), attempt // _ATTEMPTS_PER_LENGTH)
-        return _scrambled(F.concat(text, padding), seed)
+        is_hex = kind.isin("ipv6_address", "mac_address") | text.rlike(r"^(?=.*\d)\p{XDigit}+$")
+        return _scrambled(F.concat(text, padding), seed, is_hex)
 
     mailbox, top_level = (F.regexp_extract(value, r"(.*)(\..*)", part) for part in (1, 2))
     is_address = (kind == "ip_address") & F.lit(attempt < _ATTEMPTS_AS_ADDRESS)
     account = F.substring(value, F.lit(2), F.length(value) - 2)
     card = F.concat(F.substring(value, 1, 1), scrambled(account))
+    country, bank_account = F.substring(value, 1, 2), scrambled(F.substr(value, F.lit(5)))
+    iban = F.concat(country, _iban_digits(F.concat(bank_account, country)), bank_account)
     return (
         F.when(kind == "email", F.concat(scrambled(mailbox), top_level))
         .when(is_address, _address(value, seed, attempt < _ATTEMPTS_PER_LENGTH))
         .when(kind == "card", F.concat(card, _luhn_digit(card)))
+        .when(kind == "iban", iban)
         .otherwise(scrambled(value))
     )
 
 
-def _scrambled(text: Column, seed: Column) -> Column:
+def _scrambled(text: Column, seed: Column, is_hex: Column) -> Column:
     """Each letter and digit replaced by one like it. Letters of other scripts become Latin."""
-    is_hex = text.rlike(r"^(?=.*\d)\p{XDigit}+$")
     alphabets = F.when(is_hex, F.lit(list(_HEX_ALPHABETS))).otherwise(F.lit(list(_ALPHABETS)))
 
     def replaced(character: Column, place: Column) -> Column:
@@ -120,6 +123,16 @@ def _address(value: Column, seed: Column, keep_widths: bool) -> Column:
     return F.array_join(F.transform(F.split(value, r"\."), replaced), ".")
 
 
+def _iban_digits(account_and_country: Column) -> Column:
+    """The two check digits of ISO 7064, MOD 97-10, in which A to Z stand for 10 to 35."""
+
+    def shifted_in(remainder: Column, character: Column) -> Column:
+        return F.concat(remainder.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
+
+    remainder = F.aggregate(F.split(account_and_country, ""), F.lit(0), shifted_in)
+    return F.lpad((98 - remainder * 100 % 97).cast("string"), 2, "0")
+
+
 def _luhn_digit(digits: Column) -> Column:
     def weighted(digit: Column, place: Column) -> Column:
         doubled = F.translate(digit, _DIGITS, "0246813579")
