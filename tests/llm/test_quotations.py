@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import CLASHING
 from tests.support import frame, plan_of
 from weirlake.llm.quotations import chat_transcripts, link_quotations
-from weirlake.llm.reply_order import order_replies
+from weirlake.llm.reply_order import order_replies, order_short_replies
 
 MESSAGES = "conv_id long, turn long, role string, text string"
 
@@ -35,10 +35,11 @@ ODD = [
 ]
 
 
-@pytest.fixture(scope="module")
-def linked(spark):
+@pytest.fixture(scope="module", params=[256, 0], ids=["as short", "as long"])
+def linked(spark, request):
     messages = frame(spark, THREAD * 2 + ODD, MESSAGES)
-    return link_quotations(messages.withColumns(dict.fromkeys(CLASHING, F.lit("mine"))))
+    messages = messages.withColumns(dict.fromkeys(CLASHING, F.lit("mine")))
+    return link_quotations(messages, short_conversation=request.param)
 
 
 def conversation(linked, conv_id, *columns):
@@ -71,7 +72,27 @@ def test_transcripts_come_in_parts(linked):
     assert roles == [["ann", "bo", "ann"], ["bo", "cy"]]
 
 
-def test_order_of_a_hot_conversation_matches_a_recursive_walk(vast):
+def test_short_conversations_are_shuffled_once(spark):
+    linked = link_quotations(frame(spark, THREAD, MESSAGES))
+    assert len(re.findall("hashpartitioning", plan_of(linked))) == 1
+
+
+def test_slicing_a_hot_conversation_changes_nothing(spark, vast):
+    chance = random.Random(8)
+
+    def message(conv_id, turn):
+        far, near, own = (f"Remark {chance.randrange(6)}." for _ in range(3))
+        return conv_id, turn // 2, "kim", chance.choice([f"> > {far}\n> {near}\n{own}", own, None])
+
+    rows = [message(key, turn) for key, size in {None: 30, 1: 5}.items() for turn in range(size)]
+    whole = link_quotations(frame(spark, rows, MESSAGES)).collect()
+    sliced = link_quotations(frame(vast, rows * 2, MESSAGES), short_conversation=10).collect()
+    assert any(len(row.quotes) == 2 for row in whole)
+    assert sorted(sliced, key=repr) == sorted(whole, key=repr)
+
+
+@pytest.mark.parametrize("order", [order_replies, order_short_replies])
+def test_order_of_a_hot_conversation_matches_a_recursive_walk(vast, order):
     chance = random.Random(5)
     parents = [None, *(chance.choice([0, n, n, chance.randint(0, n)]) for n in range(59))]
 
@@ -81,7 +102,7 @@ def test_order_of_a_hot_conversation_matches_a_recursive_walk(vast):
             yield from walk(reply, depth + 1)
 
     rows = [(1, *link) for link in enumerate(parents)] + [(2, 0, None), (2, 1, 0), (2, 2, 0)]
-    ordered = order_replies(frame(vast, rows, "conversation long, number long, parent long"))
+    ordered = order(frame(vast, rows, "conversation long, number long, parent long"))
     expected = [(1, position, *step) for position, step in enumerate(walk(0, 0))]
     expected += [(2, 0, 0, 0), (2, 1, 1, 1), (2, 2, 2, 1)]
     places = ordered.select("conversation", "position", "number", "depth")

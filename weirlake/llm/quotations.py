@@ -4,13 +4,17 @@ In mail and forums, a reply repeats what it answers behind ``>`` marks, and olde
 more of them. Those quotes are duplicate text, but they also tell who answers whom. Quoted passages
 are normalised, hashed and joined to the messages that wrote them; the quotes are then removed and
 the messages put in reply order.
+
+Every step groups by conversation and something more. So one shuffle serves all steps for short
+conversations, while long ones take the same steps in slices that are spread over the cluster.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirlake.llm.cluster import checkpoint
-from weirlake.llm.reply_order import order_replies
+from weirlake.llm.reply_order import order_replies, order_short_replies
+from weirlake.operators.joins import join_parent
 from weirlake.operators.ordered import OrderedGroups, count_before, previous
 from weirlake.storage.scratch import discard
 
@@ -23,8 +27,16 @@ _ATTRIBUTION = r"(?md)^(?=.*+(?<=:)\n++[ \t]*+>).*?\b(?:wrote|a écrit|schrieb|e
 _OTHER_SENTENCE_ENDS = "[!?。！？]"
 _NEITHER_LETTER_NOR_END = r"[^a-z.\n\p{L}\p{N}]++"
 
+# The keys and the order of the two kinds of groups.
+_MESSAGES_BY_TURN = ("conv_id",), ("turn", "digest")
+_EQUAL_UNITS = ("conv_id", "hash"), ("number", "is_own")
+
+_RESULT = ("conv_id", "position", "depth", "turn", "reply_to", "role", "text", "quotes")
 
-def link_quotations(messages: DataFrame, min_characters: int = 4) -> DataFrame:
+
+def link_quotations(
+    messages: DataFrame, min_characters: int = 4, short_conversation: int = 256
+) -> DataFrame:
     """One row per message, without quotes, and with its place in its conversation's reply tree.
 
     ``messages`` has ``conv_id``, ``turn``, ``role`` and ``text``. The result adds:
@@ -40,46 +52,22 @@ def link_quotations(messages: DataFrame, min_characters: int = 4) -> DataFrame:
     length is read whole. Repeated rows count once. Messages are ordered by turn, nulls first, and
     within a turn by a hash of their content. Rows without ``conv_id`` form one conversation. Other
     columns are ignored, and no messages give no rows.
+
+    A conversation of up to ``short_conversation`` rows is linked in one task. That limit changes
+    the plan, never the result.
     """
-    content = F.to_json(F.struct("conv_id", "turn", "role", "text"))
-    text = F.regexp_replace("text", r"\r\n?", "\n").alias("text")
-    messages = messages.select(F.md5(content).alias("digest"), "conv_id", "turn", "role", text)
-    parsed = checkpoint(
-        messages.select(
-            "digest",
-            # As a struct, a null id is equal to itself in joins.
-            F.struct("conv_id").alias("conversation"),
-            "turn",
-            _units(_own_text())["hash"].alias("own"),
-            _quoted_units().alias("quoted"),
-        )
-    )
-    in_order = OrderedGroups.of(parsed, ["conversation"], ["turn", "digest"], distinct=True)
-    numbered = checkpoint(
-        in_order.scan(number=count_before(), earlier=previous(F.struct("turn"))).rows
-    )
-    discard(parsed)
-    answered = F.get("quotes", 0)
-    linked = checkpoint(
-        numbered.join(_trace(numbered, min_characters), ["conversation", "number"], "left").select(
-            "digest",
-            "conversation",
-            "number",
-            F.coalesce(answered["number"], F.expr("nullif(number - 1, -1)")).alias("parent"),
-            F.when(answered.isNull(), F.col("earlier.turn"))
-            .otherwise(answered["turn"])
-            .alias("reply_to"),
-            F.expr("transform(coalesce(quotes, array()), q -> struct(q.level, q.turn)) AS quotes"),
-        )
-    )
-    discard(numbered)
-    places = order_replies(linked).select("digest", "position", "depth", "reply_to", "quotes")
-    return (
-        messages.withColumn("text", _own_text())
-        .dropDuplicates(["digest"])
-        .join(places, "digest")
-        .select("conv_id", "position", "depth", "turn", "reply_to", "role", "text", "quotes")
+    # As a struct, a null id is equal to itself in joins.
+    conversation = F.struct("conv_id").alias("conversation")
+    messages = messages.select(conversation, "conv_id", "turn", "role", "text")
+    sizes = messages.groupBy("conv_id").count()
+    long = checkpoint(sizes.where(F.col("count") > short_conversation).select(conversation))
+    if long.isEmpty():
+        return _link_short(_parsed(messages), min_characters)
+    in_short, in_long = (
+        _parsed(join_parent(messages, long, "conversation", how, spread_by=F.hash("turn", "text")))
+        for how in ("anti", "semi")
     )
+    return _link_short(in_short, min_characters).union(_link_long(in_long, min_characters))
 
 
 def chat_transcripts(linked: DataFrame, max_messages: int = 256) -> DataFrame:
@@ -90,14 +78,45 @@ def chat_transcripts(linked: DataFrame, max_messages: int = 256) -> DataFrame:
     )
 
 
+def _link_short(parsed: DataFrame, min_characters: int) -> DataFrame:
+    in_order = OrderedGroups(parsed, *_MESSAGES_BY_TURN, cuts=None)
+    distinct = in_order.scan(twin=previous("digest")).where("twin IS DISTINCT FROM digest")
+    units = _unit_rows(distinct, "role", "text")
+    traced = _trace(OrderedGroups(units, *_EQUAL_UNITS, cuts=None))
+    return order_short_replies(_elect(traced, min_characters), "conv_id").select(*_RESULT)
+
+
+def _link_long(parsed: DataFrame, min_characters: int) -> DataFrame:
+    """Each step shuffles here, so the texts stay behind and are joined back at the end."""
+    distinct = checkpoint(parsed.dropDuplicates(["digest"]))
+    units = checkpoint(_unit_rows(OrderedGroups.of(distinct, *_MESSAGES_BY_TURN), "digest"))
+    traced = _trace(OrderedGroups.of(units, *_EQUAL_UNITS)).repartition("conv_id", "number")
+    linked = checkpoint(_elect(traced, min_characters))
+    discard(units)
+    ordered = order_replies(linked.withColumn("conversation", F.struct("conv_id")))
+    return ordered.join(distinct.select("digest", "role", "text"), "digest").select(*_RESULT)
+
+
+def _parsed(messages: DataFrame) -> DataFrame:
+    """Each message's ``digest``, its own ``text``, and the ``units`` of all its quote levels."""
+    digest = F.md5(F.to_json(F.struct("conv_id", "turn", "role", "text")))
+    units = F.concat(_units(F.col("text"), F.lit(0)), "quoted")
+    return (
+        messages.withColumns({"digest": digest, "text": F.regexp_replace("text", r"\r\n?", "\n")})
+        .withColumns({"text": _own_text(), "quoted": _quoted_units()})
+        .withColumn("units", F.coalesce(units, F.array()))
+        .select("conv_id", "turn", "digest", "role", "text", "units")
+    )
+
+
 def _own_text() -> Column:
     text = F.col("text")
     unquoted = F.regexp_replace(F.regexp_replace(text, _ATTRIBUTION, ""), _QUOTED_LINE, "")
     return F.when(F.contains(text, F.lit(">")), F.btrim(unquoted, F.lit("\n"))).otherwise(text)
 
 
-def _units(text: Column) -> Column:
-    """The ``hash`` and ``weight`` of each distinct sentence and line, reduced to its letters.
+def _units(text: Column, level: Column) -> Column:
+    """The ``level``, ``hash`` and ``weight`` of the letters of each distinct sentence and line.
 
     Sentences survive a mail program's wrapping, and lines cover lists and code.
     """
@@ -112,42 +131,67 @@ def _units(text: Column) -> Column:
     units = F.flatten(F.transform(held, sentences_and_lines))
     return F.transform(
         F.array_remove(F.array_distinct(units), ""),
-        lambda unit: F.struct(F.xxhash64(unit).alias("hash"), F.length(unit).alias("weight")),
+        lambda unit: F.struct(
+            level.alias("level"), F.xxhash64(unit).alias("hash"), F.length(unit).alias("weight")
+        ),
     )
 
 
 def _quoted_units() -> Column:
-    def units(passage: Column) -> Column:
+    def unmarked(passage: Column) -> Column:
         level = F.regexp_count(F.regexp_extract(passage, _QUOTE_MARKS, 0), F.lit(">"))
-        unmarked = F.regexp_replace(passage, _QUOTE_MARKS, "")
-        return F.struct(level.alias("level"), _units(unmarked).alias("units"))
+        text = F.regexp_replace(passage, _QUOTE_MARKS, "")
+        return F.struct(level.alias("level"), text.alias("text"))
 
-    return F.transform(F.regexp_extract_all("text", F.lit(_PASSAGE), 0), units)
+    passages = F.transform(F.regexp_extract_all("text", F.lit(_PASSAGE), 0), unmarked)
+    return F.flatten(F.transform(passages, lambda passage: _units(passage.text, passage.level)))
+
+
+def _unit_rows(messages: OrderedGroups, *carried: str) -> DataFrame:
+    """Number the messages, and give each of their units a row.
+
+    The first row, which even a message without units has, also carries the ``message`` itself.
+    """
+    numbered = messages.scan(number=count_before(), earlier=previous(F.struct("turn"))).rows
+    entries = F.arrays_zip("units", F.array(F.struct("turn", "earlier", *carried)))
+    return numbered.select(
+        "conv_id", "number", "turn", F.inline(entries).alias("unit", "message")
+    ).selectExpr("conv_id", "number", "turn", "message", "unit.*", "unit.level = 0 AS is_own")
 
 
-def _trace(messages: DataFrame, min_characters: int) -> DataFrame:
-    """The ``quotes`` of each message that has any: by level, the message that wrote them.
+def _trace(equal_units: OrderedGroups) -> DataFrame:
+    """Add to each quoted unit its ``origin``, the latest earlier message that wrote it.
 
     Quotes meet originals in an as-of join on conversation and hash, so a sentence that many
     messages write and quote still gives one match per quote.
     """
-    passages = messages.select("conversation", "number", F.inline("quoted"))
-    quoted = passages.select("conversation", "number", "level", F.inline("units"))
-    written = messages.select("conversation", "number", "turn", F.explode("own").alias("hash"))
-    units = quoted.withColumn("is_own", F.lit(False)).unionByName(
-        written.withColumn("is_own", F.lit(True)), allowMissingColumns=True
-    )
     writer = F.when(F.col("is_own"), F.struct("number", "turn"))
-    matched = OrderedGroups.of(units, ["conversation", "hash"], ["number", "is_own"])
     return (
-        matched.scan(origin=previous(writer))
-        .rows.where("NOT is_own AND origin IS NOT NULL")
-        .repartition("conversation", "number")
-        .groupBy("conversation", "number", "level", "origin")
-        .agg(F.sum("weight").alias("votes"))
-        .where(F.col("votes") >= min_characters)
-        .groupBy("conversation", "number", "level")
-        .agg(F.max(F.struct("votes", "origin"))["origin"].alias("origin"))
-        .groupBy("conversation", "number")
-        .agg(F.sort_array(F.collect_list(F.struct("level", "origin.*"))).alias("quotes"))
+        equal_units.scan(writer=previous(writer))
+        .rows.withColumn("origin", F.when(~F.col("is_own"), F.col("writer")))
+        .where("origin IS NOT NULL OR message IS NOT NULL")
+    )
+
+
+def _elect(traced: DataFrame, min_characters: int) -> DataFrame:
+    """One row per message again, with its ``quotes``, and its ``parent`` and ``reply_to``."""
+    message = F.first("message", ignorenulls=True).alias("message")
+    is_eligible = F.isnotnull("origin") & (F.col("votes") >= min_characters)
+    winner = F.max(F.when(is_eligible, F.struct("votes", "origin")))["origin"]
+    quote = F.when(F.isnotnull("origin"), F.struct("level", "origin.number", "origin.turn"))
+    return (
+        traced.groupBy("conv_id", "number", "level", "origin")
+        .agg(message, F.sum("weight").alias("votes"))
+        .groupBy("conv_id", "number", "level")
+        .agg(message, winner.alias("origin"))
+        .groupBy("conv_id", "number")
+        .agg(message, F.sort_array(F.collect_list(quote)).alias("found"))
+        .selectExpr(
+            "conv_id",
+            "number",
+            "message.*",
+            "coalesce(get(found, 0).number, nullif(number - 1, -1)) AS parent",
+            "if(size(found) = 0, message.earlier.turn, get(found, 0).turn) AS reply_to",
+            "transform(found, quote -> struct(quote.level, quote.turn)) AS quotes",
+        )
     )

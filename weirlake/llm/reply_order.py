@@ -3,18 +3,24 @@
 A walk around a tree enters and leaves each message once, and each step knows the step before it
 from parent and siblings alone. Counting the steps before each one is list ranking, done by pointer
 jumping: a logarithmic number of joins, in each of which a step meets one other. No conversation and
-no path to a root is ever held in one place.
+no path to a root is ever held in one place. Conversations that are known to be short can instead
+be sorted by those paths, which takes no join.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirlake.llm.cluster import checkpoint
 from weirlake.operators.joins import join_parent
 from weirlake.operators.ordered import OrderedGroups, previous
 
+# Parents have smaller numbers, so one pass from the last link to the first climbs to the root.
+_PATH_FROM_ROOT = """
+    aggregate(links, array(number),
+              (path, link) -> if(link.number = path[0], concat(array(link.parent), path), path))"""
+
 
 def order_replies(messages: DataFrame) -> DataFrame:
     """Add ``position``, which puts each reply after its parent, and ``depth``; both start at 0.
@@ -38,6 +44,19 @@ def order_replies(messages: DataFrame) -> DataFrame:
     )
 
 
+def order_short_replies(messages: DataFrame, key: str = "conversation") -> DataFrame:
+    """Like ``order_replies``, for conversations by ``key`` whose size the caller has bounded."""
+    conversation = Window.partitionBy(key)
+    link = F.when(F.isnotnull("parent"), F.struct("number", "parent"))
+    return (
+        messages.withColumn("links", F.sort_array(F.collect_list(link).over(conversation), False))
+        .withColumn("path", F.expr(_PATH_FROM_ROOT))
+        .withColumn("position", F.row_number().over(conversation.orderBy("path")).cast("long") - 1)
+        .withColumn("depth", F.size("path").cast("long") - 1)
+        .drop("links", "path")
+    )
+
+
 def _steps(messages: DataFrame) -> DataFrame:
     """Step ``2n`` enters message ``n`` and step ``2n + 1`` leaves it, after the step ``before``."""
     siblings = OrderedGroups.of(messages, ["conversation", "parent"], ["number"])
