@@ -175,9 +175,10 @@ def test_scratch_of_a_block_goes_with_it_and_other_scratch_stays(spark):
     before = materialize(spark.range(3))
     with short_lived_scratch():
         files = materialize(spark.range(3)).inputFiles()
+        lasting = materialize(spark.range(3), lasting=True)
     after = materialize(spark.range(3))
     assert not any(Folder(spark, file).exists() for file in files)
-    assert before.count() == after.count() == 3
+    assert before.count() == lasting.count() == after.count() == 3
 
 
 def test_discard_frees_only_what_was_materialized(spark, path):

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from weirlake.operators.joins import join_parent
 from weirlake.operators.sizing import reusable
-from weirlake.storage.scratch import materialize
+from weirlake.storage.scratch import discard, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,7 +18,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     downward = edges.select(F.greatest(*edges.columns), F.least(*edges.columns))
     edges = materialize(downward.toDF("node", "root").where("node <> root").distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(reusable(_large_star(edges))))
+        moved = reusable(_large_star(edges))
+        earlier, edges = edges, materialize(_small_star(moved))
+        discard(earlier, moved)
     return edges
 
 

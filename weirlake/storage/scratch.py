@@ -35,19 +35,20 @@ def job_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
     return f"{output_dir or f'{shared_root(spark)}/weirlake-{uuid4().hex}'}/{name}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, lasting: bool = False) -> DataFrame:
     """Cut lineage by writing the rows to shared storage, where they outlive any executor.
 
     Unlike an RDD checkpoint, the result can be pruned by column and has a known size, from which
     Spark picks its join strategies. The files go when the application ends, or earlier with
-    ``discard`` or an enclosing ``short_lived_scratch`` block.
+    ``discard`` or, unless they are ``lasting``, with an enclosing ``short_lived_scratch`` block.
     """
     spark = rows.sparkSession
     root = Folder(spark, shared_root(spark))
     name = root.new_name("weirlake-step-")
     # Dictionaries take about a third of the time to write, which short-lived files don't repay.
     rows.write.option("parquet.enable.dictionary", False).parquet(root.child(name))
-    return _as_scratch(spark.read.schema(rows.schema).parquet(root.child(name)), root, name)
+    written = spark.read.schema(rows.schema).parquet(root.child(name))
+    return _as_scratch(written, root, name, lasting)
 
 
 def materialize_buckets(rows: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
@@ -75,8 +76,8 @@ def short_lived_scratch() -> Iterator[None]:
         yield
 
 
-def _as_scratch(written: DataFrame, root: Folder, name: str) -> DataFrame:
-    if cleanup := _CLEANUP.get():
+def _as_scratch(written: DataFrame, root: Folder, name: str, lasting: bool = False) -> DataFrame:
+    if not lasting and (cleanup := _CLEANUP.get()):
         cleanup.callback(discard, written)
     else:
         root.remove_own(name, at_exit=True)
