@@ -18,7 +18,7 @@ from weirlake.llm.packing import assemble_sequences
 from weirlake.llm.pii import pseudonymize
 from weirlake.llm.queries import benchmark_items, surrogate_key, training_pieces
 from weirlake.llm.simhash import drop_near_duplicates
-from weirlake.storage.scratch import discard
+from weirlake.storage.scratch import discard, short_lived_scratch
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,10 +69,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, each to the Parquet files that the one before it wrote."""
+    """Apply the stages to ``documents``, each to the Parquet files that the one before it wrote.
+
+    Once a stage's result is written, its working tables and the result before it are freed.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        earlier, docs = docs, checkpoint(stage(spark, docs, sf_dir))
+        with short_lived_scratch():
+            earlier, docs = docs, checkpoint(stage(spark, docs, sf_dir), lasting=True)
         discard(earlier)
     return docs
 

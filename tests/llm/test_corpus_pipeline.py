@@ -1,10 +1,13 @@
 """The texts and the email address here are made up for the tests."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import QUIZ, documents, untidy
-from weirlake.storage.scratch import materialize
+from weirlake.storage.scratch import materialize, shared_root
 
 TEXTS = [
     "a plain story about the harbour and its boats",
@@ -33,5 +36,13 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, odd_corpus):
     assert len({piece.sequence_id for piece in pieces}) == 3
 
 
+def test_only_the_result_stays_in_the_shared_folder(spark, odd_corpus):
+    shared = Path(urlparse(shared_root(spark)).path)
+    before = set(shared.glob("weirlake-step-*"))
+    pieces = corpus_pipeline.run(spark, odd_corpus)
+    result = {Path(urlparse(file).path).parent for file in pieces.inputFiles()}
+    assert pieces.count() and set(shared.glob("weirlake-step-*")) - before == result
+
+
 def test_no_documents(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []

@@ -37,11 +37,12 @@ def ship_library(spark: SparkSession) -> None:
         _SHIPPED.add(spark.sparkContext)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
+def checkpoint(rows: DataFrame, lasting: bool = False) -> DataFrame:
     """Write the rows to the shared folder, and free the shuffle files that led to them.
 
     Spark would keep those files until a garbage collection, so the steps of one operator would
-    together hold several times the corpus on the executors' disks.
+    together hold several times the corpus on the executors' disks. ``lasting`` rows outlive an
+    enclosing ``short_lived_scratch`` block.
     """
     with session_setting(rows.sparkSession, _FREE_SHUFFLE_FILES, True):
-        return materialize(rows)
+        return materialize(rows, lasting)
