@@ -13,7 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirlake.llm.cluster import checkpoint
-from weirlake.llm.surrogates import assign_surrogates, given_name_swaps
+from weirlake.llm.surrogates import (
+    STREET_PREFIXES,
+    STREET_SUFFIXES,
+    assign_surrogates,
+    given_name_swaps,
+)
 from weirlake.operators.joins import join_parent
 
 
@@ -59,6 +64,9 @@ _IBAN = "|".join(
     for length, countries in _IBAN_COUNTRIES.items()
 )
 
+_STREET_NAME = r"\p{Lu}\p{Ll}{1,30}+(?:[ -]\p{Lu}\p{Ll}{1,30}+){0,2}"
+_STREET = f"(?:{_STREET_NAME} (?:{STREET_SUFFIXES})|{STREET_PREFIXES} {_STREET_NAME})"
+
 # Where several kinds match at one place, the first wins.
 KINDS = (
     Kind("email", r"[\p{LC}\d][\p{LC}\d._%+-]{0,63}+@(?:[\p{LC}\d-]{1,63}+\.){1,8}\p{LC}{2,24}"),
@@ -71,6 +79,7 @@ KINDS = (
     Kind("national_id", r"\d{3}-\d\d-\d{4}", grouped=True),
     Kind("phone", r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}", f"(?:{_COUNTRY_CODE})?", True),
     Kind("phone", r"(?:\(\d{1,4}\) ?)?\d(?:[ -]?\d){6,11}", _COUNTRY_CODE, True),
+    Kind("street_address", rf"(?<!\d[.,:-])[1-9]\d{{0,4}}+[A-Da-d]? {_STREET}"),
     Kind("secret", r"[A-Z\d]{16}", "AKIA|ASIA"),
     Kind("secret", r"[A-Za-z\d]{20,255}", "gh[pousr]_|sk-|sk_live_"),
     Kind(
@@ -119,6 +128,7 @@ def replace_personal_data(
     and its short and long spellings count as two entities. A person is found by a known given name
     or a title before a surname, and is then replaced wherever that text names them, also by one
     name alone. A given name becomes another of its gender and script; a surname keeps its script.
+    An English or French street address keeps only its word for the street, such as Road or rue.
 
     Whoever has ``key`` can test guesses, so keep it secret. It shows in query plans unless
     ``spark.sql.redaction.string.regex`` hides it.

@@ -28,6 +28,10 @@ _DIGITS = "0123456789"
 _ALPHABETS = (_DIGITS, *_LOWER_CASE_ALPHABETS, *map(str.upper, _LOWER_CASE_ALPHABETS), "ς")
 _HEX_ALPHABETS = (_DIGITS, "abcdef", "ABCDEF")
 
+# The words for a street that follow its name in English, and that precede it in French.
+STREET_SUFFIXES = "Avenue|Boulevard|Lane|Road|Street|Terrace|Ave|Blvd|Rd"
+STREET_PREFIXES = "(?:allée|avenue|boulevard|chemin|impasse|quai|rue)(?: de la| des| de| du)?"
+
 # After so many collisions a format counts as crowded, and the stand-in grows by a character.
 _ATTEMPTS_PER_LENGTH = 4
 _ATTEMPTS_AS_ADDRESS = 32
@@ -93,6 +97,7 @@ def _draw(key: str, attempt: int) -> Column:
         .when(is_address, _address(value, seed, attempt < _ATTEMPTS_PER_LENGTH))
         .when(kind == "card", F.concat(card, _luhn_digit(card)))
         .when(kind == "iban", iban)
+        .when(kind == "street_address", _street_address(value, scrambled(value)))
         .otherwise(scrambled(value))
     )
 
@@ -123,6 +128,14 @@ def _address(value: Column, seed: Column, keep_widths: bool) -> Column:
     return F.array_join(F.transform(F.split(value, r"\."), replaced), ".")
 
 
+def _street_address(value: Column, scrambled: Column) -> Column:
+    """Put the word for the street back, and let the house number start without a zero."""
+    street_word = F.lit(f"(?<=^[^ ]{{1,6}}) {STREET_PREFIXES} | (?:{STREET_SUFFIXES})$")
+    place = F.regexp_instr(value, street_word)
+    restored = F.overlay(scrambled, F.regexp_substr(value, street_word), place)
+    return F.regexp_replace(restored, "^0", "1")
+
+
 def _iban_digits(account_and_country: Column) -> Column:
     """The two check digits of ISO 7064, MOD 97-10, in which A to Z stand for 10 to 35."""
 
