@@ -6,6 +6,7 @@ from weirlake.storage.scratch import materialize
 
 SMALL_INPUT_BYTES = "spark.weirlake.smallInputBytes"
 HOT_KEY_ROWS = "spark.weirlake.hotKeyRows"
+BUCKET_ROWS = "spark.weirlake.bucketRows"
 
 # The most keys that are ever broadcast. Every use compares it with an exact count first.
 MAX_BROADCAST_KEYS = 2_000_000
@@ -19,10 +20,22 @@ def is_small(rows: DataFrame) -> bool:
     return _source_bytes(rows) < limit
 
 
-def bucket_count(rows: DataFrame) -> int:
-    """A number of buckets that gives files of a useful size, and that similar frames share."""
-    files = _source_bytes(rows) // _BUCKET_BYTES
-    return min(2 ** max(files.bit_length(), 1), shuffle_partitions(rows.sparkSession))
+def bucket_count(rows: DataFrame, row_count: int) -> int:
+    """Enough buckets for a task to sort one in memory, in a number that similar frames share.
+
+    File sizes reveal wide rows, but narrow ones take tens of times more room in a sort than in
+    Parquet. The rows of a bucket are therefore limited too, whatever the shuffle partitions.
+    """
+    spark, files = rows.sparkSession, _source_bytes(rows) // _BUCKET_BYTES
+    by_bytes = min(2 ** max(files.bit_length(), 1), shuffle_partitions(spark))
+    by_rows = 2 ** (row_count // bucket_rows(spark)).bit_length()
+    allowed = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return min(max(by_bytes, by_rows), allowed)
+
+
+def bucket_rows(spark: SparkSession) -> int:
+    """The most rows that the buckets of a table hold on average when they are written."""
+    return int(spark.conf.get(BUCKET_ROWS, "500000"))
 
 
 def is_broadcast_by_spark(rows: DataFrame) -> bool:

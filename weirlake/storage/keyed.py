@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from weirlake.operators.changes import earliest_per_key, latest_per_key
 from weirlake.operators.joins import HotKeys, join_parent, same_key
 from weirlake.operators.pruning import within_ranges
-from weirlake.operators.sizing import MAX_BROADCAST_KEYS, bucket_count, is_small
+from weirlake.operators.sizing import MAX_BROADCAST_KEYS, bucket_count, bucket_rows, is_small
 from weirlake.storage.buckets import read_buckets, write_buckets
 from weirlake.storage.scratch import materialize
 from weirlake.storage.versioned import Draft, Marks, Version, VersionedTable
@@ -21,6 +21,9 @@ from weirlake.storage.versioned import Draft, Marks, Version, VersionedTable
 # A table that has more segments than this rewrites its small ones as one.
 MAX_SEGMENTS = 16
 
+# A read leaves the stored buckets once merges have filled them this many times over.
+_MAX_BUCKET_FILL = 3
+
 
 class SortedTable(VersionedTable):
     """A growing table that folds its small segments into large ones, sorted by ``keys``."""
@@ -51,7 +54,7 @@ class SortedTable(VersionedTable):
 
     def _fold(self, version: Version, segments: Mapping[str, int]) -> Version:
         """Replace some segments by one, unless another writer has replaced any of them first."""
-        draft = self._sorted_draft(self._scan(version, segments))
+        draft = self._sorted_draft(self._scan(version, segments), sum(segments.values()))
 
         def swapped(now: Version) -> Version:
             if not segments.keys() <= now.segments.keys():
@@ -63,7 +66,7 @@ class SortedTable(VersionedTable):
             self.folder.remove_own(draft.name)
         return folded
 
-    def _sorted_draft(self, rows: DataFrame) -> Draft:
+    def _sorted_draft(self, rows: DataFrame, row_count: int) -> Draft:
         draft = self.draft(rows.repartitionByRange(*self.keys).sortWithinPartitions(*self.keys))
         return replace(draft, buckets=dict.fromkeys(draft.segments, 1))
 
@@ -77,7 +80,8 @@ class KeyedTable(SortedTable):
     writer's own notes, and never read.
 
     The seed and all folded segments are bucketed by key, so a read shuffles only what was merged
-    since the last fold, however much of the table has changed.
+    since the last fold. Only a table that has outgrown its buckets is shuffled whole, so that the
+    rows that one task sorts don't grow with the table.
     """
 
     def __init__(
@@ -105,7 +109,8 @@ class KeyedTable(SortedTable):
         if "seed" not in self.latest().marks:
             starting = rows.withColumn("deleted", F.lit(False))
             empty = self.records(Version())
-            draft = self._sorted_draft(empty.unionByName(starting, allowMissingColumns=True))
+            stored = empty.unionByName(starting, allowMissingColumns=True)
+            draft = self._sorted_draft(stored, rows.count())
             self.append(draft, {"seed": draft.name})
 
     def touched(self, since: Version, until: Version) -> DataFrame | None:
@@ -150,6 +155,9 @@ class KeyedTable(SortedTable):
         if not version.buckets:
             return self._scan(version, version.segments).repartition(*self.keys)
         count = version.buckets[max(version.buckets, key=version.segments.get)]
+        if version.stored_rows > _MAX_BUCKET_FILL * count * bucket_rows(self.spark):
+            stored = self._scan(version, version.segments)
+            return stored.repartition(bucket_count(stored, version.stored_rows), *self.keys)
         in_place = [name for name, buckets in version.buckets.items() if buckets == count]
         schema = self._schema(version)
         parts = [
@@ -173,8 +181,8 @@ class KeyedTable(SortedTable):
             stored = wanted.select(*stored.columns)
         return self._condense(stored.repartition(*self.keys)) if len(segments) > 1 else stored
 
-    def _sorted_draft(self, rows: DataFrame) -> Draft:
-        count = bucket_count(rows)
+    def _sorted_draft(self, rows: DataFrame, row_count: int) -> Draft:
+        count = bucket_count(rows, row_count)
         write = partial(write_buckets, keys=self.keys, buckets=count)
         draft = self._draft(self._condense(rows.repartition(count, *self.keys)), write)
         return replace(draft, buckets=dict.fromkeys(draft.segments, count))
