@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from statistics import mean
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -144,6 +145,37 @@ def test_top_products_are_exact_although_customers_stop_early(spark):
     assert [row[2] for row in rows_of(found)] == best.ravel().tolist()
 
 
+def searched(spark, tastes, traits, is_owned, **options):
+    found = top_products(
+        frame(spark, enumerate(tastes.tolist()), "customer_id bigint, vector array<double>"),
+        frame(spark, enumerate(traits.tolist()), "product_id bigint, vector array<double>"),
+        frame(spark, np.argwhere(is_owned).tolist(), "customer_id bigint, product_id bigint"),
+        **options,
+    )
+    return [row[2] for row in rows_of(found)]
+
+
+def test_a_bias_does_not_keep_customers_with_faint_tastes_searching(spark, monkeypatch):
+    blocks = Mock(wraps=ml.top_products._best_of_block)
+    monkeypatch.setattr(ml.top_products, "_best_of_block", blocks)
+    tastes = np.array([[0.01, 1.0], [0.02, 1.0]])
+    traits = np.column_stack([np.linspace(1, 0.1, 40), np.full(40, 0.001)])
+    assert searched(spark, tastes, traits, np.eye(2, 40), count=2, block_size=10) == [1, 2, 0, 2]
+    assert blocks.call_count == 1
+
+
+@pytest.mark.parametrize("block_size", [700, 1500])
+def test_top_products_tell_close_scores_apart_and_give_ties_to_the_lesser_id(spark, block_size):
+    chance = np.random.default_rng(3)
+    tastes = np.column_stack([chance.integers(-3, 4, size=(20, 3)), np.ones(20)])
+    traits = chance.integers(-1, 2, size=(1500, 4)) + chance.integers(3, size=(1500, 4)) * 1e-9
+    tastes[0], traits[-1] = (0, 0, 0, 1), (0, 0, 0, 50)
+    is_owned = chance.random((20, 1500)) < 0.1
+    minus = np.where(is_owned, np.inf, -(tastes @ traits.T).round(10))
+    best = np.argsort(minus, axis=1, kind="stable")[:, :5].ravel().tolist()
+    assert searched(spark, tastes, traits, is_owned, count=5, block_size=block_size) == best
+
+
 def test_popular_picks_reach_past_all_that_a_big_customer_owns(spark):
     purchases = [(1, product) for product in range(100) if product not in (40, 98)]
     owned = frame(spark, [*purchases, (2, 40), (2, 98)], "customer_id bigint, product_id bigint")

@@ -1,10 +1,15 @@
 """Each customer's best products by inner product, exactly, without scoring the whole catalogue.
 
-A score is at most the product of the lengths of its two vectors. Products are therefore searched in
-blocks from the longest vector down, and a customer drops out once nothing left could enter their
-list. The many rarely bought products have short vectors, and few customers ever get to them.
+A score is at most the product of the lengths of its two vectors. Products are therefore searched
+from the longest vector down, and a customer drops out once nothing left could enter their list.
+The many rarely bought products have short vectors, and few customers ever get to them.
+
+The last dimension is bounded apart from the others, as it usually holds a bias: 1 for a customer
+and next to nothing for a product. As part of the length, that 1 would keep everyone searching.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,8 +22,15 @@ from weirlake.storage.scratch import materialize
 
 # Ascending order of these puts the best first, and the lesser id first among equals.
 _PICKS = "array<struct<minus_score double, product_id bigint>>"
-_LENGTH = "sqrt(aggregate(vector, 0D, (sum, x) -> sum + x * x))"
-_SCORES_AT_ONCE = 2**22
+_LENGTH = "sqrt(aggregate(slice(vector, 1, size(vector) - 1), 0D, (sum, x) -> sum + x * x))"
+_BIAS = "abs(element_at(vector, -1))"
+
+# Rounding hides the last bits of a score, which depend on the order of its sum.
+_DECIMALS = 10
+_ROUNDING = 10.0**-_DECIMALS
+
+_CUSTOMERS_AT_ONCE = 2048
+_PRODUCTS_AT_ONCE = 512
 
 
 def top_products(
@@ -26,7 +38,7 @@ def top_products(
     products: DataFrame,
     owned: DataFrame,
     count: int,
-    block_size: int = 32_768,
+    block_size: int = 262_144,
 ) -> DataFrame:
     """The ``count`` best products that a customer doesn't own, ranked from 1, with their ``score``.
 
@@ -37,23 +49,25 @@ def top_products(
     by_length = OrderedGroups.of(measured, [], ["minus_length", "product_id"])
     ranked = materialize(by_length.scan(place=count_before()).rows)
     searching = customers.withColumn("picks", F.array().cast(_PICKS))
+    to_beat = F.coalesce(-F.get("picks", count - 1)["minus_score"], F.lit(-np.inf))
     finished = [searching.limit(0)]
     for first in range(0, ranked.count(), block_size):
         block = ranked.where(F.col("place").between(first, first + block_size - 1))
-        table = block.toArrow().sort_by("place")
         barred = (
             join_parent(owned, block, "product_id", "inner", spread_by="customer_id")
             .groupBy("customer_id")
             .agg(F.collect_list(F.col("place") - first).alias("barred"))
         )
-        found = _best_of_block(customers, table, count)
+        found = _best_of_block(block, to_beat, count)
         searched = materialize(
-            searching.join(barred, "customer_id", "left")
+            searching.repartition("customer_id")
+            .join(barred, "customer_id", "left")
             .withColumn("picks", F.slice(F.sort_array(F.concat("picks", found)), 1, count))
             .drop("barred")
         )
-        to_beat = -F.get("picks", count - 1)["minus_score"]
-        is_final = to_beat > F.expr(_LENGTH) * -table["minus_length"][-1].as_py()
+        rest = ranked.where(F.col("place") >= first + block_size)
+        length, bias = rest.selectExpr("max(-minus_length)", f"max({_BIAS})").first()
+        is_final = to_beat > F.expr(_LENGTH) * length + F.expr(_BIAS) * bias + _ROUNDING
         finished.append(searched.where(is_final))
         searching = searched.where(~is_final.eqNullSafe(True))
         if searching.isEmpty():
@@ -70,26 +84,62 @@ def top_products(
     )
 
 
-def _best_of_block(customers: DataFrame, block: pa.Table, count: int) -> Column:
-    vectors = block["vector"].combine_chunks().flatten().to_numpy().reshape(len(block), -1)
-    context, count = customers.sparkSession.sparkContext, min(count, len(block))
-    shared = context.broadcast((block["product_id"].to_numpy(), vectors))
-
-    def best(tastes: pa.Array, barred: pa.Array) -> pa.Array:
-        ids, traits = shared.value
-        # Rounding hides the last bits, which depend on how many rows are multiplied at once.
-        minus = -(tastes.flatten().to_numpy().reshape(len(tastes), -1) @ traits.T).round(10)
-        minus[barred.value_parent_indices().to_numpy(), barred.flatten().to_numpy()] = np.inf
-        places = np.argpartition(minus, count - 1, axis=1)[:, :count]
-        minus = np.take_along_axis(minus, places, axis=1)
-        is_free = np.isfinite(minus)
-        fields = [minus[is_free], ids[places[is_free]]]
+def _best_of_block(block: DataFrame, to_beat: Column, count: int) -> Column:
+    """A customer's best picks in a block, of those that score at least ``to_beat``."""
+    table, context = block.toArrow().sort_by("place"), block.sparkSession.sparkContext
+    vectors = table["vector"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
+    biases = np.maximum.accumulate(abs(vectors[::-1, -1]))[::-1]
+    greatest_left = np.column_stack([-table["minus_length"].to_numpy(), biases])
+    shared = context.broadcast((table["product_id"].to_numpy(), vectors, greatest_left))
+
+    def contenders(tastes: np.ndarray, floors: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Tile by tile, the rows and places that may reach ``floors``, which the caller raises.
+
+        Single precision is enough to rule out the others, given ``slack`` for its worst error.
+        """
+        _, traits, limits = shared.value
+        sizes = np.column_stack([np.linalg.norm(tastes[:, :-1], axis=1), abs(tastes[:, -1])])
+        slack = (sizes @ limits[0]) * (tastes.shape[1] + 2) * np.finfo("f4").eps + _ROUNDING
+        singles, rows, first = tastes.astype("f4"), np.arange(len(tastes)), 0
+        while first < len(traits) and len(rows):
+            needed = floors - slack
+            rows = rows[sizes[rows] @ limits[first] >= needed[rows]]
+            # Tiles start small, since at first every product contends.
+            tile = traits[first : first + min(first + 2 * count + 1, _PRODUCTS_AT_ONCE)]
+            rough = tile.astype("f4") @ singles[rows].T
+            reached = np.flatnonzero(rough >= needed[rows].astype("f4"))
+            places, among = np.unravel_index(reached, rough.shape)
+            yield rows[among], first + places
+            first += len(tile)
+
+    def best(wanted: pa.Array, barred: pa.Array, at_least: pa.Array) -> pa.Array:
+        ids, traits, _ = shared.value
+        tastes, floors = wanted.flatten().to_numpy().reshape(len(wanted), -1), np.array(at_least)
+        bars = barred.value_parent_indices().to_numpy() * len(ids) + barred.flatten().to_numpy()
+        bars = np.append(np.sort(bars), len(tastes) * len(ids))
+        minus = np.full((len(tastes), count), np.inf)
+        picked = np.zeros(minus.shape, ids.dtype)
+        for rows, places in contenders(tastes, floors):
+            pairs = rows * len(ids) + places
+            is_free = bars[bars.searchsorted(pairs)] != pairs
+            rows, places = rows[is_free], places[is_free]
+            scores = np.einsum("ij,ij->i", tastes[rows], traits[places]).round(_DECIMALS)
+            changed = np.unique(rows)
+            holders = np.append(changed.repeat(count), rows)
+            all_minus = np.append(minus[changed], -scores)
+            all_ids = np.append(picked[changed], ids[places])
+            order = np.lexsort([all_ids, all_minus, holders])
+            kept = order[holders[order].searchsorted(changed)[:, None] + np.arange(count)]
+            minus[changed], picked[changed] = all_minus[kept], all_ids[kept]
+            np.maximum(floors, -minus.max(axis=1, initial=-np.inf), out=floors)
+        is_filled = np.isfinite(minus)
+        fields = [minus[is_filled], picked[is_filled]]
         picks = pa.StructArray.from_arrays(fields, ["minus_score", "product_id"])
-        return pa.ListArray.from_arrays(np.append(0, is_free.sum(axis=1).cumsum()), picks)
+        return pa.ListArray.from_arrays(np.append(0, is_filled.sum(axis=1).cumsum()), picks)
 
-    def in_portions(tastes: pa.Array, barred: pa.Array) -> pa.Array:
-        step = max(_SCORES_AT_ONCE // len(shared.value[0]), 1)
-        portions = [slice(start, start + step) for start in range(0, len(tastes), step)]
-        return pa.concat_arrays([best(tastes[rows], barred[rows]) for rows in portions])
+    def in_portions(tastes: pa.Array, barred: pa.Array, floors: pa.Array) -> pa.Array:
+        starts = range(0, len(tastes), _CUSTOMERS_AT_ONCE)
+        portions = [slice(start, start + _CUSTOMERS_AT_ONCE) for start in starts]
+        return pa.concat_arrays([best(tastes[p], barred[p], floors[p]) for p in portions])
 
-    return F.arrow_udf(in_portions, _PICKS)("vector", "barred")
+    return F.arrow_udf(in_portions, _PICKS)("vector", "barred", to_beat)
