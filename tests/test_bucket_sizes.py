@@ -28,7 +28,7 @@ def keyed_table(spark, folder):
 
 
 def shop_of_items(folder):
-    items = [{"order_item_id": number} for number in range(ROWS)]
+    items = [(number,) for number in range(ROWS)]
     change = event("u", 1, 0, {"order_item_id": 1, "quantity": 2})
     return write_shop(folder, silver={ORDER_ITEMS: items}, bronze={ORDER_ITEMS: [change]})
 
@@ -46,7 +46,7 @@ def test_seed_gets_more_buckets_than_its_bytes_or_the_shuffle_partitions_suggest
 
 def test_table_that_outgrew_its_seed_is_read_and_compacted_in_small_parts(spark, tmp_path):
     table = keyed_table(spark, tmp_path)
-    table.seed(table.spark.range(50))
+    table.seed(table.spark.range(150))
     table.upsert(table.spark.range(10, 2 * ROWS).selectExpr("id", "1L AS at", "false AS deleted"))
 
     parts = table.read().groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("at")).collect()
@@ -61,6 +61,7 @@ def test_table_that_outgrew_its_seed_is_read_and_compacted_in_small_parts(spark,
     "job",
     [
         silver.silver_merge_all,
+        silver.silver_optimize_and_vacuum,
     ],
     ids=name_of,
 )
