@@ -60,6 +60,7 @@ def test_table_that_outgrew_its_seed_is_read_and_compacted_in_small_parts(spark,
 @pytest.mark.parametrize(
     "job",
     [
+        silver.dead_letter_redrive,
         silver.silver_merge_all,
         silver.silver_optimize_and_vacuum,
     ],
