@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.odd_shop import write_shop
 from tests.support import event, name_of
-from weirlake import silver
+from weirlake import plans, silver
 from weirlake.storage.keyed import KeyedTable
 from weirlake.tables import ORDER_ITEMS
 
@@ -61,6 +61,7 @@ def test_table_that_outgrew_its_seed_is_read_and_compacted_in_small_parts(spark,
     "job",
     [
         silver.dead_letter_redrive,
+        plans.lake_parquet_export,
         silver.silver_merge_all,
         silver.silver_optimize_and_vacuum,
     ],
