@@ -65,6 +65,7 @@ def test_table_that_outgrew_its_seed_is_read_and_compacted_in_small_parts(spark,
         plans.lakehouse_end_to_end,
         silver.silver_merge_all,
         silver.silver_replay_offsets,
+        silver.silver_snapshot_resync,
         silver.silver_optimize_and_vacuum,
     ],
     ids=name_of,
