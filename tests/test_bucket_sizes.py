@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.odd_shop import write_shop
 from tests.support import event, name_of
 from weirlake import plans, silver
+from weirlake.storage import scratch
 from weirlake.storage.keyed import KeyedTable
 from weirlake.tables import ORDER_ITEMS
 
@@ -73,3 +74,9 @@ def test_table_that_outgrew_its_seed_is_read_and_compacted_in_small_parts(spark,
 def test_job_stores_silver_in_small_buckets(spark, tmp_path, job):
     job(with_small_buckets(spark), shop_of_items(tmp_path), str(tmp_path / "output"))
     assert largest_bucket(tmp_path / "output") <= BUCKET_ROWS
+
+
+def test_compared_versions_are_stored_in_small_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_root", lambda _: str(tmp_path / "output"))
+    silver.silver_version_changes(with_small_buckets(spark), shop_of_items(tmp_path))
+    assert largest_bucket(tmp_path / "output") <= BUCKET_ROWS
