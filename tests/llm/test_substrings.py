@@ -1,12 +1,15 @@
+import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tests.llm.corpus import documents, duckdb_over, odd_texts, untidy, words_of
 from tests.support import assert_same_rows
+from weirlake.llm.arrays import hash_order, mix
 from weirlake.llm.duckdb_sql import WORDS_WITHOUT_REPEATS
 from weirlake.llm.queries import documents_without_repeats
-from weirlake.llm.substrings import remove_repeats
+from weirlake.llm.substrings import _CANDIDATE, _levels, remove_repeats
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
 
@@ -54,3 +57,48 @@ def test_repeat_at_the_end_of_a_very_long_text(spark):
     text = " ".join(f"w{number % 300_000}" for number in range(300_025))
     (row,) = remove_repeats(documents(spark, [text])).collect()
     assert row.removed == [(300_000, 300_025)] and row.text.endswith("w299999 ")
+
+
+def patchwork(seed, count):
+    """Made-up texts of passages that overlap, nest, loop and recur with small edits."""
+    chance, texts = random.Random(seed), []
+    for _ in range(count):
+        words = []
+        for _ in range(chance.randint(1, 3)):
+            fresh = [f"w{chance.randrange(40)}" for _ in range(chance.randint(1, 50))]
+            known = chance.choice(chance.choice([texts, texts[-3:]]) or [fresh])
+            cut = chance.randrange(len(known))
+            edited = [*known[:cut], "edit", *known[cut + 1 :]]
+            loop = fresh[: chance.randint(1, 3)] * chance.randint(2, 20)
+            words += chance.choice([fresh, known, known[cut:], known[: cut + 1], edited, loop])
+        texts.append(words[:100])
+    return [" ".join(words) for words in texts]
+
+
+@pytest.mark.parametrize("min_words", [3, 8])
+def test_longest_repeats_of_overlapping_passages(vast, min_words):
+    texts = patchwork(seed=min_words, count=60)
+    longest = [0] * len(texts)
+    for length in (min_words * 2**level for level in range(6)):
+        counts = Counter(window for text in texts for window in windows(text, length))
+        for place, text in enumerate(texts):
+            if any(counts[window] > 1 for window in windows(text, length)):
+                longest[place] = length
+    rows = sorted(remove_repeats(documents(vast, texts), min_words).collect())
+    assert [row.longest_repeat for row in rows] == longest
+
+
+def test_long_repeats_are_not_followed_from_every_word(spark):
+    text, copies = " ".join(f"w{number}" for number in range(400)), 12
+    candidates = {
+        2 * length: sum(len(row.candidates) for row in level.collect()) // _CANDIDATE.itemsize
+        for length, level in _levels(documents(spark, [text] * copies), min_words=20)
+    }
+    assert [candidates[length] / copies for length in (40, 80, 160, 320, 640)] == [10, 9, 7, 3, 0]
+
+
+@pytest.mark.parametrize("count", [0, 1, 1000])
+def test_hashes_that_differ_only_in_low_bits_are_ordered(count):
+    chance = np.random.default_rng(count)
+    hashes = mix(chance.integers(0, 50, count)) ^ chance.integers(0, 4, count)
+    assert np.array_equal(hash_order(hashes), np.argsort(hashes, kind="stable"))

@@ -44,6 +44,17 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed.view(np.int64)
 
 
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """The stable ``argsort`` of 64-bit integers, quickest if their high bits tell them apart.
+
+    Values sort much faster than indices do, so each carries its index in its low bits. That leaves
+    an order which is nearly right, and which a merge sort finishes in about one pass.
+    """
+    low_bits = 2 ** len(hashes).bit_length() - 1
+    order = np.sort(hashes & ~low_bits | np.arange(len(hashes))) & low_bits
+    return order[np.argsort(hashes[order], kind="stable")]
+
+
 def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """A hash of every ``length`` consecutive values, which must be well-mixed hashes themselves."""
     count = max(len(hashes) - length + 1, 0)

@@ -54,10 +54,13 @@ def bucket_records(spark: SparkSession) -> int:
     return int(spark.conf.get(BUCKET_RECORDS, "750000"))
 
 
-def buckets_for(spark: SparkSession, records: int) -> int:
-    """Enough buckets to bound their size, and to keep the cores busy unless they would be tiny."""
-    filled = records / bucket_records(spark)
-    return max(1, math.ceil(filled), min(shuffle_partitions(spark), math.ceil(8 * filled)))
+def buckets_for(spark: SparkSession, records: int, cores: int | None = None) -> int:
+    """Enough buckets to bound their size, and to keep the cores busy unless they would be tiny.
+
+    Without a number of ``cores``, every shuffle partition counts as one.
+    """
+    filled, cores = records / bucket_records(spark), cores or shuffle_partitions(spark)
+    return max(1, math.ceil(filled), min(cores, math.ceil(8 * filled)))
 
 
 @dataclass(frozen=True)

@@ -4,6 +4,9 @@ A window can only be repeated if both of its halves are. So only short windows a
 whole corpus. Those found more than once are joined to windows of twice the length and counted
 again, until none survives. A longer window is named by hashing the names of its halves, as in Karp,
 Miller and Rosenberg (1972), so the levels never go back to the text.
+
+The levels above the one that decides the removal only measure each document's longest repeat. They
+follow a repeat from its first word, in windows laid end to end, rather than from every word in it.
 """
 
 from collections.abc import Iterator
@@ -15,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirlake.llm.arrays import mix, offsets, run_bounds, window_hashes
+from weirlake.llm.arrays import hash_order, mix, offsets, run_bounds, window_hashes
 from weirlake.llm.cluster import checkpoint
 from weirlake.llm.documents import one_row_per_id
 from weirlake.llm.parcels import PARCELS, Route, buckets_for
@@ -27,6 +30,11 @@ from weirlake.storage.scratch import discard
 _BUCKET, _NAME, _DOC, _START, _STATUS = _FIELDS = range(5)
 _UNMATCHED, _EARLIEST, _COPY = range(3)
 
+# The last level that has all windows also names the one before each, and the run that follows it.
+# A repeat can only begin where the window before is unknown, or differs between equal windows.
+_BEFORE, _AFTER = _CONTEXT = range(5, 7)
+_UNKNOWN = 0
+
 _CANDIDATE = np.dtype([("start", "<i4"), ("name", "<i8"), ("check", "<u2")])
 _SPANS = "array<struct<start long, end long>>"
 _LEVEL = f"doc_id long, copies {_SPANS}, candidates binary"
@@ -100,16 +108,21 @@ def _levels(docs: DataFrame, min_words: int) -> Iterator[tuple[int, DataFrame]]:
     # A first level that only prunes can do with shorter names: one false match in a million.
     name_bits = 64 if length == min_words else min(64, windows.bit_length() + 20)
     send = partial(_send_first_windows, length, name_bits)
+    last_full = max(min_words, 2 * length)
     while windows:
-        buckets = buckets_for(spark, windows)
-        by_name = Route.to(spark, buckets, len(_FIELDS), _scatter_copies)
-        by_document = Route.to(spark, buckets, len(_FIELDS))
+        # Starting a Python task costs as much as a small bucket does, and there are many levels.
+        buckets = buckets_for(spark, windows, spark.sparkContext.defaultParallelism)
+        fields = len(_FIELDS) + (len(_CONTEXT) if length == last_full else 0)
+        by_name = Route.to(spark, buckets, fields, _scatter_copies)
+        by_document = Route.to(spark, buckets, fields)
         parcels = source.mapInArrow(partial(send, by_name), PARCELS)
         repeated = by_name.receive(parcels, partial(_return_repeated, by_document), PARCELS)
-        level = checkpoint(by_document.receive(repeated, partial(_double, length), _LEVEL))
+        double = partial(_double, length, last_full)
+        level = checkpoint(by_document.receive(repeated, double, _LEVEL))
         discard(source)
         yield length, level
-        source, send, length = level, _send_candidates, 2 * length
+        source, length = level, 2 * length
+        send = partial(_send_candidates, length == last_full)
         windows = _total_bytes(level, "candidates") // _CANDIDATE.itemsize
     discard(source)
 
@@ -129,30 +142,55 @@ def _send_first_windows(
             yield _send(route, names, 0, ids[texts], places - words.bounds[texts])
 
 
-def _send_candidates(route: Route, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _send_candidates(
+    with_context: bool, route: Route, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in block_slices(batch["candidates"]):
             packed = batch["candidates"][block].to_pylist()
             windows = np.frombuffer(b"".join(packed), _CANDIDATE)
             sizes = [len(each) // _CANDIDATE.itemsize for each in packed]
             ids = np.repeat(batch["doc_id"][block].to_numpy(), sizes)
-            yield _send(route, windows["name"], windows["check"], ids, windows["start"])
+            names, starts = windows["name"], windows["start"]
+            context = _context(names, ids, starts) if with_context else ()
+            yield _send(route, names, windows["check"], ids, starts, *context)
+
+
+def _context(
+    names: np.ndarray, ids: np.ndarray, starts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Within runs of consecutive windows, the name before each, and a hash of those from it on."""
+    steps = np.arange(len(names))
+    runs = run_bounds(ids, starts - steps)
+    before = np.roll(names, 1)
+    before[runs[:-1]] = _UNKNOWN
+    ends = runs[1:].repeat(np.diff(runs))
+    sums = offsets(mix(names + ends - steps))
+    return before, sums[ends] - sums[:-1]
 
 
 def _send(
-    route: Route, names: np.ndarray, checks: np.ndarray | int, ids: np.ndarray, starts: np.ndarray
+    route: Route,
+    names: np.ndarray,
+    checks: np.ndarray | int,
+    ids: np.ndarray,
+    starts: np.ndarray,
+    *context: np.ndarray,
 ) -> pa.RecordBatch:
     """Windows only match within a bucket, so the check bits that pick it lengthen their names."""
     buckets = mix(names + checks) % route.buckets
-    records = np.stack([buckets, names, ids, starts, np.full(len(ids), _UNMATCHED)])
+    records = np.stack([buckets, names, ids, starts, np.full(len(ids), _UNMATCHED), *context])
     return route.send(records, int(mix(ids[:1]).sum()))
 
 
-def _match(records: np.ndarray) -> None:
-    """Among windows of one name and bucket, mark the earliest as such and the others as copies."""
-    buckets, names, docs, starts, status = records
+def _match(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Among windows of one name and bucket, mark the earliest as such and the others as copies.
+
+    Returns the indices of these windows, and for each the index of its earliest.
+    """
+    buckets, names, docs, starts, status, *_ = records
     undecided = np.flatnonzero(status != _COPY)
-    order = undecided[np.argsort(names[undecided])]
+    order = undecided[hash_order(names[undecided])]
     sizes = np.diff(run_bounds(names[order], buckets[order]))
     shared, sizes = order[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
     is_earliest = np.ones(len(shared), dtype=bool)
@@ -160,11 +198,34 @@ def _match(records: np.ndarray) -> None:
         contending = np.where(is_earliest, place, np.iinfo(np.int64).max)
         is_earliest &= place == np.minimum.reduceat(contending, offsets(sizes)[:-1]).repeat(sizes)
     status[shared] = np.where(is_earliest, _EARLIEST, _COPY)
+    return shared, shared[is_earliest].repeat(sizes)
+
+
+def _mark_openings(
+    records: np.ndarray, shared: np.ndarray, earliest: np.ndarray, all_met: bool
+) -> None:
+    """Forget the window before those at which a repeat may begin, if the records have a context.
+
+    A copy that leaves before ``all_met`` never learns what comes before its other equals. So it
+    counts as an opening, unless its earliest goes on in the same way and can stand in for it.
+    """
+    if len(records) == len(_FIELDS):
+        return
+    before, after = records[_BEFORE], records[_AFTER]
+    before[earliest[before[shared] != before[earliest]]] = _UNKNOWN
+    before[shared] = before[earliest]
+    if not all_met:
+        strays = (after[shared] != after[earliest]) | (after[shared] == _UNKNOWN)
+        before[shared[strays & (shared != earliest)]] = _UNKNOWN
+    # Little of the context is needed from here on, and zeros take no room in a parcel.
+    after[:] = _UNKNOWN
+    if all_met:
+        before[:] = before != _UNKNOWN
 
 
 def _scatter_copies(records: np.ndarray, buckets: range) -> np.ndarray:
     """Settle what can be settled before the shuffle. Known copies may go by way of any bucket."""
-    _match(records)
+    _mark_openings(records, *_match(records), all_met=False)
     copies = np.flatnonzero(records[_STATUS] == _COPY)
     places = mix(records[_DOC, copies]) + records[_START, copies] // 256
     records[_BUCKET, copies] = buckets.start + places % len(buckets)
@@ -173,25 +234,34 @@ def _scatter_copies(records: np.ndarray, buckets: range) -> np.ndarray:
 
 def _return_repeated(route: Route, records: np.ndarray) -> pa.RecordBatch:
     bucket = int(records[_BUCKET, 0])
-    _match(records)
+    _mark_openings(records, *_match(records), all_met=True)
     repeated = records.compress(records[_STATUS] != _UNMATCHED, axis=1)
     repeated[_BUCKET] = mix(repeated[_DOC]) % route.buckets
     return route.send(repeated, bucket)
 
 
-def _double(length: int, records: np.ndarray) -> pa.RecordBatch:
+def _double(length: int, last_full: int, records: np.ndarray) -> pa.RecordBatch:
     """From the repeated windows of some documents, their copied spans and the next candidates."""
     docs, ids = pd.factorize(records[_DOC])
     places = docs << 32 | records[_START]
     order = np.argsort(places)
     places, names, is_copy = places[order], records[_NAME, order], records[_STATUS, order] == _COPY
 
-    # Every window between the two halves of a repeated window is repeated too.
-    left = np.flatnonzero(places[length:] - places[:-length] == length)
+    if length <= last_full:
+        # Every window between the two halves of a repeated window is repeated too.
+        left = np.flatnonzero(places[length:] - places[:-length] == length)
+        if length == last_full:
+            is_opening = records[_BEFORE, order[left]] == _UNKNOWN
+            left = left[_end_to_end(places[left], is_opening, 2 * length)]
+        right = left + length
+    else:
+        right = np.searchsorted(places, places + length)
+        left = np.flatnonzero(places.take(right, mode="clip") == places + length)
+        right = right[left]
     candidates = np.empty(len(left), _CANDIDATE)
     candidates["start"] = places[left] & 0xFFFFFFFF
-    candidates["name"] = mix(mix(names[left]) + names[left + length])
-    candidates["check"] = mix(names[left] ^ mix(names[left + length])) & 0xFFFF
+    candidates["name"] = mix(mix(names[left]) + names[right])
+    candidates["check"] = mix(names[left] ^ mix(names[right])) & 0xFFFF
     byte_bounds = _document_bounds(places[left], len(ids)) * _CANDIDATE.itemsize
     buffers = [None, pa.py_buffer(byte_bounds), pa.py_buffer(candidates.tobytes())]
     packed = pa.Array.from_buffers(pa.binary(), len(ids), buffers)
@@ -199,6 +269,17 @@ def _double(length: int, records: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"doc_id": ids, "copies": copies, "candidates": packed})
 
 
+def _end_to_end(places: np.ndarray, is_opening: np.ndarray, length: int) -> np.ndarray:
+    """The indices of the windows that run on from an opening, without gap or overlap.
+
+    Both sides of a repeat begin at an opening, so both are cut into the same windows.
+    """
+    order, steps = np.argsort(places % length, kind="stable"), np.arange(len(places))
+    chains = run_bounds(places[order] - length * steps)
+    last_opening = np.maximum.accumulate(np.where(is_opening[order], steps, -1))
+    return np.sort(order[last_opening >= chains[:-1].repeat(np.diff(chains))])
+
+
 def _covered_spans(places: np.ndarray, length: int, documents: int) -> pa.ListArray:
     """Merge windows that touch or overlap, into a list of ranges for each document."""
     bounds = run_bounds(np.cumsum(np.diff(places, prepend=places[:1]) > length))
