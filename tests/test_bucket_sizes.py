@@ -80,3 +80,17 @@ def test_compared_versions_are_stored_in_small_buckets(spark, tmp_path, monkeypa
     monkeypatch.setattr(scratch, "shared_root", lambda _: str(tmp_path / "output"))
     silver.silver_version_changes(with_small_buckets(spark), shop_of_items(tmp_path))
     assert largest_bucket(tmp_path / "output") <= BUCKET_ROWS
+
+
+def test_many_keys_are_looked_up_in_small_parts(spark, tmp_path):
+    table = keyed_table(spark, tmp_path)
+    table.seed(table.spark.range(ROWS))
+    seeded = table.latest()
+    table.upsert(table.spark.range(10, ROWS).selectExpr("id", "1L AS at", "id = 10 AS deleted"))
+    wanted = table.spark.range(5, ROWS + 5)
+
+    parts = table.read(among=wanted).groupBy(F.spark_partition_id())
+    _, sizes, updated = zip(*parts.agg(F.count("*"), F.count("at")).collect())
+    assert max(sizes) <= BUCKET_ROWS
+    assert (sum(sizes), sum(updated)) == (ROWS - 6, ROWS - 11)
+    assert sorted(table.read(seeded, wanted).collect()) == [(key, None) for key in range(5, ROWS)]

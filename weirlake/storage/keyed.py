@@ -177,10 +177,27 @@ class KeyedTable(SortedTable):
             # A segment has a key once, so only a part of a longer key can be hot.
             hot = HotKeys() if len(self.keys) == 1 else None
             nearby, whole_key = within_ranges(stored, among, first), F.struct(*self.keys)
+            if parts := self._lookup_parts(version, segments, among):
+                keys = among.repartition(parts, first).hint("shuffle_hash")
+                wanted = nearby.repartition(parts, first).join(keys, first, "semi")
+                wanted = wanted.select(*stored.columns)
+                return self._condense(wanted) if len(segments) > 1 else wanted
             wanted = join_parent(nearby, among, first, "semi", spread_by=whole_key, hot=hot)
             stored = wanted.select(*stored.columns)
         return self._condense(stored.repartition(*self.keys)) if len(segments) > 1 else stored
 
+    def _lookup_parts(
+        self, version: Version, segments: Collection[str], among: DataFrame
+    ) -> int | None:
+        """In how many parts to look up whole keys, if they are more than one bucket holds.
+
+        Spark would size the parts by their compressed bytes, and so put millions of rows in each.
+        """
+        row_count, limit = sum(version.segments[name] for name in segments), bucket_rows(self.spark)
+        if len(self.keys) > 1 or row_count <= limit or (key_count := among.count()) <= limit:
+            return None
+        return bucket_count(self._scan(version, segments), max(row_count, key_count))
+
     def _sorted_draft(self, rows: DataFrame, row_count: int) -> Draft:
         count = bucket_count(rows, row_count)
         write = partial(write_buckets, keys=self.keys, buckets=count)
