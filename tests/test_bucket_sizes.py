@@ -5,11 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_shop import write_shop
-from tests.support import event, name_of
-from weirlake import plans, silver
+from tests.support import assert_same_rows, event, name_of
+from weirlake import gold, plans, silver
+from weirlake.operators.sizing import HOT_KEY_ROWS, SMALL_INPUT_BYTES
 from weirlake.storage import scratch
 from weirlake.storage.keyed import KeyedTable
-from weirlake.tables import ORDER_ITEMS
+from weirlake.tables import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
 
@@ -23,6 +24,12 @@ def with_small_buckets(spark):
     return session
 
 
+def with_shuffled_joins(spark):
+    session = with_small_buckets(spark)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session
+
+
 def keyed_table(spark, folder):
     columns = "id bigint, at bigint, deleted boolean"
     return KeyedTable(with_small_buckets(spark), str(folder), columns, ["id"], ["at"])
@@ -34,6 +41,19 @@ def shop_of_items(folder):
     return write_shop(folder, silver={ORDER_ITEMS: items}, bronze={ORDER_ITEMS: [change]})
 
 
+def shop_of_orders(folder):
+    """Every seventh order, item and payment refers to id 1, and some to nothing."""
+    rows = [(n, 1 if n % 7 == 0 else n if n % 11 else None) for n in range(ROWS)]
+    customers = [(number, f"name {number}") for number in range(1, ROWS, 2)]
+    tables = {CUSTOMERS: customers, ORDERS: rows, ORDER_ITEMS: rows, PAYMENTS: rows}
+    return write_shop(folder, silver=tables)
+
+
+def largest_summary_part(folder):
+    files = folder.rglob("gold/order_summary/data/*/part-*.parquet")
+    return max(pq.read_metadata(file).num_rows for file in files)
+
+
 def largest_bucket(folder):
     return max(pq.read_metadata(file).num_rows for file in folder.rglob("part-*_?????.*.parquet"))
 
@@ -94,3 +114,19 @@ def test_many_keys_are_looked_up_in_small_parts(spark, tmp_path):
     assert max(sizes) <= BUCKET_ROWS
     assert (sum(sizes), sum(updated)) == (ROWS - 6, ROWS - 11)
     assert sorted(table.read(seeded, wanted).collect()) == [(key, None) for key in range(5, ROWS)]
+
+
+@pytest.mark.parametrize("hot_key_rows", [10, ROWS])
+def test_summary_is_joined_in_small_parts_with_or_without_hot_keys(spark, tmp_path, hot_key_rows):
+    session, shop = with_shuffled_joins(spark), shop_of_orders(tmp_path)
+    session.conf.set(SMALL_INPUT_BYTES, 0)
+    session.conf.set(HOT_KEY_ROWS, hot_key_rows)
+    summary = gold.gold_order_summary(session, shop, str(tmp_path / "output"))
+    assert largest_summary_part(tmp_path / "output") <= BUCKET_ROWS
+    assert_same_rows(summary, gold.gold_order_summary(spark, shop))
+
+
+def test_export_joins_the_summary_in_small_parts(spark, tmp_path):
+    output = tmp_path / "output"
+    plans.lake_parquet_export(with_shuffled_joins(spark), shop_of_orders(tmp_path), str(output))
+    assert largest_summary_part(output) <= BUCKET_ROWS

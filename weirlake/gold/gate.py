@@ -47,6 +47,7 @@ class QualityGate:
     def __init__(self, silver: Tables, gold: VersionedTable, reports: VersionedTable):
         self.silver, self.gold, self.reports = silver, gold, reports
         counts = dict(_counts(silver).collect())
+        self._input_rows = sum(counts[spec.name] for spec in set(_CHECKED_TABLES.values()))
         self.checks = [
             Check(name, counts[spec.name], counts[name]) for name, spec in _CHECKED_TABLES.items()
         ]
@@ -58,7 +59,7 @@ class QualityGate:
         """Replace gold unless a check fails for more than that share of rows; store the report."""
         published = not self.failures(limit_percent)
         if published:
-            refresh_order_summary(self.silver, self.gold)
+            refresh_order_summary(self.silver, self.gold, self._input_rows)
         gold_rows = self.gold.latest().stored_rows if self.gold.exists() else None
         lines = [
             (limit_percent, *check, check.passes(limit_percent), published, gold_rows)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from weirlake.functions.rows import decoded_columns
 from weirlake.operators.changes import Tables
-from weirlake.operators.joins import colocate, join_children, join_parent
+from weirlake.operators.joins import colocate, join_children, join_in_parts, join_parent
+from weirlake.operators.sizing import is_small, part_count
 from weirlake.reporting import report_table
 from weirlake.sources.dataset import open_dataset
 from weirlake.storage.scratch import job_folder
@@ -41,8 +42,15 @@ SUMMARY_COLUMNS = {
 }
 
 
-def keyed_order_summary(silver: Tables) -> DataFrame:
-    """The summary with ``payment_id``, which together with ``order_id`` identifies a row."""
+def keyed_order_summary(silver: Tables, input_rows: int | None = None) -> DataFrame:
+    """The summary with ``payment_id``, which together with ``order_id`` identifies a row.
+
+    ``input_rows`` is about how many rows the four tables have together. It sizes the parts of the
+    joins and never affects the result. Without it, the large tables are counted.
+    """
+    if input_rows is None:
+        input_rows = sum(silver[s].count() for s in SUMMARY_INPUTS if not is_small(silver[s]))
+    parts = part_count(silver[ORDERS].sparkSession, input_rows)
     orders = silver[ORDERS].select(decoded_columns(ORDERS))
     payments = silver[PAYMENTS].select(decoded_columns(PAYMENTS))
     customers = silver[CUSTOMERS].selectExpr(
@@ -50,7 +58,7 @@ def keyed_order_summary(silver: Tables) -> DataFrame:
     )
     lines = silver[ORDER_ITEMS].where("order_id IS NOT NULL").select("order_id", "product_id")
     item_counts = (
-        colocate(lines, "order_id")
+        colocate(lines, "order_id", parts=parts)
         .groupBy("order_id")
         .agg(
             F.count("*").alias("item_count"),
@@ -59,23 +67,25 @@ def keyed_order_summary(silver: Tables) -> DataFrame:
     )
 
     # Customers come first: once payments have multiplied an order, its customer is hot as well.
-    orders = join_parent(orders, customers, "customer_id", spread_by="order_id")
-    orders = orders.join(item_counts, "order_id", "left")
+    orders = join_parent(orders, customers, "customer_id", spread_by="order_id", parts=parts)
+    orders = join_in_parts(orders, item_counts, ["order_id"], "left", parts)
     return (
-        join_children(orders, payments, "order_id", spread_by="payment_id")
+        join_children(orders, payments, "order_id", spread_by="payment_id", parts=parts)
         .withColumnsRenamed({"status": "order_status", "amount": "payment_amount"})
         .select(*SUMMARY_COLUMNS, "payment_id")
     )
 
 
-def order_summary(silver: Tables) -> DataFrame:
+def order_summary(silver: Tables, input_rows: int | None = None) -> DataFrame:
     """One row per order and payment. What an order lacks (customer, items, payment) is null."""
-    return keyed_order_summary(silver).drop("payment_id")
+    return keyed_order_summary(silver, input_rows).drop("payment_id")
 
 
-def refresh_order_summary(silver: Tables, gold: VersionedTable) -> DataFrame:
+def refresh_order_summary(
+    silver: Tables, gold: VersionedTable, input_rows: int | None = None
+) -> DataFrame:
     """Replace the stored summary in full, report on it and return its rows."""
-    version = gold.replace(order_summary(silver))
+    version = gold.replace(order_summary(silver, input_rows))
     stored = gold.read(version)
     report_table("order_summary", stored, version.stored_rows, sample_rows=20)
     return stored

@@ -87,6 +87,15 @@ class Salt:
         return F.when(self.hot.contain(self.key), self.ways).otherwise(1)
 
 
+def join_in_parts(
+    left: DataFrame, right: DataFrame, key: Sequence[str], how: str, parts: int | None
+) -> DataFrame:
+    """A join that, if it shuffles, has so many ``parts``. With ``None``, Spark chooses them."""
+    if parts and not is_broadcast_by_spark(right):
+        left, right = left.repartition(parts, *key), right.repartition(parts, *key)
+    return left.join(right, list(key), how)
+
+
 def join_parent(
     children: DataFrame,
     parents: DataFrame,
@@ -95,6 +104,7 @@ def join_parent(
     *,
     spread_by: Column | str,
     hot: HotKeys | DataFrame | None = None,
+    parts: int | None = None,
 ) -> DataFrame:
     """Join many rows to the one that each refers to: ``inner``, ``left``, ``semi`` or ``anti``.
 
@@ -109,19 +119,22 @@ def join_parent(
         is_safe = is_small(searched) or is_broadcast_by_spark(parents)
         hot = HotKeys() if is_safe else HotKeys.of(searched, *key)
     if not hot:
-        return children.join(parents, key, how)
-    children, parents = _salted(children, parents, key, spread_by, hot)
-    return children.join(parents, [*key, "_salt"], how).drop("_salt")
+        return join_in_parts(children, parents, key, how, parts)
+    children, parents = _salted(children, parents, key, spread_by, hot, parts)
+    return join_in_parts(children, parents, [*key, "_salt"], how, parts).drop("_salt")
 
 
-def join_children(parents: DataFrame, children: DataFrame, on: str, *, spread_by: str) -> DataFrame:
+def join_children(
+    parents: DataFrame, children: DataFrame, on: str, *, spread_by: str, parts: int | None = None
+) -> DataFrame:
     """Left join each row to all rows that refer to its integer id."""
     children = children.where(F.isnotnull(on))
     hot = HotKeys.of(children, on)
     if not hot:
-        return parents.join(children, on, "left")
-    children, parents = _salted(children, parents, [on], spread_by, hot)
-    joined = parents.join(children.withColumn("_matched", F.lit(True)), [on, "_salt"], "left")
+        return join_in_parts(parents, children, [on], "left", parts)
+    children, parents = _salted(children, parents, [on], spread_by, hot, parts)
+    children = children.withColumn("_matched", F.lit(True))
+    joined = join_in_parts(parents, children, [on, "_salt"], "left", parts)
     # A hot parent is known to have children, so its copies that met none are surplus.
     return joined.where(F.col("_matched") | ~hot.contain([on])).drop("_salt", "_matched")
 
@@ -150,13 +163,15 @@ def same_key(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) ->
     return left.join(other, [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in key], how)
 
 
-def colocate(rows: DataFrame, *key: str) -> DataFrame:
+def colocate(rows: DataFrame, *key: str, parts: int | None = None) -> DataFrame:
     """Prepare for a chain of groupings that all include ``key``, such as a distinct count.
 
     Without a hot key, one shuffle by ``key`` serves the whole chain. With one, the rows are left
     as they are, so that each grouping pre-aggregates and shuffles by its own, finer key.
     """
-    return rows if HotKeys.of(rows, *key) else rows.repartition(*key)
+    if HotKeys.of(rows, *key):
+        return rows
+    return rows.repartition(parts, *key) if parts else rows.repartition(*key)
 
 
 def merge_hot_copies(rows: DataFrame, *identity: str) -> DataFrame:
@@ -172,8 +187,13 @@ def merge_hot_copies(rows: DataFrame, *identity: str) -> DataFrame:
 
 
 def _salted(
-    children: DataFrame, parents: DataFrame, key: list[str], spread_by: Column | str, hot: HotKeys
+    children: DataFrame,
+    parents: DataFrame,
+    key: list[str],
+    spread_by: Column | str,
+    hot: HotKeys,
+    parts: int | None,
 ) -> tuple[DataFrame, DataFrame]:
-    salt = Salt(key, hot, 4 * shuffle_partitions(children.sparkSession))
+    salt = Salt(key, hot, 4 * (parts or shuffle_partitions(children.sparkSession)))
     salted = children.withColumn("_salt", salt.one(spread_by))
     return salted, parents.withColumn("_salt", salt.each())

@@ -1,5 +1,7 @@
 """Deciding when an input is large enough for skew handling to pay."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from weirlake.storage.scratch import materialize
@@ -38,6 +40,17 @@ def bucket_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BUCKET_ROWS, "500000"))
 
 
+def part_count(spark: SparkSession, row_count: int) -> int | None:
+    """In how many parts to join so many rows; ``None`` leaves what one bucket holds to Spark.
+
+    Spark sizes parts by their compressed bytes, and never makes more than its shuffle partitions.
+    """
+    limit = bucket_rows(spark)
+    if row_count <= limit:
+        return None
+    return max(math.ceil(row_count / limit), spark.sparkContext.defaultParallelism)
+
+
 def is_broadcast_by_spark(rows: DataFrame) -> bool:
     """Whether Spark, going by its own estimate and threshold, joins this side without a shuffle."""
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from weirlake.concurrency import in_parallel
 from weirlake.functions.rows import decoded_columns
-from weirlake.gold.order_summary import refresh_order_summary
+from weirlake.gold.order_summary import SUMMARY_INPUTS, refresh_order_summary
 from weirlake.operators.changes import union_all
 from weirlake.settings import session_setting
 from weirlake.silver.stored import stored_silver
@@ -61,7 +61,9 @@ def lake_parquet_export(
     stored = stored_silver(spark, open_dataset(spark, data_dir), folder)
     silver = {spec: table.rows() for spec, table in stored.items()}
     tables = {spec.name: rows.select(decoded_columns(spec)) for spec, rows in silver.items()}
-    gold = refresh_order_summary(silver, VersionedTable(spark, f"{folder}/gold/order_summary"))
+    input_rows = sum(stored[spec].latest().stored_rows for spec in SUMMARY_INPUTS)
+    summary = VersionedTable(spark, f"{folder}/gold/order_summary")
+    gold = refresh_order_summary(silver, summary, input_rows)
     return export_tables(spark, {**tables, "gold_order_summary": gold}, f"{folder}/exports")
 
 
