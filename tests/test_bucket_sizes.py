@@ -130,3 +130,9 @@ def test_export_joins_the_summary_in_small_parts(spark, tmp_path):
     output = tmp_path / "output"
     plans.lake_parquet_export(with_shuffled_joins(spark), shop_of_orders(tmp_path), str(output))
     assert largest_summary_part(output) <= BUCKET_ROWS
+
+
+def test_lakehouse_joins_the_summary_in_small_parts(spark, tmp_path):
+    output = tmp_path / "output"
+    plans.lakehouse_end_to_end(with_shuffled_joins(spark), shop_of_orders(tmp_path), str(output))
+    assert largest_summary_part(output) <= BUCKET_ROWS

@@ -84,7 +84,8 @@ class Lakehouse:
         limit = self.config.max_failure_percent
         with sole_writer(self.spark, self.config.gold_dir):
             if limit is None:
-                return refresh_order_summary(silver, self.gold)
+                input_rows = sum(self.silver[spec].latest().stored_rows for spec in silver)
+                return refresh_order_summary(silver, self.gold, input_rows)
             gate = QualityGate(silver, self.gold, self.quality_reports)
             gate.run(limit)
         if failures := gate.failures(limit):
