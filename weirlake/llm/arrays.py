@@ -1,7 +1,11 @@
 """NumPy helpers for values that lie in consecutive runs, such as the words of several texts."""
 
+from collections.abc import Callable
+
 import numpy as np
 
+_PIECE_VALUES = 2**14
+
 
 def offsets(sizes: np.ndarray) -> np.ndarray:
     """Where runs of these sizes start, followed by their total."""
@@ -34,6 +38,13 @@ def run_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return sums
 
 
+def in_pieces(function: Callable[..., np.ndarray], *arrays: np.ndarray) -> np.ndarray:
+    """Apply a function with one result per position to slices that fit the processor's cache."""
+    starts = range(0, max(len(arrays[0]), 1), _PIECE_VALUES)
+    pieces = ([each[start : start + _PIECE_VALUES] for each in arrays] for start in starts)
+    return np.concatenate([function(*piece) for piece in pieces])
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one, with the output function of SplitMix64."""
     mixed = values.astype(np.uint64) + 0x9E3779B97F4A7C15
@@ -55,6 +66,32 @@ def hash_order(hashes: np.ndarray) -> np.ndarray:
     return order[np.argsort(hashes[order], kind="stable")]
 
 
+def sort_order(*keys: np.ndarray) -> np.ndarray:
+    """The stable order by several non-negative integer keys, of which the first counts most.
+
+    This is a radix sort. The keys' bits are strung together and cut into digits that leave room for
+    an index, so that each pass sorts plain values. Three word ids take two passes as a rule.
+    """
+    indices = np.arange(len(keys[0]))
+    index_bits = len(indices).bit_length()
+    digits, used = [indices.copy()], index_bits
+    for key in reversed(keys):
+        key, bits = key.astype(np.int64, copy=False), int(key.max(initial=0)).bit_length()
+        digits[-1] |= key << used
+        while used + bits > 64:
+            key, bits, used = key >> (64 - used), used + bits - 64, index_bits
+            digits.append(key << used | indices)
+        used += bits
+    order, low_bits = None, 2**index_bits - 1
+    for digit in digits:
+        if order is not None:
+            digit = digit[order] & ~low_bits | indices
+        digit.view(np.uint64).sort()
+        digit &= low_bits
+        order = digit if order is None else order[digit]
+    return order
+
+
 def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """A hash of every ``length`` consecutive values, which must be well-mixed hashes themselves."""
     count = max(len(hashes) - length + 1, 0)

@@ -1,14 +1,11 @@
 """Compact integer sequences that are read in place, many positions at a time."""
 
-import numpy as np
+from functools import cached_property
 
-from weirlake.llm.arrays import offsets
+import numpy as np
 
 _HEADER_BYTES = 16
 
-# For each value of a byte, the positions of its set bits come first.
-_SET_BITS = np.argsort(1 - (np.arange(256)[:, None] >> np.arange(8) & 1), axis=1, kind="stable")
-
 
 class PackedInts:
     """Integers stored as distances from their minimum, in as few bits as all fit in, up to 56."""
@@ -16,11 +13,18 @@ class PackedInts:
     @staticmethod
     def encode(values: np.ndarray) -> bytes:
         least = int(values.min()) if len(values) else 0
-        distances = (values - least).astype("<i8")
+        distances = np.zeros(len(values) + -len(values) % 8, dtype="<i8")
+        np.subtract(values, least, out=distances[: len(values)])
         width = int(distances.max(initial=0)).bit_length()
-        digits = distances.view(np.uint8).reshape(-1, 8)
-        bits = np.unpackbits(digits, axis=1, count=width, bitorder="little")
-        return _header(least, width) + np.packbits(bits, bitorder="little").tobytes() + bytes(8)
+        # Eight values fill ``width`` whole bytes, so all groups of eight are laid out alike.
+        groups = np.zeros((width // 8 + 1, len(distances) // 8), dtype="<i8")
+        for place in range(8):
+            word, bit = divmod(place * width, 64)
+            groups[word] |= distances[place::8] << bit
+            if bit + width > 64:
+                groups[word + 1] |= distances[place::8] >> (64 - bit)
+        packed = groups.T.copy().view(np.uint8)[:, :width].ravel().tobytes()
+        return _header(least, width) + packed[: (len(values) * width + 7) // 8] + bytes(8)
 
     def __init__(self, encoded: memoryview):
         self._least, self._width = _read_header(encoded)
@@ -28,6 +32,8 @@ class PackedInts:
         self._spans = np.ndarray(len(encoded) - _HEADER_BYTES - 7, "<i8", encoded, _HEADER_BYTES, 1)
 
     def __getitem__(self, indices: np.ndarray) -> np.ndarray:
+        if not self._width:
+            return np.full(len(indices), self._least)
         bits = indices * self._width
         return self._least + (self._spans[bits >> 3] >> (bits & 7) & (1 << self._width) - 1)
 
@@ -54,38 +60,55 @@ class EliasFano:
         self._low_width, high_bytes = _read_header(encoded)
         self._high = np.frombuffer(encoded, np.uint8, high_bytes, _HEADER_BYTES)
         self._low = PackedInts(encoded[_HEADER_BYTES + high_bytes :])
-        self._ones_before = offsets(np.bitwise_count(self._high))
-        self._zeros_before = 8 * np.arange(high_bytes + 1) - self._ones_before
 
     def __getitem__(self, indices: np.ndarray) -> np.ndarray:
-        high = self._select(indices, self._ones_before, flip=0) - indices - 1
+        high = self._ones[indices] - indices - 1
         return high << self._low_width | self._low[indices]
 
-    def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def successor(
+        self, targets: np.ndarray, within: tuple[np.ndarray, np.ndarray] | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The index of the first value at or above each target, and whether it is the target.
 
         The high part leads straight to the few values that share it; their low bits are bisected.
+        ``within`` narrows each search to the indices from a start up to a stop. An index then holds
+        only for a target that is found there.
         """
-        high = np.minimum(targets >> self._low_width, self._zeros_before[-1] - 2)
+        high = np.minimum(targets >> self._low_width, len(self._zeros) - 2)
         low = targets & (1 << self._low_width) - 1
-        first = self._select(high, self._zeros_before, flip=255) - high
-        stop = self._select(high + 1, self._zeros_before, flip=255) - high - 1
-        is_equal = np.zeros(len(targets), dtype=bool)
-        searching = np.flatnonzero(first < stop)
-        while len(searching):
-            middle = (first[searching] + stop[searching]) // 2
-            difference = self._low[middle] - low[searching]
-            is_equal[searching[difference == 0]] = True
-            below = difference < 0
-            first[searching[below]] = middle[below] + 1
-            stop[searching[~below]] = middle[~below]
-            searching = searching[first[searching] < stop[searching]]
-        return first, is_equal
-
-    def _select(self, ranks: np.ndarray, before: np.ndarray, flip: int) -> np.ndarray:
-        """The position of the one of each rank, or with ``flip`` that of the zero."""
-        byte = np.searchsorted(before, ranks, side="right") - 1
-        return 8 * byte + _SET_BITS[self._high[byte] ^ flip, ranks - before[byte]]
+        first, stop = self._zeros[high] - high, self._zeros[1:][high] - high - 1
+        if within:
+            first, stop = np.maximum(first, within[0]), np.minimum(stop, within[1])
+        sizes = stop - first
+        self._bisect(first, sizes, low)
+        difference, is_shared = self._low[first] - low, sizes > 0
+        return first + (is_shared & (difference < 0)), is_shared & (difference == 0)
+
+    def _bisect(self, first: np.ndarray, sizes: np.ndarray, low: np.ndarray) -> None:
+        """Advance ``first`` within each range to low bits that reach ``low``, or to the last."""
+        searching = np.flatnonzero(sizes > 1)
+        halvings = np.frexp(sizes[searching] - 1)[1].astype(np.uint8)
+        # The longest ranges come last, so that those still being halved are one slice.
+        searching = searching[np.argsort(halvings, kind="stable")]
+        before, left, wanted = first[searching] - 1, sizes[searching], low[searching]
+        for done in np.cumsum(np.bincount(halvings))[:-1]:
+            half = left[done:] >> 1
+            left[done:] -= half
+            before[done:] += half * (self._low[before[done:] + half] < wanted[done:])
+        first[searching] = before + 1
+
+    @cached_property
+    def _ones(self) -> np.ndarray:
+        return _set_bits(self._high)
+
+    @cached_property
+    def _zeros(self) -> np.ndarray:
+        return _set_bits(~self._high)
+
+
+def _set_bits(packed: np.ndarray) -> np.ndarray:
+    """The position of each set bit, so that the one of any rank is selected in one step."""
+    return np.flatnonzero(np.unpackbits(packed, bitorder="little").view(bool))
 
 
 def _header(*numbers: int) -> bytes:

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import asdict, dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +28,19 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirlake.llm.arrays import mix, offsets, run_sums
+from weirlake.llm.arrays import (
+    hash_order,
+    in_pieces,
+    mix,
+    offsets,
+    owners,
+    run_bounds,
+    run_sums,
+    sort_order,
+)
 from weirlake.llm.cluster import checkpoint
 from weirlake.llm.parcels import PARCELS, Route, bucket_records, buckets_for
-from weirlake.llm.trie import Trie, distinct_children, encode_level, write_trie
+from weirlake.llm.trie import Trie, encode_level, write_trie
 from weirlake.llm.vocabulary import (
     END,
     UNKNOWN,
@@ -55,6 +64,9 @@ _HOT_SHARE = 1e-6
 # One number per shard is broadcast. Beyond this many, shards grow in size instead.
 _MAX_SHARDS = 2**22
 
+# Tasks table this many of the commonest words, which make up most tokens, and search for the rest.
+_TABLED_WORDS = 2**18
+
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, backoff double, steps long"
 
 
@@ -203,7 +215,14 @@ class _Statistics:
         return replace(self, shards=shards, hot_pairs=pairs, hot_counts=counts)
 
     def count(self, words: np.ndarray) -> np.ndarray:
-        return self.counts[np.searchsorted(self.last_ids, words)]
+        return self.counts[self.count_places(words)]
+
+    def count_places(self, words: np.ndarray) -> np.ndarray:
+        """Where the count of each word stands in ``counts``."""
+        places = self._tabled_places.take(words, mode="clip")
+        rare = np.flatnonzero(words >= _TABLED_WORDS)
+        places[rare] = np.searchsorted(self.last_ids, words[rare])
+        return places
 
     def unigram(self, counts: np.ndarray) -> np.ndarray:
         return (counts + _ADDED_COUNT) / (self.tokens + _ADDED_COUNT * (self.last_ids[-1] + 1))
@@ -219,15 +238,36 @@ class _Statistics:
 
     def hot_count(self, words: np.ndarray, previous: np.ndarray) -> np.ndarray:
         """The count of each pair if it is hot, else 0."""
-        pairs = _pair_keys(words, previous)
-        places = np.searchsorted(self.hot_pairs, pairs)
-        is_hot = np.append(self.hot_pairs, -1)[places] == pairs
-        return np.append(self.hot_counts, 0)[places] * is_hot
+        pairs, marks = _pair_keys(words, previous), self._hot_marks
+        marked = np.flatnonzero(marks[_slots(pairs, len(marks))])
+        places = np.searchsorted(self.hot_pairs[:-1], pairs[marked])
+        counts = np.zeros_like(pairs)
+        counts[marked] = self.hot_counts[places] * (self.hot_pairs[places] == pairs[marked])
+        return counts
 
     def shard(self, words: np.ndarray, previous: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+        return in_pieces(self._shard, words, previous, earlier)
+
+    def _shard(self, words: np.ndarray, previous: np.ndarray, earlier: np.ndarray) -> np.ndarray:
         spread = earlier * (self.hot_count(words, previous) > 0)
         return mix(mix(mix(words) + previous) + spread) % self.shards
 
+    @cached_property
+    def _tabled_places(self) -> np.ndarray:
+        return owners(np.diff(np.minimum(self.last_ids + 1, _TABLED_WORDS), prepend=0))
+
+    @cached_property
+    def _hot_marks(self) -> np.ndarray:
+        """A sparse table that marks the slots of the hot pairs, which rules out most others."""
+        marks = np.zeros(16 << len(self.hot_pairs).bit_length(), dtype=bool)
+        marks[_slots(self.hot_pairs, len(marks))] = True
+        return marks
+
+
+def _slots(keys: np.ndarray, size: int) -> np.ndarray:
+    """A multiplicative hash into a table whose size is a power of two."""
+    return (keys * 0x2545F4914F6CDD1D >> (65 - size.bit_length())) & (size - 1)
+
 
 def _quantised(ratios: np.ndarray) -> np.ndarray:
     return np.rint(np.log10(ratios) / QUANTUM).astype(np.int64)
@@ -235,12 +275,12 @@ def _quantised(ratios: np.ndarray) -> np.ndarray:
 
 def _trigrams(block: TokenBlock, end: int) -> np.ndarray:
     """Three rows: each token, the one before it, and the one before that."""
-    starts = block.bounds[:-1]
-    previous = np.roll(block.tokens, 1)
-    previous[starts] = end
-    earlier = np.roll(previous, 1)
-    earlier[starts] = UNKNOWN
-    return np.stack([block.tokens, previous, earlier])
+    starts, trigrams = block.bounds[:-1], np.empty((3, len(block.tokens)), dtype=np.int64)
+    trigrams[0] = block.tokens
+    for row, opening in ((1, end), (2, UNKNOWN)):
+        trigrams[row, 1:] = trigrams[row - 1, :-1]
+        trigrams[row, starts] = opening
+    return trigrams
 
 
 def _training_trigrams(block: TokenBlock, end: int) -> np.ndarray:
@@ -261,12 +301,16 @@ def _hot_pairs(encoded: DataFrame, statistics: _Statistics) -> DataFrame:
     spark, end = encoded.sparkSession, statistics.end
     least = max(bucket_records(spark) / 16, _HOT_SHARE * statistics.tokens)
     share = least / max(statistics.tokens, 1)
+    # No pair is more frequent than either of its words.
+    last_frequent = statistics.last_ids[statistics.counts >= least].max(initial=UNKNOWN)
 
     def total(wanted: Broadcast | None) -> DataFrame:
         def count(block: TokenBlock) -> pa.RecordBatch:
-            keys = _pair_keys(*_training_trigrams(block, end)[:2])
-            pairs, counts = np.unique(keys[keys > 0], return_counts=True)
-            is_frequent = counts > max(1, share * len(keys) / 2)
+            words, previous, _ = _trigrams(block, end)
+            is_training = block.per_token(block.is_training)
+            able = np.flatnonzero(is_training & (np.maximum(words, previous) <= last_frequent))
+            pairs, counts = np.unique(_pair_keys(words[able], previous[able]), return_counts=True)
+            is_frequent = counts > max(1, share * np.count_nonzero(is_training) / 2)
             kept = is_frequent if wanted is None else np.isin(pairs, wanted.value)
             return pa.record_batch({"pair": pairs[kept], "count": counts[kept]})
 
@@ -279,44 +323,56 @@ def _hot_pairs(encoded: DataFrame, statistics: _Statistics) -> DataFrame:
 
 def _send_counts(shared: Broadcast, route: Route, block: TokenBlock) -> pa.RecordBatch:
     trigrams = _training_trigrams(block, shared.value.end)
-    records = np.vstack([shared.value.shard(*trigrams), trigrams, np.ones_like(trigrams[0])])
+    records = _stacked([shared.value.shard(*trigrams), *trigrams, np.ones_like(trigrams[0])])
     return route.send(records, int(mix(block.doc_ids)[0]))
 
 
 def _sum_equal_trigrams(records: np.ndarray, _: range) -> np.ndarray:
-    _, words, previous, earlier, counts = records
-    nodes = np.unique(words, return_inverse=True)[1]
-    for level in (previous, earlier):
-        *_, nodes = distinct_children(nodes, level)
-    totals = np.bincount(nodes, counts)
-    examples = np.empty(len(totals), dtype=np.int64)
-    examples[nodes] = np.arange(len(nodes))
-    merged = records.take(examples, axis=1)
-    merged[-1] = totals
-    return merged
+    return _stacked(_merged(records, sort_order(*records[1:4])))
+
+
+def _stacked(fields: list[np.ndarray]) -> np.ndarray:
+    """The fields as records. Where all values fit in 32 bits, those are reordered faster."""
+    fits = all(np.bitwise_or.reduce(field) >> 31 == 0 for field in fields)
+    return np.stack(fields, dtype=np.int32 if fits else np.int64)
+
+
+def _merged(records: np.ndarray, order: np.ndarray) -> list[np.ndarray]:
+    """The fields in that order, with the last one summed over neighbours that agree in the rest."""
+    *keys, counts = (field[order] for field in records)
+    bounds = run_bounds(*keys)
+    return [*(key[bounds[:-1]] for key in keys), _run_totals(counts, bounds)]
+
+
+def _run_totals(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Like ``run_sums`` for integers, and quicker where runs are short."""
+    return np.diff(offsets(values)[bounds])
 
 
 def _build_shard(shared: Broadcast, path: str, records: np.ndarray) -> pa.RecordBatch:
-    statistics, (shards, words, previous, earlier, counts) = shared.value, records
-    unigrams, nodes = np.unique(words, return_inverse=True)
+    statistics, shard = shared.value, records[0, 0]
+    words, previous, earlier, counts = _merged(records[1:], sort_order(*records[1:4]))
 
-    parents, bigrams, nodes = distinct_children(nodes, previous)
-    hot_counts = statistics.hot_count(unigrams[parents], bigrams)
-    bigram_counts = np.where(hot_counts > 0, hot_counts, np.bincount(nodes, counts))
-    probabilities, values = statistics.bigram(unigrams[parents], bigrams, bigram_counts)
+    by_pair = run_bounds(words, previous)
+    words, bigrams = words[by_pair[:-1]], previous[by_pair[:-1]]
+    by_word = run_bounds(words)
+    unigrams, parents = words[by_word[:-1]], owners(np.diff(by_word))
+    hot_counts = statistics.hot_count(words, bigrams)
+    bigram_counts = np.where(hot_counts > 0, hot_counts, _run_totals(counts, by_pair))
+    probabilities, values = statistics.bigram(words, bigrams, bigram_counts)
 
     is_whole = earlier != UNKNOWN
-    contexts, trigrams, nodes = distinct_children(nodes[is_whole], earlier[is_whole])
+    contexts, trigrams = owners(np.diff(by_pair))[is_whole], earlier[is_whole]
     priors = statistics.smoothing.trigram * probabilities[contexts]
-    gains = _quantised(1 + np.bincount(nodes, counts[is_whole]) / priors)
+    gains = _quantised(1 + counts[is_whole] / priors)
 
     levels = [
         encode_level(1, np.zeros_like(unigrams), unigrams, np.zeros_like(unigrams)),
         encode_level(len(unigrams), parents, bigrams, np.where(hot_counts > 0, 0, values)),
         encode_level(len(bigrams), contexts, trigrams, gains),
     ]
-    size = write_trie(_shard_path(path, shards[0]), levels)
-    built = {"shard": shards[0], "bigrams": len(bigrams), "trigrams": len(trigrams), "bytes": size}
+    size = write_trie(_shard_path(path, shard), levels)
+    built = {"shard": shard, "bigrams": len(bigrams), "trigrams": len(trigrams), "bytes": size}
     return pa.RecordBatch.from_pylist([built])
 
 
@@ -325,8 +381,8 @@ def _shard_path(path: str, shard: int) -> str:
 
 
 def _shard_loads(shared: Broadcast, block: TokenBlock) -> pa.RecordBatch:
-    shards = shared.value.shard(*_trigrams(block, shared.value.end))
-    return pa.record_batch(list(np.unique(shards, return_counts=True)), ["shard", "tokens"])
+    loads = np.bincount(shared.value.shard(*_trigrams(block, shared.value.end)))
+    return pa.record_batch({"shard": np.flatnonzero(loads), "tokens": loads[loads > 0]})
 
 
 def _send_queries(
@@ -337,7 +393,7 @@ def _send_queries(
     first, count = readers.value[shards], readers.value[shards + 1] - readers.value[shards]
     buckets = first + block.per_token(mix(block.doc_ids)) % np.maximum(count, 1)
     can_match = (count > 0) & (trigrams[0] != UNKNOWN) & (trigrams[1] != UNKNOWN)
-    records = np.vstack([buckets, trigrams, ids]).compress(can_match, axis=1)
+    records = _stacked([buckets, *trigrams, ids]).compress(can_match, axis=1)
     return route.send(records, int(mix(block.doc_ids)[0]))
 
 
@@ -349,25 +405,26 @@ def _look_up(readers: Broadcast, path: str, back: Route, records: np.ndarray) ->
 
 
 def _sum_answers(records: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch(list(_sum_by_document(*records[1:])), ["doc_id", "found"])
+    return pa.record_batch(_merged(records[1:], hash_order(mix(records[1]))), ["doc_id", "found"])
 
 
 def _sum_by_document(doc_ids: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    ids, documents = np.unique(doc_ids, return_inverse=True)
-    return ids, np.bincount(documents, values).astype(np.int64)
+    """Sum each run of one document. Parcels keep the tokens of a document together."""
+    bounds = run_bounds(doc_ids)
+    return doc_ids[bounds[:-1]], _run_totals(values, bounds)
 
 
 def _score_unigrams(shared: Broadcast, block: TokenBlock) -> pa.RecordBatch:
     """All of a text's score that needs no shard: unigrams, their backoff, and hot pairs."""
     statistics = shared.value
     words, previous, _ = _trigrams(block, statistics.end)
-    counts, steps = statistics.count(words), statistics.hot_count(words, previous)
+    places, steps = statistics.count_places(words), statistics.hot_count(words, previous)
     hot = np.flatnonzero(steps)
     steps[hot] = statistics.bigram(words[hot], previous[hot], steps[hot])[1]
     per_token = {
-        "n_known": counts > 0,
-        "base_score": np.log10(statistics.unigram(counts)),
-        "backoff": -np.log10(1 + counts / statistics.smoothing.bigram),
+        "n_known": words != UNKNOWN,
+        "base_score": np.log10(statistics.unigram(statistics.counts))[places],
+        "backoff": -np.log10(1 + statistics.counts / statistics.smoothing.bigram)[places],
         "steps": steps,
     }
     sums = {name: run_sums(values, block.bounds) for name, values in per_token.items()}

@@ -17,15 +17,11 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
-from weirlake.llm.arrays import offsets
+from weirlake.llm.arrays import in_pieces, offsets, owners, run_bounds, sort_order
 from weirlake.llm.elias_fano import EliasFano, PackedInts
 
-
-def distinct_children(parents: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The parent and the word of each distinct pair in trie order, and the pair of each input."""
-    width = words.max(initial=0) + 1
-    pairs, nodes = np.unique(parents * width + words, return_inverse=True)
-    return *np.divmod(pairs, width), nodes
+# So many low bits of the words on a path are sorted in one pass, whatever the vocabulary's size.
+_GROUPING_BITS = (20, 14, 9)
 
 
 def encode_level(
@@ -67,15 +63,27 @@ class Trie:
 
     def path_sums(self, paths: Sequence[np.ndarray]) -> np.ndarray:
         """Follow paths, given as one array of words per level, and sum the values met on each."""
-        sums = np.zeros(len(paths[0]), dtype=np.int64)
-        walking, nodes = np.arange(len(sums)), np.zeros_like(sums)
-        for level, words in zip(self._levels, paths):
-            parents, wanted, asked = distinct_children(nodes, words[walking])
-            nodes = level.children(parents, wanted)[asked]
-            walking, nodes = walking[nodes >= 0], nodes[nodes >= 0]
-            sums[walking] += level.values[nodes]
+        order = _grouping_order(paths)
+        sums = np.empty_like(order)
+        sums[order] = in_pieces(self._walk, *(words[order] for words in paths))
         return sums
 
+    def _walk(self, *paths: np.ndarray) -> np.ndarray:
+        """The sum on each path. Neighbours that take the same step share one search."""
+        is_new = np.arange(len(paths[0])) == 0
+        branches = np.zeros(len(is_new), dtype=np.int64)
+        nodes, sums = np.zeros((2, 1), dtype=np.int64)
+        for level, words in zip(self._levels, paths):
+            is_new[1:] |= words[1:] != words[:-1]
+            firsts = np.flatnonzero(is_new)
+            above, branches = branches[firsts], np.cumsum(is_new) - 1
+            nodes, sums = nodes[above], sums[above]
+            walking = np.flatnonzero(nodes >= 0)
+            nodes[walking] = level.children(nodes[walking], words[firsts[walking]])
+            found = np.flatnonzero(nodes >= 0)
+            sums[found] += level.values[nodes[found]]
+        return sums[branches]
+
 
 class _Level:
     def __init__(self, pointers: memoryview, words: memoryview, values: memoryview):
@@ -83,12 +91,21 @@ class _Level:
         self.values = PackedInts(values)
 
     def children(self, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """The node of each word under its parent, or -1."""
-        contexts, sizes = np.unique(parents, return_counts=True)
-        bases = np.repeat(self._words[self._pointers[contexts]], sizes)
-        stops = np.repeat(self._pointers[contexts + 1], sizes)
-        places, is_equal = self._words.successor(bases + words + 1)
-        return np.where(is_equal & (places <= stops), places - 1, -1)
+        """The node of each word under its parent, or -1. Equal parents should lie together."""
+        bounds = run_bounds(parents)
+        contexts, own = parents[bounds[:-1]], owners(np.diff(bounds))
+        starts, stops = self._pointers[contexts], self._pointers[contexts + 1]
+        targets = self._words[starts][own] + words + 1
+        places, is_equal = self._words.successor(targets, (starts[own] + 1, stops[own] + 1))
+        return np.where(is_equal, places - 1, -1)
+
+
+def _grouping_order(paths: Sequence[np.ndarray]) -> np.ndarray:
+    """An order in which most paths that begin alike lie together, as frequent words have small ids.
+
+    Where another path comes between them, their search is merely repeated.
+    """
+    return sort_order(*(words & (2**bits - 1) for words, bits in zip(paths, _GROUPING_BITS)))
 
 
 def _store(location: str) -> tuple[fs.FileSystem, str]:

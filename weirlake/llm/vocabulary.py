@@ -21,6 +21,7 @@ from weirlake.llm.documents import one_row_per_id
 from weirlake.llm.parcels import pack, unpack
 from weirlake.llm.words import Words, block_slices, readable
 from weirlake.operators.ordered import OrderedGroups, count_before
+from weirlake.operators.sizing import part_count, shuffle_partitions
 
 UNKNOWN = 0
 
@@ -58,9 +59,11 @@ def word_blocks(docs: DataFrame, is_training: Column) -> DataFrame:
 
 def rank_words(blocks: DataFrame) -> DataFrame:
     """Each training ``word`` with its ``count`` and its ``id``, from 1 by falling count."""
+    # A batch lists each word once, so summing before the shuffle would merge next to nothing.
     counts = checkpoint(
         blocks.select(F.inline(F.arrays_zip("words", "counts")))
         .where("counts > 0")
+        .repartition("words")
         .groupBy(F.col("words").alias("word"))
         .agg((-F.sum("counts")).alias("rarity"))
     )
@@ -71,6 +74,11 @@ def rank_words(blocks: DataFrame) -> DataFrame:
 def encode_blocks(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """The blocks with the ids of ``vocabulary`` as their tokens, or else ``UNKNOWN``."""
     words = blocks.select("batch", F.posexplode("words").alias("code", "word"))
+    if parts := part_count(blocks.sparkSession, vocabulary.count()):
+        # Parts of bounded size fit in a hash table, which spares sorting the words of all batches.
+        parts = max(parts, shuffle_partitions(blocks.sparkSession))
+        words = words.repartition(parts, "word")
+        vocabulary = vocabulary.repartition(parts, "word").hint("shuffle_hash")
     # No word has more rows than there are batches, which is far from a hot key.
     ids = words.join(vocabulary, "word")
     return checkpoint(
