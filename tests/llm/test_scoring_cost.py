@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, odd_texts
 from weirlake.llm import arrays, vocabulary
-from weirlake.llm.elias_fano import PackedInts
+from weirlake.llm.elias_fano import EliasFano, PackedInts
 from weirlake.llm.language_model import Smoothing, TrigramModel, _Statistics, _sum_equal_trigrams
+from weirlake.llm.parcels import Route, bucket_records, unpack
 from weirlake.llm.trie import Trie, encode_level, write_trie
 from weirlake.operators.sizing import BUCKET_ROWS
 
@@ -36,6 +37,26 @@ def compared(monkeypatch):
     return lengths
 
 
+@pytest.fixture
+def shuffled(monkeypatch):
+    """For each shuffle of trigrams, the number of records that are sent to each bucket."""
+    loads, receive = [], Route.receive
+
+    def watched(route, parcels, *args):
+        if route.fields > 3:
+            sent = [unpack(row.records, route.fields)[0] for row in parcels.collect()]
+            loads.append(np.bincount(np.concatenate(sent)))
+        return receive(route, parcels, *args)
+
+    monkeypatch.setattr(Route, "receive", watched)
+    return loads
+
+
+def varied_texts():
+    """Made-up texts in which no trigram is frequent."""
+    return [" ".join(map(str, row)) for row in np.random.default_rng(5).integers(0, 60, (40, 49))]
+
+
 def trigrams(seed):
     """Skewed word ids, a few of which agree with common ones in all their low bits."""
     chance = np.random.default_rng(seed)
@@ -82,6 +103,31 @@ def test_counts_of_most_words_and_pairs_need_no_search(compared):
     assert sum(compared) < TOKENS / 2
 
 
+def test_tokens_are_shuffled_once_to_be_learned_and_scored(vast, tmp_path, shuffled):
+    docs, model = documents(vast, varied_texts()), TrigramModel(vast, str(tmp_path))
+    rows = sorted(model.fit_and_score(docs, F.col("doc_id") % 10 != 0).collect())
+    assert [loads.sum() for loads in shuffled] == [sum(row.n_tokens for row in rows)]
+    assert rows == sorted(model.score(docs).collect())
+
+
+def test_frequent_trigram_is_scored_alike_and_swamps_no_bucket(vast, tmp_path, shuffled):
+    docs = documents(vast, [*varied_texts(), *["1 " * 50] * 70])
+    model = TrigramModel(vast, str(tmp_path))
+    rows = sorted(model.fit_and_score(docs, F.col("doc_id") % 10 != 0).collect())
+    assert max(loads.max() for loads in shuffled) < 2 * bucket_records(vast)
+    assert rows == sorted(model.score(docs).collect())
+
+
+@pytest.mark.parametrize("step", [1, 50])
+def test_close_and_scattered_searches_find_only_what_is_in_their_range(step):
+    values = np.cumsum(np.random.default_rng(6).zipf(1.5, 5000))
+    targets = np.concatenate([values[1000:4000:step], values[1000:4000:step] + 1])
+    within = np.full(len(targets), 2000), np.full(len(targets), 3000)
+    places, is_equal = EliasFano(memoryview(EliasFano.encode(values))).successor(targets, within)
+    assert np.array_equal(is_equal, np.isin(targets, values[2000:3000]))
+    assert np.array_equal(values[places[is_equal]], targets[is_equal])
+
+
 def test_large_vocabulary_is_joined_without_sorting(vast, tmp_path, monkeypatch):
     def scores(session, name):
         docs = documents(session, odd_texts()).withColumn("doc_id", (F.col("doc_id") - 5) * 2**40)

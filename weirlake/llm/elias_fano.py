@@ -6,6 +6,9 @@ import numpy as np
 
 _HEADER_BYTES = 16
 
+# A stretch is unpacked in one sweep if it has fewer than this many values for each one asked for.
+_DENSE = 3
+
 
 class PackedInts:
     """Integers stored as distances from their minimum, in as few bits as all fit in, up to 56."""
@@ -34,9 +37,21 @@ class PackedInts:
     def __getitem__(self, indices: np.ndarray) -> np.ndarray:
         if not self._width:
             return np.full(len(indices), self._least)
+        start, last = (int(indices.min()), int(indices.max())) if len(indices) else (0, 0)
+        if last - start < _DENSE * len(indices):
+            return self.stretch(start, last + 1).take(indices - start)
         bits = indices * self._width
         return self._least + (self._spans[bits >> 3] >> (bits & 7) & (1 << self._width) - 1)
 
+    def stretch(self, start: int, stop: int) -> np.ndarray:
+        """Consecutive values. Every eighth lies ``width`` whole bytes on, so none is gathered."""
+        values = np.zeros(stop - start, dtype=np.int64)
+        for place in range(8 if self._width else 0):
+            (byte, bit), eighths = divmod((start + place) * self._width, 8), values[place::8]
+            np.right_shift(self._spans[byte :: self._width][: len(eighths)], bit, out=eighths)
+        values &= (1 << self._width) - 1
+        return values + self._least
+
 
 class EliasFano:
     """Ascending integers in about ``2 + log2(greatest / count)`` bits each.
@@ -72,9 +87,14 @@ class EliasFano:
 
         The high part leads straight to the few values that share it; their low bits are bisected.
         ``within`` narrows each search to the indices from a start up to a stop. An index then holds
-        only for a target that is found there.
+        only for a target that is found there. Targets that lie close together would probe the same
+        values again and again, so the stretch that their high parts span is unpacked once.
         """
         high = np.minimum(targets >> self._low_width, len(self._zeros) - 2)
+        if len(targets):
+            start, stop = (int(self._zeros[each] - each) for each in (high.min(), high.max() + 1))
+            if 0 < stop - start < _DENSE * len(targets):
+                return self._successor_in_stretch(start, stop, targets, within)
         low = targets & (1 << self._low_width) - 1
         first, stop = self._zeros[high] - high, self._zeros[1:][high] - high - 1
         if within:
@@ -84,6 +104,22 @@ class EliasFano:
         difference, is_shared = self._low[first] - low, sizes > 0
         return first + (is_shared & (difference < 0)), is_shared & (difference == 0)
 
+    def _successor_in_stretch(
+        self,
+        start: int,
+        stop: int,
+        targets: np.ndarray,
+        within: tuple[np.ndarray, np.ndarray] | None,
+    ) -> tuple[np.ndarray, np.ndarray]:
+        high = self._ones[start:stop] - np.arange(start + 1, stop + 1)
+        values = high << self._low_width | self._low.stretch(start, stop)
+        places = np.searchsorted(values, targets)
+        is_equal = values.take(places, mode="clip") == targets
+        places += start
+        if within:
+            is_equal &= (within[0] <= places) & (places < within[1])
+        return places, is_equal
+
     def _bisect(self, first: np.ndarray, sizes: np.ndarray, low: np.ndarray) -> None:
         """Advance ``first`` within each range to low bits that reach ``low``, or to the last."""
         searching = np.flatnonzero(sizes > 1)

@@ -13,7 +13,8 @@ The trie runs backwards, from a word to the ones before it. A node holds its n-g
 probability relative to the backed-off estimate, plus the backoff weight that it leaves to the next
 word. A text's log probability is thus its unigram part plus the sum of all nodes that its tokens
 pass, and each token needs just one shard: that of its last two words. The model is never gathered
-or broadcast. Tokens travel to the shards, and sums per document come back.
+or broadcast. Tokens travel to the shards, and sums per document come back. Texts that are learned
+from and scored in one call travel once: the task that writes a shard also looks their tokens up.
 """
 
 from __future__ import annotations
@@ -69,6 +70,10 @@ _TABLED_WORDS = 2**18
 
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, backoff double, steps long"
 
+# Building yields a row with the sizes of each shard, and a row for each parcel of answers.
+_SIZES = ("shard", "bigrams", "trigrams", "bytes")
+_BUILT = pa.schema(dict.fromkeys([*_SIZES, "bucket"], pa.int64()) | {"records": pa.binary()})
+
 
 @dataclass(frozen=True)
 class Smoothing:
@@ -93,7 +98,9 @@ class TrigramModel:
 
     def fit(self, docs: DataFrame, smoothing: Smoothing = Smoothing()) -> TrigramModel:
         """Learn from all ``docs``. The folder must not hold a model yet."""
-        discard(self._fit(word_blocks(docs, F.lit(True)), smoothing))
+        encoded, shared = self._learn_words(word_blocks(docs, F.lit(True)), smoothing)
+        discard(self._build(encoded, shared, np.zeros(shared.value.shards, dtype=np.int64)))
+        discard(encoded)
         return self
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -105,72 +112,79 @@ class TrigramModel:
         blocks = word_blocks(docs, F.lit(False))
         encoded = encode_blocks(blocks, self._read("vocabulary"))
         discard(blocks)
-        return self._score(encoded)
+        settings = json.loads(Folder(self.spark, self.path).read_text("model.json"))
+        statistics = _Statistics.of(self._read("vocabulary"), Smoothing(**settings["smoothing"]))
+        statistics = statistics.sharded(settings["shards"], self._read("hot_pairs"))
+        shared = self.spark.sparkContext.broadcast(statistics)
+        readers = self._readers(encoded, shared)
+        back = self._way_back(readers)
+        return _scores(encoded, shared, self._ask(encoded, shared, readers, back), back)
 
     def fit_and_score(
         self, docs: DataFrame, is_training: Column, smoothing: Smoothing = Smoothing()
     ) -> DataFrame:
         """Learn from some documents and score all, reading the texts only once."""
-        return self._score(self._fit(word_blocks(docs, is_training), smoothing))
+        encoded, shared = self._learn_words(word_blocks(docs, is_training), smoothing)
+        readers = self._readers(encoded, shared)
+        back, crowded = self._way_back(readers), readers * (readers > 1)
+        answers = self._build(encoded, shared, readers).select("bucket", "records").dropna()
+        if crowded.any():
+            answers = answers.union(self._ask(encoded, shared, crowded, back))
+        return _scores(encoded, shared, answers, back)
 
     def shards(self) -> DataFrame:
         """The ``bigrams``, ``trigrams`` and ``bytes`` of each ``shard`` that holds any."""
         return self._read("shards")
 
-    def _fit(self, blocks: DataFrame, smoothing: Smoothing) -> DataFrame:
-        """Write the model, and return the blocks in its word ids."""
+    def _learn_words(self, blocks: DataFrame, smoothing: Smoothing) -> tuple[DataFrame, Broadcast]:
+        """Write the vocabulary and hot pairs. Return the blocks in word ids, and the statistics."""
         vocabulary = self._write("vocabulary", rank_words(blocks))
         encoded = encode_blocks(blocks, vocabulary)
         discard(blocks)
         statistics = _Statistics.of(vocabulary, smoothing)
         hot_pairs = self._write("hot_pairs", _hot_pairs(encoded, statistics))
         shards = min(buckets_for(self.spark, statistics.tokens), _MAX_SHARDS)
-        shared = self.spark.sparkContext.broadcast(statistics.sharded(shards, hot_pairs))
+        return encoded, self.spark.sparkContext.broadcast(statistics.sharded(shards, hot_pairs))
 
+    def _build(self, encoded: DataFrame, shared: Broadcast, readers: np.ndarray) -> DataFrame:
+        """Write the trie, and look up at once the tokens of each shard that needs one reader.
+
+        The other shards get merged counts only, so that a frequent trigram swamps no task.
+        """
         Folder(self.spark, f"{self.path}/trie").create()
-        route = Route.to(self.spark, shards, 5, _sum_equal_trigrams)
-        parcels = map_blocks(encoded, partial(_send_counts, shared, route), PARCELS)
-        sizes = "shard long, bigrams long, trigrams long, bytes long"
-        built = route.receive(parcels, partial(_build_shard, shared, self.path), sizes)
-        self._write("shards", checkpoint(built))
-        settings = {"shards": shards, "smoothing": asdict(smoothing)}
+        at_once, back = self.spark.sparkContext.broadcast(readers == 1), self._way_back(readers)
+        there = Route.to(self.spark, len(readers), 6, partial(_sum_unasked, at_once))
+        parcels = map_blocks(encoded, partial(_send_trigrams, shared, at_once, there), PARCELS)
+        build = partial(_build_and_look_up, shared, at_once, self.path, back)
+        returns = ", ".join([*(f"{name} long" for name in _SIZES), PARCELS])
+        built = checkpoint(there.receive(parcels, build, returns))
+        self._write("shards", built.select(*_SIZES).dropna())
+        settings = {"shards": len(readers), "smoothing": asdict(shared.value.smoothing)}
         Folder(self.spark, self.path).write_once("model.json", json.dumps(settings))
-        return encoded
+        return built
 
-    def _score(self, encoded: DataFrame) -> DataFrame:
-        settings = json.loads(Folder(self.spark, self.path).read_text("model.json"))
-        statistics = _Statistics.of(self._read("vocabulary"), Smoothing(**settings["smoothing"]))
-        broadcast = self.spark.sparkContext.broadcast
-        shared = broadcast(statistics.sharded(settings["shards"], self._read("hot_pairs")))
-        readers = broadcast(self._readers(encoded, shared))
-
-        buckets = max(int(readers.value[-1]), 1)
-        there, back = Route.to(self.spark, buckets, 5), Route.to(self.spark, buckets, 3)
-        queries = map_blocks(encoded, partial(_send_queries, shared, readers, there), PARCELS)
-        answers = there.receive(queries, partial(_look_up, readers, self.path, back), PARCELS)
-        found = back.receive(answers, _sum_answers, "doc_id long, found long")
-        steps = F.col("steps") + F.coalesce("found", F.lit(0))
-        return (
-            map_blocks(encoded, partial(_score_unigrams, shared), _SCORES)
-            .join(found, "doc_id", "left")
-            .select(
-                "doc_id",
-                "n_tokens",
-                "n_known",
-                F.lit(statistics.tokens).cast("long").alias("train_tokens"),
-                "base_score",
-                (F.col("base_score") + F.col("backoff") + QUANTUM * steps).alias("score"),
-            )
-        )
+    def _ask(
+        self, encoded: DataFrame, shared: Broadcast, readers: np.ndarray, back: Route
+    ) -> DataFrame:
+        """Parcels of answers from the written shards, each read by that many buckets."""
+        is_written = np.zeros(len(readers), dtype=bool)
+        is_written[self.shards().select("shard").toArrow()["shard"].to_numpy()] = True
+        firsts = self.spark.sparkContext.broadcast(offsets(readers * is_written))
+        there = Route.to(self.spark, max(int(firsts.value[-1]), 1), 5)
+        queries = map_blocks(encoded, partial(_send_queries, shared, firsts, there), PARCELS)
+        return there.receive(queries, partial(_look_up, firsts, self.path, back), PARCELS)
 
     def _readers(self, encoded: DataFrame, shared: Broadcast) -> np.ndarray:
-        """Offsets of the buckets that read each shard: as many as its share of the tokens needs."""
+        """The number of buckets that each shard's share of the tokens needs."""
         loads = map_blocks(encoded, partial(_shard_loads, shared), "shard long, tokens long")
         needed = F.ceil(F.sum("tokens") / (1.25 * bucket_records(self.spark))).alias("readers")
-        wanted = loads.groupBy("shard").agg(needed).join(self.shards(), "shard", "semi").toArrow()
+        wanted = loads.groupBy("shard").agg(needed).toArrow()
         readers = np.zeros(shared.value.shards, dtype=np.int64)
         readers[wanted["shard"].to_numpy()] = wanted["readers"].to_numpy()
-        return offsets(readers)
+        return readers
+
+    def _way_back(self, readers: np.ndarray) -> Route:
+        return Route.to(self.spark, max(int(readers.sum()), 1), 3)
 
     def _write(self, name: str, rows: DataFrame) -> DataFrame:
         rows.write.parquet(f"{self.path}/{name}")
@@ -283,8 +297,8 @@ def _trigrams(block: TokenBlock, end: int) -> np.ndarray:
     return trigrams
 
 
-def _training_trigrams(block: TokenBlock, end: int) -> np.ndarray:
-    return _trigrams(block, end).compress(block.per_token(block.is_training), axis=1)
+def _can_match(trigrams: np.ndarray) -> np.ndarray:
+    return (trigrams[0] != UNKNOWN) & (trigrams[1] != UNKNOWN)
 
 
 def _pair_keys(words: np.ndarray, previous: np.ndarray) -> np.ndarray:
@@ -321,12 +335,25 @@ def _hot_pairs(encoded: DataFrame, statistics: _Statistics) -> DataFrame:
     return total(spark.sparkContext.broadcast(nominated))
 
 
-def _send_counts(shared: Broadcast, route: Route, block: TokenBlock) -> pa.RecordBatch:
-    trigrams = _training_trigrams(block, shared.value.end)
-    records = _stacked([shared.value.shard(*trigrams), *trigrams, np.ones_like(trigrams[0])])
+def _send_trigrams(
+    shared: Broadcast, at_once: Broadcast, route: Route, block: TokenBlock
+) -> pa.RecordBatch:
+    """Records of shard, trigram, the document if it is answered at once, and training count."""
+    trigrams, is_training = _trigrams(block, shared.value.end), block.per_token(block.is_training)
+    shards = shared.value.shard(*trigrams)
+    is_asked = at_once.value.take(shards)
+    records = _stacked([shards, *trigrams, block.per_token(block.doc_ids) * is_asked, is_training])
     return route.send(records, int(mix(block.doc_ids)[0]))
 
 
+def _sum_unasked(at_once: Broadcast, records: np.ndarray, within: range) -> np.ndarray:
+    """Keep the records that an answer may come for, and merge those that are only counted."""
+    is_asked = at_once.value.take(records[0])
+    asked = records.compress(is_asked & _can_match(records[1:4]), axis=1)
+    counted = records.compress(~is_asked & (records[5] > 0), axis=1)
+    return np.hstack([asked, _sum_equal_trigrams(counted, within)]) if counted.size else asked
+
+
 def _sum_equal_trigrams(records: np.ndarray, _: range) -> np.ndarray:
     return _stacked(_merged(records, sort_order(*records[1:4])))
 
@@ -349,20 +376,43 @@ def _run_totals(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(offsets(values)[bounds])
 
 
-def _build_shard(shared: Broadcast, path: str, records: np.ndarray) -> pa.RecordBatch:
-    statistics, shard = shared.value, records[0, 0]
-    words, previous, earlier, counts = _merged(records[1:], sort_order(*records[1:4]))
-
+def _build_and_look_up(
+    shared: Broadcast, at_once: Broadcast, path: str, back: Route, records: np.ndarray
+) -> pa.Table:
+    """Rows of ``_BUILT`` for one shard. One sort serves both the counting and the search."""
+    shard, order = int(records[0, 0]), sort_order(*records[1:4])
+    ordered = _stacked([*records[1:4], records[5]]).take(order, axis=1)
+    bounds = run_bounds(*ordered[:3])
+    trigrams, counts = ordered[:3].take(bounds[:-1], axis=1), _run_totals(ordered[3], bounds)
+    seen, location = np.flatnonzero(counts > 0), _shard_path(path, shard)
+    if not len(seen):
+        return _BUILT.empty_table()
+    sizes = _write_shard(shared.value, location, trigrams.take(seen, axis=1), counts[seen])
+    built = pa.Table.from_pylist([dict(zip(_SIZES, (shard, *sizes)))], _BUILT)
+    if not at_once.value[shard]:
+        return built
+    found = Trie(location).grouped_path_sums(trigrams).astype(np.int32)
+    sums = np.empty(len(order), dtype=np.int32)
+    sums[order] = found.repeat(np.diff(bounds))
+    answers = pa.table(_send_answers(back, records[4], sums, shard))
+    return pa.concat_tables([built, answers], promote_options="default")
+
+
+def _write_shard(
+    statistics: _Statistics, location: str, paths: np.ndarray, counts: np.ndarray
+) -> tuple[int, int, int]:
+    """Write distinct, sorted trigrams. Return the numbers of bigrams, trigrams and bytes."""
+    words, previous, earlier = paths
     by_pair = run_bounds(words, previous)
-    words, bigrams = words[by_pair[:-1]], previous[by_pair[:-1]]
+    words, bigrams = (each[by_pair[:-1]].astype(np.int64) for each in (words, previous))
     by_word = run_bounds(words)
     unigrams, parents = words[by_word[:-1]], owners(np.diff(by_word))
-    hot_counts = statistics.hot_count(words, bigrams)
+    hot_counts = in_pieces(statistics.hot_count, words, bigrams)
     bigram_counts = np.where(hot_counts > 0, hot_counts, _run_totals(counts, by_pair))
     probabilities, values = statistics.bigram(words, bigrams, bigram_counts)
 
     is_whole = earlier != UNKNOWN
-    contexts, trigrams = owners(np.diff(by_pair))[is_whole], earlier[is_whole]
+    contexts, trigrams = owners(np.diff(by_pair))[is_whole], earlier[is_whole].astype(np.int64)
     priors = statistics.smoothing.trigram * probabilities[contexts]
     gains = _quantised(1 + counts[is_whole] / priors)
 
@@ -371,9 +421,7 @@ def _build_shard(shared: Broadcast, path: str, records: np.ndarray) -> pa.Record
         encode_level(len(unigrams), parents, bigrams, np.where(hot_counts > 0, 0, values)),
         encode_level(len(bigrams), contexts, trigrams, gains),
     ]
-    size = write_trie(_shard_path(path, shard), levels)
-    built = {"shard": shard, "bigrams": len(bigrams), "trigrams": len(trigrams), "bytes": size}
-    return pa.RecordBatch.from_pylist([built])
+    return len(bigrams), len(trigrams), write_trie(location, levels)
 
 
 def _shard_path(path: str, shard: int) -> str:
@@ -386,22 +434,47 @@ def _shard_loads(shared: Broadcast, block: TokenBlock) -> pa.RecordBatch:
 
 
 def _send_queries(
-    shared: Broadcast, readers: Broadcast, route: Route, block: TokenBlock
+    shared: Broadcast, firsts: Broadcast, route: Route, block: TokenBlock
 ) -> pa.RecordBatch:
-    trigrams, ids = _trigrams(block, shared.value.end), block.per_token(block.doc_ids)
+    """Send tokens to the shards that have readers; ``firsts`` are the offsets of their buckets."""
+    trigrams, readers = _trigrams(block, shared.value.end), np.diff(firsts.value)
     shards = shared.value.shard(*trigrams)
-    first, count = readers.value[shards], readers.value[shards + 1] - readers.value[shards]
-    buckets = first + block.per_token(mix(block.doc_ids)) % np.maximum(count, 1)
-    can_match = (count > 0) & (trigrams[0] != UNKNOWN) & (trigrams[1] != UNKNOWN)
-    records = _stacked([buckets, *trigrams, ids]).compress(can_match, axis=1)
+    asked = np.flatnonzero((readers > 0).take(shards) & _can_match(trigrams))
+    shards, ids = shards.take(asked), block.per_token(block.doc_ids).take(asked)
+    buckets = firsts.value.take(shards) + in_pieces(mix, ids) % readers.take(shards)
+    records = _stacked([buckets, *trigrams.take(asked, axis=1), ids])
     return route.send(records, int(mix(block.doc_ids)[0]))
 
 
-def _look_up(readers: Broadcast, path: str, back: Route, records: np.ndarray) -> pa.RecordBatch:
+def _look_up(firsts: Broadcast, path: str, back: Route, records: np.ndarray) -> pa.RecordBatch:
     buckets, *trigrams, doc_ids = records
-    shard = np.searchsorted(readers.value, buckets[0], side="right") - 1
-    ids, found = _sum_by_document(doc_ids, Trie(_shard_path(path, shard)).path_sums(trigrams))
-    return back.send(np.stack([mix(ids) % back.buckets, ids, found]), int(buckets[0]))
+    shard = np.searchsorted(firsts.value, buckets[0], side="right") - 1
+    sums = Trie(_shard_path(path, shard)).path_sums(trigrams)
+    return _send_answers(back, doc_ids, sums, int(buckets[0]))
+
+
+def _send_answers(
+    back: Route, doc_ids: np.ndarray, sums: np.ndarray, sender: int
+) -> pa.RecordBatch:
+    ids, found = _sum_by_document(doc_ids, sums)
+    return back.send(np.stack([mix(ids) % back.buckets, ids, found]), sender)
+
+
+def _scores(encoded: DataFrame, shared: Broadcast, answers: DataFrame, back: Route) -> DataFrame:
+    found = back.receive(answers, _sum_answers, "doc_id long, found long")
+    steps = F.col("steps") + F.coalesce("found", F.lit(0))
+    return (
+        map_blocks(encoded, partial(_score_unigrams, shared), _SCORES)
+        .join(found, "doc_id", "left")
+        .select(
+            "doc_id",
+            "n_tokens",
+            "n_known",
+            F.lit(shared.value.tokens).cast("long").alias("train_tokens"),
+            "base_score",
+            (F.col("base_score") + F.col("backoff") + QUANTUM * steps).alias("score"),
+        )
+    )
 
 
 def _sum_answers(records: np.ndarray) -> pa.RecordBatch:

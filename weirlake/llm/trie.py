@@ -65,24 +65,29 @@ class Trie:
         """Follow paths, given as one array of words per level, and sum the values met on each."""
         order = _grouping_order(paths)
         sums = np.empty_like(order)
-        sums[order] = in_pieces(self._walk, *(words[order] for words in paths))
+        sums[order] = self.grouped_path_sums([words[order] for words in paths])
         return sums
 
+    def grouped_path_sums(self, paths: Sequence[np.ndarray]) -> np.ndarray:
+        """Like ``path_sums`` without its sort, for paths that lie together if they begin alike."""
+        return in_pieces(self._walk, *paths)
+
     def _walk(self, *paths: np.ndarray) -> np.ndarray:
         """The sum on each path. Neighbours that take the same step share one search."""
         is_new = np.arange(len(paths[0])) == 0
-        branches = np.zeros(len(is_new), dtype=np.int64)
+        bounds = np.array([0, len(is_new)])
         nodes, sums = np.zeros((2, 1), dtype=np.int64)
         for level, words in zip(self._levels, paths):
+            was_new = is_new.copy()
             is_new[1:] |= words[1:] != words[:-1]
-            firsts = np.flatnonzero(is_new)
-            above, branches = branches[firsts], np.cumsum(is_new) - 1
-            nodes, sums = nodes[above], sums[above]
-            walking = np.flatnonzero(nodes >= 0)
-            nodes[walking] = level.children(nodes[walking], words[firsts[walking]])
-            found = np.flatnonzero(nodes >= 0)
+            bounds = np.flatnonzero(np.append(is_new, True))
+            above = np.cumsum(was_new.take(bounds[:-1])) - 1
+            nodes, sums, steps = nodes.take(above), sums.take(above), words.take(bounds[:-1])
+            walking = _present(nodes)
+            nodes[walking] = level.children(nodes[walking], steps[walking])
+            found = _present(nodes)
             sums[found] += level.values[nodes[found]]
-        return sums[branches]
+        return sums.repeat(np.diff(bounds))
 
 
 class _Level:
@@ -100,6 +105,12 @@ class _Level:
         return np.where(is_equal, places - 1, -1)
 
 
+def _present(nodes: np.ndarray) -> np.ndarray | slice:
+    """The places of the nodes that exist. Where all do, a slice spares gathering them."""
+    is_present = nodes >= 0
+    return slice(None) if is_present.all() else np.flatnonzero(is_present)
+
+
 def _grouping_order(paths: Sequence[np.ndarray]) -> np.ndarray:
     """An order in which most paths that begin alike lie together, as frequent words have small ids.
 
